@@ -21,19 +21,22 @@ NAME_ALPHABET = " '-" + string.ascii_uppercase + string.ascii_lowercase
 
 _FEISTEL_STEPS = 8
 _SMALLEST_DOMAIN = 1_000_000
-_NUMBER = "DECIMAL(38,0)"
+
+# How a step's 32 hex digits are cut up. No piece overflows a BIGINT, nor does a remainder below
+# 2**47 that is shifted by a later piece.
+_HEX_PIECES = (12, 4, 4, 4, 4, 4)
 
 
 def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _reversed_bytes(binary: str) -> str:
-    return f"encode(reverse(decode({binary}, 'ISO-8859-1')), 'ISO-8859-1')"
+def _text_literal(text: str) -> str:
+    return f"CAST(X'{text.encode().hex()}' AS STRING)"
 
 
-def _hex_number(hex_text: str, start: int, length: int) -> str:
-    return f"CAST(CAST(conv(substr({hex_text}, {start}, {length}), 16, 10) AS BIGINT) AS {_NUMBER})"
+def _reversed_bytes(binary: str) -> str:
+    return f"encode(reverse(decode({binary}, 'ISO-8859-1')), 'ISO-8859-1')"
 
 
 @dataclass(frozen=True)
@@ -52,21 +55,15 @@ class FormatCipher:
         if not 2 <= len(self.alphabet) <= 2**16 or len(set(self.alphabet)) != len(self.alphabet):
             raise ValueError("the alphabet must have 2 to 65,536 characters, each of them once")
 
-    @property
-    def _powers(self) -> list[int]:
-        """The powers of the radix that half a text, 96 bits at most, can reach."""
-        radix = len(self.alphabet)
-        return [radix**exponent for exponent in range(97) if radix**exponent <= 2**96]
-
     @property
     def min_length(self) -> int:
         """The shortest text that has a million possible values, as the standard demands."""
-        return max(2, sum(power < _SMALLEST_DOMAIN for power in self._powers))
+        return max(2, sum(power < _SMALLEST_DOMAIN for power in self._wide.powers))
 
     @property
     def max_length(self) -> int:
         """The longest text whose halves fit an AES block beside the tweak."""
-        return 2 * (len(self._powers) - 1)
+        return self._wide.max_length
 
     def key_table(self, spark: SparkSession) -> DataFrame:
         """One row and column with the key material. Read as a subquery, it appears in no plan."""
@@ -80,15 +77,49 @@ class FormatCipher:
         return f"""CASE
             WHEN length({value}) < {self.min_length} THEN 'too short'
             WHEN length({value}) > {self.max_length} THEN 'too long'
-            WHEN translate({value}, {self._alphabet_sql}, '') <> '' THEN 'outside alphabet'
+            WHEN translate({value}, {_text_literal(self.alphabet)}, '') <> '' THEN 'outside alphabet'
         END"""
 
     def cipher_sql(self, value: str, key: str, *, decrypt: bool = False) -> str:
         """``value`` encrypted or decrypted; null where it is null or has a problem."""
+        narrow = _Network(self.alphabet, "BIGINT", type_bits=63, half_bits=47)
+        return f"""CASE
+            WHEN {value} IS NULL OR {self.problem_sql(value)} IS NOT NULL THEN NULL
+            WHEN length({value}) <= {narrow.max_length} THEN {narrow.sql(value, key, decrypt)}
+            ELSE {self._wide.sql(value, key, decrypt)}
+        END"""
+
+    @property
+    def _wide(self) -> _Network:
+        return _Network(self.alphabet, "DECIMAL(38,0)", type_bits=126, half_bits=96)
+
+
+@dataclass(frozen=True)
+class _Network:
+    """The Feistel network on halves of up to ``half_bits``, computed in one SQL number type.
+
+    Decimals hold every half that the standard allows, but dividing them is several times slower
+    than all the rest. Most values are short enough for BIGINT.
+    """
+
+    alphabet: str
+    number_type: str
+    type_bits: int
+    half_bits: int
+
+    @property
+    def powers(self) -> list[int]:
+        radix = len(self.alphabet)
+        return [radix**exponent for exponent in range(self.half_bits + 1) if radix**exponent <= 2**self.half_bits]
+
+    @property
+    def max_length(self) -> int:
+        return 2 * (len(self.powers) - 1)
+
+    def sql(self, value: str, key: str, decrypt: bool) -> str:
         sizes = f"array(CAST((length({value}) + 1) DIV 2 AS INT), CAST(length({value}) DIV 2 AS INT))"
-        first = self._to_number(f"left({value}, _sizes[0])")
-        second = self._to_number(f"right({value}, _sizes[1])")
-        modulus = f"{self._powers_sql}[_sizes[_step % 2]]"
+        first, second = self._to_number(f"left({value}, _sizes[0])"), self._to_number(f"right({value}, _sizes[1])")
+        modulus = self._power("_sizes[_step % 2]")
         if decrypt:
             steps = f"sequence({_FEISTEL_STEPS - 1}, 0)"
             advance = f"array(pmod(_halves[1] - {self._mask('_halves[0]', key, modulus)}, {modulus}), _halves[0])"
@@ -97,36 +128,33 @@ class FormatCipher:
             advance = f"array(_halves[1], pmod(_halves[0] + {self._mask('_halves[1]', key, modulus)}, {modulus}))"
         halves = f"aggregate({steps}, array({first}, {second}), (_halves, _step) -> {advance})"
         texts = f"zip_with({halves}, _sizes, (_half, _size) -> {self._to_text('_half', '_size')})"
-        usable = f"{value} IS NOT NULL AND {self.problem_sql(value)} IS NULL"
-        return f"CASE WHEN {usable} THEN array_join({_let('_sizes', sizes, texts)}, '') END"
+        return f"array_join({_let('_sizes', sizes, texts)}, '')"
 
-    @property
-    def _alphabet_sql(self) -> str:
-        return f"CAST(X'{self.alphabet.encode().hex()}' AS STRING)"
-
-    @property
-    def _powers_sql(self) -> str:
-        return f"CAST(split('{' '.join(map(str, self._powers))}', ' ') AS ARRAY<{_NUMBER}>)"
+    def _power(self, exponent: str) -> str:
+        return f"CAST(split('{' '.join(map(str, self.powers))}', ' ') AS ARRAY<{self.number_type}>)[{exponent}]"
 
     def _to_number(self, text: str) -> str:
         """The number that ``text`` spells with its least significant character first."""
-        digit = f"(instr({self._alphabet_sql}, _character) - 1)"
+        digit = f"(instr({_text_literal(self.alphabet)}, _character) - 1)"
         return f"""aggregate(
-            reverse(split({text}, '')), CAST(0 AS {_NUMBER}),
+            reverse(split({text}, '')), CAST(0 AS {self.number_type}),
             (_number, _character) -> _number * {len(self.alphabet)} + {digit})"""
 
     def _to_text(self, number: str, size: str) -> str:
-        digit = f"CAST(({number} % {self._powers_sql}[_place]) DIV {self._powers_sql}[_place - 1] AS INT)"
-        return f"array_join(transform(sequence(1, {size}), _place -> substr({self._alphabet_sql}, {digit} + 1, 1)), '')"
-
-    @staticmethod
-    def _mask(half: str, key: str, modulus: str) -> str:
-        """What one Feistel step adds to the other half, up to a multiple of ``modulus``.
+        digit = f"CAST(({number} % {self._power('_place')}) DIV {self._power('_place - 1')} AS INT)"
+        character = f"substr({_text_literal(self.alphabet)}, {digit} + 1, 1)"
+        return f"array_join(transform(sequence(1, {size}), _place -> {character}), '')"
 
-        The 128 bits that AES gives don't fit a decimal, so the top 120 are reduced first.
-        """
+    def _mask(self, half: str, key: str, modulus: str) -> str:
+        """What one step adds to the other half: the AES block of tweak and ``half``, modulo ``modulus``."""
         high, low = f"{half} DIV {2**48}", f"CAST({half} % {2**48} AS BIGINT)"
         block = f"unhex(concat({key}.tweaks[_step], lpad(hex({high}), 12, '0'), lpad(hex({low}), 12, '0')))"
         scrambled = _reversed_bytes(f"substr(aes_encrypt({_reversed_bytes(block)}, {key}.aes, 'ECB'), 1, 16)")
-        top = f"({_hex_number('_bits', 1, 15)} * {2**60} + {_hex_number('_bits', 16, 15)})"
-        return _let("_bits", f"hex({scrambled})", f"{top} % {modulus} * 256 + {_hex_number('_bits', 31, 2)}")
+
+        number, bits, start = f"CAST(0 AS {self.number_type})", 0, 1
+        for length in _HEX_PIECES:
+            if bits + 4 * length > self.type_bits:
+                number, bits = f"{number} % {modulus}", self.half_bits
+            number = f"({number} * {16**length} + CAST(conv(substr(_hex, {start}, {length}), 16, 10) AS BIGINT))"
+            bits, start = bits + 4 * length, start + length
+        return _let("_hex", f"hex({scrambled})", f"{number} % {modulus}")

@@ -48,17 +48,9 @@ def text_members(text: Column | str, names: Sequence[str]) -> Column:
     return parse_strictly(text, StructType([StructField(name, StringType()) for name in names]))
 
 
-def all_text_members(text: Column | str) -> Column:
-    """A map of every member as text, which tells absent members from null ones.
-
-    The map keeps repeated names, so read it with :func:`last_member`.
-    """
-    return parse_strictly(text, MapType(StringType(), StringType()))
-
-
-def last_member(members: Column, name: str) -> Column:
-    """The last value that a map from :func:`all_text_members` has for ``name``."""
-    return F.try_element_at(F.map_values(F.map_filter(members, lambda key, _: key == name)), F.lit(-1))
+def member_names(text: Column | str) -> Column:
+    """The names of a JSON object's members, repeats included. They tell absent members from null ones."""
+    return F.map_keys(parse_strictly(text, MapType(StringType(), StringType())))
 
 
 def allow_repeated_names(spark: SparkSession) -> None:

@@ -39,7 +39,7 @@ def gaps_around_words(text: Column | str) -> Column:
 
 
 def match_spans(text: Column, pattern: str, lead_in: str | None = None) -> Column:
-    """The spans of the non-overlapping matches of a Java pattern that can't match the empty text.
+    """The spans of the non-overlapping, non-empty matches of a Java pattern.
 
     With ``lead_in``, a match counts only right after that pattern, which isn't part of the span.
     """
@@ -49,10 +49,13 @@ def match_spans(text: Column, pattern: str, lead_in: str | None = None) -> Colum
         return F.transform(F.regexp_extract_all(text, F.lit(whole), group), lambda found: F.length(found))
 
     def locate(matched: Column) -> Column:
-        gaps = F.slice(F.split(text, whole, -1), 1, F.array_size(matched))
+        # Counted from the end, because an empty match at the very start has no gap before it.
+        count = F.array_size(matched)
+        gaps = F.slice(F.array_prepend(F.split(text, whole, -1), ""), -1 - count, count)
         ends = bind(F.zip_with(gaps, matched, lambda gap, size: F.length(gap) + size), running_totals)
         own = F.zip_with(matched, lengths(1), lambda size, lead: size - lead) if lead_in else matched
-        return _unless_empty(matched, F.zip_with(ends, own, lambda end, size: _span(end - size, end)))
+        found = F.zip_with(ends, own, lambda end, size: F.when(size > 0, _span(end - size, end)))
+        return _unless_empty(matched, F.array_compact(found))
 
     return bind(lengths(0), locate)
 

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millweir.functions.constants import constant_map
 from millweir.operators.layout import cached
 from millweir.sources import files
 
-DEFAULT_FEATURES = 2**16
+MAX_CLUES = 50_000
 
 
 def clue_array(clues: Mapping[str, Sequence[Column | str]]) -> Column:
@@ -22,50 +23,43 @@ def clue_array(clues: Mapping[str, Sequence[Column | str]]) -> Column:
     return F.array(*(F.concat_ws("|", F.lit(name), *parts) for name, parts in clues.items()))
 
 
-def _hashed(df: DataFrame, features: int) -> DataFrame:
-    return HashingTF(inputCol="clues", outputCol="features", numFeatures=features, binary=True).transform(df)
-
-
 @dataclass(frozen=True)
 class ClueClassifier:
-    """Logistic regression over hashed clues, so the model's size doesn't grow with the data."""
+    """Logistic regression over the most frequent clues, so that its size is bounded whatever the data."""
 
-    model: LogisticRegressionModel | None
+    bias: float
+    weights: Mapping[str, float]
 
     @classmethod
-    def train(
-        cls, examples: DataFrame, penalty: float, iterations: int, features: int = DEFAULT_FEATURES
-    ) -> ClueClassifier:
-        """Learn the boolean ``label`` from ``clues``. Equal examples become one, with a weight.
+    def train(cls, examples: DataFrame, min_examples: int, penalty: float, iterations: int) -> ClueClassifier:
+        """Learn the boolean ``label`` from the ``clues`` that at least ``min_examples`` have.
 
         ``penalty`` is the L2 penalty in units of examples, so it fades as the data grows.
         """
-        counted = examples.groupBy("clues", F.col("label").cast("double").alias("label")).count()
-        with cached(_hashed(counted, features).drop("clues")) as vectors:
-            total = vectors.agg(F.sum("count")).first()[0]
-            if not total:
-                return cls(None)
-            regression = LogisticRegression(
-                weightCol="count", regParam=penalty / total, standardization=False, maxIter=iterations, tol=1e-4
-            )
-            return cls(regression.setFamily("binomial").fit(vectors))
+        with cached(examples.select("clues", F.col("label").cast("double"))) as training:
+            total, yes = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+            prior = cls(math.log((yes + 1) / (total - yes + 1)), {})
+            if yes in (0, total):
+                return prior
+            counter = CountVectorizer(inputCol="clues", outputCol="features", minDF=min_examples, vocabSize=MAX_CLUES)
+            vectorizer = counter.fit(training)
+            if not (clues := vectorizer.vocabulary):
+                return prior
+            learner = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=iterations, tol=1e-4)
+            model = learner.fit(vectorizer.transform(training))
+        return cls(model.intercept, dict(zip(clues, model.coefficients.toArray().tolist(), strict=True)))
 
     def with_chance(self, df: DataFrame) -> DataFrame:
-        """Replace ``clues`` with the ``chance`` of a yes. It is one half if there was nothing to learn from."""
-        others = [name for name in df.columns if name != "clues"]
-        if self.model is None:
-            return df.select(*others, F.lit(0.5).alias("chance"))
-        scored = self.model.transform(_hashed(df, self.model.numFeatures))
-        return scored.select(*others, F.get(vector_to_array(F.col("probability")), 1).alias("chance"))
+        """Replace ``clues`` with the ``chance`` of a yes. Nothing is shuffled."""
+        weight = constant_map(self.weights, "double")
+        score = F.aggregate("clues", F.lit(self.bias), lambda total, clue: total + F.coalesce(weight(clue), F.lit(0)))
+        return df.withColumn("chance", 1 / (1 + F.exp(-score))).drop("clues")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the classifier in a new folder."""
-        files.write_json(spark, f"{path}/classifier.json", {"trained": self.model is not None})
-        if self.model is not None:
-            self.model.save(f"{path}/regression")
+        files.write_json(spark, f"{path}/classifier.json", {"bias": self.bias, "weights": self.weights})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ClueClassifier:
         """The classifier that :meth:`save` stored."""
-        trained = files.read_json(spark, f"{path}/classifier.json")["trained"]
-        return cls(LogisticRegressionModel.load(f"{path}/regression") if trained else None)
+        return cls(**files.read_json(spark, f"{path}/classifier.json"))

@@ -13,6 +13,8 @@ from millweir.operators.layout import spread, with_computed
 from millweir.sources import files
 
 PADDED_LENGTH = 6
+# Eight AES calls per value make even a few kilobytes worth a task of their own.
+CIPHER_BYTES_PER_TASK = 4 * 1024
 
 
 def _digits(column: str) -> str:
@@ -32,7 +34,7 @@ def cipher_digits(df: DataFrame, columns: Mapping[str, str], cipher: FormatCiphe
     """
     if cipher.alphabet != DIGITS:
         raise ValueError("the cipher's alphabet must be the ten digits")
-    result = spread(df).withColumn("_key", cipher.key_table(df.sparkSession).scalar())
+    result = spread(df, CIPHER_BYTES_PER_TASK).withColumn("_key", cipher.key_table(df.sparkSession).scalar())
     for new, old in columns.items():
         swapped = F.expr(cipher.cipher_sql("_digits", "_key", decrypt=decrypt))
         result = with_computed(result.withColumn("_digits", F.expr(_digits(old))), "_swapped", swapped)

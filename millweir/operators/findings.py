@@ -7,7 +7,6 @@ its context or :mod:`millweir.operators.name_detector`.
 
 from __future__ import annotations
 
-import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millweir.functions import spans
+from millweir.functions.constants import constant_set
 from millweir.operators.joins import lookup_join
 from millweir.operators.layout import collect_if_small, spread, with_computed
 
@@ -93,7 +93,7 @@ def pick_words_by_rows(df: DataFrame, text: str, output: str, pick: Callable[[Da
     texts = keyed.select(F.col("_digest").alias("digest"), F.col(text).alias("text")).dropna().distinct()
     picked = pick(spread(texts)).groupBy(F.col("digest").alias("_digest"))
     per_text = picked.agg(F.sort_array(F.collect_list("word_no")).alias(output))
-    return lookup_join(keyed, per_text, ["_digest"]).drop("_digest")
+    return lookup_join(keyed, per_text, ["_digest"], confidential=True).drop("_digest")
 
 
 class NameList(WordType):
@@ -105,29 +105,20 @@ class NameList(WordType):
 
     def __init__(self, names: DataFrame, max_inline: int = MAX_INLINE_NAMES):
         self._entries = names.select(F.lower("name").alias("word")).dropna()
-        self._buckets: str | None = None
-        hashed = collect_if_small(self._entries.withColumn("hash", F.hash("word")), max_inline)
-        if hashed is not None:
-            buckets: list[set[str]] = [set() for _ in range(len(hashed) + 1)]
-            for word, word_hash in zip(hashed["word"].to_pylist(), hashed["hash"].to_pylist()):
-                buckets[word_hash % len(buckets)].add(word)
-            self._buckets = json.dumps([sorted(bucket) for bucket in buckets], separators=(",", ":"))
+        few = collect_if_small(self._entries, max_inline)
+        self._is_listed = None if few is None else constant_set(few["word"].to_pylist())
 
     def with_picked_words(self, df: DataFrame, text: str, words: str, output: str) -> DataFrame:
-        if self._buckets is None:
+        if self._is_listed is None:
             return pick_words_by_rows(df, text, output, self._join_words)
-        # One constant of hash buckets plans in milliseconds; an IN list of the names takes seconds.
-        buckets = F.from_json(F.lit(self._buckets), "array<array<string>>")
-
-        def index_if_listed(word: Column, index: Column) -> Column:
-            return F.when(F.array_contains(F.get(buckets, F.pmod(F.hash(word), F.array_size(buckets))), word), index)
-
         lowered = F.transform(words, lambda word: F.lower(word))
-        return df.withColumn(output, F.array_compact(F.transform(lowered, index_if_listed)))
+        indexes = F.transform(lowered, lambda word, index: F.when(self._is_listed(word), index))
+        return df.withColumn(output, F.array_compact(indexes))
 
     def _join_words(self, texts: DataFrame) -> DataFrame:
         words = texts.select("digest", F.posexplode(spans.words_of("text")).alias("word_no", "word"))
-        return lookup_join(words.withColumn("word", F.lower("word")), self._entries.distinct(), ["word"], "semi")
+        lowered = words.withColumn("word", F.lower("word"))
+        return lookup_join(lowered, self._entries.distinct(), ["word"], "semi", confidential=True)
 
 
 def emails_and_names(known_names: DataFrame) -> list[FindingType]:

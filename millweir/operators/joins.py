@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from millweir.functions.arrays import count_leading, literal_array
-from millweir.operators.layout import collect_if_small, estimated_bytes
+from millweir.operators.layout import collect_if_small, estimated_bytes, stored
 from millweir.operators.ordering import scan_groups
 from millweir.session import shuffle_partitions
 
@@ -25,23 +25,36 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, confidential: bool = False
+) -> DataFrame:
     """Equi-join ``rows``, in which single keys may dominate, to a lookup of any size.
 
     A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and the rows stay where
-    they are. A larger one gets a :func:`salted_join`. ``how`` is left, inner, semi or anti.
+    they are. If its estimate is larger, it is narrowed to the keys in use where those are few, as in
+    a micro-batch, and measured. Only if it is still too large does it get a :func:`salted_join`.
+
+    That reads the rows twice, so they are stored first unless they are ``confidential``. ``how`` is
+    left, inner, semi or anti.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(lookup) <= threshold:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    if not _fits_broadcast(lookup):
+        if _fits_broadcast(rows.select(*keys)):
+            lookup = lookup.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "semi")
+        lookup = stored(lookup)
+        if not _fits_broadcast(lookup):
+            return salted_join(rows if confidential else stored(rows), lookup, keys, how)
+    return rows.join(F.broadcast(lookup), list(keys), how)
+
+
+def _fits_broadcast(df: DataFrame) -> bool:
+    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A shuffle join that splits each hot key of ``rows`` over as many tasks as its share calls for.
 
-    Only the lookup rows of hot keys are copied. Adaptive execution can't be relied on for this:
-    it doesn't split a join whose lookup side was just aggregated on the join key.
+    Only the lookup rows of hot keys are copied. Adaptive execution can't be relied on for this: by
+    default it doesn't split a join that shares its partitioning with an aggregation before or after.
     """
     splits = _hot_key_splits(rows, keys)
     if splits is None:

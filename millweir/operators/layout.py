@@ -9,8 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millweir.sources.scratch import pin
+
 _MIN_BYTES_PER_TASK = 64 * 1024
-_MAX_BYTES_PER_TASK = 32 * 1024 * 1024
+_SPLIT_BYTES = 3 * 1024 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -24,16 +27,38 @@ def collect_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
     return rows if rows.num_rows <= max_rows else None
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal out an input that has too few file splits to occupy the cores, before costly row work.
+def is_stored(df: DataFrame) -> bool:
+    """Whether ``df`` only selects from files or a cache, so that reading it again costs no recomputation."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` in a form that is cheap to read more than once, and whose size is known."""
+    return df if is_stored(df) else pin(df)
+
 
-    Inputs that are large enough to occupy the cores anyway are left alone: they aren't shuffled.
+def spread(df: DataFrame, min_bytes_per_task: int = _MIN_BYTES_PER_TASK) -> DataFrame:
+    """Deal out an input that would leave most cores idle, before costly work on each row.
+
+    An input that is large enough to occupy the cores anyway is left alone: it isn't shuffled.
     """
     if df.isStreaming:
         return df
     cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    return df.repartition(tasks) if tasks > 1 and size < cores * _MAX_BYTES_PER_TASK else df
+    tasks = min(cores, size // min_bytes_per_task)
+    if tasks < 2 or size > cores * _ROW_GROUP_BYTES:
+        return df
+    return df.repartition(tasks) if size < cores * _SPLIT_BYTES or _has_few_row_groups(df, cores) else df
+
+
+def _has_few_row_groups(df: DataFrame, cores: int) -> bool:
+    """Whether most splits of a file scan are empty. Counting those that aren't reads only footers."""
+    if not (is_stored(df) and any(path.endswith(".parquet") for path in df.inputFiles())):
+        return False
+    return df.select(F.spark_partition_id()).distinct().count() <= cores // 2
 
 
 def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:

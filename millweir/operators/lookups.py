@@ -82,16 +82,14 @@ def check_lines(lines: DataFrame, fields: LookupFields = USER_NAMES) -> DataFram
 
     A good line is a JSON object with a non-null key. Its values may be null, but not absent.
     """
-    members = F.col("_members")
-    parsed = with_computed(spread(lines), "_members", json_text.all_text_members("line_text"))
-    complete = json_text.last_member(members, fields.key).isNotNull()
+    names, line = (fields.key, *fields.values), F.col("_line")
+    parsed = with_computed(spread(lines), "_line", json_text.text_members("line_text", names))
+    reason = F.when(line.isNull(), MALFORMED_LINE).when(line[fields.key].isNull(), INCOMPLETE_LINE)
+    present = json_text.member_names("line_text")
     for name in fields.values:
-        complete &= F.map_contains_key(members, name)
-    return parsed.select(
-        *lines.columns,
-        *(json_text.last_member(members, name).alias(name) for name in (fields.key, *fields.values)),
-        F.when(members.isNull(), MALFORMED_LINE).when(~complete, INCOMPLETE_LINE).alias("reason"),
-    )
+        reason = reason.when(line[name].isNull() & ~F.array_contains(present, name), INCOMPLETE_LINE)
+    judged = with_computed(parsed, "reason", reason)
+    return judged.select(*lines.columns, *(line[name].alias(name) for name in names), "reason")
 
 
 def good_lines(checked: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """A person-name detector that learns from marked texts, and so finds names that no list has.
 
-It judges each word by its spelling, its neighbours, the punctuation around it, and a list of names.
+It judges each word by its spelling, its neighbours and the punctuation around it, and by a *lexicon*
+that says whether a word is a listed name and how common it is in lower case.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from millweir.operators.classifier import ClueClassifier, clue_array
 from millweir.operators.findings import WordType, pick_words_by_rows
 from millweir.operators.joins import lookup_join
 from millweir.operators.layout import spread, with_computed
-from millweir.sources.tables import empty_table
+from millweir.sources.scratch import pin
 
-_LIST_SCHEMA = "lowered string"
+_LEXICON_SCHEMA = "entry string, kind string"
+_LISTED = "listed"
 
 
 def _shape(word: str) -> Column:
@@ -25,14 +27,24 @@ def _shape(word: str) -> Column:
     return F.concat(*(F.when(letter == F.lower(letter), "x").otherwise("X") for letter in letters))
 
 
-def _word_rows(texts: DataFrame, listed: DataFrame, labels: Column) -> DataFrame:
-    """One row per word of each ``(digest, text)``, with its ``word_no``, ``label``, ``listed`` and ``clues``."""
+def _lexicon(texts: DataFrame, known_names: DataFrame | None) -> DataFrame:
+    """The ``kind`` of each lower-cased ``entry``. It needs no labels, so unmarked texts help too."""
+    words = texts.select(F.explode(F.array_distinct(spans.words_of("text"))).alias("entry"))
+    usage = words.where(F.col("entry") == F.lower("entry")).groupBy("entry").count().where(F.col("count") > 1)
+    kinds = usage.select("entry", F.when(F.col("count") > 4, "common").otherwise("rare").alias("kind"))
+    if known_names is not None:
+        kinds = kinds.union(known_names.select(F.lower("name"), F.lit(_LISTED)))
+    return pin(kinds.groupBy("entry").agg(F.concat_ws(",", F.sort_array(F.collect_set("kind"))).alias("kind")))
+
+
+def _word_rows(texts: DataFrame, lexicon: DataFrame, labels: Column) -> DataFrame:
+    """One row per word of each ``(digest, text)``, with its ``word_no``, ``label``, ``word_kind`` and ``clues``."""
     words, gaps = F.col("words"), F.col("gaps")
     for name, value in (("words", spans.words_of("text")), ("gaps", spans.gaps_around_words("text"))):
         texts = with_computed(texts, name, value)
 
     def context(word: Column, i: Column) -> Column:
-        neighbours = {"second_last": -2, "last": -1, "next": 1}
+        neighbours = {"last": -1, "next": 1}
         return F.struct(
             i.alias("word_no"),
             word.alias("word"),
@@ -43,22 +55,24 @@ def _word_rows(texts: DataFrame, listed: DataFrame, labels: Column) -> DataFrame
         )
 
     rows = with_computed(texts, "labels", labels).select("digest", F.inline(F.transform(words, context)))
-    shapes = {f"{name}_shape": _shape(name) for name in ("word", "last", "next")}
-    rows = rows.withColumns({"lowered": F.lower("word"), **shapes})
-    rows = lookup_join(rows, listed.withColumn("listed", F.lit("listed")), ["lowered"])
+    for name in ("last", "word", "next"):
+        rows = rows.withColumns({"entry": F.lower(name), f"{name}_shape": _shape(name)})
+        rows = lookup_join(rows, lexicon.withColumnRenamed("kind", f"{name}_kind"), ["entry"], confidential=True)
     clues = {
-        "word": ["lowered"],
-        "list": ["listed", "word_shape"],
+        "kind": ["word_kind"],
+        "word": ["word_kind", "word_shape"],
         "length": [F.least(F.length("word"), F.lit(12)).cast("string")],
-        **{f"ending{size}": [F.right("lowered", F.lit(size))] for size in (2, 3, 4)},
+        **{f"ending{size}": [F.lower(F.right("word", F.lit(size)))] for size in (2, 3)},
         "before": ["before", "word_shape"],
         "after": ["after", "word_shape"],
-        "last": ["last", "before"],
-        "next": ["after", "next"],
-        "second_last": ["second_last", "last_shape"],
-        "shapes": ["last_shape", "before", "word_shape", "after", "next_shape"],
+        "last_word": ["last"],
+        "next_word": ["next"],
+        "last": ["last_kind", "last_shape"],
+        "next": ["next_kind", "next_shape"],
+        "next_ending": ["word_shape", "after", "next_shape", F.lower(F.right("next", F.lit(2)))],
+        "shapes": ["last_shape", "word_shape", "next_shape"],
     }
-    return rows.select("digest", "word_no", "label", "listed", clue_array(clues).alias("clues"))
+    return rows.select("digest", "word_no", "label", "word_kind", clue_array(clues).alias("clues"))
 
 
 def _word_labels() -> Column:
@@ -79,37 +93,34 @@ def _word_labels() -> Column:
 
 
 class NameDetector(WordType):
-    """A trained model with its list of names. It is a finding type like any other."""
+    """A trained model with its lexicon. It is a finding type like any other."""
 
-    def __init__(self, classifier: ClueClassifier, listed: DataFrame):
-        self._classifier, self._listed = classifier, listed
+    def __init__(self, classifier: ClueClassifier, lexicon: DataFrame):
+        self._classifier, self._lexicon = classifier, lexicon
 
     @classmethod
     def train(cls, examples: DataFrame, text: str, marked: str, known_names: DataFrame | None = None) -> NameDetector:
         """Learn from the rows whose ``marked`` spans aren't null. Without any, the list alone decides."""
-        if known_names is None:
-            listed = empty_table(examples.sparkSession, _LIST_SCHEMA)
-        else:
-            listed = known_names.select(F.lower("name").alias("lowered")).distinct()
-        texts = examples.select(F.col(text).alias("text"), F.col(marked).alias("marked")).dropna()
-        words = _word_rows(spread(texts).withColumn("digest", F.lit(None)), listed, _word_labels())
-        return cls(ClueClassifier.train(words, penalty=0.3, iterations=25), listed)
+        texts = spread(examples.select(F.col(text).alias("text"), F.col(marked).alias("marked")))
+        lexicon = _lexicon(texts, known_names)
+        words = _word_rows(texts.dropna().withColumn("digest", F.lit(None)), lexicon, _word_labels())
+        return cls(ClueClassifier.train(words, min_examples=10, penalty=0.3, iterations=20), lexicon)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the detector in a new folder."""
-        self._listed.write.parquet(f"{path}/listed")
+        """Store the detector in a new folder. It holds words of the texts, so guard it as you do them."""
+        self._lexicon.write.parquet(f"{path}/lexicon")
         self._classifier.save(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NameDetector:
         """The detector that :meth:`save` stored."""
-        return cls(ClueClassifier.load(spark, path), spark.read.schema(_LIST_SCHEMA).parquet(f"{path}/listed"))
+        return cls(ClueClassifier.load(spark, path), spark.read.schema(_LEXICON_SCHEMA).parquet(f"{path}/lexicon"))
 
     def with_picked_words(self, df: DataFrame, text: str, words: str, output: str) -> DataFrame:
         return pick_words_by_rows(df, text, output, self._name_words)
 
     def _name_words(self, texts: DataFrame) -> DataFrame:
-        words = _word_rows(texts, self._listed, labels=F.array().cast("array<boolean>"))
-        if self._classifier.model is None:
-            return words.dropna(subset="listed")
+        words = _word_rows(texts, self._lexicon, labels=F.array().cast("array<boolean>"))
+        if not self._classifier.weights:
+            return words.where(F.col("word_kind").contains(_LISTED))
         return self._classifier.with_chance(words).where(F.col("chance") > 0.5)

@@ -27,7 +27,7 @@ class GenderModel:
     def train(cls, answers: DataFrame, name: str, gender: str) -> GenderModel:
         """Learn from names whose gender is ``female`` or ``male``."""
         examples = answers.select(_spelling(name).alias("clues"), (F.col(gender) == "female").alias("label"))
-        return cls(ClueClassifier.train(examples, penalty=3.0, iterations=15))
+        return cls(ClueClassifier.train(examples, min_examples=3, penalty=3.0, iterations=15))
 
     def predict(self, names: DataFrame, name: str) -> DataFrame:
         """Add the ``predicted`` gender and the ``probability`` of it, from one half to 1."""

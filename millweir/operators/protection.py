@@ -92,15 +92,16 @@ def erase_tokens(
 ) -> DataFrame:
     """Overwrite each occurrence of a ``token`` of ``doomed`` and count them as ``erased``.
 
-    Nothing is decrypted. The affected rows are found first, so that the texts themselves stay
-    where they are as long as those rows are few.
+    Nothing is decrypted, and working files hold only digests of tokens. The affected rows are found
+    first, so that the texts themselves aren't shuffled as long as those rows are few.
     """
-    occurrences = token_occurrences(archive, row_id, text, surrogate).drop("payload")
-    hits = lookup_join(occurrences, doomed.select("token").distinct(), ["token"], "semi")
-    affected = pin(hits.groupBy(row_id).agg(F.collect_set("token").alias("_doomed")))
+    digest = F.sha2("token", 256).alias("digest")
+    occurrences = token_occurrences(archive, row_id, text, surrogate).select(row_id, digest)
+    hits = lookup_join(occurrences, doomed.select(digest).distinct(), ["digest"], "semi")
+    affected = pin(hits.groupBy(row_id).agg(F.collect_set("digest").alias("_doomed")))
 
     def overwrite(marker: Column, payload: Column) -> Column:
-        return F.when(F.array_contains("_doomed", F.concat(marker, payload)), ERASED)
+        return F.when(F.array_contains("_doomed", F.sha2(F.concat(marker, payload), 256)), ERASED)
 
     erasure = F.when(F.col("_doomed").isNotNull(), tokens.rewrite_tokens(F.col(text), overwrite, surrogate))
     marked = with_computed(archive.join(affected, row_id, "left"), "_erasure", erasure)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millweir.functions.format_preserving import FormatCipher
-from millweir.operators.column_cipher import register_cipher_functions
+from millweir.operators.column_cipher import CIPHER_BYTES_PER_TASK, register_cipher_functions
 from millweir.operators.layout import spread
 from millweir.sources import files
 from millweir.sources.datasets import append_to_location, read_location
@@ -52,7 +52,7 @@ def run_sql_job(
     """
     session = sql_session(spark)
     register_cipher_functions(session, cipher)
-    table = spread(read_location(session, source))
+    table = spread(read_location(session, source), CIPHER_BYTES_PER_TASK)
     (table.cache() if cache_source else table).createTempView(SOURCE_VIEW)
     try:
         append_to_location(read_only_query(session, query), destination)

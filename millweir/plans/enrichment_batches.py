@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from millweir.functions import json_text
 from millweir.operators import lookups, messages
 from millweir.operators.backfill import EnrichedArchive
-from millweir.operators.joins import latest_per_key
 from millweir.operators.layout import cached
 from millweir.operators.lookup_history import validity_periods
 from millweir.operators.messages import Field
 from millweir.operators.replay import replay_dead_letters
 from millweir.operators.strict_lookup import publisher_report, with_strict_outcome
-from millweir.plans import settings
+from millweir.plans.inputs import lookup_archive, newest_accounts
 from millweir.sources.datasets import read_table
 from millweir.sources.scratch import output_folder, pin
 from millweir.sources.tables import VersionedTable
@@ -33,12 +32,6 @@ MESSAGE_FIELDS = (
 )
 
 
-def newest_accounts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``account_id`` and some columns of each user's newest account."""
-    accounts = read_table(spark, data_dir, "user_accounts").select("user_id", "account_id", *columns)
-    return latest_per_key(accounts, ["user_id"], ["account_id"])
-
-
 def _queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "queue_messages")
 
@@ -59,7 +52,7 @@ def enrich_keep_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     The value is the pair of names as an array, or the string ``"unknown"`` on a miss.
     """
     events = messages.distinct_events(_queue(spark, data_dir), "user_id", columns=["payload"])
-    looked_up = lookups.attach_entries(events, settings.lookup_archive(data_dir).newest_entries(spark))
+    looked_up = lookups.attach_entries(events, lookup_archive(data_dir).newest_entries(spark))
     names = F.to_json(F.array("first_name", "last_name"))
     user_name = F.when(F.col("matched"), names).otherwise(f'"{lookups.USER_NAMES.default}"')
     named = messages.with_members(looked_up.select("message_id", "payload", user_name.alias("user_name")))
@@ -79,7 +72,7 @@ def enrich_strict_lookup(spark: SparkSession, data_dir: str, output: str | None
     """
     columns = ["publish_ts", "ordering_key", "payload"]
     events = messages.distinct_events(_queue(spark, data_dir), "user_id", columns=columns)
-    entries = settings.lookup_archive(data_dir).newest_entries(spark)
+    entries = lookup_archive(data_dir).newest_entries(spark)
     folder = f"{output_folder(spark, output, 'strict_lookup')}/events"
     with cached(lookups.attach_entries(events, entries, on_miss="null")) as looked_up:
         judged = with_strict_outcome(looked_up)
@@ -94,7 +87,7 @@ def enrich_backfill_as_of(
 
     With ``hours``, only those hours of the table at ``output`` are computed and replaced.
     """
-    archive, lookup = EnrichedArchive(output_folder(spark, output, "backfill")), settings.lookup_archive(data_dir)
+    archive, lookup = EnrichedArchive(output_folder(spark, output, "backfill")), lookup_archive(data_dir)
     archive.backfill(_queue(spark, data_dir), lookup.versions(spark), lookup.all_entries(spark), hours)
     columns = ["message_id", "publish_ts", "user_id", "upload_id", "matched", "first_name", "last_name"]
     return archive.events.read(spark).select(columns)
@@ -105,7 +98,7 @@ def unknown_events_repair(spark: SparkSession, data_dir: str, output: str | None
 
     ``output`` is the table of :func:`enrich_backfill_as_of`, which is filled first if it doesn't exist.
     """
-    archive, lookup = EnrichedArchive(output_folder(spark, output, "repair")), settings.lookup_archive(data_dir)
+    archive, lookup = EnrichedArchive(output_folder(spark, output, "repair")), lookup_archive(data_dir)
     versions, entries = lookups.numbered_versions(lookup.versions(spark)), pin(lookup.all_entries(spark))
     if not archive.events.exists(spark):
         archive.backfill(_queue(spark, data_dir), versions, entries)

@@ -16,6 +16,7 @@ from millweir.operators.messages import DEAD_LETTER_SCHEMA
 from millweir.operators.protection import Tokenizer
 from millweir.operators.remote import NameService, latest_replies
 from millweir.plans import settings
+from millweir.plans.inputs import lookup_archive
 from millweir.sources.datasets import read_table, stream_table
 from millweir.sources.lookup_files import RestoredArchive
 from millweir.sources.scratch import output_folder
@@ -50,7 +51,7 @@ def _enrich(
 
 
 def _lookup_file(data_dir: str) -> RestoredArchive:
-    return RestoredArchive(settings.lookup_archive(data_dir))
+    return RestoredArchive(lookup_archive(data_dir))
 
 
 def _accounts(data_dir: str, *columns: str) -> WarehouseTable:

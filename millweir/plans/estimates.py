@@ -14,8 +14,7 @@ from millweir.operators.findings import with_findings
 from millweir.operators.joins import lookup_join
 from millweir.operators.messages import accepted, check_messages
 from millweir.operators.sampling import sample_per_group
-from millweir.plans.model_runs import distinct_calls
-from millweir.plans.text_privacy import default_types
+from millweir.plans.inputs import default_types, distinct_calls
 from millweir.sources.datasets import read_table
 from millweir.sources.scratch import output_folder, pin
 

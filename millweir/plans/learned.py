@@ -16,7 +16,7 @@ from millweir.operators.latency_model import LatencyModel
 from millweir.operators.layout import spread
 from millweir.operators.name_detector import NameDetector
 from millweir.operators.name_gender import GenderModel
-from millweir.plans.model_runs import distinct_calls
+from millweir.plans.inputs import distinct_calls
 from millweir.sources.datasets import read_table
 from millweir.sources.scratch import output_folder
 

@@ -11,8 +11,7 @@ from millweir.operators import lookup_history, lookups
 from millweir.operators.joins import lookup_join
 from millweir.operators.layout import cached
 from millweir.operators.lookups import USER_NAMES
-from millweir.plans import settings
-from millweir.plans.enrichment_batches import newest_accounts
+from millweir.plans.inputs import lookup_archive, newest_accounts
 from millweir.session import run_together
 from millweir.sources.lookup_files import RestoredArchive
 from millweir.sources.scratch import output_folder
@@ -33,7 +32,7 @@ def lookup_table_create_and_seed(
     table = LookupTable(schema, "users", folder, USER_NAMES.key, USER_NAMES.values)
     table.create(spark)
     if table.read(spark).isEmpty():
-        source = RestoredArchive(settings.lookup_archive(data_dir))
+        source = RestoredArchive(lookup_archive(data_dir))
         with cached(lookups.check_lines(source.lines(spark, lookups.last_version(source.versions(spark))))) as checked:
             VersionedTable(f"{folder}/quarantine").replace(lookups.bad_lines(checked))
             table.insert(lookups.good_lines(checked))
@@ -42,7 +41,7 @@ def lookup_table_create_and_seed(
 
 def lookup_file_strict_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the entries of every version without a bad line; report on each version and on which serves."""
-    archive = settings.lookup_archive(data_dir)
+    archive = lookup_archive(data_dir)
     versions = lookups.numbered_versions(archive.versions(spark))
     published = VersionedTable(f"{output_folder(spark, output, 'strict_load')}/entries", "upload_id")
     with cached(lookups.check_lines(RestoredArchive(archive).lines(spark, versions_in(versions)))) as checked:
@@ -60,7 +59,7 @@ def lookup_file_strict_load(spark: SparkSession, data_dir: str, output: str | No
 
 def lookup_table_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the newest file into the stored lookup table, which starts as each user's newest account."""
-    folder, archive = output_folder(spark, output, "lookup_merge"), settings.lookup_archive(data_dir)
+    folder, archive = output_folder(spark, output, "lookup_merge"), lookup_archive(data_dir)
     target = VersionedTable(f"{folder}/users")
 
     def start_target() -> None:
@@ -77,13 +76,13 @@ def lookup_table_merge(spark: SparkSession, data_dir: str, output: str | None =
 
 def lookup_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the full snapshots into a change feed: the users that each version adds, removes or renames."""
-    archive = settings.lookup_archive(data_dir)
+    archive = lookup_archive(data_dir)
     return lookup_history.change_feed(archive.all_entries(spark), lookups.numbered_versions(archive.versions(spark)))
 
 
 def lookup_history_intervals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compact all snapshots into a history table that says from when to when a user had which name."""
-    archive = settings.lookup_archive(data_dir)
+    archive = lookup_archive(data_dir)
     history = VersionedTable(output_folder(spark, output, "lookup_history"))
     versions = lookups.numbered_versions(archive.versions(spark))
     history.replace(lookup_history.validity_periods(archive.all_entries(spark), versions))

@@ -14,7 +14,7 @@ from millweir.operators import call_statistics
 from millweir.operators.inference import OK, Inference, infer_privately, resume_inference
 from millweir.operators.protection import Tokenizer
 from millweir.plans import settings
-from millweir.plans.text_privacy import default_types
+from millweir.plans.inputs import default_types, distinct_calls
 from millweir.sources import files
 from millweir.sources.datasets import read_table, stream_table
 from millweir.sources.scratch import output_folder, write_table
@@ -31,11 +31,6 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forum_questions").select("question_id", "body")
 
 
-def distinct_calls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Each logged call once, with its id, its times and the given columns."""
-    return read_table(spark, data_dir, "model_calls").select("call_id", "start_s", "end_s", *columns).distinct()
-
-
 def _answer_all(spark: SparkSession, data_dir: str, output: str | None, model: Inference) -> DataFrame:
     """Write every call's outcome to ``<output>/responses``, and the run's latency beside it."""
     folder = output_folder(spark, output, "inference")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -15,6 +16,8 @@ from millweir.operators.totals import RunningTotals, ranking
 from millweir.sources.datasets import read_table
 from millweir.sources.scratch import output_folder
 
+logger = logging.getLogger(__name__)
+
 
 class PageRequest(NamedTuple):
     """A page size, and the number of the earlier request whose token to use, if any."""
@@ -32,10 +35,12 @@ READER_SESSION = (
 FIRST_NEW_YEAR = 2010
 
 
-def store_name_totals(spark: SparkSession, data_dir: str, store: ResultStore) -> StoredResult:
-    """Store the people per name, most first. Readers need only the returned result's ``result_id``."""
+def _store_name_totals(spark: SparkSession, data_dir: str, store: ResultStore) -> StoredResult:
+    """Store the people per name, most first, and log the id by which readers can ask for pages."""
     totals = read_table(spark, data_dir, "birth_names").groupBy("name").agg(F.sum("number").alias("total_people"))
-    return store.save(totals, ranking("total_people", "name"))
+    result = store.save(totals, ranking("total_people", "name"))
+    logger.info("stored %d name totals as %s in %s", result.row_count, result.result_id, store.folder)
+    return result
 
 
 def _store(spark: SparkSession, output: str | None) -> ResultStore:
@@ -44,13 +49,13 @@ def _store(spark: SparkSession, output: str | None) -> ResultStore:
 
 def name_totals_stored_result(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the people per name, and return the stored rows with their positions."""
-    return store_name_totals(spark, data_dir, _store(spark, output)).rows()
+    return _store_name_totals(spark, data_dir, _store(spark, output)).rows()
 
 
 def name_totals_paged_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the people per name as JSON pages that each name the next, to ``<output>/pages/<result id>``."""
     store = _store(spark, output)
-    result = store_name_totals(spark, data_dir, store)
+    result = _store_name_totals(spark, data_dir, store)
     pages = result.pages(row_json(["name", "total_people"]))
     result.export(pages, f"{store.folder}/pages/{result.result_id}")
     row_count = F.array_size("page_rows").alias("row_count")
@@ -66,7 +71,7 @@ def result_page_fetch(
     A request is skipped if the one that it continues had no next page.
     """
     store = _store(spark, output)
-    result_id = store_name_totals(spark, data_dir, store).result_id
+    result_id = _store_name_totals(spark, data_dir, store).result_id
     tokens: dict[int | None, str | None] = {None: None}
     served = []
     for number, request in enumerate(requests, start=1):

@@ -11,7 +11,7 @@ from millweir.operators.joins import as_of_join, lookup_join
 from millweir.operators.lookups import with_version_at
 from millweir.operators.messages import distinct_events
 from millweir.operators.timer import Timer
-from millweir.plans import settings
+from millweir.plans.inputs import lookup_archive
 from millweir.session import run_together
 from millweir.sources.datasets import read_table
 from millweir.sources.scratch import pin
@@ -23,7 +23,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_tick_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per tick of the minutely refresh timer: what it loaded, and the traffic of its minute."""
-    archive = settings.lookup_archive(data_dir)
+    archive = lookup_archive(data_dir)
     versions, traffic = archive.versions(spark), read_table(spark, data_dir, "queue_messages")
     ticks = Timer.starting_with(versions, MINUTE).ticks_until(traffic, "publish_ts")
     ticks = with_version_at(ticks, "tick_ts", versions)
@@ -59,7 +59,7 @@ def refresh_policy_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the events that a policy serves from an outdated version are looked up, once per user and hour.
     """
-    archive, notices = settings.lookup_archive(data_dir), read_table(spark, data_dir, "lookup_uploads")
+    archive, notices = lookup_archive(data_dir), read_table(spark, data_dir, "lookup_uploads")
     served = _versions_by_policy(_events(spark, data_dir), archive.versions(spark), notices)
     is_stale = ~F.col("used_id").eqNullSafe(F.col("true_id"))
     stale_user = F.when(is_stale, F.col("user_id")).alias("user_id")
@@ -102,7 +102,7 @@ def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     A key was ``removed`` if an earlier version had it, is a ``near match`` if only case or outer
     spaces part it from a current key, and was ``never known`` otherwise.
     """
-    archive = settings.lookup_archive(data_dir)
+    archive = lookup_archive(data_dir)
     versions = archive.versions(spark)
     lines = lookup_join(archive.all_lines(spark), versions.select("upload_id"), ["upload_id"], "semi")
     is_current = F.bool_or(F.col("upload_id").isin(lookups.last_version(versions)))

@@ -16,7 +16,7 @@ from millweir.operators.lookups import merge_table_row
 from millweir.operators.messages import accepted, check_messages, distinct_events
 from millweir.operators.remote import NameService
 from millweir.plans import settings
-from millweir.plans.enrichment_batches import newest_accounts
+from millweir.plans.inputs import newest_accounts
 from millweir.sources.datasets import read_table
 from millweir.sources.scratch import output_folder, pin
 from millweir.sources.tables import VersionedTable

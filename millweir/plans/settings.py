@@ -16,13 +16,11 @@ from millweir.functions.tokens import TokenKeys
 from millweir.operators.inference import Inference
 from millweir.operators.remote import NameService
 from millweir.sources.language_models import HostedModel, ModelSettings, OfflineModel
-from millweir.sources.lookup_files import LineArchive
 from millweir.sources.name_service import HttpNameService, offline_name_service
 
 logger = logging.getLogger(__name__)
 
 PREFIX = "spark.millweir."
-LOOKUP_OBJECT = "users.ndjson"
 
 # Public keys for sample data. They protect nothing.
 SAMPLE_KEYS = {
@@ -79,8 +77,3 @@ def language_model(spark: SparkSession) -> Inference:
     if url is None:
         return Inference(OfflineModel())
     return Inference(HostedModel(url), settings=ModelSettings(spark.conf.get(PREFIX + "model.name")))
-
-
-def lookup_archive(data_dir: str) -> LineArchive:
-    """The archived versions of the user lookup file."""
-    return LineArchive(f"{data_dir}/lookup_uploads.parquet", f"{data_dir}/lookup_lines.parquet", LOOKUP_OBJECT)

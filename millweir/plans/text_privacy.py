@@ -15,6 +15,7 @@ from millweir.operators.findings import EMAIL_ADDRESS, PERSON_NAME, FindingType,
 from millweir.operators.messages import check_messages, dead_letters
 from millweir.operators.protection import Tokenizer
 from millweir.plans import settings
+from millweir.plans.inputs import default_types
 from millweir.sources.datasets import read_table, stream_table
 from millweir.sources.scratch import output_folder, write_table
 from millweir.sources.tables import BatchTable
@@ -25,11 +26,6 @@ DOCUMENT_TYPES = (EMAIL_ADDRESS, findings.PHONE_NUMBER, findings.IP_ADDRESS, fin
 PROFILED_TABLES = ("user_accounts", "forum_questions", "support_notes")
 
 
-def default_types(spark: SparkSession, data_dir: str) -> list[FindingType]:
-    """Email addresses, and the person names of the table ``known_names``."""
-    return findings.emails_and_names(read_table(spark, data_dir, "known_names"))
-
-
 def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "support_notes").select("note_id", "body").distinct()
 

@@ -17,14 +17,22 @@ from millweir.sources import files, scratch
 
 T = TypeVar("T")
 
+STORAGE_SETTINGS = {
+    # Spark's default timestamp encoding has no min/max statistics, so time filters couldn't skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Caches last for a few writes; compressing one takes as long as parsing its rows did.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 DEFAULT_SETTINGS = {
+    **STORAGE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Spark's default timestamp encoding has no min/max statistics, so time filters couldn't skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Let streams and jobs share generated code, which then stays compiled from one batch to the next.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

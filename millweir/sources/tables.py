@@ -17,6 +17,7 @@ from millweir.sources import files
 
 Schema = StructType | str
 _WHOLE_TABLE = ""
+_FEW_PARTITIONS = 16
 
 
 def as_struct_type(schema: Schema) -> StructType:
@@ -127,7 +128,7 @@ class VersionedTable:
     def replace(self, df: DataFrame, partitions: Collection[int] | None = None, batch_id: int | None = None) -> None:
         """Make ``df`` the content of the given partitions, or of the whole table."""
         version = self._current(df.sparkSession)
-        write, written = self._write(df)
+        write, written = self._write(df, gather=partitions is None or len(partitions) > _FEW_PARTITIONS)
         if partitions is None:
             version.partitions = {}
         else:
@@ -165,15 +166,16 @@ class VersionedTable:
                     others.append(f"{self.path}/{write}/{child}")
         return others
 
-    def _write(self, df: DataFrame) -> tuple[str, list[str]]:
+    def _write(self, df: DataFrame, gather: bool = True) -> tuple[str, list[str]]:
         folder = files.OwnFolder(df.sparkSession, self.path, "write")
         self._own_writes[folder.name] = folder
         if self.partition_column is None:
             df.write.parquet(folder.path)
         else:
-            # Rebalancing gathers small partitions into few files and splits large ones over tasks.
-            rows = df.withColumn("part", F.col(self.partition_column)).hint("rebalance", "part")
-            rows.write.partitionBy("part").parquet(folder.path)
+            # Without a shuffle, every task writes a file for every partition. Rebalancing gathers
+            # small partitions into few files and still splits large ones over many tasks.
+            rows = df.withColumn("part", F.col(self.partition_column))
+            (rows.hint("rebalance", "part") if gather else rows).write.partitionBy("part").parquet(folder.path)
         return folder.name, self._partitions_of(df.sparkSession, folder.name)
 
     def _partitions_of(self, spark: SparkSession, write: str) -> list[str]:

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from millweir.session import STORAGE_SETTINGS
+
 
 @dataclass(frozen=True)
 class JobFolders:
@@ -34,5 +36,12 @@ def start_batches(
     Without an interval the job works off what is there and stops. After a failure the unfinished
     batch comes again under the same id, so ``process`` must write it at most once.
     """
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{folders.state}/checkpoint")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # A stream has its own copy of the session, so these settings reach no other job.
+        for name, value in STORAGE_SETTINGS.items():
+            batch.sparkSession.conf.set(name, value)
+        process(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{folders.state}/checkpoint")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
