@@ -158,4 +158,5 @@ def blank_tokens(text: Column, surrogate: str = DEFAULT_SURROGATE) -> Column:
     """Overwrite every marker, sound or not, and the base64 after it with ``#``; positions stay."""
     pattern = marker_pattern(surrogate) + "[A-Za-z0-9+/=]*+"
     found = F.regexp_extract_all(text, F.lit(pattern), 0)
-    return interleave(F.split(text, pattern, -1), F.transform(found, lambda token: F.repeat(F.lit("#"), F.length(token))))
+    blanks = F.transform(found, lambda token: F.repeat(F.lit("#"), F.length(token)))
+    return interleave(F.split(text, pattern, -1), blanks)

@@ -39,7 +39,8 @@ def calls_needed(
         ordinary = lookup_join(times, busy_keys.select(key), [key], "anti")
         chains = _walk_chains(ordinary, key, lifetime).unionByName(_double_chains(busy, key).join(busy_keys, key))
     hits = F.col("requests") - F.col("calls")
-    return chains.select("ttl_s", key, "calls", hits.alias("hits"), F.timestamp_micros("last_call").alias("last_call_ts"))
+    last_call = F.timestamp_micros("last_call")
+    return chains.select("ttl_s", key, "calls", hits.alias("hits"), last_call.alias("last_call_ts"))
 
 
 def _ttl_micros() -> Column:
@@ -86,7 +87,8 @@ def _double_chains(times: DataFrame, key: str) -> DataFrame:
     while not links.where(is_first & F.col("next").isNotNull()).isEmpty():
         # Chains merge, and a node that no link leads to any more can't be on the first one.
         targets = links.select(*chain, F.explode(F.array("next", F.lit(1))).alias("node")).distinct()
-        onward = links.select(*chain, F.col("node").alias("next"), F.struct("next", "calls", "last_call").alias("onward"))
+        link = F.struct("next", "calls", "last_call")
+        onward = links.select(*chain, F.col("node").alias("next"), link.alias("onward"))
         links = pin(
             lookup_join(links.join(targets, [*chain, "node"], "semi"), onward, [*chain, "next"]).select(
                 *chain,

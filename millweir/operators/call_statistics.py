@@ -51,7 +51,9 @@ def concurrency(calls: DataFrame, run: str) -> DataFrame:
         .groupBy(run, "at")
         .agg(F.sum("change").alias("change"))
     )
-    stretches = scan_groups(changes, [run], ["at"], sums={"in_flight": F.col("change")}, following={"until": F.col("at")})
+    stretches = scan_groups(
+        changes, [run], ["at"], sums={"in_flight": F.col("change")}, following={"until": F.col("at")}
+    )
     in_flight = F.col("in_flight")
     busy = F.when(in_flight > 0, F.col("until") - F.col("at"))
     peak = F.max(in_flight)

@@ -26,7 +26,9 @@ def _padded(value: str) -> str:
     return f"rpad({value}, greatest(length({value}), {PADDED_LENGTH}), ' ')"
 
 
-def cipher_digits(df: DataFrame, columns: Mapping[str, str], cipher: FormatCipher, *, decrypt: bool = False) -> DataFrame:
+def cipher_digits(
+    df: DataFrame, columns: Mapping[str, str], cipher: FormatCipher, *, decrypt: bool = False
+) -> DataFrame:
     """For each ``new: old`` column name, add the old value with its digits encrypted or decrypted.
 
     Every other character keeps its place, so equal numbers stay equal whatever their punctuation.
@@ -71,7 +73,9 @@ def register_cipher_functions(spark: SparkSession, cipher: FormatCipher) -> None
     key_type = "STRUCT<aes: BINARY, tweaks: ARRAY<STRING>>"
     for name, argument in (("encrypt", _padded("value")), ("decrypt", "value")):
         body = cipher.cipher_sql("_value", "_key", decrypt=name == "decrypt")
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION _{name}(_value STRING, _key {key_type}) RETURNS STRING RETURN {body}")
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION _{name}(_value STRING, _key {key_type}) RETURNS STRING RETURN {body}"
+        )
         spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(value STRING) RETURNS STRING "
             f"RETURN _{name}({argument}, (SELECT material FROM {keys}))"

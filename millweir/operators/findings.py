@@ -156,3 +156,15 @@ def list_findings(df: DataFrame, text: str, types: Sequence[FindingType], includ
 def count_of_type(findings: Column | str, info_type: str) -> Column:
     """How many of a row's findings have the given type."""
     return F.array_size(F.filter(findings, lambda finding: finding["info_type"] == info_type))
+
+
+def score_findings(df: DataFrame, text: str, types: Sequence[FindingType], info_type: str, marked: str) -> DataFrame:
+    """One row that compares the findings of one type with the spans that people ``marked``."""
+    of_type = F.filter("findings", lambda finding: finding["info_type"] == info_type)
+    found = F.transform(of_type, lambda finding: finding.dropFields("info_type"))
+    per_row = {"marked": F.array_distinct(marked), "found": found, "correct": F.array_intersect(found, marked)}
+    totals = with_findings(df, text, types).agg(
+        *(F.coalesce(F.sum(F.array_size(items)), F.lit(0)).alias(name) for name, items in per_row.items())
+    )
+    ratios = {"precision": F.try_divide("correct", "found"), "recall": F.try_divide("correct", "marked")}
+    return totals.withColumns(ratios)

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millweir.operators.joins import lookup_join
@@ -43,10 +43,11 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGE
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(end: str):
+    def rank(end: str) -> Column:
         return F.struct(F.xxhash64(end, F.lit(seed)).alias("order"), F.col(end).alias("node"))
 
-    ends = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(rank("source"), rank("target")).alias("first"))
+    first = F.least(rank("source"), rank("target"))
+    ends = edges.select(F.explode(F.array("source", "target")).alias("node"), first.alias("first"))
     return pin(ends.groupBy("node").agg(F.min_by("first.node", "first.order").alias("into")))
 
 
@@ -54,7 +55,8 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     for end in ("source", "target"):
         edges = lookup_join(edges, merged.toDF(end, "into"), [end]).drop(end).withColumnRenamed("into", end)
     between = edges.where(F.col("source") != F.col("target"))
-    return between.select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")).distinct()
+    undirected = between.select(F.least("source", "target"), F.greatest("source", "target"))
+    return undirected.toDF("source", "target").distinct()
 
 
 def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

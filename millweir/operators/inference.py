@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from millweir.functions.templates import render
 from millweir.operators.calls import DEFAULT_IN_FLIGHT, call_per_row
 from millweir.operators.findings import FindingType
+from millweir.operators.layout import row_hash
 from millweir.operators.protection import Tokenizer
+from millweir.sources import files
 from millweir.sources.language_models import ModelClient, ModelRequest, ModelSettings, Refusal, TemporaryFailure
-from millweir.sources.scratch import pin
-from millweir.sources.tables import VersionedTable
+from millweir.sources.scratch import pin, temporary_path
+from millweir.sources.tables import BatchTable, VersionedTable
 
 # The default prompt. Its spelling must stay: stored responses and caches belong to this exact text.
 SUMMARY_TEMPLATE = "Summarize the follwoing question in two sentences: {data}"
 
+CALLS_PER_SLOT = 10_000
 OK, REFUSED, FAILED, SKIPPED = "ok", "refused", "failed", "skipped"
 OUTCOME_SCHEMA = "status string, response string, error string, attempts int, start_s double, end_s double"
 
@@ -78,6 +81,29 @@ class Inference:
             return FAILED, None, f"{type(failure).__name__}: {failure}", None
 
 
+def infer_into_table(
+    rows: DataFrame, column: str, inference: Inference, folder: str, calls_per_slot: int = CALLS_PER_SLOT
+) -> DataFrame:
+    """:meth:`Inference.run` into the table ``<folder>/responses``, in parts that are each stored when done.
+
+    The bound on calls in flight also bounds the tasks, so a single pass over a large input would
+    lose hours of paid calls with each executor. A part has about ``calls_per_slot`` rows per call in
+    flight, and running the same job again sends only the parts that are missing.
+    """
+    spark, responses, plan = rows.sparkSession, BatchTable(f"{folder}/responses"), f"{folder}/parts.json"
+    if not files.exists(spark, plan):
+        files.write_json(spark, plan, rows.count() // (calls_per_slot * inference.max_in_flight) + 1)
+    parts = files.read_json(spark, plan)
+    numbered = rows.withColumn("part", F.pmod(row_hash(rows), F.lit(parts)))
+    if parts > 1:
+        staged = temporary_path(spark, "prompts")
+        numbered.hint("rebalance", "part").write.partitionBy("part").parquet(staged)
+        numbered = spark.read.schema(numbered.schema).parquet(staged)
+    for part in range(parts):
+        done = responses.append_once(inference.run(numbered.where(F.col("part") == part).drop("part"), column), part)
+    return responses.rows(spark, done.schema)
+
+
 def infer_privately(
     rows: DataFrame, column: str, inference: Inference, tokenizer: Tokenizer, types: Sequence[FindingType]
 ) -> DataFrame:
@@ -88,7 +114,8 @@ def infer_privately(
     """
     protected = tokenizer.deidentify(rows, column, types, issued="_issued")
     answered = pin(inference.run(protected.withColumn("findings", F.array_size("findings")), column))
-    restored = tokenizer.reidentify(answered.withColumn("model_response", F.col("response")), "response", only="_issued")
+    both = answered.withColumn("model_response", F.col("response"))
+    restored = tokenizer.reidentify(both, "response", only="_issued")
     return restored.drop("_issued", "restored", "failed")
 
 
@@ -104,7 +131,8 @@ def resume_inference(
     known = rows.select(key, column).join(earlier.select(key, "response"), key, "left")
     known = known.withColumn("outcome", F.when(F.col("response").isNotNull(), "reused"))
     if responses.exists(spark):
-        stored = responses.read(spark).dropna(subset="response").select(key, F.struct("outcome", "response").alias("_stored"))
+        answered = responses.read(spark).dropna(subset="response")
+        stored = answered.select(key, F.struct("outcome", "response").alias("_stored"))
         preferred = {name: F.coalesce(f"_stored.{name}", name) for name in ("outcome", "response")}
         known = known.join(stored, key, "left").withColumns(preferred)
 

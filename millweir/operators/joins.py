@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from millweir.functions.arrays import count_leading, literal_array
-from millweir.operators.layout import collect_if_small, estimated_bytes, stored
+from millweir.operators.layout import collect_if_small, estimated_bytes, row_hash, stored
 from millweir.operators.ordering import scan_groups
 from millweir.session import shuffle_partitions
 
@@ -66,8 +66,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     count = F.coalesce("_splits", F.lit(1))
     # The partition id parts exact copies of a row; unlike a random number it is the same on a retry.
-    plain_columns = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    own_salt = F.when(count > 1, F.pmod(F.hash(F.spark_partition_id(), *plain_columns), count)).otherwise(0)
+    own_salt = F.when(count > 1, F.pmod(F.hash(F.spark_partition_id(), row_hash(rows)), count)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), count - 1))
     same_types = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     return with_salt(rows, own_salt).join(with_salt(same_types, every_salt), [*keys, "_salt"], how).drop("_salt")

@@ -21,6 +21,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all columns that Spark can hash, to scatter rows in a way that a retry repeats."""
+    return F.xxhash64(*(f"`{name}`" for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind))
+
+
 def collect_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows if there are at most ``max_rows``, else ``None``; never fetches more than one extra."""
     rows = df.limit(max_rows + 1).toArrow()

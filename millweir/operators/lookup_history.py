@@ -99,7 +99,8 @@ def strict_load_report(checked_lines: DataFrame, versions: DataFrame, fields: Lo
         .fillna(0, counts)
         .withColumn("status", F.when(F.col("first_bad").isNull(), "loaded").otherwise("failed"))
     )
-    loaded = judged.where(F.col("status") == "loaded").select("version_no", F.col("upload_id").alias("serving_upload_id"))
+    serving = F.col("upload_id").alias("serving_upload_id")
+    loaded = judged.where(F.col("status") == "loaded").select("version_no", serving)
     return as_of_join(judged, "version_no", loaded, ["version_no"]).drop("version_no")
 
 
@@ -109,6 +110,7 @@ def merge_entries(target: DataFrame, entries: DataFrame, fields: LookupFields =
     both = target.select(fields.key, F.struct(*fields.values).alias("old")).join(
         entries.select(fields.key, F.struct(*fields.values).alias("new")), fields.key, "full"
     )
-    outcome = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").when(old == new, "unchanged").otherwise("updated")
+    in_both = F.when(old == new, "unchanged").otherwise("updated")
+    outcome = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise(in_both)
     winner = F.coalesce(new, old)
     return both.select(fields.key, *(winner[name].alias(name) for name in fields.values), outcome.alias("outcome"))

@@ -112,12 +112,14 @@ def member_profile(messages: DataFrame) -> DataFrame:
         objects.select("message_id", "publish_ts", shape.alias("shape"))
         .distinct()
         .groupBy("shape")
-        .agg(F.count("*").alias("messages"), F.min("publish_ts").alias("first_ts"), F.max("publish_ts").alias("last_ts"))
+        .agg(F.count("*"), F.min("publish_ts"), F.max("publish_ts"))
+        .toDF("shape", "messages", "first_ts", "last_ts")
     )
     per_member = (
         shapes.select(F.inline("shape"), "messages", "first_ts", "last_ts")
         .groupBy("member_name", "json_type")
-        .agg(F.sum("messages").alias("messages"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+        .agg(F.sum("messages"), F.min("first_ts"), F.max("last_ts"))
+        .toDF("member_name", "json_type", "messages", "first_ts", "last_ts")
     )
     share = F.col("messages") / shapes.agg(F.sum("messages")).scalar()
     return per_member.select("member_name", "json_type", "messages", share.alias("share"), "first_ts", "last_ts")
@@ -135,7 +137,8 @@ def recover_events(rejects: DataFrame, key: str, misspellings: Sequence[str], me
         return F.zip_with(elements, texts, lambda element, text: F.when(json_text.json_type(element) == "object", text))
 
     batched = bind(json_text.parse_strictly("payload", ArrayType(VariantType())), objects_among)
-    candidates = F.when(F.col("reason") == MISSING_KEY, F.array("payload")).when(F.col("payload").rlike(r"^\s*\["), batched)
+    is_array = F.col("payload").rlike(r"^\s*\[")
+    candidates = F.when(F.col("reason") == MISSING_KEY, F.array("payload")).when(is_array, batched)
     elements = rejects.select("message_id", F.posexplode(candidates).alias("element_no", "payload"))
     parsed = with_computed(elements, "_event", json_text.text_members("payload", [key, *misspellings, *members]))
     event = F.col("_event")

@@ -19,6 +19,7 @@ from millweir.sources.scratch import pin
 
 _LEXICON_SCHEMA = "entry string, kind string"
 _LISTED = "listed"
+_LIKELY, _PLAUSIBLE = 0.5, 0.2
 
 
 def _shape(word: str) -> Column:
@@ -123,4 +124,18 @@ class NameDetector(WordType):
         words = _word_rows(texts, self._lexicon, labels=F.array().cast("array<boolean>"))
         if not self._classifier.weights:
             return words.where(F.col("word_kind").contains(_LISTED))
-        return self._classifier.with_chance(words).where(F.col("chance") > 0.5)
+        return _likely_with_neighbours(self._classifier.with_chance(words))
+
+
+def _likely_with_neighbours(scored: DataFrame) -> DataFrame:
+    """The likely name words, and the plausible ones beside them: names tend to have several words."""
+    plausible = scored.where(F.col("chance") > _PLAUSIBLE).groupBy("digest")
+    found = F.col("found")
+
+    def is_name(word: Column, i: Column) -> Column:
+        around = F.array(F.get(found, i - 1), word, F.get(found, i + 1))
+        adjacent = F.filter(around, lambda near: F.abs(near["word_no"] - word["word_no"]) <= 1)
+        return F.exists(adjacent, lambda near: near["chance"] > _LIKELY)
+
+    per_text = plausible.agg(F.sort_array(F.collect_list(F.struct("word_no", "chance"))).alias("found"))
+    return per_text.select("digest", F.inline(F.filter(found, is_name)))

@@ -32,7 +32,9 @@ class Tokenizer:
         columns = {name: self._token(value) for name, value in values.items()}
         return self.keys.attach(df, "_keys").withColumns(columns).drop("_keys")
 
-    def deidentify(self, df: DataFrame, text: str, types: Sequence[FindingType], issued: str | None = None) -> DataFrame:
+    def deidentify(
+        self, df: DataFrame, text: str, types: Sequence[FindingType], issued: str | None = None
+    ) -> DataFrame:
         """Replace every finding in the column ``text`` with its token.
 
         Adds the ``findings``, without their quotes, and, if named, the array of ``issued`` tokens.
@@ -74,10 +76,13 @@ class Tokenizer:
         return tokens.to_token(value, F.col("_keys"), self.surrogate)
 
 
-def _rewrite(df: DataFrame, text: str, rewrite: Callable[[Column, Column], Column], surrogate: str, done: str) -> DataFrame:
+def _rewrite(
+    df: DataFrame, text: str, rewrite: Callable[[Column, Column], Column], surrogate: str, done: str
+) -> DataFrame:
     result = F.col("_rewrite")
     rewritten = with_computed(df, "_rewrite", tokens.rewrite_tokens(F.col(text), rewrite, surrogate))
-    return rewritten.withColumns({text: result["text"], done: result["rewritten"], "failed": result["left"]}).drop("_rewrite")
+    columns = {text: result["text"], done: result["rewritten"], "failed": result["left"]}
+    return rewritten.withColumns(columns).drop("_rewrite")
 
 
 def token_occurrences(archive: DataFrame, row_id: str, text: str, surrogate: str = DEFAULT_SURROGATE) -> DataFrame:

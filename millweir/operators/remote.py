@@ -94,11 +94,12 @@ def with_fallback(answers: DataFrame, column: str, name_counts: DataFrame) -> Da
     female, male = F.col("female"), F.col("male")
     by_counts = ~succeeded() & (female != male)
     majority = F.when(female > male, "female").otherwise("male")
+    share = F.greatest(female, male) / (female + male)
     return answers.join(totals, column, "left").select(
         column,
         F.when(succeeded(), "service").when(by_counts, "counts").otherwise("none").alias("origin"),
         F.when(by_counts, majority).otherwise(F.col("gender")).alias("gender"),
-        F.when(by_counts, F.greatest(female, male) / (female + male)).otherwise(F.col("probability")).alias("probability"),
+        F.when(by_counts, share).otherwise(F.col("probability")).alias("probability"),
     )
 
 

@@ -36,9 +36,11 @@ def _run_text(session: SparkSession, text: str | None) -> DataFrame:
     return read_only_query(session, text)
 
 
-def execute_saved_query(log: DataFrame, project: str, region: str, display_name: str, tables: Tables) -> DataFrame:
+def execute_saved_query(
+    log: DataFrame, project: str, region: str, display_name: str, tables: Tables, query_id: str | None = None
+) -> DataFrame:
     """The lazy result of the query with this name, over the catalog and the named ``tables``."""
-    _, text = find_query(log, project, region, display_name)
+    _, text = find_query(log, project, region, display_name, query_id)
     return _run_text(_session_with(log.sparkSession, tables), text)
 
 

@@ -7,6 +7,7 @@ labelled as SQL. Display names needn't be unique.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ from millweir.sources.datasets import SCHEMAS
 from millweir.sources.scratch import pin
 from millweir.sources.tables import VersionedTable, as_struct_type
 
+logger = logging.getLogger(__name__)
+
 # The label, and its value, that mark an asset as a saved SQL query.
 ASSET_TYPE_LABEL = "single-file-asset-type"
 SQL_ASSET = "sql"
@@ -52,7 +55,9 @@ def query_states(log: DataFrame, columns: Sequence[str], count_versions: bool =
     state = F.struct("change_id", asset_type().alias("asset_type"), *columns)
     counted = [F.count_distinct("change_id").alias("versions")] if count_versions else []
     states = log.groupBy("query_id").agg(
-        F.bool_or(F.col("change_type") == "delete").alias("deleted"), F.max_by(state, "change_id").alias("_state"), *counted
+        F.bool_or(F.col("change_type") == "delete").alias("deleted"),
+        F.max_by(state, "change_id").alias("_state"),
+        *counted,
     )
     return states.select("*", "_state.*").drop("_state")
 
@@ -60,7 +65,8 @@ def query_states(log: DataFrame, columns: Sequence[str], count_versions: bool =
 def listed_queries(log: DataFrame, columns: Sequence[str], count_versions: bool = False) -> DataFrame:
     """The :func:`query_states` of the listed queries."""
     states = query_states(log, columns, count_versions)
-    return states.where(~F.col("deleted") & (F.col("asset_type") == SQL_ASSET)).drop("deleted", "asset_type", "change_id")
+    is_listed = ~F.col("deleted") & (F.col("asset_type") == SQL_ASSET)
+    return states.where(is_listed).drop("deleted", "asset_type", "change_id")
 
 
 def listed_where(log: DataFrame, condition: Column, columns: Sequence[str], count_versions: bool = False) -> DataFrame:
@@ -100,9 +106,14 @@ def resolve_names(log: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def find_query(log: DataFrame, project: str, region: str, display_name: str) -> tuple[str, str | None]:
-    """The id and current text of the one listed query with this name."""
-    named = listed_where(log, in_namespace(project, region) & (F.col("display_name") == display_name), [*FULL_NAME, "sql_text"])
+def find_query(
+    log: DataFrame, project: str, region: str, display_name: str, query_id: str | None = None
+) -> tuple[str, str | None]:
+    """The id and current text of the one listed query with this name. ``query_id`` picks among namesakes."""
+    has_name = in_namespace(project, region) & (F.col("display_name") == display_name)
+    if query_id is not None:
+        has_name &= F.col("query_id") == query_id
+    named = listed_where(log, has_name, [*FULL_NAME, "sql_text"])
     found = named.select("query_id", "sql_text").orderBy("query_id").take(_IDS_IN_AN_ERROR)
     where = f"{display_name!r} in {project}/{region}"
     if not found:
@@ -116,7 +127,8 @@ def find_query(log: DataFrame, project: str, region: str, display_name: str) ->
 def version_history(log: DataFrame) -> DataFrame:
     """The numbered versions of every live query, each valid until the next one's time."""
     deleted = log.where(F.col("change_type") == "delete").select("query_id").distinct()
-    changes = log.select("query_id", "change_id", F.col("changed_ts").alias("valid_from"), "display_name", "sql_text", "author")
+    valid_from = F.col("changed_ts").alias("valid_from")
+    changes = log.select("query_id", "change_id", valid_from, "display_name", "sql_text", "author")
     versions = scan_groups(
         lookup_join(changes, deleted, ["query_id"], "anti").distinct(),
         ["query_id"],
@@ -180,7 +192,7 @@ class QueryLog:
     def delete(self, queries: DataFrame, author: str, message: str) -> list[str]:
         """Replace the whole history of each ``query_id`` with one ``delete`` that holds no content.
 
-        ``queries`` also has the project and region. Returns the folders of earlier runs that still
+        ``queries`` also has the project and region. Logs and returns the folders of earlier runs that
         hold purged versions and are no longer part of the log; they are the storage owner's to expire.
         """
         spark = queries.sparkSession
@@ -189,7 +201,10 @@ class QueryLog:
         kept = lookup_join(self.read(spark), queries.select("query_id"), ["query_id"], "anti")
         tombstones = self._as_changes(queries.select("query_id", *NAMESPACE), "delete", author, message)
         self._table.replace(kept.unionByName(tombstones))
-        return self._table.remove_superseded(spark)
+        left_over = self._table.remove_superseded(spark)
+        for folder in left_over:
+            logger.warning("%s may still hold deleted queries and must be expired", folder)
+        return left_over
 
     def _append(self, states: DataFrame, change_type: str, author: str, message: str) -> None:
         self._table.append(self._as_changes(states, change_type, author, message))

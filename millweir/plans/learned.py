@@ -45,7 +45,8 @@ def learned_name_detector(spark: SparkSession, data_dir: str, output: str | None
     examples = notes.where(~F.col("held_out")).select("note_id", "body", "name_spans").distinct()
     detector = NameDetector.train(examples, "body", "name_spans", read_table(spark, data_dir, "known_names"))
     detector.save(spark, output_folder(spark, output, "name_detector"))
-    inspected = detector.with_candidates(spread(notes.select("note_id", "held_out", "body").distinct()), "body", "names")
+    texts = spread(notes.select("note_id", "held_out", "body").distinct())
+    inspected = detector.with_candidates(texts, "body", "names")
     return inspected.select("note_id", "held_out", F.col("names.start_pos").alias("name_starts"))
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millweir.operators import call_statistics
-from millweir.operators.inference import OK, Inference, infer_privately, resume_inference
+from millweir.operators.inference import OK, Inference, infer_into_table, infer_privately, resume_inference
 from millweir.operators.protection import Tokenizer
 from millweir.plans import settings
 from millweir.plans.inputs import default_types, distinct_calls
 from millweir.sources import files
 from millweir.sources.datasets import read_table, stream_table
-from millweir.sources.scratch import output_folder, write_table
+from millweir.sources.scratch import output_folder
 from millweir.sources.tables import BatchTable, VersionedTable
 from millweir.streaming.inference import start_inference
 from millweir.streaming.runner import JobFolders
@@ -34,9 +34,10 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _answer_all(spark: SparkSession, data_dir: str, output: str | None, model: Inference) -> DataFrame:
     """Write every call's outcome to ``<output>/responses``, and the run's latency beside it."""
     folder = output_folder(spark, output, "inference")
-    responses = write_table(model.run(_questions(spark, data_dir), "body"), f"{folder}/responses")
+    responses = infer_into_table(_questions(spark, data_dir), "body", model, folder)
     latency = call_statistics.latency_summary(responses).first().asDict()
-    files.write_json(spark, f"{folder}/latency.json", latency)
+    if not files.exists(spark, report := f"{folder}/latency.json"):
+        files.write_json(spark, report, latency)
     logger.info("model calls finished: %s", latency)
     return responses
 

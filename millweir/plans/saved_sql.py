@@ -165,8 +165,7 @@ def saved_query_delete(
     named = pin(listed_where(log.read(spark), F.col("display_name") == display_name, FULL_NAME, count_versions=True))
     judged = lookup_join(named, named.groupBy(*NAMESPACE).count(), NAMESPACE)
     is_only = F.col("count") == 1
-    for folder in log.delete(judged.where(is_only), TOOL_AUTHOR, f"delete {display_name}"):
-        logger.warning("%s may still hold deleted queries and must be expired", folder)
+    log.delete(judged.where(is_only), TOOL_AUTHOR, f"delete {display_name}")
 
     versions = log.read(spark).where(F.col("change_type") != "delete")
     stored = lookup_join(versions, named.select("query_id"), ["query_id"], "semi")

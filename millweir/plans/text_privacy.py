@@ -13,6 +13,7 @@ from millweir.functions.tokens import DEFAULT_SURROGATE, blank_tokens
 from millweir.operators import context_types, findings
 from millweir.operators.findings import EMAIL_ADDRESS, PERSON_NAME, FindingType, count_of_type
 from millweir.operators.messages import check_messages, dead_letters
+from millweir.operators.name_detector import NameDetector
 from millweir.operators.protection import Tokenizer
 from millweir.plans import settings
 from millweir.plans.inputs import default_types
@@ -26,8 +27,8 @@ DOCUMENT_TYPES = (EMAIL_ADDRESS, findings.PHONE_NUMBER, findings.IP_ADDRESS, fin
 PROFILED_TABLES = ("user_accounts", "forum_questions", "support_notes")
 
 
-def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "support_notes").select("note_id", "body").distinct()
+def _notes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_table(spark, data_dir, "support_notes").select("note_id", "body", *columns).distinct()
 
 
 def _protect(rows: DataFrame, text: str, types: Sequence[FindingType], surrogate: str = DEFAULT_SURROGATE) -> DataFrame:
@@ -76,6 +77,21 @@ def pii_column_profile(spark: SparkSession, data_dir: str, tables: Sequence[str]
     )
 
 
+def pii_detector_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the name list and the cue rules against the hand-marked notes, to know what each lets through.
+
+    A name counts as ``correct`` only if it is found with exactly the marked extent.
+    """
+    marked = _notes(spark, data_dir, "name_spans").dropna()
+    detectors = {"name list": default_types(spark, data_dir), "cues": [EMAIL_ADDRESS, context_types.NAME_AFTER_CUE]}
+
+    def score(name: str) -> DataFrame:
+        scores = findings.score_findings(marked, "body", detectors[name], PERSON_NAME, "name_spans")
+        return scores.select(F.lit(name).alias("detector"), "*")
+
+    return reduce(DataFrame.unionByName, map(score, detectors))
+
+
 def deidentify_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the support notes with reversible tokens in place of emails and listed names."""
     protected = _protect(_notes(spark, data_dir), "body", default_types(spark, data_dir))
@@ -85,10 +101,12 @@ def deidentify_text(spark: SparkSession, data_dir: str, output: str | None = Non
 def deidentify_by_context(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the support notes with tokens for what their wording gives away, without any list of names.
 
-    Covers emails, street addresses, phone and card numbers, birth dates, and names after a greeting,
-    title or sign-off. ``info_types`` says which of these a note had.
+    Rules find emails, street addresses, phone and card numbers, birth dates, and names after a
+    greeting, title or sign-off. A detector trained on the hand-marked notes finds the other names.
+    ``info_types`` says which types a note had.
     """
-    replaced = Tokenizer(settings.token_keys(spark)).deidentify(_notes(spark, data_dir), "body", context_types.ALL)
+    types = [*context_types.ALL, NameDetector.train(_notes(spark, data_dir, "name_spans"), "body", "name_spans")]
+    replaced = Tokenizer(settings.token_keys(spark)).deidentify(_notes(spark, data_dir), "body", types)
     protected = replaced.select(
         "note_id",
         F.col("body").alias("protected_body"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millweir.operators import protection
 from millweir.operators.identities import identity_clusters
 from millweir.operators.joins import lookup_join
+from millweir.operators.layout import spread
 from millweir.operators.messages import distinct_events
 from millweir.operators.protection import Tokenizer
 from millweir.plans import settings
@@ -89,7 +90,7 @@ def tokenized_join_activity(spark: SparkSession, data_dir: str, output: str | No
         tokenized = tokenizer.tokenize(rows, {"user_token": F.col("user_id")})
         return write_table(tokenized.drop("user_id"), f"{folder}/{name}")
 
-    clear_events = distinct_events(read_table(spark, data_dir, "queue_messages"), "user_id", ["event"])
+    clear_events = spread(distinct_events(read_table(spark, data_dir, "queue_messages"), "user_id", ["event"]))
     clear_accounts = read_table(spark, data_dir, "user_accounts").select("account_id", "user_id", "address.town")
     writes = [lambda: write("events", clear_events), lambda: write("accounts", clear_accounts)]
     events, accounts = run_together(spark, writes)

@@ -69,9 +69,18 @@ def messages_from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def stream_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """A topic as a stream of queue messages. Spark's Kafka connector must be on the class path."""
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    return messages_from_kafka(spark.readStream.format("kafka").options(**options).load())
+
+
 def read_location(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
-    """A table by its path or, if ``location`` has no slash, by its name in the catalog."""
-    return spark.read.format(file_format).load(location) if "/" in location else spark.table(location)
+    """A table as it is now, by its path or, if ``location`` has no slash, by its name in the catalog."""
+    if "/" in location:
+        return spark.read.format(file_format).load(location)
+    spark.catalog.refreshTable(location)
+    return spark.table(location)
 
 
 def append_to_location(df: DataFrame, location: str, file_format: str = "parquet") -> None:

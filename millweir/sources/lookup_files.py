@@ -42,7 +42,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str], base_path: str | None
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("line"),
     )
-    return reader.text(list(paths), lineSep="\n").withColumn("position", position).withColumnRenamed("value", "line_text")
+    lines = reader.text(list(paths), lineSep="\n")
+    return lines.withColumn("position", position).withColumnRenamed("value", "line_text")
 
 
 def _read_version_folders(spark: SparkSession, folder: str, upload_ids: Collection[int]) -> DataFrame:

@@ -37,17 +37,18 @@ class Caching:
 class WarehouseTable:
     """A lookup table. ``read`` is called for every batch, so the job sees rows that were added.
 
-    Of several rows with one key, the one with the greatest ``newest_by`` wins whole.
+    Of several rows with one key, the one with the greatest ``newest_by`` wins whole; without that,
+    any one does.
     """
 
     read: Callable[[SparkSession], DataFrame]
     key: str
-    newest_by: Sequence[str]
+    newest_by: Sequence[str] = ()
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The winning rows of these distinct keys. The rest of the table isn't aggregated."""
         wanted = lookup_join(self.read(keys.sparkSession), keys, [self.key], "semi")
-        return latest_per_key(wanted, [self.key], self.newest_by)
+        return latest_per_key(wanted, [self.key], self.newest_by or [self.key])
 
 
 @dataclass(frozen=True)

@@ -147,7 +147,7 @@ def _query_log() -> list[dict]:
         ("z", "create", north, None, sql, "CREATE OR REPLACE TABLE m.z AS SELECT 1 FROM m.y, raw.user_log"),
         ("reader", "create", north, "old name", sql, None),
         ("reader", "save", north, "reader", sql, None),
-        ("reader", "save", north, "reader", sql, "from m.z raw.user_log raw.user_log,raw.user_logs x.raw.user_log from"),
+        ("reader", "save", north, "reader", sql, "from m.z raw.user_log raw.user_log,raw.user_logs x.raw.user_log"),
         ("alone", "create", west, "scratch", sql, "SELECT 1"),
         ("alone", "save", west, "scratch", sql, "SELECT * FROM m.x"),
         ("unnamed", "create", west, None, sql, "SELECT 2"),
@@ -173,7 +173,10 @@ def _query_log() -> list[dict]:
 def odd_rows() -> dict[str, list]:
     """The rows of every input table."""
     times_and_payloads = [(at(seconds), payload) for seconds in PUBLISH_SECONDS for payload in PAYLOADS]
-    messages = [(i, time, [None, "d1", "d2", f"own{i}"][i % 4], text) for i, (time, text) in enumerate(times_and_payloads)]
+    messages = [
+        (i, time, [None, "d1", "d2", f"own{i}"][i % 4], text) for i, (time, text) in enumerate(times_and_payloads)
+    ]
+    overlapping_types = "1.2.3.4@h.example +1 (234) 567-8901.2.3.4 1234567890123.1.1.1 10.0.0.1"
     notes = [(i, at(-21_600 * i), "a", [None, "mail"][i % 2], text, None) for i, text in enumerate(TEXTS)]
     uploads = [
         (10, "users.ndjson", at(90.5), at(125)),
@@ -221,7 +224,7 @@ def odd_rows() -> dict[str, list]:
         "forum_questions": [(i, at(i), None, text, None) for i, text in enumerate([*TEXTS, "x" * 9, "x" * 9, None])],
         "model_calls": calls + calls[:2],
         "saved_query_log": _query_log(),
-        "documents": list(enumerate([*TEXTS, "1.2.3.4@h.example +1 (234) 567-8901.2.3.4 1234567890123.1.1.1 10.0.0.1"])),
+        "documents": list(enumerate([*TEXTS, overlapping_types])),
     }
 
 

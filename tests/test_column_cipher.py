@@ -35,11 +35,12 @@ def test_every_length_encrypts_as_the_standard_says_and_decrypts_again(spark, al
     chance = random.Random(alphabet)
     cipher = FormatCipher(chance.randbytes(key_bytes), chance.randbytes(7), alphabet)
     lengths = range(cipher.min_length, cipher.max_length + 1)
-    values = [text for n in lengths for text in (alphabet[0] * n, alphabet[-1] * n, "".join(chance.choices(alphabet, k=n)))]
+    values = ["".join(chance.choices(pool, k=n)) for n in lengths for pool in (alphabet[0], alphabet[-1], alphabet)]
     refused = [None, alphabet[0] * (lengths[0] - 1), alphabet[0] * (lengths[-1] + 1), "?" * lengths[0]]
 
     rows = frame(spark, [(value,) for value in values + refused], "value string")
-    tokens = rows.withColumn("key", cipher.key_table(spark).scalar()).selectExpr("*", f"{cipher.cipher_sql('value', 'key')} AS token")
+    keyed = rows.withColumn("key", cipher.key_table(spark).scalar())
+    tokens = keyed.selectExpr("*", f"{cipher.cipher_sql('value', 'key')} AS token")
     result = tokens.selectExpr("value", "token", cipher.cipher_sql("token", "key", decrypt=True))
     expected = [(value, ff3_1(cipher.key, cipher.tweak, alphabet, value), value) for value in values]
     assert_rows(result, expected + [(value, None, None) for value in refused])
@@ -65,7 +66,9 @@ def test_digit_columns_keep_their_layout_and_rejects_are_recorded(spark, data_di
 def test_card_numbers_encrypt_to_their_tokens(spark, data_dir):
     tokens = {account["account_id"]: account["card_token"] for account in read_rows(data_dir, "user_accounts")}
     expected = [
-        (account_id, token, "ok") if plain.encrypt_digits(token) else (account_id, None, "invalid" if token is not None else "absent")
+        (account_id, token, "ok")
+        if plain.encrypt_digits(token)
+        else (account_id, None, "absent" if token is None else "invalid")
         for account_id, token in tokens.items()
     ]
     rows = column_tokens.detokenize_column(spark, data_dir).collect()
@@ -92,7 +95,9 @@ def test_the_default_caller_query_counts_accounts_per_token(spark, data_dir):
 
 def test_the_sql_job_works_between_catalog_tables_and_leaves_no_names_behind(spark):
     frame(spark, [("Vexa",), ("Claudine",)], "name string").write.saveAsTable("job_source")
-    query = "WITH t AS (SELECT encrypt(name) AS token FROM source) SELECT decrypt(a.token) AS name FROM t a JOIN t b USING (token)"
+    query = """
+        WITH t AS (SELECT encrypt(name) AS token FROM source)
+        SELECT decrypt(a.token) AS name FROM t a JOIN t b USING (token)"""
     run_sql_job(spark, "job_source", "job_result", query, NAME_CIPHER, cache_source=True)
     assert_rows(spark.table("job_result"), [("Vexa  ",), ("Claudine",)])
     assert not spark.catalog.tableExists("source") and not spark.catalog.functionExists("encrypt")

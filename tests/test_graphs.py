@@ -36,7 +36,8 @@ def test_components_of_a_long_chain_a_star_and_scattered_pairs(spark, max_edges_
     neighbours = neighbours_of(edges + [edge[::-1] for edge in edges])
 
     members = defaultdict(list)
-    for node, component in connected_components(frame(spark, edges, "source bigint, target bigint"), max_edges_in_one_task).collect():
+    labels = connected_components(frame(spark, edges, "source bigint, target bigint"), max_edges_in_one_task)
+    for node, component in labels.collect():
         members[component].append(node)
     assert sum(map(len, members.values())) == len(neighbours)
     assert all(sorted(nodes) == sorted(distances(neighbours, component)) for component, nodes in members.items())
@@ -45,7 +46,7 @@ def test_components_of_a_long_chain_a_star_and_scattered_pairs(spark, max_edges_
 def test_fewest_hops_along_chains_shortcuts_and_cycles(spark):
     edges = [*((i, i + 1) for i in range(21)), (3, 8), (15, 12), (30, 30), (31, 32), (32, 31), (0, 1)]
     neighbours = neighbours_of(edges)
-    expected = [(start, node, hops) for start in neighbours for node, hops in distances(neighbours, start).items() if hops]
+    expected = [(start, *found) for start in neighbours for found in distances(neighbours, start).items() if found[1]]
     assert_rows(shortest_hops(frame(spark, edges, "source int, target int")), expected)
 
 

@@ -2,6 +2,7 @@
 
 import io
 import json
+import shutil
 import urllib.error
 import urllib.request
 from collections import Counter
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millweir.functions.templates import render
-from millweir.operators.inference import Inference
+from millweir.operators.inference import Inference, infer_into_table
 from millweir.plans import model_runs
 from millweir.sources.language_models import (
     HostedModel,
@@ -66,8 +67,23 @@ def test_no_failure_stops_the_job_and_only_temporary_ones_are_retried(spark):
     assert_rows(outcomes, [("failed", 3, "later"), ("refused", 1, "no"), ("failed", 1, "KeyError: 'x'")])
 
 
+def test_a_stopped_run_sends_only_its_missing_parts_again(spark, tmp_path):
+    rows = spark.range(30).selectExpr("id", "CAST(id AS STRING) AS text")
+
+    def run(name):
+        model = Inference(recording(OfflineModel(), tmp_path / name), "{data}", max_in_flight=2)
+        return infer_into_table(rows, "text", model, f"{tmp_path}/out", calls_per_slot=6)
+
+    run("first")
+    lost = spark.read.parquet(f"{tmp_path}/out/responses/batch_id=2").collect()
+    shutil.rmtree(tmp_path / "out" / "responses" / "batch_id=2")
+    assert_rows(run("second").select("id", "response"), [(i, str(i)) for i in range(30)])
+    assert first_prompts(tmp_path / "second") == sorted(row.prompt for row in lost) != []
+
+
 def test_a_template_takes_values_verbatim(spark):
-    assert spark.range(1).select(render("{{{data}}} {data}", data=F.lit("{data} %s"))).first()[0] == "{{data} %s} {data} %s"
+    rendered = render("{{{data}}} {data}", data=F.lit("{data} %s"))
+    assert spark.range(1).select(rendered).first()[0] == "{{data} %s} {data} %s"
     with pytest.raises(ValueError):
         render("{data.__class__}", data=F.lit(""))
 
@@ -97,7 +113,8 @@ def test_a_resumed_run_repeats_no_answered_call(spark, odd_dir, tmp_path):
     first, second, bodies = run("first"), run("second"), questions(odd_dir)
     assert sorted(first) == sorted(second)
     for name, sent in (("first", ("answered", "refused")), ("second", ("refused",))):
-        assert first_prompts(tmp_path / name) == sorted(plain.PROMPT + bodies[r.question_id] for r in first if r.outcome in sent)
+        expected = [plain.PROMPT + bodies[row.question_id] for row in first if row.outcome in sent]
+        assert first_prompts(tmp_path / name) == sorted(expected)
 
 
 def test_streamed_questions_get_their_answers_and_one_call_per_text(spark, data_dir):

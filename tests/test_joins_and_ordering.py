@@ -69,7 +69,8 @@ def test_scanning_groups_equals_a_window(spark):
     ordered = Window.partitionBy("key").orderBy("time", "id")
     expected = rows.select("*", *(f.over(ordered) for f in (F.sum("id"), F.lag("value"), F.lead("value"))))
     asked = {"sums": {"total": F.col("id")}, "previous": {"last": value}, "following": {"next": value}}
-    assert_rows(scan_groups(rows, ["key"], ["time", "id"], **asked).select(*rows.columns, "total", "last", "next"), tuples(expected))
+    scanned = scan_groups(rows, ["key"], ["time", "id"], **asked)
+    assert_rows(scanned.select(*rows.columns, "total", "last", "next"), tuples(expected))
 
 
 def test_slices_are_even_however_the_values_are_spread(spark):

@@ -30,7 +30,8 @@ def test_a_name_is_labelled_by_its_latest_definite_answer(spark, odd_dir):
 
 
 def test_the_detector_is_accurate_and_finds_unlisted_names_after_loading(spark, sample_dir, tmp_path):
-    predictions = {row.note_id: row for row in learned.learned_name_detector(spark, sample_dir, str(tmp_path)).collect()}
+    result = learned.learned_name_detector(spark, sample_dir, str(tmp_path))
+    predictions = {row.note_id: row for row in result.collect()}
     true, predicted = set(), set()
     for note in plain.once(read_rows(sample_dir, "support_notes"), "note_id"):
         row = predictions.pop(note["note_id"])
@@ -57,7 +58,8 @@ def test_without_marked_notes_the_detector_goes_by_the_list(spark, odd_dir):
 def test_latency_predictions_beat_the_mean_and_ignore_held_out_latencies(spark, sample_dir, tmp_path):
     rows = learned.learned_latency_model(spark, sample_dir).collect()
     mean, held_out = statistics.mean(r.latency_s for r in rows if not r.held_out), [r for r in rows if r.held_out]
-    assert sum(abs(r.predicted_s - r.latency_s) for r in held_out) <= 0.5 * sum(abs(mean - r.latency_s) for r in held_out)
+    error = sum(abs(row.predicted_s - row.latency_s) for row in held_out)
+    assert error <= 0.5 * sum(abs(mean - row.latency_s) for row in held_out)
 
     calls = read_rows(sample_dir, "model_calls")
     slowed = [call | {"start_s": -1e6} if call["call_id"] % 5 == 0 else call for call in calls]
@@ -66,6 +68,7 @@ def test_latency_predictions_beat_the_mean_and_ignore_held_out_latencies(spark,
 
 
 def test_an_unseen_model_gets_the_common_plane_even_if_the_counts_are_collinear(spark):
-    calls = spark.range(50).selectExpr("'m' AS model_name", "id AS prompt_tokens", "id AS output_tokens", "1 + id / 10 AS s")
+    columns = ["'m' AS model_name", "id AS prompt_tokens", "id AS output_tokens", "1 + id / 10 AS s"]
+    calls = spark.range(50).selectExpr(*columns)
     predicted = LatencyModel.train(calls, "s").predict(calls.withColumn("model_name", F.lit("unseen")))
     assert predicted.where("abs(predicted_s - s) < 1e-3").count() == 50

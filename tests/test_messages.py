@@ -19,11 +19,12 @@ from tests.support import assert_rows, at, duckdb_over, frame, read_rows
 
 
 def checked(spark, payloads):
-    return check_messages(frame(spark, [(i, at(0), None, p) for i, p in enumerate(payloads)], "queue_messages"), "user_id")
+    messages = [(number, at(0), None, payload) for number, payload in enumerate(payloads)]
+    return check_messages(frame(spark, messages, "queue_messages"), "user_id")
 
 
 def distinct_messages(data_dir):
-    return [(row["message_id"], row["payload"]) for row in plain.once(read_rows(data_dir, "queue_messages"), "message_id")]
+    return {row["message_id"]: row["payload"] for row in read_rows(data_dir, "queue_messages")}.items()
 
 
 def test_every_payload_gets_its_reason(spark):
@@ -94,7 +95,7 @@ def test_typed_fields_take_only_their_own_json_type(spark, data_dir):
 def test_enrichment_keeps_every_other_member(spark, data_dir):
     newest = "-- uses: entries\nSELECT user_id, [first_name, last_name] FROM entries WHERE replaced_ts IS NULL"
     names = dict(duckdb_over(data_dir).sql(with_shared_tables(newest)).fetchall())
-    payloads = {n: payload for n, payload in distinct_messages(data_dir) if plain.member(payload, "user_id") is not None}
+    payloads = {n: text for n, text in distinct_messages(data_dir) if plain.member(text, "user_id") is not None}
     rows = enrichment_batches.enrich_keep_all_fields(spark, data_dir).collect()
     assert sorted(row.message_id for row in rows) == sorted(payloads)
     for row in rows:

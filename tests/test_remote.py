@@ -36,7 +36,8 @@ def test_an_unreachable_service_falls_back_on_counts(spark):
         raise TimeoutError(name)
 
     names = frame(spark, [("most",), ("most",), ("tied",), ("absent",), (None,)], "first_name string")
-    counts = [("most", "F", 1), ("most", "M", 3), ("most", "F", -9), ("most", None, 9), ("tied", "F", 2), ("tied", "M", 2)]
+    counts = [("most", "F", 1), ("most", "M", 3), ("most", "F", -9), ("most", None, 9)]
+    counts += [("tied", "F", 2), ("tied", "M", 2)]
     answers = NameService(unreachable).resolve(names, "first_name")
     resolved = with_fallback(answers, "first_name", frame(spark, counts, "name string, gender string, number bigint"))
     unknown = ("none", "unknown", None)
@@ -70,7 +71,8 @@ def test_the_call_budget_equals_a_request_by_request_count(spark, max_in_one_row
                 if not calls or time >= calls[-1] + lifetime:
                     calls.append(time)
             expected.append((lifetime, name, len(calls), len(times) - len(calls), at(calls[-1])))
-    requests = frame(spark, [(name, at(t)) for name, times in seconds.items() for t in times], "name string, time timestamp")
+    rows = [(name, at(time)) for name, times in seconds.items() for time in times]
+    requests = frame(spark, rows, "name string, time timestamp")
     assert_rows(calls_needed(requests, "name", "time", [7, 60, 86_400], max_in_one_row), expected)
 
 

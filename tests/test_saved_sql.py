@@ -20,7 +20,8 @@ NEW_QUERY = "project_name string, region_name string, display_name string, sql_t
 
 def listed(data_dir, condition):
     columns = "query_id, project_name, display_name, sql_text"
-    return duckdb_over(data_dir).sql(with_shared_tables(f"-- uses: listed\nSELECT {columns} FROM listed WHERE {condition}")).fetchall()
+    query = with_shared_tables(f"-- uses: listed\nSELECT {columns} FROM listed WHERE {condition}")
+    return duckdb_over(data_dir).sql(query).fetchall()
 
 
 def report_rows(data_dir, text):
@@ -38,7 +39,8 @@ def test_the_life_of_a_saved_query(spark, tmp_path):
         find_query(log.read(spark), *name)
 
     first = log.create(frame(spark, [(*name, "SELECT 'draft'")], NEW_QUERY), "me", "new").first().query_id
-    saved = log.save(frame(spark, [(first, "SELECT 'final'"), ("absent", "")], "query_id string, sql_text string"), "you", "fix")
+    new_texts = frame(spark, [(first, "SELECT 'final'"), ("absent", "")], "query_id string, sql_text string")
+    saved = log.save(new_texts, "you", "fix")
     assert_rows(saved.select("query_id", "version"), [(first, 2)])
     assert find_query(log.read(spark), *name) == (first, "SELECT 'final'")
     assert_rows(version_history(log.read(spark)).select("version", "author"), [(1, "me"), (2, "you")])

@@ -7,7 +7,7 @@ from millweir.plans.specifications import all_specifications
 from tests.support import assert_rows, duckdb_over, session_settings, tuples
 
 JOBS, SPECIFICATIONS = all_jobs(), all_specifications()
-ROWS_FOR_EMPTY_INPUT = {"name_totals_paged_export": 1, "pii_column_profile": 13}
+ROWS_FOR_EMPTY_INPUT = {"name_totals_paged_export": 1, "pii_column_profile": 13, "pii_detector_quality": 2}
 
 
 def assert_matches_sql(spark, data_dir, name):

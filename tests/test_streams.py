@@ -82,8 +82,9 @@ def test_batches_restarts_and_a_crash_change_no_result(spark, odd_dir, tmp_path,
 
 def test_every_delivery_reaches_exactly_one_table_with_its_payload(spark, odd_dir, tmp_path):
     enrichment_streams.stream_enrich_load_once(spark, odd_dir, str(tmp_path))
-    written = [tuples(spark.read.parquet(f"{tmp_path}/{name}").select("message_id", "payload")) for name in ("results", "dead_letters")]
-    assert_rows(written[0] + written[1], [(m["message_id"], m["payload"]) for m in read_rows(odd_dir, "queue_messages")])
+    tables = [BatchTable(f"{tmp_path}/{name}") for name in ("results", "dead_letters")]
+    written = [row for table in tables for row in tuples(table.rows(spark, "message_id bigint, payload string"))]
+    assert_rows(written, [(row["message_id"], row["payload"]) for row in read_rows(odd_dir, "queue_messages")])
 
 
 @pytest.mark.parametrize(("policy", "later_name"), [(LoadOnce, "Old"), (TimeToLive, "New"), (PeriodicSnapshot, "New")])
@@ -118,7 +119,8 @@ def test_the_last_line_wins_across_splits_and_files_and_bad_lines_are_kept(spark
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "7000", "spark.sql.files.openCostInBytes": "1"}):
         entries = snapshots.load(spark, [7])
     assert_rows(entries.select("user_id", "first_name"), [("u0", "second file"), ("u1", "2998"), ("u2", "2999")])
-    assert_rows(snapshots.quarantine.read(spark).select("reason", "line_text"), [("malformed", ""), ("incomplete", "{}")])
+    quarantined = snapshots.quarantine.read(spark).select("reason", "line_text")
+    assert_rows(quarantined, [("malformed", ""), ("incomplete", "{}")])
 
 
 def test_a_version_without_traffic_is_never_loaded_but_its_ticks_are_recorded(spark, tmp_path):
@@ -139,7 +141,8 @@ def test_a_strict_lookup_fails_on_a_miss_and_a_dropping_one_omits_it(spark, tmp_
     source = ReplacedFile(f"{tmp_path}/users.ndjson", f"{tmp_path}/history")
 
     def run(on_miss):
-        folders, messages = JobFolders.under(f"{tmp_path}/{on_miss}"), stream_table(spark, str(tmp_path), "queue_messages")
+        folders = JobFolders.under(f"{tmp_path}/{on_miss}")
+        messages = stream_table(spark, str(tmp_path), "queue_messages")
         start_enrichment(messages, LoadOnce(source, on_miss=on_miss), folders).awaitTermination()
         return BatchTable(folders.results).rows(spark, "message_id bigint")
 
@@ -191,7 +194,8 @@ def test_the_cache_holds_each_users_newest_account_and_changes_no_event(spark, d
     assert_rows(enrichment_streams.stream_enrich_table_cached(spark, data_dir, f"{tmp_path}/cached"), expected)
 
     enrichment_streams.stream_enrich_table_lookup(spark, data_dir, f"{tmp_path}/uncached")
-    assert_rows(spark.read.parquet(f"{tmp_path}/cached/results"), tuples(spark.read.parquet(f"{tmp_path}/uncached/results")))
+    cached, uncached = (spark.read.parquet(f"{tmp_path}/{name}/results") for name in ("cached", "uncached"))
+    assert_rows(cached, tuples(uncached))
 
 
 @pytest.mark.parametrize(
@@ -199,9 +203,11 @@ def test_the_cache_holds_each_users_newest_account_and_changes_no_event(spark, d
 )
 def test_the_service_is_asked_once_per_name_and_batch_or_cache_lifetime(spark, tmp_path, caching, calls):
     for names in ("AAB", "AC"):
-        add_file(tmp_path, "queue_messages", [message(0, 0, last_name="keyless"), *(message(1, 0, first_name=n) for n in names)])
+        named = [message(1, 0, first_name=name) for name in names]
+        add_file(tmp_path, "queue_messages", [message(0, 0, last_name="keyless"), *named])
     messages = stream_files(spark, f"{tmp_path}/queue_messages.parquet", SCHEMAS["queue_messages"], files_per_batch=1)
-    service, folders = NameService(recording(offline_name_service, tmp_path / "calls")), JobFolders.under(f"{tmp_path}/out")
+    service = NameService(recording(offline_name_service, tmp_path / "calls"))
+    folders = JobFolders.under(f"{tmp_path}/out")
     start_enrichment(messages, RemoteLookup(service, caching=caching), folders).awaitTermination()
     forget_last_commit(tmp_path / "out")
     start_enrichment(messages, RemoteLookup(service, caching=caching), folders).awaitTermination()
@@ -210,5 +216,6 @@ def test_the_service_is_asked_once_per_name_and_batch_or_cache_lifetime(spark, t
 
 
 def test_prewarmed_names_cost_no_call(spark, odd_dir, tmp_path):
-    enrichment_streams.stream_enrich_remote_cached(spark, odd_dir, service=NameService(recording(offline_name_service, tmp_path)))
+    service = NameService(recording(offline_name_service, tmp_path))
+    enrichment_streams.stream_enrich_remote_cached(spark, odd_dir, service=service)
     assert arguments(tmp_path) == ["Zoë"]

@@ -110,12 +110,20 @@ def test_types_recognised_from_context(spark):
     ]
 
 
-def test_notes_protected_by_context_can_be_restored(spark, data_dir):
+def test_notes_protected_by_context_hide_marked_names_and_can_be_restored(spark, data_dir):
     protected = text_privacy.deidentify_by_context(spark, data_dir).collect()
     expected = [(note["note_id"], plain.reidentify(note["body"])[0]) for note in notes_in(data_dir)]
     assert_rows([(row.note_id, plain.reidentify(row.protected_body)[0]) for row in protected], expected)
     assert not any(plain.findings(row.protected_body, ()) for row in protected)
 
+    bodies = {row.note_id: row.protected_body for row in protected}
+    leaked = [
+        note["body"][span["start_pos"] : span["end_pos"]] in bodies[note["note_id"]]
+        for note in notes_in(data_dir)
+        for span in note["name_spans"] or []
+    ]
+    assert sum(leaked) <= 0.05 * len(leaked)
+
 
 def test_findings_in_notes(spark, data_dir):
     names = names_in(data_dir)
@@ -163,6 +171,17 @@ def test_column_profile(spark, data_dir):
         assert counts == [len(values), *with_kind, sum(map(len, kinds))]
 
 
+def test_the_name_list_is_scored_against_the_marked_notes(spark, sample_dir):
+    names, marked, found = names_in(sample_dir), set(), set()
+    for note in notes_in(sample_dir):
+        if note["name_spans"] is not None and note["body"] is not None:
+            marked |= {(note["note_id"], span["start_pos"], span["end_pos"]) for span in note["name_spans"]}
+            found |= {(note["note_id"], *f[:2]) for f in plain.findings(note["body"], names) if f[2] == "PERSON_NAME"}
+    correct = len(marked & found)
+    scores = text_privacy.pii_detector_quality(spark, sample_dir).where("detector = 'name list'").drop("detector")
+    assert_rows(scores, [(len(marked), len(found), correct, correct / len(found), correct / len(marked))])
+
+
 def test_deidentified_notes(spark, data_dir):
     names = names_in(data_dir)
     expected = [(note["note_id"], *plain.deidentify(note["body"], names)) for note in notes_in(data_dir)]
