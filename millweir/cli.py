@@ -33,7 +33,15 @@ from millweir.operators.sql_jobs import read_only_query, run_sql_job, sql_sessio
 from millweir.plans import settings
 from millweir.plans.registry import all_jobs
 from millweir.session import build_session
-from millweir.sources.datasets import SCHEMAS, append_to_location, read_location, stream_files, stream_kafka
+from millweir.sources.datasets import (
+    SCHEMAS,
+    append_to_location,
+    read_location,
+    stream_files,
+    stream_kafka,
+    stream_notices,
+    watch_folder,
+)
 from millweir.sources.lookup_files import ReplacedFile
 from millweir.streaming.enrichment import Lookup, ValidateOnly, start_enrichment
 from millweir.streaming.file_lookups import LoadOnce, PeriodicSnapshot, TimeToLive
@@ -65,13 +73,13 @@ def _enrich(spark: SparkSession, options: Options) -> None:
         messages = stream_kafka(spark, options.kafka, options.source)
     else:
         messages = stream_files(spark, options.source, SCHEMAS["queue_messages"], options.format)
-    if options.notices is None:
+    if not (options.notices or options.watch):
         lookup = _lookup(spark, options, folders)
         query = start_enrichment(messages, lookup, folders, options.members, every=options.every)
     elif options.file is None:
-        raise ValueError("--notices needs --file")
+        raise ValueError("--notices and --watch need --file")
     else:
-        notices = stream_files(spark, options.notices, SCHEMAS["lookup_uploads"], options.format)
+        notices = watch_folder(spark, options.watch) if options.watch else stream_notices(spark, options.notices)
         job = ReloadOnChange(_lookup_file(options, folders), folders, LookupFields(options.key, tuple(options.values)))
         query = job.start_enriching(messages, notices, options.members, options.every)
     query.awaitTermination()
@@ -201,8 +209,10 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("--table", help="look keys up in this table")
     lookup.add_argument("--remote", action="store_true", help="look keys up in the name service")
     enrich.add_argument("--values", nargs="+", default=USER_NAMES.values, help="the members to take from the file")
-    enrich.add_argument("--refresh", choices=_FILE_POLICIES, default="ttl", help="when to read the file again")
-    enrich.add_argument("--notices", help="instead, read it again on each notification in this folder")
+    refresh = enrich.add_mutually_exclusive_group()
+    refresh.add_argument("--refresh", choices=_FILE_POLICIES, default="ttl", help="when to read the file again")
+    refresh.add_argument("--notices", help="read the file again on each notification in this Parquet table")
+    refresh.add_argument("--watch", help="read the file again whenever a new file appears in this folder")
     enrich.add_argument("--newest-by", nargs="+", default=[], help="the columns that rank a key's table rows")
     enrich.add_argument("--cache-seconds", type=int, help="cache table rows or replies for this long")
 

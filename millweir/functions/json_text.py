@@ -22,7 +22,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
     "maxStringLen": str(2**31 - 1),
 }
-_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]Z\z"
+_INSTANT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]Z\z"
 
 
 def parse_strictly(text: Column | str, value_type: DataType) -> Column:

@@ -1,7 +1,7 @@
 """Finding and replacing stretches of text.
 
 A *span* is a struct with ``start_pos`` and ``end_pos``, counted in code points from 0 with the end
-excluded. Every array of spans is ascending and free of overlaps. No expression here walks a text
+excluded. Arrays of spans are ascending and free of overlaps. No expression here walks a text
 once per span, so a megabyte-long document with thousands of findings costs no more per character
 than a short note.
 """
@@ -96,17 +96,28 @@ def join_word_spans(spans: Column) -> Column:
     return bind(spans, merge)
 
 
-def without_overlaps(spans: Column, blockers: Column) -> Column:
-    """The spans that overlap no blocker, not even partly. Merely touching is no overlap."""
+def overlap_flags(spans: Column, others: Column) -> Column:
+    """For each span, whether it overlaps one of ``others``, even partly. Merely touching is no overlap.
+
+    ``others`` must not be empty spans, but may come in any order and overlap each other: a span meets
+    one if more of them begin before its end than are over by its start.
+    """
 
-    def keep_clear(others: Column) -> Column:
-        def is_clear(span: Column) -> Column:
-            passed = count_leading(others, lambda other: other["end_pos"] <= span["start_pos"])
-            return F.coalesce(F.get(others, passed)["start_pos"] >= span["end_pos"], F.lit(True))
+    def flag_all(bounds: Column) -> Column:
+        def overlaps(span: Column) -> Column:
+            begun = count_leading(bounds["starts"], lambda start: start < span["end_pos"])
+            return begun > count_leading(bounds["ends"], lambda end: end <= span["start_pos"])
 
-        return F.when(F.array_size(others) > 0, F.filter(spans, is_clear)).otherwise(spans)
+        return F.transform(spans, overlaps)
 
-    return bind(blockers, keep_clear)
+    starts, ends = F.sort_array(others["start_pos"]), F.sort_array(others["end_pos"])
+    return bind(F.struct(starts.alias("starts"), ends.alias("ends")), flag_all)
+
+
+def without_overlaps(spans: Column, blockers: Column) -> Column:
+    """The spans that overlap none of ``blockers``; see :func:`overlap_flags`."""
+    clear = F.zip_with(spans, overlap_flags(spans, blockers), lambda span, overlaps: F.when(~overlaps, span))
+    return F.when(F.array_size(blockers) > 0, F.array_compact(clear)).otherwise(spans)
 
 
 def _with_cutter(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:

@@ -16,6 +16,7 @@ from millweir.operators.layout import cached
 from millweir.sources import files
 
 MAX_CLUES = 50_000
+_EXAMPLES_PER_TASK = 30_000
 
 
 def clue_array(clues: Mapping[str, Sequence[Column | str]]) -> Column:
@@ -41,6 +42,8 @@ class ClueClassifier:
             prior = cls(math.log((yes + 1) / (total - yes + 1)), {})
             if yes in (0, total):
                 return prior
+            # Every iteration is a job, so a small set of examples is better off in few tasks.
+            training = training.coalesce(total // _EXAMPLES_PER_TASK + 1)
             counter = CountVectorizer(inputCol="clues", outputCol="features", minDF=min_examples, vocabSize=MAX_CLUES)
             vectorizer = counter.fit(training)
             if not (clues := vectorizer.vocabulary):

@@ -134,9 +134,7 @@ def with_findings(df: DataFrame, text: str, types: Sequence[FindingType], output
     for rank, kind in enumerate(types):
         column = f"_candidates_{rank}"
         inspected = kind.with_candidates(inspected, text, column)
-        remaining = F.col(column)
-        for blockers in earlier:
-            remaining = spans.without_overlaps(remaining, F.col(blockers))
+        remaining = spans.without_overlaps(F.col(column), F.concat(*earlier)) if earlier else F.col(column)
         per_type.append(_labelled(kind.assemble(remaining), kind.name))
         earlier.append(column)
     return with_computed(inspected, output, F.sort_array(F.concat(*per_type))).drop(*earlier)

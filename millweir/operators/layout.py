@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,12 +10,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millweir.session import session_settings
 from millweir.sources.scratch import pin
 
 _MIN_BYTES_PER_TASK = 64 * 1024
 _SPLIT_BYTES = 3 * 1024 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+_CACHE_SETTINGS = {
+    # These caches last for a few writes, and compressing one takes as long as parsing its rows did.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Without this, a small shuffle result is cached in as many partitions as a large one.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+_cache_lock = threading.Lock()
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimiser's size estimate, from file sizes. No job runs."""
@@ -78,7 +88,8 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a deterministic DataFrame in memory while several outputs are written from it."""
-    df.persist()
+    with _cache_lock, session_settings(df.sparkSession, _CACHE_SETTINGS):
+        df.persist()
     try:
         yield df
     finally:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millweir.functions import spans
-from millweir.functions.arrays import bind, count_leading
+from millweir.functions.arrays import bind
 from millweir.operators.classifier import ClueClassifier, clue_array
 from millweir.operators.findings import WordType, pick_words_by_rows
 from millweir.operators.joins import lookup_join
@@ -80,17 +80,7 @@ def _word_labels() -> Column:
     """For each of ``words``, whether it overlaps one of the ``marked`` spans, which may be in any order."""
     words = F.col("words")
     located = bind(F.transform(words, lambda _, i: i), lambda every: spans.word_spans(F.col("text"), words, every))
-    marked = F.filter("marked", lambda span: span["start_pos"] < span["end_pos"])
-
-    def label_all(bounds: Column) -> Column:
-        def label(word: Column) -> Column:
-            begun = count_leading(bounds["starts"], lambda start: start < word["end_pos"])
-            return begun > count_leading(bounds["ends"], lambda end: end <= word["start_pos"])
-
-        return F.transform(located, label)
-
-    starts, ends = F.sort_array(marked["start_pos"]), F.sort_array(marked["end_pos"])
-    return bind(F.struct(starts.alias("starts"), ends.alias("ends")), label_all)
+    return spans.overlap_flags(located, F.filter("marked", lambda span: span["start_pos"] < span["end_pos"]))
 
 
 class NameDetector(WordType):

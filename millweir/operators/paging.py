@@ -68,7 +68,10 @@ class StoredResult:
         return self.manifest["task_starts"][-1]
 
     def rows(self, start: int = 0, stop: int | None = None) -> DataFrame:
-        """The rows from position ``start`` up to ``stop``, excluded, with their ``row_pos``."""
+        """The rows from position ``start`` up to ``stop``, excluded, with their ``row_pos``.
+
+        That column's metadata holds the ``result_id``, so whoever gets the rows can also page them.
+        """
         stored = self.spark.read.schema(StructType.fromJson(self.manifest["schema"])).parquet(self.path)
         place = F.col("_place")
         if start > 0:
@@ -76,7 +79,7 @@ class StoredResult:
         if stop is not None:
             stored = stored.where(place < self._place(stop))
         position = _position(literal_array(self.manifest["task_starts"], "bigint"))
-        return stored.select(position.alias("row_pos"), "*").drop("_place")
+        return stored.select(position.alias("row_pos", metadata={"result_id": self.result_id}), "*").drop("_place")
 
     def page(self, size: int = DEFAULT_PAGE_SIZE, token: str | None = None) -> Page:
         """The first page, or the one after the page that issued ``token``. Tokens can be reused."""

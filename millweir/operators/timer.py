@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millweir.functions.times import MICROS, floor_time, period_number, shift_time
@@ -32,12 +32,16 @@ class Timer:
         tick = shift_time(floor_time(time, self.period_s), self.first_micros % (self.period_s * MICROS))
         return F.when(F.unix_micros(tick) >= self.first_micros, tick)
 
-    def ticks_until(self, traffic: DataFrame, time: str, skip: int = 0) -> DataFrame:
-        """``tick_ts`` of all ticks but the first ``skip``, through the period of the newest traffic."""
-        spark, period = traffic.sparkSession, self.period_s * MICROS
-        last_period = traffic.agg(period_number(F.max(time), self.period_s)).first()[0]
-        if self.first_micros is None or last_period is None:
+    def periods_of(self, df: DataFrame, time: str) -> range:
+        """The numbers of the periods from a column's earliest time through its latest."""
+        first, last = df.agg(*(period_number(edge(time), self.period_s) for edge in (F.min, F.max))).first()
+        return range(0) if first is None else range(first, last + 1)
+
+    def ticks(self, spark: SparkSession, stop_period: int, start_period: int | None = None) -> DataFrame:
+        """``tick_ts`` of the ticks before one period, from the first or from another period on."""
+        if self.first_micros is None:
             return empty_table(spark, "tick_ts timestamp")
-        count = max(last_period - self.first_micros // period + 1, skip)
-        numbers = spark.range(skip, count, numPartitions=(count - skip) // _TICKS_PER_TASK + 1)
-        return numbers.select(F.timestamp_micros(self.first_micros + F.col("id") * period).alias("tick_ts"))
+        first_period, offset = divmod(self.first_micros, self.period_s * MICROS)
+        periods = range(first_period if start_period is None else max(first_period, start_period), stop_period)
+        numbers = spark.range(periods.start, periods.stop, numPartitions=len(periods) // _TICKS_PER_TASK + 1)
+        return numbers.select(F.timestamp_micros(F.col("id") * self.period_s * MICROS + offset).alias("tick_ts"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millweir.functions import json_text
 from millweir.operators import lookups, messages
 from millweir.operators.backfill import EnrichedArchive
-from millweir.operators.layout import cached
+from millweir.operators.layout import cached, with_computed
 from millweir.operators.lookup_history import validity_periods
 from millweir.operators.messages import Field
 from millweir.operators.replay import replay_dead_letters
@@ -51,11 +51,11 @@ def enrich_keep_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The value is the pair of names as an array, or the string ``"unknown"`` on a miss.
     """
-    events = messages.distinct_events(_queue(spark, data_dir), "user_id", columns=["payload"])
-    looked_up = lookups.attach_entries(events, lookup_archive(data_dir).newest_entries(spark))
-    names = F.to_json(F.array("first_name", "last_name"))
-    user_name = F.when(F.col("matched"), names).otherwise(f'"{lookups.USER_NAMES.default}"')
-    named = messages.with_members(looked_up.select("message_id", "payload", user_name.alias("user_name")))
+    objects = messages.with_members(_queue(spark, data_dir).select("message_id", "payload").distinct())
+    events = with_computed(objects, "user_id", Field("user_id", "user_id").value()).dropna(subset="user_id")
+    looked_up = lookups.attach_entries(events.drop("payload"), lookup_archive(data_dir).newest_entries(spark))
+    pair, default = F.to_json(F.array("first_name", "last_name")), f'"{lookups.USER_NAMES.default}"'
+    named = looked_up.withColumn("user_name", F.when(F.col("matched"), pair).otherwise(default))
     return named.select(
         "message_id",
         "user_name",

@@ -17,7 +17,7 @@ from millweir.operators.protection import Tokenizer
 from millweir.operators.remote import NameService, latest_replies
 from millweir.plans import settings
 from millweir.plans.inputs import lookup_archive
-from millweir.sources.datasets import read_table, stream_table
+from millweir.sources.datasets import read_table, stream_notices, stream_table
 from millweir.sources.lookup_files import RestoredArchive
 from millweir.sources.scratch import output_folder
 from millweir.sources.tables import BatchTable
@@ -54,6 +54,10 @@ def _lookup_file(data_dir: str) -> RestoredArchive:
     return RestoredArchive(lookup_archive(data_dir))
 
 
+def _notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_notices(spark, lookup_archive(data_dir).uploads_path)
+
+
 def _accounts(data_dir: str, *columns: str) -> WarehouseTable:
     def read(spark: SparkSession) -> DataFrame:
         return read_table(spark, data_dir, "user_accounts").select("user_id", "account_id", *columns)
@@ -94,7 +98,7 @@ def stream_enrich_on_change(spark: SparkSession, data_dir: str, output: str | No
     """
     job = ReloadOnChange(_lookup_file(data_dir), JobFolders.under(output_folder(spark, output, "on_change")))
     messages = stream_table(spark, data_dir, "queue_messages")
-    job.start_enriching(messages, stream_table(spark, data_dir, "lookup_uploads"), ["event"]).awaitTermination()
+    job.start_enriching(messages, _notices(spark, data_dir), ["event"]).awaitTermination()
 
     looked_up = f"reload_ts timestamp, upload_id bigint, matched boolean, {_NAMES}"
     enriched = BatchTable(job.folders.results).rows(spark, f"{_EVENT}, {looked_up}").withColumn("held", F.lit(False))
@@ -105,7 +109,7 @@ def stream_enrich_on_change(spark: SparkSession, data_dir: str, output: str | No
 def stream_reload_on_notice(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a snapshot of the lookup file for every notification; return the reloads and their validity."""
     job = ReloadOnChange(_lookup_file(data_dir), JobFolders.under(output_folder(spark, output, "reloads")))
-    job.start_reloading(stream_table(spark, data_dir, "lookup_uploads")).awaitTermination()
+    job.start_reloading(_notices(spark, data_dir)).awaitTermination()
     return job.reload_log(spark)
 
 

@@ -25,8 +25,8 @@ def refresh_tick_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per tick of the minutely refresh timer: what it loaded, and the traffic of its minute."""
     archive = lookup_archive(data_dir)
     versions, traffic = archive.versions(spark), read_table(spark, data_dir, "queue_messages")
-    ticks = Timer.starting_with(versions, MINUTE).ticks_until(traffic, "publish_ts")
-    ticks = with_version_at(ticks, "tick_ts", versions)
+    timer = Timer.starting_with(versions, MINUTE)
+    ticks = with_version_at(timer.ticks(spark, timer.periods_of(traffic, "publish_ts").stop), "tick_ts", versions)
     ticks = with_version_at(ticks, shift_time("tick_ts", -MINUTE * MICROS), versions, "previous_id")
 
     good_lines = lookups.good_lines(lookups.check_lines(archive.all_lines(spark)))

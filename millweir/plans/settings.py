@@ -1,4 +1,4 @@
-"""The keys, clients and file names that the ready-made jobs use, taken from the session's settings.
+"""The keys and clients that the ready-made jobs use, taken from the session's settings.
 
 Keys are hex strings. Their settings have "secret" in the name, which makes Spark redact them in its
 logs. Where a setting is missing, the jobs warn and use the public sample keys and offline stand-ins,
@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from millweir.functions.format_preserving import FormatCipher
 from millweir.functions.tokens import TokenKeys
+from millweir.operators.calls import DEFAULT_IN_FLIGHT
 from millweir.operators.inference import Inference
 from millweir.operators.remote import NameService
 from millweir.sources.language_models import HostedModel, ModelSettings, OfflineModel
@@ -66,14 +67,19 @@ def format_cipher(spark: SparkSession, alphabet: str) -> FormatCipher:
 
 
 def name_service(spark: SparkSession) -> NameService:
-    """The name service at ``nameService.url``."""
+    """The name service at ``nameService.url``, with ``nameService.maxInFlight`` calls at a time."""
     url = _setting(spark, "nameService.url", "the offline stand-in")
-    return NameService(HttpNameService(url) if url else offline_name_service)
+    return NameService(HttpNameService(url) if url else offline_name_service, _in_flight(spark, "nameService"))
 
 
 def language_model(spark: SparkSession) -> Inference:
-    """The model ``model.name`` at ``model.url``."""
-    url = _setting(spark, "model.url", "the offline stand-in")
+    """The model ``model.name`` at ``model.url``, with ``model.maxInFlight`` calls at a time."""
+    url, in_flight = _setting(spark, "model.url", "the offline stand-in"), _in_flight(spark, "model")
     if url is None:
-        return Inference(OfflineModel())
-    return Inference(HostedModel(url), settings=ModelSettings(spark.conf.get(PREFIX + "model.name")))
+        return Inference(OfflineModel(), max_in_flight=in_flight)
+    model_settings = ModelSettings(spark.conf.get(PREFIX + "model.name"))
+    return Inference(HostedModel(url), settings=model_settings, max_in_flight=in_flight)
+
+
+def _in_flight(spark: SparkSession, service: str) -> int:
+    return int(spark.conf.get(f"{PREFIX}{service}.maxInFlight", str(DEFAULT_IN_FLIGHT)))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from pathlib import Path
 from typing import TypeVar
 
@@ -17,12 +19,8 @@ from millweir.sources import files, scratch
 
 T = TypeVar("T")
 
-STORAGE_SETTINGS = {
-    # Spark's default timestamp encoding has no min/max statistics, so time filters couldn't skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Caches last for a few writes; compressing one takes as long as parsing its rows did.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-}
+# Spark's default timestamp encoding has no min/max statistics, so time filters couldn't skip files.
+STORAGE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 DEFAULT_SETTINGS = {
     **STORAGE_SETTINGS,
     "spark.ui.enabled": "false",
@@ -49,6 +47,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a while."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -64,7 +78,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
-        path = scratch.temporary_path(spark, package.name) + ".zip"
+        path = scratch.application_path(spark, package.name) + ".zip"
         files.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _shipped_to.add(context.applicationId)
@@ -76,5 +90,5 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_onc
     The threads inherit the caller's job group, so cancelling the caller cancels their jobs too.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -59,6 +59,23 @@ def stream_files(
     return spark.readStream.format(file_format).schema(schema).option("maxFilesPerTrigger", per_batch).load(path)
 
 
+def stream_notices(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """A stream of stored notifications. A batch takes all that are there, so none lags behind the messages."""
+    return stream_files(spark, path, SCHEMAS["lookup_uploads"], file_format, files_per_batch=2**31 - 1)
+
+
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One notification per new file in a folder, for storage that sends none. No file is opened."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    new_files = spark.readStream.format("binaryFile").schema(schema).load(folder)
+    return new_files.select(
+        F.xxhash64("path").alias("upload_id"),
+        F.substring_index("path", "/", -1).alias("object_name"),
+        F.col("modificationTime").alias("uploaded_ts"),
+        F.col("modificationTime").alias("notified_ts"),
+    )
+
+
 def messages_from_kafka(records: DataFrame) -> DataFrame:
     """The records of one Kafka topic, batch or stream, in the columns of ``queue_messages``."""
     return records.select(

@@ -43,7 +43,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    if len(children) == 0:
+        return []
+    # Fetched as one text, "{parent/a,parent/b}": entry by entry would cost several calls into the JVM each.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(children)
+    return sorted(f",{listing[1:-1]}".split(f",{children[0].getParent()}/")[1:])
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +17,7 @@ SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scope", default=None)
 
 
 def _run_folder(spark: SparkSession, parent: str) -> str:
@@ -42,11 +46,29 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/{files.unique_name(job)}"
 
 
-def temporary_path(spark: SparkSession, label: str) -> str:
+def application_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder whose content lasts as long as the application."""
     return f"{_run_folder(spark, shared_folder(spark))}/{files.unique_name(label)}"
 
 
+def temporary_path(spark: SparkSession, label: str) -> str:
+    """An :func:`application_path`, except that its content ends with any :func:`temporary_scope` around it."""
+    scope = _scope.get()
+    return f"{scope}/{files.unique_name(label)}" if scope else application_path(spark, label)
+
+
+@contextmanager
+def temporary_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a block what was pinned in it, so that a stream's batches leave nothing behind."""
+    folder = files.OwnFolder(spark, _run_folder(spark, shared_folder(spark)), "scope")
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and read it from there.
 

@@ -69,7 +69,7 @@ class TimeToLive(FileLookup):
 class PeriodicSnapshot(FileLookup):
     """Give each window of events the snapshot that a :class:`Timer` takes in the same period.
 
-    Every tick up to the newest traffic is recorded in ``<state>/ticks``, also those that served none.
+    Every tick from the first traffic to the newest is recorded in ``<state>/ticks``, even if it served none.
     """
 
     period_s: int = MINUTE
@@ -81,8 +81,9 @@ class PeriodicSnapshot(FileLookup):
         def enrich(events: DataFrame, batch_id: int) -> DataFrame:
             versions = self.source.versions(events.sparkSession)
             timer = Timer.starting_with(versions, self.period_s)
-            recorded = tick_log.read(events.sparkSession, "tick_ts timestamp", before_batch=batch_id)
-            ticks = timer.ticks_until(events, "publish_ts", skip=recorded.count())
+            traffic = timer.periods_of(events, "publish_ts")
+            recorded = timer.periods_of(tick_log.read(spark, "tick_ts timestamp", before_batch=batch_id), "tick_ts")
+            ticks = timer.ticks(events.sparkSession, traffic.stop, recorded.stop if recorded else traffic.start)
             tick_log.append_once(with_version_at(ticks, "tick_ts", versions), batch_id)
 
             window_start = floor_time("publish_ts", self.window_s)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from millweir.session import STORAGE_SETTINGS
+from millweir.sources.scratch import temporary_scope
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,8 @@ def start_batches(
         # A stream has its own copy of the session, so these settings reach no other job.
         for name, value in STORAGE_SETTINGS.items():
             batch.sparkSession.conf.set(name, value)
-        process(batch, batch_id)
+        with temporary_scope(batch.sparkSession):
+            process(batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{folders.state}/checkpoint")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -8,9 +8,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from millweir.session import build_session
+from millweir.session import build_session, session_settings
 from tests.odd_tables import odd_rows, write_tables
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("millweir-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -1,6 +1,7 @@
 """The command line, from arguments to tables and output. The people in these tests are made up."""
 
 import json
+import os
 
 import pytest
 
@@ -33,6 +34,7 @@ def people(spark, tmp_path):
     [
         ("--file {}/users.ndjson --values name --refresh once", "name", "From file"),
         ("--file {0}/users.ndjson --values name --notices {0}/lookup_uploads.parquet", "name", "From file"),
+        ("--file {0}/users.ndjson --values name --watch {0}/markers", "name", "From file"),
         ("--table {}/people --cache-seconds 60", "name", "Vexa"),
         ("--remote", "gender", "female"),
     ],
@@ -41,6 +43,9 @@ def test_enrich(spark, run, people, tmp_path, options, column, value):
     add_file(tmp_path, "queue_messages", [(1, at(0), None, '{"user_id":"a"}'), (2, at(0), None, "{}")])
     add_file(tmp_path, "lookup_uploads", [(1, "users.ndjson", at(1), at(2))])
     (tmp_path / "users.ndjson").write_text('{"user_id":"a","name":"From file"}')
+    (tmp_path / "markers").mkdir()
+    (tmp_path / "markers" / "done").write_text("done")
+    os.utime(tmp_path / "markers" / "done", (at(2).timestamp(),) * 2)
     run("enrich", tmp_path / "queue_messages.parquet", tmp_path / "out", *options.format(tmp_path).split())
     assert_rows(spark.read.parquet(f"{tmp_path}/out/results").select("message_id", column), [(1, value)])
     assert_rows(spark.read.parquet(f"{tmp_path}/out/dead_letters").select("message"), [("error 'missing key' for {}",)])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from millweir.operators.joins import as_of_join, latest_per_key, lookup_join
 from millweir.operators.layout import collect_if_small, spread
 from millweir.operators.ordering import scan_groups, slice_number
-from tests.support import assert_rows, at, frame, plans_of, session_settings, tuples
+from millweir.session import session_settings
+from tests.support import assert_rows, at, frame, plans_of, tuples
 
 
 def skewed_rows(spark, count=30_000):

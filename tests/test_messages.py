@@ -92,7 +92,7 @@ def test_typed_fields_take_only_their_own_json_type(spark, data_dir):
     assert_rows(enrichment_batches.message_fields_typed(spark, data_dir), expected)
 
 
-def test_enrichment_keeps_every_other_member(spark, data_dir):
+def test_enrichment_keeps_every_other_member(spark, data_dir, no_broadcast):
     newest = "-- uses: entries\nSELECT user_id, [first_name, last_name] FROM entries WHERE replaced_ts IS NULL"
     names = dict(duckdb_over(data_dir).sql(with_shared_tables(newest)).fetchall())
     payloads = {n: text for n, text in distinct_messages(data_dir) if plain.member(text, "user_id") is not None}

@@ -10,8 +10,9 @@ from millweir.operators.paging import InvalidPageToken, ResultStore, UnknownResu
 from millweir.operators.totals import RunningTotals
 from millweir.plans import paged_results
 from millweir.plans.specifications import all_specifications
+from millweir.session import session_settings
 from tests import plain
-from tests.support import assert_rows, duckdb_over, frame, plans_of, session_settings, tuples
+from tests.support import assert_rows, duckdb_over, frame, plans_of, tuples
 
 
 @pytest.fixture
@@ -72,6 +73,11 @@ def test_a_batch_counts_once_and_old_tokens_stay_valid(spark, store):
     assert_rows(store.fetch_page(spark, old.result_id, token=token).rows, [(1, "b", 1)])
 
 
+def test_the_stored_totals_name_their_result(spark, odd_dir, store):
+    rows = paged_results.name_totals_stored_result(spark, odd_dir, store.folder)
+    assert store.open(spark, rows.schema["row_pos"].metadata["result_id"]).row_count == rows.count()
+
+
 def test_the_exported_pages_join_up_to_the_result(spark, data_dir, tmp_path):
     totals = duckdb_over(data_dir).sql(all_specifications()["name_totals_stored_result"]).order("row_pos").fetchall()
     expected = [{"name": name, "total_people": total} for _, name, total in totals]

@@ -4,7 +4,8 @@ import pytest
 
 from millweir.plans.registry import all_jobs
 from millweir.plans.specifications import all_specifications
-from tests.support import assert_rows, duckdb_over, session_settings, tuples
+from millweir.session import session_settings
+from tests.support import assert_rows, duckdb_over, tuples
 
 JOBS, SPECIFICATIONS = all_jobs(), all_specifications()
 ROWS_FOR_EMPTY_INPUT = {"name_totals_paged_export": 1, "pii_column_profile": 13, "pii_detector_quality": 2}

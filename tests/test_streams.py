@@ -12,6 +12,7 @@ from millweir.operators.remote import NameService
 from millweir.plans import enrichment_streams
 from millweir.plans.inputs import lookup_archive
 from millweir.plans.registry import all_jobs
+from millweir.session import session_settings
 from millweir.sources.datasets import SCHEMAS, stream_files, stream_table
 from millweir.sources.lookup_files import ReplacedFile, VersionFolders
 from millweir.sources.name_service import offline_name_service
@@ -25,7 +26,7 @@ from millweir.streaming.snapshots import Snapshots
 from tests import plain
 from tests.odd_tables import odd_rows, write_tables
 from tests.recording import arguments, recording
-from tests.support import add_file, assert_rows, at, read_rows, session_settings, tuples
+from tests.support import add_file, assert_rows, at, read_rows, tuples
 
 STREAMED_TABLE = {
     "stream_dead_letters": "queue_messages",

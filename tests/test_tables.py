@@ -7,10 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from millweir.plans import settings
-from millweir.sources import scratch
+from millweir.session import run_together, session_settings
+from millweir.sources import files, scratch
 from millweir.sources.tables import BatchTable, VersionedTable
 from millweir.sources.warehouse import LookupTable
-from tests.support import assert_rows, frame, session_settings, stored_text
+from tests.support import assert_rows, frame, stored_text
 
 SCHEMA = "hour int, text string"
 
@@ -76,10 +77,29 @@ def test_the_lookup_table_refuses_null_keys_and_survives_being_created_again(spa
     assert_rows(table.read(spark), [("a", None)])
 
 
+def test_listing_a_folder_with_odd_names(spark, tmp_path):
+    folder = tmp_path / "a, {b} ü"
+    assert files.names_in(spark, str(folder)) == []
+    folder.mkdir()
+    assert files.names_in(spark, str(folder)) == []
+    for name in ("x,y}", "part=1"):
+        (folder / name).mkdir()
+    assert files.names_in(spark, f"{folder}/") == ["part=1", "x,y}"]
+
+
 def test_pinned_rows_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get(scratch.SETTING) in path for path in scratch.pin(spark.range(3)).inputFiles())
 
 
+def test_what_is_pinned_in_a_scope_ends_with_it_even_on_other_threads(spark):
+    lasting = scratch.pin(spark.range(3))
+    with scratch.temporary_scope(spark):
+        (passing,) = run_together(spark, [lambda: scratch.pin(spark.range(3))])
+        assert passing.count() == 3
+    assert not any(files.exists(spark, path) for path in passing.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="spark://cluster.example:7077", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SETTING):
