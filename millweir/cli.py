@@ -24,7 +24,7 @@ from millweir.functions.tokens import DEFAULT_SURROGATE
 from millweir.operators import context_types, findings, saved_queries
 from millweir.operators.call_statistics import latency_summary
 from millweir.operators.calls import DEFAULT_IN_FLIGHT
-from millweir.operators.inference import SUMMARY_TEMPLATE, infer_into_table
+from millweir.operators.inference import SUMMARY_TEMPLATE
 from millweir.operators.lookups import USER_NAMES, LookupFields
 from millweir.operators.paging import DEFAULT_PAGE_SIZE, ResultStore
 from millweir.operators.protection import Tokenizer
@@ -128,7 +128,7 @@ def _infer(spark: SparkSession, options: Options) -> None:
     """Send one prompt per row to the language model, store the outcomes and print their latency."""
     choices = {"template": options.template, "max_in_flight": options.in_flight}
     model = dataclasses.replace(settings.language_model(spark), **choices)
-    responses = infer_into_table(read_location(spark, options.source), options.column, model, options.destination)
+    responses = model.run(read_location(spark, options.source), options.column, options.destination)
     print(json.dumps(latency_summary(responses).first().asDict()))
 
 

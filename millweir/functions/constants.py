@@ -20,7 +20,8 @@ def constant_map(entries: Mapping[str, object], value_type: str) -> Callable[[Co
     buckets: list[dict[str, object]] = [{} for _ in range(len(entries) // 2 + 1)]
     for key in sorted(entries):
         buckets[zlib.crc32(key.encode()) % len(buckets)][key] = entries[key]
-    constant = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), f"array<map<string,{value_type}>>")
+    text = json.dumps(buckets, separators=(",", ":"))
+    constant = F.from_json(F.lit(text), f"array<map<string,{value_type}>>", {"mode": "FAILFAST"})
     return lambda key: F.try_element_at(F.get(constant, (F.crc32(key) % len(buckets)).cast("int")), key)
 
 

@@ -7,10 +7,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millweir.operators.layout import row_hash, stored
 from millweir.session import ship_package
+from millweir.sources import files
+from millweir.sources.scratch import temporary_path
+from millweir.sources.tables import BatchTable
 
 DEFAULT_IN_FLIGHT = 8
 
@@ -41,3 +46,29 @@ def call_per_row(
                 yield batch
 
     return df.repartition(tasks).mapInArrow(run, StructType([*df.schema, *added]))
+
+
+def call_in_parts(
+    rows: DataFrame, call: Callable[[DataFrame], DataFrame], rows_per_part: int, folder: str | None = None
+) -> DataFrame:
+    """Put ``rows`` through ``call`` part by part, storing each part's results, and return them all.
+
+    A bound on calls in flight also bounds the tasks, so a single pass over a large input would lose
+    hours of paid calls with each executor. Given the same ``folder`` and rows again, only the missing
+    parts are sent. The results are the table ``<folder>/responses``.
+    """
+    spark, rows = rows.sparkSession, stored(rows)
+    folder = folder or temporary_path(spark, "calls")
+    responses, plan = BatchTable(f"{folder}/responses"), f"{folder}/parts.json"
+    if not files.exists(spark, plan):
+        files.write_json(spark, plan, rows.count() // rows_per_part + 1)
+    parts = files.read_json(spark, plan)
+    if parts == 1:
+        return responses.append_once(call(rows), 0)
+
+    numbered, staged = rows.withColumn("part", F.pmod(row_hash(rows), F.lit(parts))), temporary_path(spark, "parts")
+    numbered.hint("rebalance", "part").write.partitionBy("part").parquet(staged)
+    by_part = spark.read.schema(numbered.schema).parquet(staged)
+    for part in range(parts):
+        done = responses.append_once(call(by_part.where(F.col("part") == part).drop("part")), part)
+    return responses.rows(spark, done.schema)

@@ -17,6 +17,7 @@ from millweir.sources import files
 
 MAX_CLUES = 50_000
 _EXAMPLES_PER_TASK = 30_000
+_DIGITS = 3
 
 
 def clue_array(clues: Mapping[str, Sequence[Column | str]]) -> Column:
@@ -50,7 +51,9 @@ class ClueClassifier:
                 return prior
             learner = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=iterations, tol=1e-4)
             model = learner.fit(vectorizer.transform(training))
-        return cls(model.intercept, dict(zip(clues, model.coefficients.toArray().tolist(), strict=True)))
+        # The last digits depend on the order in which tasks finish; without them, training repeats exactly.
+        weights = model.coefficients.toArray().round(_DIGITS).tolist()
+        return cls(round(model.intercept, _DIGITS), dict(zip(clues, weights, strict=True)))
 
     def with_chance(self, df: DataFrame) -> DataFrame:
         """Replace ``clues`` with the ``chance`` of a yes. Nothing is shuffled."""

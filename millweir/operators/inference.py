@@ -11,26 +11,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millweir.functions.templates import render
-from millweir.operators.calls import DEFAULT_IN_FLIGHT, call_per_row
+from millweir.operators.calls import DEFAULT_IN_FLIGHT, call_in_parts, call_per_row
 from millweir.operators.findings import FindingType
-from millweir.operators.layout import row_hash
 from millweir.operators.protection import Tokenizer
-from millweir.sources import files
 from millweir.sources.language_models import ModelClient, ModelRequest, ModelSettings, Refusal, TemporaryFailure
-from millweir.sources.scratch import pin, temporary_path
-from millweir.sources.tables import BatchTable, VersionedTable
+from millweir.sources.tables import VersionedTable
 
 # The default prompt. Its spelling must stay: stored responses and caches belong to this exact text.
 SUMMARY_TEMPLATE = "Summarize the follwoing question in two sentences: {data}"
 
-CALLS_PER_SLOT = 10_000
 OK, REFUSED, FAILED, SKIPPED = "ok", "refused", "failed", "skipped"
 OUTCOME_SCHEMA = "status string, response string, error string, attempts int, start_s double, end_s double"
 
 
 @dataclass(frozen=True)
 class Inference:
-    """A model client with its prompt template, settings, concurrency bound and retry policy."""
+    """A model client with its prompt template, settings, concurrency bound and retry policy.
+
+    ``calls_between_saves`` counts the calls that are made one after the other before their outcomes
+    are stored; it limits what a lost executor costs.
+    """
 
     client: ModelClient
     template: str = SUMMARY_TEMPLATE
@@ -39,6 +39,7 @@ class Inference:
     max_attempts: int = 3
     first_pause_s: float = 1.0
     longest_pause_s: float = 60.0
+    calls_between_saves: int = 10_000
 
     def prompt(self, data: Column | str) -> Column:
         """The prompt for a value, which goes in verbatim; null for null."""
@@ -52,9 +53,13 @@ class Inference:
         """
         return call_per_row(prompts, "prompt", self._outcome, OUTCOME_SCHEMA, self.max_in_flight)
 
-    def run(self, rows: DataFrame, column: str) -> DataFrame:
-        """Replace ``column`` with its ``prompt`` and :meth:`send` it."""
-        return self.send(rows.withColumn(column, self.prompt(column)).withColumnRenamed(column, "prompt"))
+    def run(self, rows: DataFrame, column: str, folder: str | None = None) -> DataFrame:
+        """Replace ``column`` with its ``prompt``, :meth:`send` that, and return the stored outcomes.
+
+        With a ``folder`` they are kept in ``<folder>/responses``, and a stopped run can be continued.
+        """
+        prompts = rows.withColumn(column, self.prompt(column)).withColumnRenamed(column, "prompt")
+        return call_in_parts(prompts, self.send, self.calls_between_saves * self.max_in_flight, folder)
 
     def _outcome(self, prompt: str | None) -> tuple:
         if prompt is None:
@@ -81,29 +86,6 @@ class Inference:
             return FAILED, None, f"{type(failure).__name__}: {failure}", None
 
 
-def infer_into_table(
-    rows: DataFrame, column: str, inference: Inference, folder: str, calls_per_slot: int = CALLS_PER_SLOT
-) -> DataFrame:
-    """:meth:`Inference.run` into the table ``<folder>/responses``, in parts that are each stored when done.
-
-    The bound on calls in flight also bounds the tasks, so a single pass over a large input would
-    lose hours of paid calls with each executor. A part has about ``calls_per_slot`` rows per call in
-    flight, and running the same job again sends only the parts that are missing.
-    """
-    spark, responses, plan = rows.sparkSession, BatchTable(f"{folder}/responses"), f"{folder}/parts.json"
-    if not files.exists(spark, plan):
-        files.write_json(spark, plan, rows.count() // (calls_per_slot * inference.max_in_flight) + 1)
-    parts = files.read_json(spark, plan)
-    numbered = rows.withColumn("part", F.pmod(row_hash(rows), F.lit(parts)))
-    if parts > 1:
-        staged = temporary_path(spark, "prompts")
-        numbered.hint("rebalance", "part").write.partitionBy("part").parquet(staged)
-        numbered = spark.read.schema(numbered.schema).parquet(staged)
-    for part in range(parts):
-        done = responses.append_once(inference.run(numbered.where(F.col("part") == part).drop("part"), column), part)
-    return responses.rows(spark, done.schema)
-
-
 def infer_privately(
     rows: DataFrame, column: str, inference: Inference, tokenizer: Tokenizer, types: Sequence[FindingType]
 ) -> DataFrame:
@@ -113,7 +95,7 @@ def infer_privately(
     so pasting somebody else's token into a text doesn't get it decrypted.
     """
     protected = tokenizer.deidentify(rows, column, types, issued="_issued")
-    answered = pin(inference.run(protected.withColumn("findings", F.array_size("findings")), column))
+    answered = inference.run(protected.withColumn("findings", F.array_size("findings")), column)
     both = answered.withColumn("model_response", F.col("response"))
     restored = tokenizer.reidentify(both, "response", only="_issued")
     return restored.drop("_issued", "restored", "failed")
@@ -136,7 +118,8 @@ def resume_inference(
         preferred = {name: F.coalesce(f"_stored.{name}", name) for name in ("outcome", "response")}
         known = known.join(stored, key, "left").withColumns(preferred)
 
-    sent = inference.run(known.where(F.col("response").isNull()).select(key, column), column)
+    open_rows = known.where(F.col("response").isNull()).select(key, column)
+    sent = inference.run(open_rows, column, f"{responses.path}/_calls/after_{responses.version(spark)}")
     outcome = F.when(F.col("status") == OK, "answered").otherwise(F.col("status"))
     new = sent.select(key, outcome.alias("outcome"), "response")
     responses.replace(known.dropna(subset="response").select(*new.columns).unionByName(new))

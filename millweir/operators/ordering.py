@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millweir.functions.arrays import count_leading, literal_array
+from millweir.operators.layout import stored
 from millweir.session import shuffle_partitions
 
 _NOTHING: Mapping[str, Column] = {}
@@ -42,7 +43,8 @@ def scan_groups(
     """
     part = [*group, "_slice"]
     values = {**sums, **previous, **following}
-    sliced = df.withColumns({**values, "_slice": slice_number(df, order[0])})
+    rows = stored(df)
+    sliced = rows.withColumns({**values, "_slice": slice_number(rows, order[0])})
 
     position = F.struct(*order)
     summaries = sliced.groupBy(*part).agg(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millweir.functions.json_text import text_members
-from millweir.operators.calls import DEFAULT_IN_FLIGHT, call_per_row
+from millweir.operators.calls import DEFAULT_IN_FLIGHT, call_in_parts, call_per_row
 from millweir.operators.joins import latest_per_key
 from millweir.operators.layout import with_computed
 from millweir.sources.name_service import Reply, ServiceClient
@@ -21,6 +21,7 @@ CACHE_KEY_PREFIX = "entity_id: "
 CACHE_SCHEMA = "cache_key string, fetched_ts timestamp, status int, body string"
 UNKNOWN_GENDER = "unknown"
 UNREACHABLE = 0
+_CALLS_BETWEEN_SAVES = 100_000
 
 
 def cache_key(name: Column | str) -> Column:
@@ -45,17 +46,22 @@ class NameService:
     client: ServiceClient
     max_in_flight: int = DEFAULT_IN_FLIGHT
 
-    def ask(self, names: DataFrame, column: str) -> DataFrame:
-        """Call once per row and add ``status`` and ``body``. A network error gives status 0."""
-        return call_per_row(names, column, self._reply, "status int, body string", self.max_in_flight)
+    def ask(self, keys: DataFrame) -> DataFrame:
+        """Call once per row's ``cache_key`` and add ``status`` and ``body``. A network error gives status 0.
 
-    def ask_by_key(self, keys: DataFrame) -> DataFrame:
-        """:meth:`ask` for rows that have a ``cache_key``."""
-        return self.ask(keys.withColumn("_name", name_in("cache_key")), "_name").drop("_name")
+        The result is lazy: write it to a table before it is used twice.
+        """
+        named = keys.withColumn("_name", name_in("cache_key"))
+        return call_per_row(named, "_name", self._reply, "status int, body string", self.max_in_flight).drop("_name")
+
+    def ask_and_store(self, keys: DataFrame) -> DataFrame:
+        """:meth:`ask` at once, for any number of keys, and return the stored replies."""
+        return call_in_parts(keys, self.ask, _CALLS_BETWEEN_SAVES * self.max_in_flight)
 
     def resolve(self, rows: DataFrame, column: str) -> DataFrame:
         """One stored call per distinct non-null name: its ``status``, ``gender`` and ``probability``."""
-        return with_answer(pin(self.ask(rows.select(column).dropna().distinct(), column))).drop("body")
+        keys = rows.select(column).dropna().distinct().withColumn("cache_key", cache_key(column))
+        return with_answer(self.ask_and_store(keys)).drop("cache_key", "body")
 
     def _reply(self, name: str) -> Reply:
         try:
@@ -119,7 +125,7 @@ def refresh_cache(
     decided = pin(both.withColumn("outcome", outcome).drop("_wanted"))
 
     to_fetch = decided.where(F.col("outcome").isin("added", "refetched")).select("cache_key", "outcome")
-    fetched = service.ask_by_key(to_fetch).withColumn("fetched_ts", F.lit(now))
+    fetched = service.ask_and_store(to_fetch).withColumn("fetched_ts", F.lit(now))
     cache.replace(decided.where(F.col("outcome") == "kept").unionByName(fetched))
 
     evicted = decided.where(F.col("outcome") == "evicted").select("cache_key", "outcome")

@@ -41,19 +41,16 @@ def lookup_table_create_and_seed(
 
 def lookup_file_strict_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the entries of every version without a bad line; report on each version and on which serves."""
-    archive = lookup_archive(data_dir)
-    versions = lookups.numbered_versions(archive.versions(spark))
+    source = RestoredArchive(lookup_archive(data_dir))
+    versions = lookups.numbered_versions(source.versions(spark))
     published = VersionedTable(f"{output_folder(spark, output, 'strict_load')}/entries", "upload_id")
-    with cached(lookups.check_lines(RestoredArchive(archive).lines(spark, versions_in(versions)))) as checked:
+    with cached(lookups.check_lines(source.lines(spark, versions_in(versions)))) as checked:
         report = lookup_history.strict_load_report(checked, versions)
         loaded = report.where(F.col("status") == "loaded").select("upload_id")
         published.replace(lookups.entries_of(lookup_join(checked, loaded, ["upload_id"], "semi")))
 
-    # Files have no line numbers. In the archive, the first bad line is the first with that text.
-    bad_texts = report.select("upload_id", "first_bad.line_text")
-    bad_lines = lookup_join(archive.all_lines(spark), bad_texts, ["upload_id", "line_text"], "semi")
-    numbers = bad_lines.groupBy("upload_id").agg(F.min("position").alias("first_bad_line"))
-    findings = ["line_count", "malformed", "incomplete", "first_bad_line", "key_count"]
+    numbers = source.first_line_numbers(report.select("upload_id", "first_bad.line_text"))
+    findings = ["line_count", "malformed", "incomplete", F.col("line_no").alias("first_bad_line"), "key_count"]
     return report.join(numbers, "upload_id", "left").select("upload_id", *findings, "status", "serving_upload_id")
 
 

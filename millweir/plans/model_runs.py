@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millweir.operators import call_statistics
-from millweir.operators.inference import OK, Inference, infer_into_table, infer_privately, resume_inference
+from millweir.operators.inference import OK, Inference, infer_privately, resume_inference
 from millweir.operators.protection import Tokenizer
 from millweir.plans import settings
 from millweir.plans.inputs import default_types, distinct_calls
@@ -34,7 +34,7 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _answer_all(spark: SparkSession, data_dir: str, output: str | None, model: Inference) -> DataFrame:
     """Write every call's outcome to ``<output>/responses``, and the run's latency beside it."""
     folder = output_folder(spark, output, "inference")
-    responses = infer_into_table(_questions(spark, data_dir), "body", model, folder)
+    responses = model.run(_questions(spark, data_dir), "body", folder)
     latency = call_statistics.latency_summary(responses).first().asDict()
     if not files.exists(spark, report := f"{folder}/latency.json"):
         files.write_json(spark, report, latency)

@@ -9,9 +9,10 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millweir.operators.joins import lookup_join
 from millweir.operators.lookups import USER_NAMES, LookupFields, check_lines, entries_of, file_versions, last_version
 from millweir.sources import files, scratch
 from millweir.sources.datasets import SCHEMAS
@@ -117,10 +118,25 @@ class RestoredArchive:
     def lines(self, spark: SparkSession, upload_ids: Collection[int]) -> DataFrame:
         folder = scratch.temporary_path(spark, "lookup_files")
         in_order = self.archive.lines(spark, upload_ids).orderBy("upload_id", "position")
-        in_order.select("upload_id", "line_text").write.partitionBy("upload_id").text(folder)
+        in_order.select("upload_id", _as_in_a_file()).write.partitionBy("upload_id").text(folder)
         restored = set(files.names_in(spark, folder))
         return _read_version_folders(spark, folder, [i for i in upload_ids if f"upload_id={i}" in restored])
 
+    def first_line_numbers(self, texts: DataFrame) -> DataFrame:
+        """The archive's lowest ``line_no`` for each restored ``(upload_id, line_text)``. Files have no numbers."""
+        lines = self.archive.all_lines(texts.sparkSession).withColumn("line_text", _as_in_a_file())
+        keys = ["upload_id", "line_text"]
+        return lookup_join(lines, texts, keys, "semi").groupBy(*keys).agg(F.min("position").alias("line_no"))
+
+
+def _as_in_a_file() -> Column:
+    """``line_text`` in a form that a file gives back as one line with the same meaning.
+
+    To JSON, a carriage return is the same as a line feed. A reader would drop a leading byte order mark.
+    """
+    text = F.replace("line_text", F.lit("\n"), F.lit("\r"))
+    return F.when(F.col("line_text").startswith("\ufeff"), F.concat(F.lit(" "), text)).otherwise(text)
+
 
 @dataclass(frozen=True)
 class ReplacedFile:

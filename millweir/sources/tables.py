@@ -81,8 +81,13 @@ class _Version:
     schema: dict | None = None
     partitions: dict[str, list[str]] = field(default_factory=dict)
 
-    def folders(self) -> set[tuple[str, str]]:
-        return {(write, partition) for partition, writes in self.partitions.items() for write in writes}
+    def writes(self, partitions: Iterable[int] | None = None) -> dict[str, list[str]]:
+        if partitions is None:
+            return self.partitions
+        return {f"part={value}": self.partitions.get(f"part={value}", []) for value in partitions}
+
+    def folders(self, partitions: Iterable[int] | None = None) -> set[tuple[str, str]]:
+        return {(write, partition) for partition, writes in self.writes(partitions).items() for write in writes}
 
 
 class VersionedTable:
@@ -98,14 +103,22 @@ class VersionedTable:
         self.partition_column = partition_column
         self._own_writes: dict[str, files.OwnFolder] = {}
 
+    def version(self, spark: SparkSession) -> int:
+        """How many writes have been published."""
+        return self._current(spark).number
+
     def exists(self, spark: SparkSession) -> bool:
         """Whether anything has been written."""
-        return self._current(spark).number > 0
+        return self.version(spark) > 0
 
     def partitions(self, spark: SparkSession) -> set[int]:
         """The partitions that have been written, empty ones included."""
         return {int(name.removeprefix("part=")) for name in self._current(spark).partitions if name}
 
+    def most_appends(self, spark: SparkSession, partitions: Iterable[int] | None = None) -> int:
+        """The most writes that any partition, or any of these, holds beside its first."""
+        return max((len(writes[1:]) for writes in self._current(spark).writes(partitions).values()), default=0)
+
     def has_batch(self, spark: SparkSession, batch_id: int) -> bool:
         """Whether this batch of a stream, or a later one, has been applied."""
         applied = self._current(spark).batch_id
@@ -119,8 +132,7 @@ class VersionedTable:
         if schema is None and version.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
         columns = StructType.fromJson(version.schema) if schema is None else as_struct_type(schema)
-        wanted = set(version.partitions) if partitions is None else {f"part={value}" for value in partitions}
-        paths = sorted(f"{self.path}/{write}/{name}" for write, name in version.folders() if name in wanted)
+        paths = sorted(f"{self.path}/{write}/{name}" for write, name in version.folders(partitions))
         if not paths:
             return empty_table(spark, columns)
         return spark.read.schema(columns).option("recursiveFileLookup", True).parquet(*paths)
@@ -137,17 +149,15 @@ class VersionedTable:
                 raise ValueError(f"rows outside the partitions to replace: {strays}")
             version.partitions |= emptied
         version.partitions |= {name: [write] for name in written}
-        if batch_id is not None:
-            version.batch_id = batch_id
-        self._commit(df, version)
+        self._commit(df, version, batch_id)
 
-    def append(self, df: DataFrame) -> None:
+    def append(self, df: DataFrame, batch_id: int | None = None) -> None:
         """Add rows without rewriting any."""
         version = self._current(df.sparkSession)
         write, written = self._write(df)
         for name in written:
             version.partitions.setdefault(name, []).append(write)
-        self._commit(df, version)
+        self._commit(df, version, batch_id)
 
     def remove_superseded(self, spark: SparkSession) -> list[str]:
         """Remove the folders that this object wrote and that are no longer current.
@@ -183,8 +193,9 @@ class VersionedTable:
             return [_WHOLE_TABLE]
         return [name for name in files.names_in(spark, f"{self.path}/{write}") if name.startswith("part=")]
 
-    def _commit(self, df: DataFrame, version: _Version) -> None:
+    def _commit(self, df: DataFrame, version: _Version, batch_id: int | None) -> None:
         version.number += 1
+        version.batch_id = version.batch_id if batch_id is None else batch_id
         version.schema = df.schema.jsonValue()
         files.write_json(df.sparkSession, f"{self.path}/_versions/{version.number:012d}.json", asdict(version))
 

@@ -121,9 +121,9 @@ class RemoteLookup:
             keyed = events.withColumn("cache_key", cache_key(self.key))
             keys = keyed.select("cache_key").distinct()
             if cache is None:
-                replies = BatchTable(f"{state}/replies").append_once(self.service.ask_by_key(keys), batch_id)
+                replies = BatchTable(f"{state}/replies").append_once(self.service.ask(keys), batch_id)
             else:
-                entries = cache.resolve(keys, self.service.ask_by_key, batch_id)
+                entries = cache.resolve(keys, self.service.ask, batch_id)
                 replies = entries.withColumn("prewarmed", F.col("batch_id") == SEED_BATCH)
             return lookup_join(keyed, with_answer(replies).drop("body", "fetched_ts", "batch_id"), ["cache_key"])
 

@@ -6,24 +6,37 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from millweir.operators.layout import cached
+from millweir.operators.layout import cached, estimated_bytes
 from millweir.sources.tables import VersionedTable
 
+MAX_REWRITE_BYTES = 1024**3
+MAX_UNFOLDED_BATCHES = 64
+
 
 class FoldedTable:
     """``fold`` reduces stored and new rows, which have the same columns, to the rows to keep.
 
-    A batch rewrites only the partitions that it touches. ``partition`` is an integer expression over
-    the key with a modest number of values, such as a day or a hash bucket.
+    ``partition`` is an integer expression over the key with a modest number of values, such as a day
+    or a hash bucket. A batch rewrites only the partitions that it touches. If even those exceed
+    ``max_rewrite_bytes``, its rows are appended and folded on reading, and one rewrite later serves
+    many batches.
     """
 
-    def __init__(self, path: str, schema: str, partition: Column, fold: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        path: str,
+        schema: str,
+        partition: Column,
+        fold: Callable[[DataFrame], DataFrame],
+        max_rewrite_bytes: int = MAX_REWRITE_BYTES,
+    ):
         self._table = VersionedTable(path, "partition")
-        self._schema, self._partition, self._fold = schema, partition, fold
+        self._schema, self._partition, self._fold, self._max_rewrite_bytes = schema, partition, fold, max_rewrite_bytes
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""
-        return self._table.read(spark, self._schema)
+        rows = self._table.read(spark, self._schema)
+        return self._fold(rows) if self._table.most_appends(spark) else rows
 
     def fold_in(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch's rows in, unless that has been done."""
@@ -34,5 +47,12 @@ class FoldedTable:
         self._table.remove_superseded(spark)
         with cached(rows):
             touched = [row[0] for row in rows.select(self._partition).distinct().collect()]
-            folded = self._fold(self._table.read(spark, self._schema, touched).unionByName(rows))
-            self._table.replace(folded.withColumn("partition", self._partition), touched, batch_id)
+            stored = self._table.read(spark, self._schema, touched)
+            is_large = estimated_bytes(stored) > self._max_rewrite_bytes
+            if is_large and self._table.most_appends(spark, touched) < MAX_UNFOLDED_BATCHES:
+                self._table.append(self._folded(rows), batch_id)
+            else:
+                self._table.replace(self._folded(stored.unionByName(rows)), touched, batch_id)
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self._fold(rows).withColumn("partition", self._partition)

@@ -97,8 +97,8 @@ def _line(user_id: object, first_name: str | None = "First", last_name: str | No
 
 def _lookup_lines() -> list[tuple]:
     files = {
-        10: [_line("a", "Early"), _line("gone"), _line("a"), _line(77), _line("nameless", None, None)],
-        11: [_line("a", "Overtaken")],
+        10: ["\ufeff" + _line("b"), _line("a", "Early"), _line("gone"), _line("a"), _line(77), _line("nameless", None)],
+        11: [_line("a", "Overtaken").replace(" ", "\n")],
         12: [_line("a"), "", _line("gone")[:-1], '{"user_id":"b","first_name":null}', _line(None), "{}"],
         14: [_line("a"), _line("late", "unknown", "unknown"), _line("nameless", None, None)],
         9: [_line("a", "Renamed"), _line("b"), _line("b"), _line("late"), _line(""), _line("nameless", None, None)],

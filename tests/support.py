@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -81,6 +83,14 @@ def assert_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     assert len(actual) == len(wanted)
 
 
+@contextmanager
+def started_together(check: Callable[[str], None], names: Iterable[str]) -> Iterator[dict[str, Future]]:
+    """Start a check for every job name side by side. Small jobs mostly wait, so this saves minutes."""
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(check, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def plans_of(df: DataFrame) -> str:
     """Every stage of a DataFrame's plan, as a log would show it."""
     return df._jdf.queryExecution().toString()

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millweir.functions.templates import render
-from millweir.operators.inference import Inference, infer_into_table
+from millweir.operators.inference import Inference
 from millweir.plans import model_runs
 from millweir.sources.language_models import (
     HostedModel,
@@ -71,8 +71,8 @@ def test_a_stopped_run_sends_only_its_missing_parts_again(spark, tmp_path):
     rows = spark.range(30).selectExpr("id", "CAST(id AS STRING) AS text")
 
     def run(name):
-        model = Inference(recording(OfflineModel(), tmp_path / name), "{data}", max_in_flight=2)
-        return infer_into_table(rows, "text", model, f"{tmp_path}/out", calls_per_slot=6)
+        model = Inference(recording(OfflineModel(), tmp_path / name), "{data}", max_in_flight=2, calls_between_saves=6)
+        return model.run(rows, "text", f"{tmp_path}/out")
 
     run("first")
     lost = spark.read.parquet(f"{tmp_path}/out/responses/batch_id=2").collect()

@@ -42,7 +42,7 @@ def test_the_strict_load_publishes_nothing_of_a_failed_version(spark, odd_dir, t
     published = VersionedTable(f"{tmp_path}/entries", "upload_id").read(spark).groupBy("upload_id").count()
     assert_rows(published, tuples(report.where("status = 'loaded' AND key_count > 0").select("upload_id", "key_count")))
     failed = report.where("status = 'failed'")
-    assert_rows(failed.select("upload_id", "first_bad_line", "serving_upload_id"), [(12, 13, 11)])
+    assert_rows(failed.select("upload_id", "first_bad_line", "serving_upload_id"), [(10, 3, None), (12, 13, 11)])
 
 
 def test_merging_again_changes_no_name(spark, odd_dir, tmp_path):

@@ -1,17 +1,24 @@
 """Every job returns what its SQL states, and survives empty input."""
 
+import functools
+
 import pytest
 
 from millweir.plans.registry import all_jobs
 from millweir.plans.specifications import all_specifications
 from millweir.session import session_settings
-from tests.support import assert_rows, duckdb_over, tuples
+from tests.support import assert_rows, duckdb_over, started_together, tuples
 
 JOBS, SPECIFICATIONS = all_jobs(), all_specifications()
 ROWS_FOR_EMPTY_INPUT = {"name_totals_paged_export": 1, "pii_column_profile": 13, "pii_detector_quality": 2}
+UNUSUAL_SESSION = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+    "spark.sql.ansi.enabled": "false",
+}
 
 
-def assert_matches_sql(spark, data_dir, name):
+def check_against_sql(spark, data_dir, name):
     expected = duckdb_over(data_dir).sql(SPECIFICATIONS[name]).to_arrow_table()
     result = JOBS[name](spark, data_dir)
     assert result.columns == expected.column_names
@@ -19,29 +26,34 @@ def assert_matches_sql(spark, data_dir, name):
     assert len(expected) > 0
 
 
-@pytest.mark.parametrize("name", SPECIFICATIONS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(spark, data_dir, name)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "enrich_chained_lookups",
-        "enrich_strict_lookup",
-        "refresh_policy_staleness",
-        "saved_query_delete",
-        "saved_query_dependencies",
-        "stream_enrich_on_change",
-        "stream_enrich_table_lookup",
-        "unknown_events_repair",
-    ],
-)
-def test_result_is_the_same_without_broadcasts_and_in_another_time_zone(spark, odd_dir, no_broadcast, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_matches_sql(spark, odd_dir, name)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_survives_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_FOR_EMPTY_INPUT.get(name, 0)
+class TestAgainstSql:
+    @pytest.fixture(
+        scope="class",
+        params=[("sample_dir", {}), ("odd_dir", {}), ("odd_dir", UNUSUAL_SESSION)],
+        ids=["sample", "odd", "unusual session"],
+    )
+    @staticmethod
+    def checks(spark, request):
+        tables, settings = request.param
+        check = functools.partial(check_against_sql, spark, request.getfixturevalue(tables))
+        with session_settings(spark, settings), started_together(check, SPECIFICATIONS) as started:
+            yield started
+
+    @pytest.mark.parametrize("name", SPECIFICATIONS)
+    def test_job_matches_its_sql(self, checks, name):
+        checks[name].result()
+
+
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(spark, empty_dir):
+        def check(name):
+            assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_FOR_EMPTY_INPUT.get(name, 0)
+
+        with started_together(check, JOBS) as started:
+            yield started
+
+    @pytest.mark.parametrize("name", JOBS)
+    def test_job_survives(self, checks, name):
+        checks[name].result()

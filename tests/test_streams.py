@@ -1,5 +1,6 @@
 """Streaming jobs across batches, restarts and failures."""
 
+import functools
 import json
 import os
 from collections import Counter
@@ -26,7 +27,7 @@ from millweir.streaming.snapshots import Snapshots
 from tests import plain
 from tests.odd_tables import odd_rows, write_tables
 from tests.recording import arguments, recording
-from tests.support import add_file, assert_rows, at, read_rows, tuples
+from tests.support import add_file, assert_rows, at, read_rows, started_together, tuples
 
 STREAMED_TABLE = {
     "stream_dead_letters": "queue_messages",
@@ -66,8 +67,8 @@ def forget_last_commit(output):
             path.unlink()
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLE)
-def test_batches_restarts_and_a_crash_change_no_result(spark, odd_dir, tmp_path, name):
+def check_resuming(spark, odd_dir, root, name):
+    tmp_path = root / name
     job, table, tables = all_jobs()[name], STREAMED_TABLE[name], odd_rows()
     rows = tables[table]
     cut = 4 if table == "lookup_uploads" else len(rows) // 3
@@ -81,6 +82,19 @@ def test_batches_restarts_and_a_crash_change_no_result(spark, odd_dir, tmp_path,
     assert_rows(resumed.drop(*DEPENDS_ON_BATCHING), tuples(job(spark, odd_dir).drop(*DEPENDS_ON_BATCHING)))
 
 
+class TestEveryStream:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(spark, odd_dir, tmp_path_factory):
+        check = functools.partial(check_resuming, spark, odd_dir, tmp_path_factory.mktemp("resumed"))
+        with started_together(check, STREAMED_TABLE) as started:
+            yield started
+
+    @pytest.mark.parametrize("name", STREAMED_TABLE)
+    def test_batches_restarts_and_a_crash_change_no_result(self, checks, name):
+        checks[name].result()
+
+
 def test_every_delivery_reaches_exactly_one_table_with_its_payload(spark, odd_dir, tmp_path):
     enrichment_streams.stream_enrich_load_once(spark, odd_dir, str(tmp_path))
     tables = [BatchTable(f"{tmp_path}/{name}") for name in ("results", "dead_letters")]

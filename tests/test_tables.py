@@ -11,6 +11,7 @@ from millweir.session import run_together, session_settings
 from millweir.sources import files, scratch
 from millweir.sources.tables import BatchTable, VersionedTable
 from millweir.sources.warehouse import LookupTable
+from millweir.streaming import upserts
 from tests.support import assert_rows, frame, stored_text
 
 SCHEMA = "hour int, text string"
@@ -67,6 +68,20 @@ def test_only_folders_of_the_same_run_are_ever_removed(spark, tmp_path):
     assert_rows(table.read(spark), [(1, "current"), (2, "kept")])
 
 
+@pytest.mark.parametrize(("max_rewrite_bytes", "appends"), [(10**9, [0, 0, 0, 0]), (0, [0, 1, 2, 0])])
+def test_batches_are_folded_in_once_whether_at_once_or_later(spark, tmp_path, monkeypatch, max_rewrite_bytes, appends):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("total").alias("total"))
+
+    monkeypatch.setattr(upserts, "MAX_UNFOLDED_BATCHES", 2)
+    table = upserts.FoldedTable(str(tmp_path), "key int, total bigint", F.col("key"), add_up, max_rewrite_bytes)
+    for batch_id, expected_appends in enumerate(appends):
+        for _ in range(2):
+            table.fold_in(frame(spark, [(1, 2), (1, 3)], "key int, total bigint"), batch_id)
+        assert_rows(table.read(spark), [(1, 5 * (batch_id + 1))])
+        assert VersionedTable(str(tmp_path)).most_appends(spark) == expected_appends
+
+
 def test_the_lookup_table_refuses_null_keys_and_survives_being_created_again(spark, tmp_path):
     table = LookupTable("people", "users", f"{tmp_path}/it's", "user_id", ["name"])
     table.create(spark)
