@@ -17,9 +17,10 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def literal_array(numbers: Sequence[float], element_type: str) -> Column:
+def literal_array(items: Sequence, element_type: str) -> Column:
     """A constant array that is a single node of the plan, whatever its length."""
-    return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{element_type}>")
+    text = json.dumps(list(items), separators=(",", ":"))
+    return F.from_json(F.lit(text), f"array<{element_type}>", {"mode": "FAILFAST"})
 
 
 def _halving_steps(items: Column) -> Column:

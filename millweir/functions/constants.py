@@ -1,31 +1,45 @@
 """Sets and maps of strings as constants of a plan, for lookups inside lambdas, where no join can go.
 
 Spark searches a map constant from its first entry, and plans an IN list of thousands of values in
-seconds. These are one JSON constant of hash buckets, which plans in milliseconds and is searched in
+seconds. These are constants of hash buckets, which plan in milliseconds and are searched in
 constant time. The caller bounds their size.
 """
 
 from __future__ import annotations
 
-import json
 import zlib
 from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millweir.functions.arrays import literal_array
 
-def constant_map(entries: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
-    """A function from a string to its value, or to null if it has none."""
-    buckets: list[dict[str, object]] = [{} for _ in range(len(entries) // 2 + 1)]
-    for key in sorted(entries):
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = entries[key]
-    text = json.dumps(buckets, separators=(",", ":"))
-    constant = F.from_json(F.lit(text), f"array<map<string,{value_type}>>", {"mode": "FAILFAST"})
-    return lambda key: F.try_element_at(F.get(constant, (F.crc32(key) % len(buckets)).cast("int")), key)
+
+def _hash_buckets(keys: Collection[str]) -> list[list[str]]:
+    buckets: list[list[str]] = [[] for _ in range(len(keys) // 2 + 1)]
+    for key in sorted(keys):
+        buckets[zlib.crc32(key.encode()) % len(buckets)].append(key)
+    return buckets
+
+
+def _bucket_of(key: Column, buckets: list[list], element_type: str) -> Column:
+    return F.get(literal_array(buckets, f"array<{element_type}>"), (F.crc32(key) % len(buckets)).cast("int"))
 
 
 def constant_set(members: Collection[str]) -> Callable[[Column], Column]:
     """A function that tells whether a string is one of ``members``."""
-    lookup = constant_map(dict.fromkeys(members, 1), "int")
-    return lambda key: lookup(key).isNotNull()
+    buckets = _hash_buckets(set(members))
+    return lambda key: F.array_contains(_bucket_of(key, buckets, "string"), key)
+
+
+def constant_map(entries: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
+    """A function from a string to its value, or to null if it has none."""
+    keys = _hash_buckets(entries)
+    values = [[entries[key] for key in bucket] for bucket in keys]
+
+    def look_up(key: Column) -> Column:
+        place = F.array_position(_bucket_of(key, keys, "string"), key).cast("int")
+        return F.get(_bucket_of(key, values, value_type), place - 1)
+
+    return look_up

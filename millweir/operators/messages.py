@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ MALFORMED = "malformed json"
 MISSING_KEY = "missing key"
 DEAD_LETTER_SCHEMA = "message_id bigint, publish_ts timestamp, reason string, payload string, message string"
 _REJECTION = "error '{reason}' for {payload}"
+_OUTSIZED_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]{39}|[0-9.]++[eE][+-]?[0-9]{3})"
 
 
 def check_messages(messages: DataFrame, key: str, members: Sequence[str] = ()) -> DataFrame:
@@ -63,10 +65,14 @@ def with_members(messages: DataFrame) -> DataFrame:
     return with_computed(spread(messages), "members", members).where(F.col("members").isNotNull())
 
 
-def json_with_member(members: Column, name: str, value_json: Column) -> Column:
-    """The JSON object of :func:`with_members`' map with one member set; all others stay as they are."""
-    others = F.map_filter(members, lambda member, _: member != name)
-    return F.to_json(F.map_concat(others, F.create_map(F.lit(name), F.parse_json(value_json))))
+def payload_with_member(name: str, value_json: Column) -> Column:
+    """For a row of :func:`with_members`: its JSON object with one member set and all others as they are."""
+    others = F.map_filter("members", lambda member, _: member != name)
+    rebuilt = F.to_json(F.map_concat(others, F.create_map(F.lit(name), F.parse_json(value_json))))
+    # A variant can't hold every number exactly. Such a payload gets the member appended, as the last of its name.
+    opened = F.regexp_replace("payload", r"\}\s*\z", "")
+    appended = F.concat(opened, F.lit(f",{json.dumps(name)}:"), value_json, F.lit("}"))
+    return F.when(F.col("payload").rlike(_OUTSIZED_NUMBER), appended).otherwise(rebuilt)
 
 
 @dataclass(frozen=True)

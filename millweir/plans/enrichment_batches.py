@@ -53,13 +53,13 @@ def enrich_keep_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     objects = messages.with_members(_queue(spark, data_dir).select("message_id", "payload").distinct())
     events = with_computed(objects, "user_id", Field("user_id", "user_id").value()).dropna(subset="user_id")
-    looked_up = lookups.attach_entries(events.drop("payload"), lookup_archive(data_dir).newest_entries(spark))
+    looked_up = lookups.attach_entries(events, lookup_archive(data_dir).newest_entries(spark))
     pair, default = F.to_json(F.array("first_name", "last_name")), f'"{lookups.USER_NAMES.default}"'
     named = looked_up.withColumn("user_name", F.when(F.col("matched"), pair).otherwise(default))
     return named.select(
         "message_id",
         "user_name",
-        messages.json_with_member(F.col("members"), "user_name", F.col("user_name")).alias("enriched"),
+        messages.payload_with_member("user_name", F.col("user_name")).alias("enriched"),
         F.sort_array(F.array_union(F.map_keys("members"), F.lit(["user_name"]))).alias("members"),
         F.map_contains_key("members", "user_name").alias("overwritten"),
     )

@@ -47,7 +47,7 @@ ACCEPTED_PAYLOADS = [
     ' \n{"user_id" : "a", "event": "open"}\t\n',
     '{"user_id":77,"event":5,"first_name":""}',
     '{"user_id":"77","first_name":"Zoë","last_name":null}',
-    '{"user_id":"","event":null}',
+    '{"user_id":"","event":null,"serial":' + "7" * 50 + "} ",
     '{"user_id":false,"first_name":12}',
     '{"user_id":{"z": 1, "a": [true]}}',
     '{"user_id":"guest","user_id":"\\u0062","user_name":null}',
@@ -75,7 +75,7 @@ TEXTS = [
     f"pasted {token('Orn')} and Vexa",
     "Vexa Orn and v@mail.example. " * 400,
 ]
-NAMES = ["Vexa", "VEXA", "orn", "Zoë", "𝒜lva", "Мила", "İda", "", " padded", "two words", "it's"]
+NAMES = ["Vexa", "VEXA", "orn", "Zoë", "𝒜lva", "Мила", "İda", "", " padded", "two words", "it's", "y" * 60_000]
 
 _VEXA = token("Vexa Orn")
 ARCHIVE_TEXTS = [

@@ -91,8 +91,8 @@ def test_the_share_of_notes_with_personal_data(spark, data_dir):
     names, affected = {row["name"].lower() for row in read_rows(data_dir, "known_names")}, defaultdict(list)
     for note in plain.once(read_rows(data_dir, "support_notes"), "note_id"):
         affected[note["channel"]].append(bool(plain.findings(note["body"], names)))
-    exact = {channel: (len(flags), sum(flags) / len(flags)) for channel, flags in affected.items()}
-    assert_rows(estimates.approx_pii_share(spark, data_dir), [(c, n, n, share) for c, (n, share) in exact.items()])
-    for channel, notes, inspected, share in estimates.approx_pii_share(spark, data_dir, sample_size=100).collect():
-        assert (notes, inspected) == (exact[channel][0], min(notes, 100))
-        assert share == pytest.approx(exact[channel][1], abs=0.15)
+    for size, tolerance in ((2_000, 0.05), (100, 0.15)):
+        rows = estimates.approx_pii_share(spark, data_dir, size).collect()
+        assert_rows([row[:3] for row in rows], [(c, len(f), min(len(f), size)) for c, f in affected.items()])
+        for channel, notes, inspected, share in rows:
+            assert share == pytest.approx(sum(affected[channel]) / notes, abs=tolerance if inspected < notes else 0)

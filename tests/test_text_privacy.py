@@ -120,6 +120,7 @@ def test_notes_protected_by_context_hide_marked_names_and_can_be_restored(spark,
     leaked = [
         note["body"][span["start_pos"] : span["end_pos"]] in bodies[note["note_id"]]
         for note in notes_in(data_dir)
+        if note["body"]
         for span in note["name_spans"] or []
     ]
     assert sum(leaked) <= 0.05 * len(leaked)
