@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millweir.functions.times import utc_date
+from millweir.functions.times import DAY, utc_date
 from millweir.functions.tokens import DEFAULT_SURROGATE, blank_tokens
 from millweir.operators import context_types, findings
 from millweir.operators.findings import EMAIL_ADDRESS, PERSON_NAME, FindingType, count_of_type
@@ -145,6 +145,6 @@ def stream_deidentify_notes(spark: SparkSession, data_dir: str, output: str | No
         )
 
     arriving = stream_table(spark, data_dir, "support_notes").select("note_id", "created_ts", "body")
-    start_landing(arriving, "note_id", "created_ts", folders, protect).awaitTermination()
+    start_landing(arriving, "note_id", "created_ts", folders, protect, period_s=DAY).awaitTermination()
     columns = "note_id bigint, created_date date, protected_body string, emails int, names int"
     return BatchTable(folders.results).rows(spark, columns)

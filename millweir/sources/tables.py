@@ -6,6 +6,7 @@ single writer at a time.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
@@ -25,6 +26,11 @@ def as_struct_type(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def with_batch_id(schema: Schema) -> StructType:
+    """A schema followed by the column ``batch_id``."""
+    return StructType([*as_struct_type(schema), StructField("batch_id", LongType())])
+
+
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows of a schema, in a form that lets the optimiser drop the joins that read it."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in as_struct_type(schema)]
@@ -57,15 +63,17 @@ class BatchTable:
             staged = f"{self.path}/{files.unique_name('_staged')}"
             df.write.parquet(staged)
             files.publish(spark, staged, final)
-        return spark.read.schema(df.schema).parquet(final)
+        return self.read_batch(spark, df.schema, batch_id)
+
+    def read_batch(self, spark: SparkSession, schema: Schema, batch_id: int) -> DataFrame:
+        """The given columns of one batch."""
+        return spark.read.schema(schema).parquet(f"{self.path}/batch_id={batch_id}")
 
-    def read(self, spark: SparkSession, schema: Schema, before_batch: int | None = None) -> DataFrame:
-        """The given columns and ``batch_id``, of all batches or those before ``before_batch``."""
-        columns = StructType([*as_struct_type(schema), StructField("batch_id", LongType())])
+    def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
+        """The given columns and ``batch_id`` of all batches."""
         if not files.exists(spark, self.path):
-            return empty_table(spark, columns)
-        rows = spark.read.schema(columns).parquet(self.path)
-        return rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)
+            return empty_table(spark, with_batch_id(schema))
+        return spark.read.schema(with_batch_id(schema)).parquet(self.path)
 
     def rows(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """The given columns of all batches."""
@@ -102,6 +110,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.partition_column = partition_column
         self._own_writes: dict[str, files.OwnFolder] = {}
+        self._last_seen: _Version | None = None
 
     def version(self, spark: SparkSession) -> int:
         """How many writes have been published."""
@@ -119,9 +128,13 @@ class VersionedTable:
         """The most writes that any partition, or any of these, holds beside its first."""
         return max((len(writes[1:]) for writes in self._current(spark).writes(partitions).values()), default=0)
 
+    def last_batch(self, spark: SparkSession) -> int | None:
+        """The newest batch of a stream that has been applied."""
+        return self._current(spark).batch_id
+
     def has_batch(self, spark: SparkSession, batch_id: int) -> bool:
         """Whether this batch of a stream, or a later one, has been applied."""
-        applied = self._current(spark).batch_id
+        applied = self.last_batch(spark)
         return applied is not None and applied >= batch_id
 
     def read(
@@ -197,7 +210,14 @@ class VersionedTable:
         version.number += 1
         version.batch_id = version.batch_id if batch_id is None else batch_id
         version.schema = df.schema.jsonValue()
-        files.write_json(df.sparkSession, f"{self.path}/_versions/{version.number:012d}.json", asdict(version))
+        files.write_json(df.sparkSession, self._version_file(version.number), asdict(version))
+        self._last_seen = version
 
     def _current(self, spark: SparkSession) -> _Version:
-        return _Version(**(files.read_last_json(spark, f"{self.path}/_versions") or {}))
+        """Version files are numbered without gaps, so after one listing a look for the next one is enough."""
+        if self._last_seen is None or files.exists(spark, self._version_file(self._last_seen.number + 1)):
+            self._last_seen = _Version(**(files.read_last_json(spark, f"{self.path}/_versions") or {}))
+        return copy.deepcopy(self._last_seen)
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012d}.json"

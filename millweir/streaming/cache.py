@@ -3,33 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millweir.operators.joins import latest_per_key
-from millweir.sources.tables import BatchTable, Schema
+from millweir.sources.tables import Schema
+from millweir.streaming.state_log import StateLog
 
 SEED_BATCH = -1
 
 
-@dataclass(frozen=True)
 class KeyCache:
-    """An append-only table of entries by ``key``. Without a ``lifetime`` they never expire."""
+    """A table of entries by ``key``. Without a ``lifetime`` they never expire."""
 
-    path: str
-    key: str
-    lifetime: timedelta | None = None
+    def __init__(self, path: str, key: str, lifetime: timedelta | None = None):
+        self.key, self.lifetime = key, lifetime
+        self._log = StateLog(path, keep=self._fresh)
+        self._batch_time = datetime.now(UTC)
 
     def seed(self, entries: DataFrame) -> None:
         """Start from entries that were fetched elsewhere. A restart doesn't add them again."""
-        BatchTable(self.path).append_once(entries, SEED_BATCH)
+        self._log.append_once(entries, SEED_BATCH)
 
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """All entries, each with the ``batch_id`` that stored it."""
-        return BatchTable(self.path).read(spark, schema)
+        return self._log.read(spark, schema)
 
     def resolve(self, requests: DataFrame, fetch: Callable[[DataFrame], DataFrame], batch_id: int) -> DataFrame:
         """The entry for each of ``requests``, which has one row per key.
@@ -37,14 +37,16 @@ class KeyCache:
         ``fetch`` gets the requests without a fresh entry. What it returns is stored, with its
         ``fetched_ts``, before anything uses it, so a batch that comes again fetches nothing.
         """
-        spark, table = requests.sparkSession, BatchTable(self.path)
-        keys = requests.select(self.key)
-        fresh = table.read(spark, f"{keys.schema.toDDL()}, fetched_ts timestamp", before_batch=batch_id)
-        if self.lifetime is not None:
-            fresh = fresh.where(F.col("fetched_ts") > F.current_timestamp() - F.lit(self.lifetime))
+        spark, keys, self._batch_time = requests.sparkSession, requests.select(self.key), datetime.now(UTC)
+        fresh = self._fresh(self.read(spark, f"{keys.schema.toDDL()}, fetched_ts timestamp"))
         # Narrowing the cache to the batch's keys first spares shuffling all of it.
         missing = requests.join(fresh.join(keys, self.key, "semi"), self.key, "anti")
-        added = table.append_once(fetch(missing).withColumn("fetched_ts", F.current_timestamp()), batch_id)
-
-        entries = table.read(spark, added.schema, before_batch=batch_id + 1).join(keys, self.key, "semi")
-        return latest_per_key(entries, [self.key], ["batch_id"])
+        fetched = fetch(missing).withColumn("fetched_ts", F.lit(self._batch_time))
+        self._log.append_once(fetched, batch_id)
+        return latest_per_key(self.read(spark, fetched.schema).join(keys, self.key, "semi"), [self.key], ["batch_id"])
+
+    def _fresh(self, entries: DataFrame) -> DataFrame:
+        """Judged at one time per batch, so that no entry is evicted that the batch counts on."""
+        if self.lifetime is None:
+            return entries
+        return entries.where(F.col("fetched_ts") > F.lit(self._batch_time - self.lifetime))

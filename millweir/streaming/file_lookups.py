@@ -15,9 +15,9 @@ from millweir.operators.lookups import USER_NAMES, LookupFields, OnMiss, attach_
 from millweir.operators.timer import Timer
 from millweir.sources import files
 from millweir.sources.lookup_files import LookupFile
-from millweir.sources.tables import BatchTable
 from millweir.streaming.enrichment import Enrich
 from millweir.streaming.snapshots import Snapshots
+from millweir.streaming.state_log import StateLog
 
 EVENT_WINDOW_S = 20
 
@@ -76,13 +76,13 @@ class PeriodicSnapshot(FileLookup):
     window_s: int = EVENT_WINDOW_S
 
     def open(self, spark: SparkSession, state: str) -> Enrich:
-        snapshots, tick_log = Snapshots(self.source, state, self.fields), BatchTable(f"{state}/ticks")
+        snapshots, tick_log = Snapshots(self.source, state, self.fields), StateLog(f"{state}/ticks")
 
         def enrich(events: DataFrame, batch_id: int) -> DataFrame:
             versions = self.source.versions(events.sparkSession)
             timer = Timer.starting_with(versions, self.period_s)
             traffic = timer.periods_of(events, "publish_ts")
-            recorded = timer.periods_of(tick_log.read(spark, "tick_ts timestamp", before_batch=batch_id), "tick_ts")
+            recorded = timer.periods_of(tick_log.read(spark, "tick_ts timestamp"), "tick_ts")
             ticks = timer.ticks(events.sparkSession, traffic.stop, recorded.stop if recorded else traffic.start)
             tick_log.append_once(with_version_at(ticks, "tick_ts", versions), batch_id)
 

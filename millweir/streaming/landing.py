@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millweir.functions.times import HOUR, period_number
 from millweir.sources.tables import BatchTable
 from millweir.streaming.runner import JobFolders, start_batches
+from millweir.streaming.upserts import FoldedTable
 
 
 def start_landing(
@@ -18,23 +19,24 @@ def start_landing(
     time: str,
     folders: JobFolders,
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    *,
+    period_s: int = HOUR,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each ``key`` once, put through ``prepare``, however late it or its copies come.
 
     A watermark would drop late rows or let late copies through, and a state store without one grows
-    forever. So the table itself is the memory. Copies share their ``time``, which means that a batch
-    only reads the stored keys in its own time range. ``prepare`` must keep both columns.
+    forever. So the landed keys are kept in a table, by period of ``time``. Copies share their time,
+    which means that a batch reads only the periods that it has rows of. ``prepare`` must keep both columns.
     """
-    table = BatchTable(folders.results)
+    table, columns = BatchTable(folders.results), stream.select(key, time).schema
+    landed = FoldedTable(f"{folders.state}/keys", columns, period_number(time, period_s), max_rewrite_bytes=0)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = batch.distinct()
         if batch_id > 0:
-            earliest, latest = batch.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-            stored = table.read(batch.sparkSession, batch.select(key, time).schema, before_batch=batch_id)
-            in_range = F.col(time).between(F.timestamp_micros(F.lit(earliest)), F.timestamp_micros(F.lit(latest)))
-            new = new.join(stored.where(in_range), key, "anti")
+            landed.fold_in(table.read_batch(batch.sparkSession, columns, batch_id - 1), batch_id - 1)
+            new = new.join(landed.read_partitions_of(batch), key, "anti")
         table.append_once(prepare(new), batch_id)
 
     return start_batches(stream, process, folders, every)

@@ -18,10 +18,11 @@ from millweir.operators.layout import cached
 from millweir.operators.lookups import USER_NAMES, LookupFields, with_version_at
 from millweir.operators.ordering import scan_groups
 from millweir.sources.lookup_files import LookupFile
-from millweir.sources.tables import BatchTable, Schema
+from millweir.sources.tables import Schema
 from millweir.streaming.enrichment import Router
 from millweir.streaming.runner import JobFolders, start_batches
 from millweir.streaming.snapshots import Snapshots, versions_in
+from millweir.streaming.state_log import StateLog
 
 _RELOAD_SCHEMA = "notice_upload_id bigint, reload_ts timestamp, upload_id bigint"
 
@@ -34,8 +35,8 @@ class ReloadOnChange:
     ):
         self.folders, self.window_s = folders, window_s
         self.snapshots = Snapshots(source, folders.state, fields)
-        self._reloads = BatchTable(f"{folders.state}/reloads")
-        self._held = BatchTable(f"{folders.state}/held")
+        self._reloads = StateLog(f"{folders.state}/reloads")
+        self._held = StateLog(f"{folders.state}/held", keep=self._not_released)
 
     def start_reloading(self, notices: DataFrame, every: str | None = None) -> StreamingQuery:
         """Only keep the snapshots: one whole reload per distinct notification, whatever its object."""
@@ -61,7 +62,7 @@ class ReloadOnChange:
 
     def pending(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """The events whose window still has no reload."""
-        held = self._held.rows(spark, schema).withColumn("window", self._window("publish_ts"))
+        held = self._held.read(spark, schema).drop("batch_id").withColumn("window", self._window("publish_ts"))
         return lookup_join(held, self._open_windows(spark).select("window"), ["window"], "anti").drop("window")
 
     def reload_log(self, spark: SparkSession) -> DataFrame:
@@ -89,13 +90,18 @@ class ReloadOnChange:
         earliest = F.min(F.struct("reload_ts", "upload_id")).alias("earliest")
         return self._read_reloads(spark).groupBy("window").agg(earliest, F.min("batch_id").alias("opened_in"))
 
+    def _not_released(self, held: DataFrame) -> DataFrame:
+        """The held events, without those that a finished batch has released."""
+        spark = held.sparkSession
+        released = self._open_windows(spark).where(F.col("opened_in") <= self._held.last_batch(spark))
+        return lookup_join(held, released.select("window"), ["window"], "anti")
+
     def _reload(self, notices: DataFrame, batch_id: int) -> None:
         spark = notices.sparkSession
         announced = notices.select("upload_id", "notified_ts").distinct().toDF("notice_upload_id", "reload_ts")
-        earlier = self._reloads.read(spark, _RELOAD_SCHEMA, before_batch=batch_id)
-        new = announced.join(earlier, "notice_upload_id", "anti")
-        reloads = with_version_at(new, "reload_ts", self.snapshots.source.versions(spark))
-        self.snapshots.load(spark, versions_in(self._reloads.append_once(reloads, batch_id)))
+        new = announced.join(self._read_reloads(spark), "notice_upload_id", "anti")
+        self._reloads.append_once(with_version_at(new, "reload_ts", self.snapshots.source.versions(spark)), batch_id)
+        self.snapshots.load(spark, versions_in(self._read_reloads(spark).where(F.col("batch_id") == batch_id)))
 
     def _enrich(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Hold the events of closed windows; enrich the others, and those that this batch releases."""
@@ -107,7 +113,7 @@ class ReloadOnChange:
         ready = lookup_join(events, windows.select("window"), ["window"], "semi")
         just_opened = windows.where(F.col("opened_in") == batch_id).select("window")
         if batch_id > 0 and not just_opened.isEmpty():
-            waiting = self._held.read(spark, events.schema, before_batch=batch_id).drop("batch_id")
+            waiting = self._held.read(spark, events.schema).drop("batch_id")
             ready = ready.unionByName(lookup_join(waiting, just_opened, ["window"], "semi"))
 
         later = self._read_reloads(spark).select(F.col("reload_ts").alias("serves_from"), "reload_ts", "upload_id")

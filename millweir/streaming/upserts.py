@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from millweir.operators.layout import cached, estimated_bytes
-from millweir.sources.tables import VersionedTable
+from millweir.sources.tables import Schema, VersionedTable
 
 MAX_REWRITE_BYTES = 1024**3
 MAX_UNFOLDED_BATCHES = 64
@@ -25,18 +25,22 @@ class FoldedTable:
     def __init__(
         self,
         path: str,
-        schema: str,
+        schema: Schema,
         partition: Column,
-        fold: Callable[[DataFrame], DataFrame],
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         max_rewrite_bytes: int = MAX_REWRITE_BYTES,
     ):
         self._table = VersionedTable(path, "partition")
         self._schema, self._partition, self._fold, self._max_rewrite_bytes = schema, partition, fold, max_rewrite_bytes
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows."""
-        rows = self._table.read(spark, self._schema)
-        return self._fold(rows) if self._table.most_appends(spark) else rows
+    def read(self, spark: SparkSession, partitions: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, of all partitions or some."""
+        rows = self._table.read(spark, self._schema, partitions)
+        return self._fold(rows) if self._table.most_appends(spark, partitions) else rows
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions that ``rows`` fall into."""
+        return self.read(rows.sparkSession, self._partitions_of(rows))
 
     def fold_in(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch's rows in, unless that has been done."""
@@ -46,7 +50,7 @@ class FoldedTable:
         # Tidying up before the write, not after it, leaves readers a whole batch to finish.
         self._table.remove_superseded(spark)
         with cached(rows):
-            touched = [row[0] for row in rows.select(self._partition).distinct().collect()]
+            touched = self._partitions_of(rows)
             stored = self._table.read(spark, self._schema, touched)
             is_large = estimated_bytes(stored) > self._max_rewrite_bytes
             if is_large and self._table.most_appends(spark, touched) < MAX_UNFOLDED_BATCHES:
@@ -54,5 +58,8 @@ class FoldedTable:
             else:
                 self._table.replace(self._folded(stored.unionByName(rows)), touched, batch_id)
 
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        return [row[0] for row in rows.select(self._partition).distinct().collect()]
+
     def _folded(self, rows: DataFrame) -> DataFrame:
         return self._fold(rows).withColumn("partition", self._partition)

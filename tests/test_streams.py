@@ -18,12 +18,15 @@ from millweir.sources.datasets import SCHEMAS, stream_files, stream_table
 from millweir.sources.lookup_files import ReplacedFile, VersionFolders
 from millweir.sources.name_service import offline_name_service
 from millweir.sources.tables import BatchTable
+from millweir.streaming import state_log, upserts
 from millweir.streaming.enrichment import start_enrichment
 from millweir.streaming.file_lookups import LoadOnce, PeriodicSnapshot, TimeToLive
 from millweir.streaming.keyed_lookups import Caching, RemoteLookup
+from millweir.streaming.landing import start_landing
 from millweir.streaming.on_change import ReloadOnChange
 from millweir.streaming.runner import JobFolders
 from millweir.streaming.snapshots import Snapshots
+from millweir.streaming.state_log import StateLog
 from tests import plain
 from tests.odd_tables import odd_rows, write_tables
 from tests.recording import arguments, recording
@@ -146,7 +149,7 @@ def test_a_version_without_traffic_is_never_loaded_but_its_ticks_are_recorded(sp
         add_file(tmp_path, "queue_messages", [message(number, seconds, user_id="a")])
         enrichment_streams.stream_enrich_periodic_snapshot(spark, str(tmp_path), output)
     assert Snapshots(lookup_archive(str(tmp_path)), f"{output}/state").entries.partitions(spark) == {0, 2}
-    ticks = BatchTable(f"{output}/state/ticks").rows(spark, "tick_ts timestamp, upload_id bigint")
+    ticks = StateLog(f"{output}/state/ticks").read(spark, "tick_ts timestamp, upload_id bigint").drop("batch_id")
     assert_rows(ticks, [(at(5), 0), (at(65), 0), (at(125), 1), (at(185), 1), (at(245), 2)])
 
 
@@ -166,7 +169,8 @@ def test_a_strict_lookup_fails_on_a_miss_and_a_dropping_one_omits_it(spark, tmp_
         run("error")
 
 
-def test_held_events_are_released_by_their_own_hours_first_notification(spark, tmp_path):
+def test_held_events_are_released_by_their_own_hours_first_notification(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state_log, "BATCHES_BETWEEN_COMPACTIONS", 1)
     add_file(tmp_path, "lookup_lines", [(1, 1, line("a", "A"))])
     add_file(tmp_path, "queue_messages", [message(1, 10, user_id="a"), message(2, 3_700, user_id="a")])
 
@@ -177,6 +181,7 @@ def test_held_events_are_released_by_their_own_hours_first_notification(spark, t
 
     still_held = (2, True, None, None)
     assert_rows(after_notice(1, "users.ndjson", at(-9), at(-8)), [(1, True, None, None), still_held])
+    assert_rows(after_notice(4, "other", at(-7), at(-6)), [(1, True, None, None), still_held])
     assert_rows(after_notice(2, "other", at(20), at(21)), [(1, False, at(21), "A"), still_held])
     forget_last_commit(tmp_path / "out")
     assert_rows(after_notice(3, "other", at(30), at(31)), [(1, False, at(21), "A"), still_held])
@@ -234,3 +239,22 @@ def test_prewarmed_names_cost_no_call(spark, odd_dir, tmp_path):
     service = NameService(recording(offline_name_service, tmp_path))
     enrichment_streams.stream_enrich_remote_cached(spark, odd_dir, service=service)
     assert arguments(tmp_path) == ["Zoë"]
+
+
+def test_state_stays_compact_over_many_batches_and_forgets_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state_log, "BATCHES_BETWEEN_COMPACTIONS", 1)
+    monkeypatch.setattr(upserts, "MAX_UNFOLDED_BATCHES", 1)
+    for number in range(8):
+        add_file(tmp_path, "queue_messages", [message(n, 9_000 * (n % 2), first_name=str(n)) for n in (0, number)])
+    messages = stream_files(spark, f"{tmp_path}/queue_messages.parquet", SCHEMAS["queue_messages"], files_per_batch=1)
+    lookup = RemoteLookup(NameService(recording(offline_name_service, tmp_path / "calls")), caching=Caching())
+    for query in (
+        start_enrichment(messages, lookup, JobFolders.under(f"{tmp_path}/enriched")),
+        start_landing(messages, "message_id", "publish_ts", JobFolders.under(f"{tmp_path}/landed")),
+    ):
+        query.awaitTermination()
+
+    assert sorted(arguments(tmp_path / "calls")) == list("01234567")
+    assert_rows(spark.read.parquet(f"{tmp_path}/landed/results").select("message_id"), [(n,) for n in range(8)])
+    for state in ("enriched/state/cache", "landed/state/keys"):
+        assert 0 < len(list((tmp_path / state).glob("write_*"))) <= 4

@@ -30,7 +30,7 @@ def test_a_batch_is_appended_once_and_a_failed_one_not_at_all(spark, tmp_path):
     for batch_id, text in [(0, "first"), (0, "again"), (1, "second")]:
         table.append_once(frame(spark, [(1, text)], SCHEMA), batch_id)
     assert_rows(spark.read.parquet(table.path), [(1, "first", 0), (1, "second", 1)])
-    assert_rows(table.read(spark, SCHEMA, before_batch=1), [(1, "first", 0)])
+    assert_rows(table.read_batch(spark, SCHEMA, 0), [(1, "first")])
 
 
 def test_a_stopped_replacement_leaves_the_earlier_table(spark, tmp_path):
