@@ -92,8 +92,8 @@ def as_of_join(
     """Add the columns of the last mark at or before each row's time ``at``, or nulls if none.
 
     ``order`` names the marks' time column, a timestamp or integer that isn't added, and then
-    whatever breaks ties. Up to ``max_broadcast`` marks are searched in place without shuffling the
-    rows; more are joined by time slice.
+    whatever breaks ties. The marks' columns must be numbers, strings or timestamps. Up to
+    ``max_broadcast`` marks travel with the plan and are searched in place; more are joined by time slice.
     """
     row_time, mark_time = F.col(at) if isinstance(at, str) else at, F.col(order[0])
     if marks.schema[order[0]].dataType == TimestampType():
@@ -104,10 +104,15 @@ def as_of_join(
     if few is None:
         return _as_of_join_by_slice(rows, row_time, timed, ranking)
     few = few.sort_by([(name, "ascending") for name in ranking])
-    numbered = few.drop_columns("_from").append_column("_mark", pa.array(range(1, len(few) + 1), pa.int32()))
     passed = count_leading(literal_array(few["_from"].to_pylist(), "bigint"), lambda start: start <= row_time)
-    found = F.broadcast(rows.sparkSession.createDataFrame(numbered))
-    return rows.withColumn("_mark", passed).join(found, "_mark", "left").drop("_mark")
+
+    def value(name: str, kind: str) -> Column:
+        if kind == "timestamp":
+            return F.timestamp_micros(F.get(literal_array(few[name].cast(pa.int64()).to_pylist(), "bigint"), "_mark"))
+        return F.get(literal_array(few[name].to_pylist(), kind), "_mark")
+
+    values = {name: value(name, kind) for name, kind in timed.drop("_from").dtypes}
+    return rows.withColumn("_mark", passed - 1).withColumns(values).drop("_mark")
 
 
 def _as_of_join_by_slice(rows: DataFrame, at: Column, marks: DataFrame, ranking: Sequence[str]) -> DataFrame:

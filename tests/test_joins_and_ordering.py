@@ -59,8 +59,9 @@ def test_as_of_join_takes_the_last_mark_at_or_before(spark, max_broadcast):
     chance = random.Random(1)
     marks = [(at(chance.randrange(10, 60)), number) for number in range(70)]
     times = [None, *(at(chance.randrange(140) / 2) for _ in range(400))]
-    expected = [(time, max((m for m in marks if time and m[0] <= time), default=(None, None))[1]) for time in times]
+    expected = [(time, *max((m for m in marks if time and m[0] <= time), default=(None, None))) for time in times]
     rows, marked = frame(spark, [(t,) for t in times], "time timestamp"), frame(spark, marks, "since timestamp, id int")
+    marked = marked.selectExpr("since", "since AS copy", "id")
     assert_rows(as_of_join(rows, "time", marked, ["since", "id"], max_broadcast), expected)
 
 
