@@ -19,6 +19,8 @@ from millweir.sources.scratch import pin
 
 _LEXICON_SCHEMA = "entry string, kind string"
 _LISTED = "listed"
+# The model knows this many ordinary words at most, which keeps its lexicon small enough to broadcast.
+_VOCABULARY_SIZE = 200_000
 _LIKELY, _PLAUSIBLE = 0.5, 0.2
 
 
@@ -32,7 +34,8 @@ def _lexicon(texts: DataFrame, known_names: DataFrame | None) -> DataFrame:
     """The ``kind`` of each lower-cased ``entry``. It needs no labels, so unmarked texts help too."""
     words = texts.select(F.explode(F.array_distinct(spans.words_of("text"))).alias("entry"))
     usage = words.where(F.col("entry") == F.lower("entry")).groupBy("entry").count().where(F.col("count") > 1)
-    kinds = usage.select("entry", F.when(F.col("count") > 4, "common").otherwise("rare").alias("kind"))
+    vocabulary = usage.orderBy(F.desc("count"), "entry").limit(_VOCABULARY_SIZE)
+    kinds = vocabulary.select("entry", F.when(F.col("count") > 4, "common").otherwise("rare").alias("kind"))
     if known_names is not None:
         kinds = kinds.union(known_names.select(F.lower("name"), F.lit(_LISTED)))
     return pin(kinds.groupBy("entry").agg(F.concat_ws(",", F.sort_array(F.collect_set("kind"))).alias("kind")))

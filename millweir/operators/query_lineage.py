@@ -21,25 +21,38 @@ def with_table_renamed(sql_text: Column | str, old: str, new: str) -> Column:
     return F.regexp_replace(sql_text, mention, new.replace("\\", "\\\\").replace("$", "\\$"))
 
 
-def direct_dependencies(queries: DataFrame) -> DataFrame:
-    """An edge from each query to those of its project and region that write a table it reads."""
+def table_mentions(queries: DataFrame) -> DataFrame:
+    """The table that each query ``writes``, if any, and those it ``reads``, qualified by project and region."""
     words, prefix = F.col("words"), len(_WRITE_PREFIX)
-    writes = F.when(F.slice(words, 1, prefix) == F.lit(_WRITE_PREFIX), F.get(words, prefix))
+
+    def qualified(table: Column) -> Column:
+        return F.concat(F.to_json(F.array(*NAMESPACE)), table)
+
+    writes = qualified(F.when(F.slice(words, 1, prefix) == F.lit(_WRITE_PREFIX), F.get(words, prefix)))
     reads = F.array_distinct(F.filter(words, lambda _, i: F.get(words, i - 1).isin("from", "join")))
     split = with_computed(queries, "words", F.regexp_extract_all(F.lower("sql_text"), F.lit(_WORD_CHARACTER + "+"), 0))
-    mentions = pin(split.select("query_id", *NAMESPACE, writes.alias("writes"), reads.alias("reads")))
-    readers = mentions.select(*NAMESPACE, F.explode("reads").alias("table"), F.col("query_id").alias("source"))
-    writers = mentions.select(*NAMESPACE, F.col("writes").alias("table"), F.col("query_id").alias("target")).dropna()
-    return lookup_join(readers, writers, [*NAMESPACE, "table"], "inner").select("source", "target")
+    return split.select("query_id", writes.alias("writes"), F.transform(reads, qualified).alias("reads"))
 
 
 def upstream_queries(queries: DataFrame) -> DataFrame:
-    """Every query that each one depends on, the fewest ``hops`` to it, and whether it depends back."""
-    reach = shortest_hops(direct_dependencies(queries))
-    back = reach.select(F.col("target").alias("source"), F.col("source").alias("target"), F.lit(True).alias("back"))
-    return reach.join(back, ["source", "target"], "left").select(
-        F.col("source").alias("query_id"),
-        F.col("target").alias("upstream_query_id"),
-        "hops",
-        F.col("back").isNotNull().alias("in_cycle"),
+    """Every query that each one depends on, the fewest ``hops`` to it, and whether it depends back.
+
+    Paths are followed between tables, not between queries. A table with many readers and many writers
+    is then one node, and readers meet writers only in the result itself.
+    """
+    mentions = pin(table_mentions(queries))
+    reads = mentions.select("query_id", "writes", F.explode("reads").alias("table"))
+    feeds = shortest_hops(reads.dropna(subset="writes").select("writes", "table").toDF("source", "target"))
+
+    indirect = lookup_join(reads.withColumnRenamed("table", "source"), feeds, ["source"], "inner")
+    needs = pin(
+        reads.withColumn("hops", F.lit(1))
+        .union(indirect.select("query_id", "writes", "target", F.col("hops") + 1))
+        .groupBy("query_id", "writes", "table")
+        .agg(F.min("hops").alias("hops"))
     )
+    writers = mentions.select("writes", "query_id").toDF("table", "upstream_query_id").dropna()
+    pairs = lookup_join(needs, writers, ["table"], "inner").where(F.col("query_id") != F.col("upstream_query_id"))
+    back = needs.select("query_id", "table", F.lit(True)).toDF("upstream_query_id", "writes", "back")
+    judged = lookup_join(pairs, back, ["upstream_query_id", "writes"])
+    return judged.select("query_id", "upstream_query_id", "hops", F.col("back").isNotNull().alias("in_cycle"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millweir.operators.joins import latest_per_key
@@ -16,10 +16,13 @@ SEED_BATCH = -1
 
 
 class KeyCache:
-    """A table of entries by ``key``. Without a ``lifetime`` they never expire."""
+    """A table of entries by ``key``. Without a ``lifetime`` they never expire.
 
-    def __init__(self, path: str, key: str, lifetime: timedelta | None = None):
-        self.key, self.lifetime = key, lifetime
+    An entry that is ``transient``, such as the record of an outage, serves only the batch that fetched it.
+    """
+
+    def __init__(self, path: str, key: str, lifetime: timedelta | None = None, transient: Column | None = None):
+        self.key, self.lifetime, self.transient = key, lifetime, transient
         self._log = StateLog(path, keep=self._fresh)
         self._batch_time = datetime.now(UTC)
 
@@ -38,15 +41,16 @@ class KeyCache:
         ``fetched_ts``, before anything uses it, so a batch that comes again fetches nothing.
         """
         spark, keys, self._batch_time = requests.sparkSession, requests.select(self.key), datetime.now(UTC)
-        fresh = self._fresh(self.read(spark, f"{keys.schema.toDDL()}, fetched_ts timestamp"))
-        # Narrowing the cache to the batch's keys first spares shuffling all of it.
-        missing = requests.join(fresh.join(keys, self.key, "semi"), self.key, "anti")
-        fetched = fetch(missing).withColumn("fetched_ts", F.lit(self._batch_time))
+        if self._log.last_batch(spark) is not None:
+            # Narrowing the cache to the batch's keys first spares shuffling all of it.
+            hits = self._fresh(self._log.read(spark)).join(keys, self.key, "semi")
+            requests = requests.join(hits, self.key, "anti")
+        fetched = fetch(requests).withColumn("fetched_ts", F.lit(self._batch_time))
         self._log.append_once(fetched, batch_id)
         return latest_per_key(self.read(spark, fetched.schema).join(keys, self.key, "semi"), [self.key], ["batch_id"])
 
     def _fresh(self, entries: DataFrame) -> DataFrame:
         """Judged at one time per batch, so that no entry is evicted that the batch counts on."""
-        if self.lifetime is None:
-            return entries
-        return entries.where(F.col("fetched_ts") > F.lit(self._batch_time - self.lifetime))
+        if self.lifetime is not None:
+            entries = entries.where(F.col("fetched_ts") > F.lit(self._batch_time - self.lifetime))
+        return entries if self.transient is None else entries.where(~self.transient)

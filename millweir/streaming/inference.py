@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millweir.operators.inference import SKIPPED, Inference
+from millweir.operators.inference import FAILED, SKIPPED, Inference
 from millweir.operators.joins import lookup_join
 from millweir.operators.layout import cached
 from millweir.sources.tables import BatchTable
@@ -20,9 +20,11 @@ def start_inference(
     """Write each row's ``status`` and ``response``, sending every distinct prompt only once.
 
     Outcomes are stored by the prompt's SHA-256 before any row uses them. ``called`` marks the row
-    that a call was made for.
+    that a call was made for. Answers and refusals are reused; a prompt whose calls all failed is sent
+    again when it is posted again.
     """
-    outcomes, results = KeyCache(f"{folders.state}/outcomes", "digest"), BatchTable(folders.results)
+    outcomes = KeyCache(f"{folders.state}/outcomes", "digest", transient=F.col("status") == FAILED)
+    results = BatchTable(folders.results)
     prompt = inference.prompt(column)
     prompts = rows.select(key, prompt.alias("prompt"), F.unhex(F.sha2(prompt, 256)).alias("digest"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millweir.operators.joins import latest_per_key, lookup_join
 from millweir.operators.lookups import LookupFields, attach_entries, merge_table_row
 from millweir.operators.protection import Tokenizer
-from millweir.operators.remote import NameService, cache_key, with_answer
+from millweir.operators.remote import UNREACHABLE, NameService, cache_key, with_answer
 from millweir.sources.tables import BatchTable
 from millweir.streaming.cache import SEED_BATCH, KeyCache
 from millweir.streaming.enrichment import Enrich
@@ -25,9 +25,9 @@ class Caching:
     lifetime: timedelta | None = None
     seed: DataFrame | None = None
 
-    def open(self, state: str, key: str) -> KeyCache:
+    def open(self, state: str, key: str, transient: Column | None = None) -> KeyCache:
         """The job's cache."""
-        cache = KeyCache(f"{state}/cache", key, self.lifetime)
+        cache = KeyCache(f"{state}/cache", key, self.lifetime, transient)
         if self.seed is not None:
             cache.seed(self.seed)
         return cache
@@ -107,7 +107,8 @@ class TokenizedTableLookup:
 class RemoteLookup:
     """Add ``gender`` and ``probability`` from the name service, asking once per name and batch at most.
 
-    With a cache, events also get ``prewarmed``: whether their reply came from the cache's seed.
+    A cache keeps every reply, error statuses too, but no network failure. With one, events also get
+    ``prewarmed``: whether their reply came from the cache's seed.
     """
 
     service: NameService
@@ -115,7 +116,7 @@ class RemoteLookup:
     caching: Caching | None = None
 
     def open(self, spark: SparkSession, state: str) -> Enrich:
-        cache = self.caching.open(state, "cache_key") if self.caching else None
+        cache = self.caching.open(state, "cache_key", F.col("status") == UNREACHABLE) if self.caching else None
 
         def enrich(events: DataFrame, batch_id: int) -> DataFrame:
             keyed = events.withColumn("cache_key", cache_key(self.key))

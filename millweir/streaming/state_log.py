@@ -22,9 +22,9 @@ class StateLog:
     def __init__(self, path: str, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows):
         self._table, self._keep = VersionedTable(path), keep
 
-    def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
-        """The given columns and ``batch_id``."""
-        return self._table.read(spark, with_batch_id(schema))
+    def read(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
+        """All columns, or the given ones and ``batch_id``. With a schema, a log without batches is empty."""
+        return self._table.read(spark, None if schema is None else with_batch_id(schema))
 
     def last_batch(self, spark: SparkSession) -> int | None:
         """The newest batch that has been added."""

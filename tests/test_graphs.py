@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from millweir.operators.graphs import connected_components, shortest_hops
+from millweir.operators.query_lineage import upstream_queries
 from millweir.plans import token_archive
 from tests.support import assert_rows, frame, read_rows
 
@@ -50,6 +51,14 @@ def test_fewest_hops_along_chains_shortcuts_and_cycles(spark):
     assert_rows(shortest_hops(frame(spark, edges, "source int, target int")), expected)
 
 
+def test_queries_that_all_read_and_write_one_table_depend_on_each_other(spark):
+    text = "CREATE OR REPLACE TABLE t AS SELECT * FROM t"
+    queries = [(str(number), "p", "r", text) for number in range(40)] + [("elsewhere", "p", "other", text)]
+    schema = "query_id string, project_name string, region_name string, sql_text string"
+    result = upstream_queries(frame(spark, queries, schema))
+    assert_rows(result, [(str(a), str(b), 1, True) for a in range(40) for b in range(40) if a != b])
+
+
 def test_identity_clusters(spark, data_dir):
     accounts, holders = {row["account_id"]: row for row in read_rows(data_dir, "user_accounts")}, defaultdict(set)
     for number, account in accounts.items():

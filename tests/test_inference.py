@@ -133,6 +133,16 @@ def test_a_text_that_is_posted_again_after_a_restart_costs_nothing(spark, tmp_pa
     assert first_prompts(tmp_path / "calls") == ["a", "b"]
 
 
+def test_an_outage_is_not_remembered_as_a_texts_outcome(spark, tmp_path):
+    def unavailable(request):
+        raise TemporaryFailure("down", retry_after_s=0)
+
+    for number, client in enumerate([unavailable, OfflineModel()]):
+        add_file(tmp_path, "forum_questions", [{"question_id": number, "body": "same"}])
+        result = model_runs.stream_inference(spark, str(tmp_path), f"{tmp_path}/out", Inference(client, "{data}"))
+    assert_rows(result, [(0, "failed", None, True), (1, "ok", "same", True)])
+
+
 def test_summaries_say_that_no_real_model_wrote_them(spark, odd_dir):
     summaries = model_runs.batch_inference_hosted_summaries(spark, odd_dir)
     assert_rows(summaries.select("model_name").distinct(), [("offline-stand-in",)])
