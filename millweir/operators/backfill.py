@@ -32,6 +32,8 @@ class EnrichedArchive:
 
         With ``hours``, only those hours are read and replaced; otherwise the whole archive is.
         """
+        if any(hour.timestamp() % HOUR for hour in hours or ()):
+            raise ValueError("name each hour by its start")
         messages = messages.withColumn("hour_no", period_number("publish_ts", HOUR))
         numbers = None if hours is None else sorted({int(hour.timestamp() // HOUR) for hour in hours})
         if numbers is not None:

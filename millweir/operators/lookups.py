@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -71,6 +72,18 @@ def last_version(versions: DataFrame) -> list[int]:
     return [row.upload_id for row in versions.orderBy(F.desc("uploaded_ts"), F.desc("upload_id")).take(1)]
 
 
+def versions_in(df: DataFrame) -> list[int]:
+    """The distinct values of ``upload_id``: a list of files to read, one id per whole lookup file."""
+    return [row.upload_id for row in df.select("upload_id").dropna().distinct().collect()]
+
+
+def versions_during(versions: DataFrame, start: datetime, end: datetime) -> list[int]:
+    """The ids of the versions that are current at some time from ``start`` through ``end``."""
+    uploaded = F.col("uploaded_ts")
+    at_start = last_version(versions.where(uploaded <= F.lit(start)))
+    return at_start + versions_in(versions.where((uploaded > F.lit(start)) & (uploaded <= F.lit(end))))
+
+
 def with_version_at(df: DataFrame, at: Column | str, versions: DataFrame, name: str = "upload_id") -> DataFrame:
     """Add, as ``name``, the last version uploaded at or before the time ``at``; null if none."""
     marks = versions.select(F.col("uploaded_ts").alias("_uploaded"), F.col("upload_id").alias(name))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,10 +85,15 @@ def enrich_backfill_as_of(
 ) -> DataFrame:
     """Give archived messages the names that the lookup held when they were published.
 
-    With ``hours``, only those hours of the table at ``output`` are computed and replaced.
+    With ``hours``, given by their starts, only those hours of the table at ``output`` are computed and replaced.
     """
     archive, lookup = EnrichedArchive(output_folder(spark, output, "backfill")), lookup_archive(data_dir)
-    archive.backfill(_queue(spark, data_dir), lookup.versions(spark), lookup.all_entries(spark), hours)
+    versions = lookup.versions(spark)
+    if hours:
+        entries = lookup.entries(spark, lookups.versions_during(versions, min(hours), max(hours) + timedelta(hours=1)))
+    else:
+        entries = lookup.all_entries(spark)
+    archive.backfill(_queue(spark, data_dir), versions, entries, hours)
     columns = ["message_id", "publish_ts", "user_id", "upload_id", "matched", "first_name", "last_name"]
     return archive.events.read(spark).select(columns)
 

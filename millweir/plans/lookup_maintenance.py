@@ -17,7 +17,7 @@ from millweir.sources.lookup_files import RestoredArchive
 from millweir.sources.scratch import output_folder
 from millweir.sources.tables import VersionedTable
 from millweir.sources.warehouse import LookupTable
-from millweir.streaming.snapshots import Snapshots, versions_in
+from millweir.streaming.snapshots import Snapshots
 
 
 def lookup_table_create_and_seed(
@@ -44,7 +44,7 @@ def lookup_file_strict_load(spark: SparkSession, data_dir: str, output: str | No
     source = RestoredArchive(lookup_archive(data_dir))
     versions = lookups.numbered_versions(source.versions(spark))
     published = VersionedTable(f"{output_folder(spark, output, 'strict_load')}/entries", "upload_id")
-    with cached(lookups.check_lines(source.lines(spark, versions_in(versions)))) as checked:
+    with cached(lookups.check_lines(source.lines(spark, lookups.versions_in(versions)))) as checked:
         report = lookup_history.strict_load_report(checked, versions)
         loaded = report.where(F.col("status") == "loaded").select("upload_id")
         published.replace(lookups.entries_of(lookup_join(checked, loaded, ["upload_id"], "semi")))

@@ -98,9 +98,13 @@ class LineArchive:
         """The entries of every upload."""
         return entries_of(check_lines(self.all_lines(spark), fields), fields)
 
+    def entries(self, spark: SparkSession, upload_ids: Collection[int], fields: LookupFields = USER_NAMES) -> DataFrame:
+        """The entries of some versions; only their lines are read."""
+        return entries_of(check_lines(self.lines(spark, upload_ids), fields), fields)
+
     def newest_entries(self, spark: SparkSession, fields: LookupFields = USER_NAMES) -> DataFrame:
-        """The entries of the last version; only its lines are read."""
-        return entries_of(check_lines(self.lines(spark, last_version(self.versions(spark))), fields), fields)
+        """The entries of the last version."""
+        return self.entries(spark, last_version(self.versions(spark)), fields)
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millweir.functions.times import MINUTE, floor_time
 from millweir.operators.lookups import USER_NAMES, LookupFields, OnMiss, attach_entries, first_version, with_version_at
 from millweir.operators.timer import Timer
+from millweir.session import run_together
 from millweir.sources import files
 from millweir.sources.lookup_files import LookupFile
 from millweir.streaming.enrichment import Enrich
@@ -79,15 +80,21 @@ class PeriodicSnapshot(FileLookup):
         snapshots, tick_log = Snapshots(self.source, state, self.fields), StateLog(f"{state}/ticks")
 
         def enrich(events: DataFrame, batch_id: int) -> DataFrame:
-            versions = self.source.versions(events.sparkSession)
+            session = events.sparkSession
+            versions = self.source.versions(session)
             timer = Timer.starting_with(versions, self.period_s)
-            traffic = timer.periods_of(events, "publish_ts")
-            recorded = timer.periods_of(tick_log.read(spark, "tick_ts timestamp"), "tick_ts")
-            ticks = timer.ticks(events.sparkSession, traffic.stop, recorded.stop if recorded else traffic.start)
-            tick_log.append_once(with_version_at(ticks, "tick_ts", versions), batch_id)
-
-            window_start = floor_time("publish_ts", self.window_s)
-            timed = events.withColumns({"window_start": window_start, "tick_ts": timer.tick_for(window_start)})
-            return snapshots.enrich(with_version_at(timed, "tick_ts", versions))
+
+            def record_ticks() -> None:
+                traffic = timer.periods_of(events, "publish_ts")
+                recorded = timer.periods_of(tick_log.read(session, "tick_ts timestamp"), "tick_ts")
+                ticks = timer.ticks(session, traffic.stop, recorded.stop if recorded else traffic.start)
+                tick_log.append_once(with_version_at(ticks, "tick_ts", versions), batch_id)
+
+            def look_up() -> DataFrame:
+                window_start = floor_time("publish_ts", self.window_s)
+                timed = events.withColumns({"window_start": window_start, "tick_ts": timer.tick_for(window_start)})
+                return snapshots.enrich(with_version_at(timed, "tick_ts", versions))
+
+            return run_together(session, [look_up, record_ticks])[0]
 
         return enrich

@@ -15,13 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from millweir.functions.times import HOUR, MICROS, floor_time, shift_time
 from millweir.operators.joins import as_of_join, lookup_join
 from millweir.operators.layout import cached
-from millweir.operators.lookups import USER_NAMES, LookupFields, with_version_at
+from millweir.operators.lookups import USER_NAMES, LookupFields, versions_in, with_version_at
 from millweir.operators.ordering import scan_groups
 from millweir.sources.lookup_files import LookupFile
 from millweir.sources.tables import Schema
 from millweir.streaming.enrichment import Router
 from millweir.streaming.runner import JobFolders, start_batches
-from millweir.streaming.snapshots import Snapshots, versions_in
+from millweir.streaming.snapshots import Snapshots
 from millweir.streaming.state_log import StateLog
 
 _RELOAD_SCHEMA = "notice_upload_id bigint, reload_ts timestamp, upload_id bigint"
@@ -53,9 +53,12 @@ class ReloadOnChange:
         is_notice = F.col("notified_ts").isNotNull()
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
+            def reload_and_enrich(events: DataFrame, batch_id: int) -> DataFrame:
                 self._reload(batch.where(is_notice), batch_id)
-                router.route(batch.where(~is_notice).select(messages.columns), batch_id, self._enrich)
+                return self._enrich(events, batch_id)
+
+            with cached(batch):
+                router.route(batch.where(~is_notice).select(messages.columns), batch_id, reload_and_enrich)
 
         signals = _counted(notices.select("upload_id", "notified_ts"))
         return start_batches(messages.unionByName(signals, allowMissingColumns=True), process, self.folders, every)

@@ -7,17 +7,20 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from millweir.operators.layout import cached
-from millweir.operators.lookups import USER_NAMES, LookupFields, attach_entries, bad_lines, check_lines, entries_of
+from millweir.operators.lookups import (
+    USER_NAMES,
+    LookupFields,
+    attach_entries,
+    bad_lines,
+    check_lines,
+    entries_of,
+    versions_in,
+)
 from millweir.session import run_together
 from millweir.sources.lookup_files import LookupFile
 from millweir.sources.tables import VersionedTable
 
 
-def versions_in(df: DataFrame) -> list[int]:
-    """The distinct values of ``upload_id``: a list of files to read, one id per whole lookup file."""
-    return [row.upload_id for row in df.select("upload_id").dropna().distinct().collect()]
-
-
 class Snapshots:
     """Loads each version once, into the tables ``entries`` and ``quarantine`` below ``folder``.
 

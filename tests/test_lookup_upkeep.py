@@ -20,6 +20,12 @@ def test_running_an_hour_again_replaces_that_hour_only(spark, odd_dir, tmp_path)
     assert at(0) in reject_times and at(3_600) not in reject_times
 
 
+def test_single_hours_give_what_the_whole_backfill_gives_for_them(spark, odd_dir):
+    whole = tuples(enrichment_batches.enrich_backfill_as_of(spark, odd_dir))
+    some = enrichment_batches.enrich_backfill_as_of(spark, odd_dir, hours=[at(0), at(7_200)])
+    assert_rows(some, [row for row in whole if row[1] < at(3_600) or at(7_200) <= row[1] < at(10_800)])
+
+
 def test_a_repair_changes_only_the_rows_that_missed_and_only_once(spark, odd_dir, tmp_path):
     enrichment_batches.enrich_backfill_as_of(spark, odd_dir, str(tmp_path))
     events = EnrichedArchive(str(tmp_path)).events

@@ -27,8 +27,9 @@ def listed(data_dir, condition):
 def report_rows(data_dir, text):
     """A report's ordered rows by DuckDB, or None if it isn't a working query with both columns."""
     try:
-        result = duckdb_over(data_dir).execute(text or "not a query").to_arrow_table()
-        return duckdb.from_arrow(result).select("label, total").order("total DESC, label").fetchall()
+        connection = duckdb_over(data_dir)
+        connection.execute(f"CREATE VIEW report AS\n{text}")
+        return connection.sql("SELECT label, total FROM report ORDER BY total DESC, label").fetchall()
     except duckdb.Error:
         return None
 
