@@ -3,6 +3,9 @@
 Spark searches a map constant from its first entry, and plans an IN list of thousands of values in
 seconds. These are constants of hash buckets, which plan in milliseconds and are searched in
 constant time. The caller bounds their size.
+
+Add columns that use them with :func:`millweir.operators.layout.with_computed`. Spark evaluates a plain
+projection of in-memory rows before it folds constants, and would parse these again at every lookup.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millweir.functions.constants import constant_map
-from millweir.operators.layout import cached
+from millweir.operators.layout import cached, with_computed
 from millweir.sources import files
 
 MAX_CLUES = 50_000
@@ -59,7 +59,7 @@ class ClueClassifier:
         """Replace ``clues`` with the ``chance`` of a yes. Nothing is shuffled."""
         weight = constant_map(self.weights, "double")
         score = F.aggregate("clues", F.lit(self.bias), lambda total, clue: total + F.coalesce(weight(clue), F.lit(0)))
-        return df.withColumn("chance", 1 / (1 + F.exp(-score))).drop("clues")
+        return with_computed(df, "chance", 1 / (1 + F.exp(-score))).drop("clues")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the classifier in a new folder."""

@@ -113,7 +113,7 @@ class NameList(WordType):
             return pick_words_by_rows(df, text, output, self._join_words)
         lowered = F.transform(words, lambda word: F.lower(word))
         indexes = F.transform(lowered, lambda word, index: F.when(self._is_listed(word), index))
-        return df.withColumn(output, F.array_compact(indexes))
+        return with_computed(df, output, F.array_compact(indexes))
 
     def _join_words(self, texts: DataFrame) -> DataFrame:
         words = texts.select("digest", F.posexplode(spans.words_of("text")).alias("word_no", "word"))
