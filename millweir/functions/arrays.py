@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,11 @@ def literal_array(items: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(text), f"array<{element_type}>", {"mode": "FAILFAST"})
 
 
+def literal_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """A few constant rows that travel inside the plan, so that no Python task is needed to read them."""
+    return spark.range(0, 1, 1, 1).select(F.inline(literal_array(rows, f"struct<{schema}>")))
+
+
 def _halving_steps(items: Column) -> Column:
     """The powers of two from about the size of ``items`` down to 1."""
     top = F.length(F.bin(F.array_size(items))) - 1

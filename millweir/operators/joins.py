@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from millweir.functions.arrays import count_leading, literal_array
-from millweir.operators.layout import collect_if_small, estimated_bytes, row_hash, stored
+from millweir.functions.arrays import count_leading, literal_array, literal_table
+from millweir.operators.layout import collect_if_small, decoded_bytes, estimated_bytes, row_hash, stored
 from millweir.operators.ordering import scan_groups
-from millweir.session import shuffle_partitions
+from millweir.session import broadcast_threshold, shuffle_partitions
 
 MAX_BROADCAST_MARKS = 10_000
+# The broadcast threshold is about compressed files. Decoded, a broadcast may be this many times larger.
+MAX_EXPANSION = 8
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -30,24 +32,28 @@ def lookup_join(
 ) -> DataFrame:
     """Equi-join ``rows``, in which single keys may dominate, to a lookup of any size.
 
-    A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and the rows stay where
-    they are. If its estimate is larger, it is narrowed to the keys in use where those are few, as in
-    a micro-batch, and measured. Only if it is still too large does it get a :func:`salted_join`.
+    A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast once its decoded size has been
+    measured too, and the rows stay where they are. If its estimate is larger, it is narrowed to the keys in
+    use where those are few, as in a micro-batch. Only if it is still too large does it get a :func:`salted_join`.
 
     That reads the rows twice, so they are stored first unless they are ``confidential``. ``how`` is
     left, inner, semi or anti.
     """
-    if not _fits_broadcast(lookup):
-        if _fits_broadcast(rows.select(*keys)):
-            lookup = lookup.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "semi")
+    limit = broadcast_threshold(rows.sparkSession)
+    if estimated_bytes(lookup) > limit:
+        if estimated_bytes(rows.select(*keys)) <= limit:
+            lookup = _narrowed(lookup, rows, keys)
         lookup = stored(lookup)
-        if not _fits_broadcast(lookup):
-            return salted_join(rows if confidential else stored(rows), lookup, keys, how)
-    return rows.join(F.broadcast(lookup), list(keys), how)
+    if estimated_bytes(lookup) <= limit and decoded_bytes(lookup) <= MAX_EXPANSION * limit:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows if confidential else stored(rows), lookup, keys, how)
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
-    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _narrowed(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The part of a lookup that ``rows`` can match. Hashes of the keys travel, which are short whatever the keys."""
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    in_use = rows.select(key_hash.alias("_key_hash")).distinct()
+    return lookup.join(F.broadcast(in_use), key_hash == F.col("_key_hash"), "semi")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -82,8 +88,8 @@ def _hot_key_splits(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     hot = {key_hash: math.ceil(4 * count / share) for key_hash, count in top.items() if count > share}
     if not hot:
         return None
-    table = pa.table({"_key_hash": list(hot), "_splits": pa.array(list(hot.values()), pa.int32())})
-    return rows.sparkSession.createDataFrame(table)
+    entries = [{"_key_hash": key_hash, "_splits": splits} for key_hash, splits in hot.items()]
+    return literal_table(rows.sparkSession, entries, "_key_hash bigint, _splits int")
 
 
 def as_of_join(

@@ -31,6 +31,15 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def decoded_bytes(df: DataFrame) -> int:
+    """About how much memory the rows take, by reading them. File sizes can be a thousand times less."""
+    size = F.lit(8 * (len(df.columns) + 1)).cast("bigint")
+    for name, kind in df.dtypes:
+        if kind.startswith(("string", "binary", "array", "map", "struct", "variant")):
+            size += F.coalesce(F.octet_length(F.col(f"`{name}`").cast("string")), F.lit(0))
+    return df.agg(F.sum(size)).collect()[0][0] or 0
+
+
 def row_hash(df: DataFrame) -> Column:
     """A hash of all columns that Spark can hash, to scatter rows in a way that a retry repeats."""
     return F.xxhash64(*(f"`{name}`" for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind))

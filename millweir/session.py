@@ -68,6 +68,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's bound in bytes for broadcast tables; negative if it wants none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, also where it isn't installed."""
     context, package = spark.sparkContext, Path(__file__).parent
