@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millweir.llm.decontamination import find_contamination
 from millweir.llm.documents import read_corpus_table
 from millweir.llm.jaccard import near_duplicate_groups
+from millweir.llm.language_model import score_documents
 from millweir.llm.mixing import plan_mix, repeating_weights
+from millweir.llm.pii import PiiModel, find_personal_data
 from millweir.llm.quality import assess
+from millweir.llm.repeats import cut_spans, repeated_spans
 from millweir.llm.token_store import write_token_store
 from millweir.sources.scratch import output_folder
 
 SOURCE_WEIGHTS = repeating_weights(5, 2, 1)
 END_ID = 2
 
+# The types that are marked in ``customer_letters``, as kinds of personal data.
+MARKED_KINDS = {
+    "EMAIL_ADDRESS": "email",
+    "CREDIT_CARD_NUMBER": "card",
+    "PHONE_NUMBER": "phone",
+    "DATE_OF_BIRTH": "birth_date",
+    "STREET_ADDRESS": "address",
+}
+
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes, in at most three epochs."""
@@ -27,6 +39,45 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a hidden Markov model that is trained on six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_documents(read_corpus_table(spark, data_dir), held_out)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, and a digest of what is left."""
+    docs = read_corpus_table(spark, data_dir)
+    cut = cut_spans(docs, repeated_spans(docs))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def marked_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``customer_letters`` as training rows for :class:`~millweir.llm.pii.PiiModel`."""
+    kinds = F.create_map(*(F.lit(name) for pair in MARKED_KINDS.items() for name in pair))
+    marks = F.transform("marks", lambda mark: mark.withField("kind", F.try_element_at(kinds, mark["info_type"])))
+    letters = read_corpus_table(spark, data_dir, "customer_letters")
+    return letters.select(F.col("letter_id").alias("doc_id"), F.col("body").alias("text"), marks.alias("marks"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document, by the strict rules and a model that learns from the marked letters.
+
+    The counts and ``base_sha256`` cover the rules' spans. ``spans`` lists all as ``kind:start:end``.
+    """
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start_pos"], s["end_pos"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("rule_spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    found = find_personal_data(read_corpus_table(spark, data_dir), PiiModel.train(marked_letters(spark, data_dir)))
+    counts = map(count, ("email", "ip", "card", "phone"))
+    digest = F.sha2(listed("rule_spans"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed("spans").alias("spans"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of each document, what the line rules remove from it, and whether it is kept."""
     return assess(read_corpus_table(spark, data_dir)).drop("clean_text")
