@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ MARKED_KINDS = {
 }
 
 
+def specification(job: str) -> str:
+    """What a job returns, stated independently in DuckDB's SQL, for those jobs that have a file in ``sql/``."""
+    return (resources.files(__package__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes, in at most three epochs."""
     return plan_mix(read_corpus_table(spark, data_dir), SOURCE_WEIGHTS)

@@ -21,7 +21,7 @@ from millweir.functions.arrays import bind
 from millweir.functions.spans import replace_spans, without_overlaps
 from millweir.llm.documents import ids_and_texts, with_text
 from millweir.llm.pii_patterns import KINDS, SPANS, candidate_spans, may_hold_data, rule_spans
-from millweir.operators.layout import cached, spread, with_computed
+from millweir.operators.layout import spread, with_computed
 from millweir.sources.files import unique_name
 
 MAX_TRAINING_TEXTS = 5_000
@@ -46,6 +46,20 @@ def margin_sql(model: GBTClassificationModel) -> str:
     return " + ".join(f"{weight!r}D * {tree}" for weight, tree in zip(model.treeWeights, trees))
 
 
+def _examples(labelled: DataFrame, max_texts: int) -> DataFrame:
+    """The candidates in a sample of the texts: ``kind``, ``features``, ``label``, and whether they are ``held_out``."""
+
+    def is_own(mark: Column) -> Column:
+        same_place = (mark["start_pos"] == F.col("start_pos")) & (mark["end_pos"] == F.col("end_pos"))
+        return F.coalesce(same_place & (mark["kind"] == F.col("kind")), F.lit(False))
+
+    distinct = labelled.select("text", "marks").dropna().distinct()
+    sample = distinct.orderBy(F.xxhash64("text", "marks")).limit(max_texts).repartition(4)
+    label, held_out = F.exists("marks", is_own).cast("double"), F.crc32("text") % 4 == 0
+    found = sample.select("*", F.inline(candidate_spans(F.col("text"))))
+    return found.select("kind", "features", label.alias("label"), held_out.alias("held_out"))
+
+
 def _thresholds(histogram: Sequence[Row], min_precision: float) -> dict[str, float]:
     """Per kind, the least probability from one half up at which the candidates are right often enough."""
     thresholds, right, taken = {}, dict.fromkeys(KINDS, 0.0), dict.fromkeys(KINDS, 0)
@@ -84,26 +98,19 @@ class PiiModel:
         of the texts train the trees. The others fit Platt's sigmoid and the thresholds that reach
         ``min_precision``. Unless both parts have right and wrong candidates, the result is the empty model.
         """
-        texts = labelled.select("text", "marks").dropna().distinct().orderBy(F.xxhash64("text", "marks")).limit(max_texts)
-        found = texts.repartition(4).select("*", F.inline(candidate_spans(F.col("text"))))
-        own = F.struct("kind", "start_pos", "end_pos")
-        right = F.exists("marks", lambda mark: own == F.struct(*(mark[n].alias(n) for n in ("kind", "start_pos", "end_pos"))))
-        examples = found.select(
-            "kind", "features", right.cast("double").alias("label"), (F.crc32("text") % 4 == 0).alias("held_out")
-        )
-        with cached(examples) as examples:
-            if examples.select("held_out", "label").distinct().count() < 4:
-                return cls()
-            booster = GBTClassifier(featuresCol="vector", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0)
-            margin = margin_sql(booster.fit(examples.where("NOT held_out").withColumn("vector", array_to_vector("features"))))
-
-            held_out = examples.where("held_out").withColumn("margin", F.expr(margin))
-            platt = LogisticRegression(featuresCol="vector", regParam=1e-3, maxIter=10)
-            sigmoid = platt.fit(held_out.withColumn("vector", array_to_vector(F.array("margin"))))
-            probability = f"1D / (1D + exp(-({float(sigmoid.coefficients[0])!r}D * ({margin}) + {sigmoid.intercept!r}D)))"
-            by_percent = held_out.groupBy("kind", F.floor(100 * F.expr(probability)).alias("percent"))
-            histogram = by_percent.agg(F.sum("label").alias("right"), F.count("*").alias("taken")).collect()
-        return cls(probability, _thresholds(histogram, min_precision))
+        examples = pin(_examples(labelled, max_texts))
+        if examples.select("held_out", "label").distinct().count() < 4:
+            return cls()
+        booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0)
+        margin = margin_sql(booster.fit(examples.where("NOT held_out").withColumn("features", array_to_vector("features"))))
+
+        held_out = pin(examples.where("held_out").select("kind", "label", F.expr(margin).alias("margin")))
+        platt = LogisticRegression(regParam=1e-3, maxIter=10)
+        fitted = platt.fit(held_out.withColumn("features", array_to_vector(F.array("margin"))))
+        sigmoid = f"1D / (1D + exp(-({float(fitted.coefficients[0])!r}D * ({{}}) + {fitted.intercept!r}D)))"
+        by_percent = held_out.groupBy("kind", F.floor(100 * F.expr(sigmoid.format("margin"))).alias("percent"))
+        histogram = by_percent.agg(F.sum("label").alias("right"), F.count("*").alias("taken")).collect()
+        return cls(sigmoid.format(margin), _thresholds(histogram, min_precision))
 
     def selected(self, candidates: str) -> Column:
         """Of the column of that name, the spans that reach their threshold and beat every such span they overlap."""
