@@ -8,6 +8,7 @@ from end to end, on each row by itself and without a shuffle.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -23,6 +24,7 @@ from millweir.llm.documents import ids_and_texts, with_text
 from millweir.llm.pii_patterns import KINDS, SPANS, candidate_spans, may_hold_data, rule_spans
 from millweir.operators.layout import spread, with_computed
 from millweir.sources.files import unique_name
+from millweir.sources.scratch import pin
 
 MAX_TRAINING_TEXTS = 5_000
 
@@ -62,12 +64,11 @@ def _examples(labelled: DataFrame, max_texts: int) -> DataFrame:
 
 def _thresholds(histogram: Sequence[Row], min_precision: float) -> dict[str, float]:
     """Per kind, the least probability from one half up at which the candidates are right often enough."""
-    thresholds, right, taken = {}, dict.fromkeys(KINDS, 0.0), dict.fromkeys(KINDS, 0)
-    for row in sorted(histogram, key=lambda row: -row["percent"]):
-        right[row["kind"]] += row["right"]
-        taken[row["kind"]] += row["taken"]
-        if row["percent"] >= 50 and right[row["kind"]] >= min_precision * taken[row["kind"]]:
-            thresholds[row["kind"]] = row["percent"] / 100
+    thresholds = {}
+    for kind, percent in itertools.product(KINDS, range(100, 49, -1)):
+        above = [row for row in histogram if row["kind"] == kind and row["percent"] >= percent]
+        if above and sum(row["right"] for row in above) >= min_precision * sum(row["taken"] for row in above):
+            thresholds[kind] = percent / 100
     return thresholds
 
 
