@@ -6,14 +6,15 @@ string's decoded value and the compact JSON of anything else, so ``77`` and ``"7
 
 from __future__ import annotations
 
+import json
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
-from millweir.functions.arrays import bind
+from millweir.functions.arrays import bind, running_totals
 
 _SEAL = "s" + secrets.token_hex(6)
 _STRICT = {
@@ -23,6 +24,13 @@ _STRICT = {
     "maxStringLen": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
 }
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+# Spark's parser refuses very long member names and has no option for that.
+_LONG_NAME_CHARS = 10_000
+_UP_TO_LONG_NAME = (
+    rf'\G((?:[^"]++|{_STRING}(?!\s*+:)|"{_CHARACTER}{{0,{_LONG_NAME_CHARS}}}+")*+)"{_CHARACTER}*+"'
+)
 _INSTANT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]Z\z"
 
 
@@ -41,22 +49,59 @@ def parse_strictly(text: Column | str, value_type: DataType) -> Column:
         sealed = F.map_keys(pair) == F.array(F.lit("value"), F.lit(_SEAL))
         return F.when(parsed["error"].isNull() & sealed, pair["value"])
 
-    return bind(F.from_json(wrapped, schema, _STRICT), unwrap)
+    # Variants are built by recursion, so for them the parser's bound of 1,000 levels protects the stack.
+    depth = {} if "variant" in value_type.simpleString() else {"maxNestingDepth": str(2**31 - 1)}
+    return bind(F.from_json(wrapped, schema, _STRICT | depth), unwrap)
 
 
 def text_members(text: Column | str, names: Sequence[str]) -> Column:
     """A struct of the named members as text; null unless ``text`` is one JSON object."""
-    return parse_strictly(text, StructType([StructField(name, StringType()) for name in names]))
+    shortened = F.regexp_replace(text, _UP_TO_LONG_NAME, f'$1"{_SEAL}"')
+    readable = F.coalesce(F.when(F.octet_length(text) > _LONG_NAME_CHARS, shortened), text)
+    return parse_strictly(readable, StructType([StructField(name, StringType()) for name in names]))
+
+
+def _raw_members(text: Column | str) -> Column:
+    """The ``name``, ``place`` and untouched ``text`` of each member of a valid JSON object, however deep or long."""
+
+    def mark_ends(tokens: Column) -> Column:
+        steps = F.transform(tokens, lambda t: F.when(t.isin("{", "["), 1).when(t.isin("}", "]"), -1).otherwise(0))
+
+        def marked(token: Column, depth: Column) -> Column:
+            return F.when((depth == 0) | ((depth == 1) & token.isin("{", ",")), "\0").otherwise(token)
+
+        return F.array_join(F.zip_with(tokens, bind(steps, running_totals), marked), "")
+
+    def named(member: Column, place: Column) -> Column:
+        listed = F.concat(F.lit("["), F.regexp_extract(member, _STRING, 0), F.lit("]"))
+        name = F.get(F.from_json(listed, "array<string>", _STRICT), 0)
+        return F.struct(name.alias("name"), place.alias("place"), member.alias("text"))
+
+    tokens = F.regexp_extract_all(text, F.lit(rf'{_STRING}|[{{}}\[\],]|[^"{{}}\[\],]++'), 0)
+    return F.transform(F.filter(F.split(bind(tokens, mark_ends), r"\x00"), lambda part: part.contains(":")), named)
 
 
 def member_names(text: Column | str) -> Column:
-    """The names of a JSON object's members, repeats included. They tell absent members from null ones."""
-    return F.map_keys(parse_strictly(text, MapType(StringType(), StringType())))
+    """The names of a valid JSON object's members, repeats included. They tell absent members from null ones."""
+    return F.coalesce(F.json_object_keys(text), _raw_members(text)["name"])
+
+
+def with_member(text: Column | str, name: str, value_json: Column) -> Column:
+    """A valid JSON object with the member ``name`` set, as its last. The other members stay as they are spelled.
+
+    Those that a later one of the same name overrides are left out. Where none is, the text needn't be taken apart.
+    """
 
+    def last_of_each_name(by_name: Column) -> Column:
+        counting = F.filter(by_name, lambda m, i: (m["name"] != name) & ~m["name"].eqNullSafe(F.get(by_name, i + 1)["name"]))
+        return F.array_join(F.sort_array(F.transform(counting, lambda member: member.dropFields("name")))["text"], ",")
 
-def allow_repeated_names(spark: SparkSession) -> None:
-    """Make the session's variant parser keep the last of a repeated name instead of failing."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    names = F.array_append(member_names(text), name)
+    has_repeats = bind(names, lambda own: F.size(F.array_distinct(own)) < F.size(own))
+    inside = F.regexp_extract(text, r"(?s)\{\s*+(.*)\}", 1)
+    kept = F.when(has_repeats, bind(F.sort_array(_raw_members(text)), last_of_each_name)).otherwise(inside)
+    opening = bind(kept, lambda members: F.when(members == "", "{").otherwise(F.concat(F.lit("{"), members, F.lit(","))))
+    return F.concat(opening, F.lit(f"{json.dumps(name)}:"), value_json, F.lit("}"))
 
 
 def variant_members(value: Column) -> Column:

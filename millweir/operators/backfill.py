@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millweir.functions.times import HOUR, period_number
-from millweir.operators.layout import cached
 from millweir.operators.lookup_history import repair_misses
 from millweir.operators.lookups import USER_NAMES, LookupFields, attach_entries, with_version_at
 from millweir.operators.messages import accepted, check_messages, dead_letters
 from millweir.session import run_together
+from millweir.sources.scratch import pin, temporary_scope
 from millweir.sources.tables import VersionedTable
 
 
@@ -39,7 +39,8 @@ class EnrichedArchive:
         if numbers is not None:
             messages = _within_hours(messages, numbers)
         unrepaired = {"repaired_upload_id": F.lit(None).cast("bigint"), "wait_s": F.lit(None).cast("double")}
-        with cached(check_messages(messages.distinct(), self.fields.key)) as checked:
+        with temporary_scope(messages.sparkSession):
+            checked = pin(check_messages(messages.distinct(), self.fields.key))
             enriched = attach_entries(with_version_at(accepted(checked), "publish_ts", versions), entries, self.fields)
             rejects = dead_letters(checked).withColumn("hour_no", period_number("publish_ts", HOUR))
             writes = [
@@ -55,7 +56,8 @@ class EnrichedArchive:
         """
         spark = periods.sparkSession
         is_open = ~F.col("matched") & F.col("repaired_upload_id").isNull()
-        with cached(repair_misses(self.events.read(spark).where(is_open), periods, self.fields)) as retried:
+        with temporary_scope(spark):
+            retried = pin(repair_misses(self.events.read(spark).where(is_open), periods, self.fields))
             repaired = retried.dropna(subset="repaired_upload_id")
             hours = [row.hour_no for row in repaired.select("hour_no").distinct().collect()]
             if hours:

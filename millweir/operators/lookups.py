@@ -6,6 +6,7 @@ then looks its key up: a join per key by time would bring removed keys back.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -42,7 +43,7 @@ class LookupFields:
 USER_NAMES = LookupFields()
 
 
-def _computed_once(df: DataFrame) -> DataFrame:
+def computed_once(df: DataFrame) -> DataFrame:
     """A list that many steps consult: inlined if it is short, else written out."""
     few = collect_if_small(df, MAX_BROADCAST_MARKS)
     return pin(df) if few is None else df.sparkSession.createDataFrame(few)
@@ -51,7 +52,7 @@ def _computed_once(df: DataFrame) -> DataFrame:
 def file_versions(uploads: DataFrame, object_name: str) -> DataFrame:
     """``upload_id`` and ``uploaded_ts`` of each distinct upload of one object."""
     named = uploads.where(F.col("object_name") == object_name)
-    return _computed_once(named.select("upload_id", "uploaded_ts").distinct())
+    return computed_once(named.select("upload_id", "uploaded_ts").distinct())
 
 
 def numbered_versions(versions: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def numbered_versions(versions: DataFrame) -> DataFrame:
     timed = versions.withColumn("_micros", F.unix_micros("uploaded_ts"))
     following = {"next_upload_id": F.col("upload_id"), "replaced_ts": F.col("uploaded_ts")}
     numbered = scan_groups(timed, [], ["_micros", "upload_id"], sums={"version_no": F.lit(1)}, following=following)
-    return _computed_once(numbered.drop("_micros"))
+    return computed_once(numbered.drop("_micros"))
 
 
 def first_version(versions: DataFrame) -> list[int]:
@@ -139,6 +140,17 @@ def attach_entries(
     return joined.withColumns({"matched": found, **values}).drop("_entry")
 
 
+def with_merged_record(looked_up: DataFrame, member: str, fields: LookupFields = USER_NAMES) -> DataFrame:
+    """To rows of :func:`attach_entries`, add the event itself as ``enriched``, with the entry as its ``member``.
+
+    The member's value, which also becomes a column, is the JSON array of the entry's values, or on a miss the
+    default as a JSON string.
+    """
+    value = F.when(F.col("matched"), F.to_json(F.array(*fields.values))).otherwise(json.dumps(fields.default))
+    valued = looked_up.withColumn(member, value)
+    return valued.withColumn("enriched", json_text.with_member("payload", member, F.col(member)))
+
+
 def merge_table_row(events: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge in the columns of ``table``, which has one row per key; null on a miss.
 

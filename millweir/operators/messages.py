@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,13 +13,13 @@ from millweir.functions import json_text
 from millweir.functions.arrays import bind
 from millweir.functions.templates import render
 from millweir.operators.layout import spread, with_computed
+from millweir.session import VARIANT_SETTINGS, has_settings
 from millweir.sources.scratch import pin
 
 MALFORMED = "malformed json"
 MISSING_KEY = "missing key"
 DEAD_LETTER_SCHEMA = "message_id bigint, publish_ts timestamp, reason string, payload string, message string"
 _REJECTION = "error '{reason}' for {payload}"
-_OUTSIZED_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]{39}|[0-9.]++[eE][+-]?[0-9]{3})"
 
 
 def check_messages(messages: DataFrame, key: str, members: Sequence[str] = ()) -> DataFrame:
@@ -58,23 +57,22 @@ def distinct_events(
     return accepted(check_messages(needed, key, members)).select("message_id", *columns, key, *members).distinct()
 
 
+def _require_variant_settings(df: DataFrame) -> None:
+    if not has_settings(df.sparkSession, VARIANT_SETTINGS):
+        raise ValueError(f"payloads with a repeated name would be lost; use a session with {VARIANT_SETTINGS}")
+
+
 def with_members(messages: DataFrame) -> DataFrame:
-    """The messages that are JSON objects, with all their members in the variant map ``members``."""
-    json_text.allow_repeated_names(messages.sparkSession)
+    """The messages that are JSON objects, with all their members in the variant map ``members``.
+
+    The session needs :data:`millweir.session.VARIANT_SETTINGS`. A variant can't hold an object that is
+    nested about 1,000 deep or has a name of over 50,000 characters, so such a message counts as no object.
+    """
+    _require_variant_settings(messages)
     members = json_text.variant_members(json_text.parse_strictly("payload", VariantType()))
     return with_computed(spread(messages), "members", members).where(F.col("members").isNotNull())
 
 
-def payload_with_member(name: str, value_json: Column) -> Column:
-    """For a row of :func:`with_members`: its JSON object with one member set and all others as they are."""
-    others = F.map_filter("members", lambda member, _: member != name)
-    rebuilt = F.to_json(F.map_concat(others, F.create_map(F.lit(name), F.parse_json(value_json))))
-    # A variant can't hold every number exactly. Such a payload gets the member appended, as the last of its name.
-    opened = F.regexp_replace("payload", r"\}\s*\z", "")
-    appended = F.concat(opened, F.lit(f",{json.dumps(name)}:"), value_json, F.lit("}"))
-    return F.when(F.col("payload").rlike(_OUTSIZED_NUMBER), appended).otherwise(rebuilt)
-
-
 @dataclass(frozen=True)
 class Field:
     """A declared column: the member it comes from, and how to read the variant (default: as text)."""
@@ -136,7 +134,7 @@ def recover_events(rejects: DataFrame, key: str, misspellings: Sequence[str], me
 
     One row per ``message_id`` and ``element_no``; ``payload`` is the event's own JSON object.
     """
-    json_text.allow_repeated_names(rejects.sparkSession)
+    _require_variant_settings(rejects)
 
     def objects_among(elements: Column) -> Column:
         texts = json_text.parse_strictly("payload", ArrayType(StringType()))

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from millweir.operators.joins import lookup_join
-from millweir.operators.messages import recover_events
+from millweir.operators.messages import DEAD_LETTER_SCHEMA, recover_events
+from millweir.sources.scratch import pin
 from millweir.sources.tables import VersionedTable
 
 
 def replay_dead_letters(
-    spark: SparkSession,
+    arrived: DataFrame,
     dead_letters: VersionedTable,
     results: VersionedTable,
     enrich: Callable[[DataFrame], DataFrame],
@@ -22,13 +23,15 @@ def replay_dead_letters(
 ) -> None:
     """Append the events that can be recovered to ``results``; the other rejects stay dead letters.
 
-    The results are written first and skip what they already have, so a replay can be stopped at any
-    point and run again.
+    The rejects are the stored dead letters and those of ``arrived`` that aren't among them. The results
+    are written first and skip what they already have, so a replay can be stopped at any point and run again.
     """
+    spark = arrived.sparkSession
 
     def not_recovered(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, results.read(spark, "message_id bigint").distinct(), ["message_id"], "anti")
 
-    rejects = dead_letters.read(spark)
+    known = dead_letters.read(spark, DEAD_LETTER_SCHEMA)
+    rejects = known.unionByName(pin(lookup_join(arrived, known.select("message_id").distinct(), ["message_id"], "anti")))
     results.append(enrich(not_recovered(recover_events(rejects, key, misspellings, members))))
     dead_letters.replace(not_recovered(rejects))

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from millweir.functions import json_text
 from millweir.operators import lookups, messages
 from millweir.operators.backfill import EnrichedArchive
-from millweir.operators.layout import cached, with_computed
 from millweir.operators.lookup_history import validity_periods
 from millweir.operators.messages import Field
 from millweir.operators.replay import replay_dead_letters
 from millweir.operators.strict_lookup import publisher_report, with_strict_outcome
 from millweir.plans.inputs import lookup_archive, newest_accounts
+from millweir.session import VARIANT_SETTINGS, session_with
 from millweir.sources.datasets import read_table
 from millweir.sources.scratch import output_folder, pin
-from millweir.sources.tables import VersionedTable
+from millweir.sources.tables import BatchTable, VersionedTable
 
 MESSAGE_FIELDS = (
     Field("user_id", "user_id"),
@@ -38,12 +38,12 @@ def _queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_fields_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each distinct JSON message into the declared columns, and name its undeclared members."""
-    return messages.typed_fields(_queue(spark, data_dir), MESSAGE_FIELDS).distinct()
+    return messages.typed_fields(_queue(session_with(spark, VARIANT_SETTINGS), data_dir), MESSAGE_FIELDS).distinct()
 
 
 def message_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the members and JSON types that messages carry, to declare a schema and to notice drift."""
-    return messages.member_profile(_queue(spark, data_dir))
+    return messages.member_profile(_queue(session_with(spark, VARIANT_SETTINGS), data_dir))
 
 
 def enrich_keep_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,17 +51,15 @@ def enrich_keep_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The value is the pair of names as an array, or the string ``"unknown"`` on a miss.
     """
-    objects = messages.with_members(_queue(spark, data_dir).select("message_id", "payload").distinct())
-    events = with_computed(objects, "user_id", Field("user_id", "user_id").value()).dropna(subset="user_id")
+    events = messages.distinct_events(_queue(spark, data_dir), "user_id", columns=["payload"])
     looked_up = lookups.attach_entries(events, lookup_archive(data_dir).newest_entries(spark))
-    pair, default = F.to_json(F.array("first_name", "last_name")), f'"{lookups.USER_NAMES.default}"'
-    named = looked_up.withColumn("user_name", F.when(F.col("matched"), pair).otherwise(default))
-    return named.select(
+    merged = lookups.with_merged_record(looked_up, "user_name").withColumn("names", json_text.member_names("payload"))
+    return merged.select(
         "message_id",
         "user_name",
-        messages.payload_with_member("user_name", F.col("user_name")).alias("enriched"),
-        F.sort_array(F.array_union(F.map_keys("members"), F.lit(["user_name"]))).alias("members"),
-        F.map_contains_key("members", "user_name").alias("overwritten"),
+        "enriched",
+        F.sort_array(F.array_union("names", F.lit(["user_name"]))).alias("members"),
+        F.array_contains("names", "user_name").alias("overwritten"),
     )
 
 
@@ -74,9 +72,8 @@ def enrich_strict_lookup(spark: SparkSession, data_dir: str, output: str | None
     events = messages.distinct_events(_queue(spark, data_dir), "user_id", columns=columns)
     entries = lookup_archive(data_dir).newest_entries(spark)
     folder = f"{output_folder(spark, output, 'strict_lookup')}/events"
-    with cached(lookups.attach_entries(events, entries, on_miss="null")) as looked_up:
-        judged = with_strict_outcome(looked_up)
-        judged.write.partitionBy("outcome").parquet(folder)
+    judged = with_strict_outcome(pin(lookups.attach_entries(events, entries, on_miss="null")))
+    judged.write.partitionBy("outcome").parquet(folder)
     return publisher_report(spark.read.schema(judged.schema).parquet(folder), "user_id")
 
 
@@ -112,16 +109,24 @@ def unknown_events_repair(spark: SparkSession, data_dir: str, output: str | None
     return missed.select("message_id", "user_id", "repaired_upload_id", "first_name", "last_name", "wait_s")
 
 
-def dead_letter_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recover and enrich the rejects that spell the key ``userId`` or batch their events in an array."""
-    folder = output_folder(spark, output, "replay")
+def dead_letter_replay(
+    spark: SparkSession, data_dir: str, output: str | None = None, stream_dead_letters: str | None = None
+) -> DataFrame:
+    """Recover and enrich the rejects that spell the key ``userId`` or batch their events in an array.
+
+    Every run takes in the rejects that it hasn't seen: those of the queue, or with ``stream_dead_letters`` those
+    in the dead-letter table that a stream writes there.
+    """
+    spark, folder = session_with(spark, VARIANT_SETTINGS), output_folder(spark, output, "replay")
     rejects, recovered = VersionedTable(f"{folder}/dead_letters"), VersionedTable(f"{folder}/recovered")
-    if not rejects.exists(spark):
-        rejects.append(messages.dead_letters(messages.check_messages(_queue(spark, data_dir), "user_id")))
+    if stream_dead_letters is None:
+        arrived = messages.dead_letters(messages.check_messages(_queue(spark, data_dir), "user_id"))
+    else:
+        arrived = BatchTable(stream_dead_letters).rows(spark, messages.DEAD_LETTER_SCHEMA)
 
     def enrich(events: DataFrame) -> DataFrame:
         return lookups.merge_table_row(events, newest_accounts(spark, data_dir, "first_name", "last_name"), ["user_id"])
 
-    replay_dead_letters(spark, rejects, recovered, enrich, "user_id", ["userId"], ["event"])
+    replay_dead_letters(arrived, rejects, recovered, enrich, "user_id", ["userId"], ["event"])
     columns = ["message_id", "element_no", "user_id", "event", "account_id", "first_name", "last_name"]
     return recovered.read(spark).select(columns)

@@ -21,8 +21,11 @@ T = TypeVar("T")
 
 # Spark's default timestamp encoding has no min/max statistics, so time filters couldn't skip files.
 STORAGE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# With this, the variant parser keeps the last of a repeated member name instead of failing.
+VARIANT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 DEFAULT_SETTINGS = {
     **STORAGE_SETTINGS,
+    **VARIANT_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -63,6 +66,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def has_settings(spark: SparkSession, settings: Mapping[str, str]) -> bool:
+    """Whether the session has all these values."""
+    return all(spark.conf.get(name, None) == value for name, value in settings.items())
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for these settings, and with views and functions of its own."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

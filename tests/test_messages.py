@@ -9,13 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millweir.operators.messages import accepted, check_messages, dead_letters
-from millweir.plans import enrichment_batches
+from millweir.plans import enrichment_batches, enrichment_streams
 from millweir.plans.specifications import with_shared_tables
+from millweir.session import VARIANT_SETTINGS, has_settings, session_settings
 from millweir.sources.datasets import messages_from_kafka, read_table
 from millweir.sources.tables import VersionedTable
 from tests import plain
-from tests.odd_tables import ACCEPTED_PAYLOADS, KEYLESS_PAYLOADS, MALFORMED_PAYLOADS, PAYLOADS
-from tests.support import assert_rows, at, duckdb_over, frame, read_rows
+from tests.odd_tables import ACCEPTED_PAYLOADS, KEYLESS_PAYLOADS, MALFORMED_PAYLOADS, PAYLOADS, write_tables
+from tests.support import add_file, assert_rows, at, duckdb_over, frame, read_rows
 
 
 def checked(spark, payloads):
@@ -124,3 +125,36 @@ def test_replay_recovers_once_and_keeps_the_other_rejects(spark, data_dir, tmp_p
         assert_rows(enrichment_batches.dead_letter_replay(spark, data_dir, str(tmp_path)), expected)
     remaining = VersionedTable(f"{tmp_path}/dead_letters").read(spark).collect()
     assert {row.message_id for row in remaining} == rejects - {row[0] for row in expected}
+
+
+def test_setting_a_member_respells_no_other_however_odd_the_payload(spark, tmp_path):
+    others = [
+        '"note":"id:12e345"',
+        '"amount":1.2345678901234567890123e5',
+        '"in":{"user_name":[1,{"a":"},\\""}]},"":0',
+        '"deep":' + "[" * 1_100 + "]" * 1_100,
+        f'"{"n" * 60_000}":"{"v" * 60_000}"',
+    ]
+    clashes = ["", '"user_name":{"x":[1,2]},', '"user\\u005fname":null,"user_name":"old",']
+    payloads = {f'{{"user_id":"a",{clash}{other}}}': other for clash in clashes for other in others}
+    tables = {"queue_messages": [(number, at(0), None, text) for number, text in enumerate(payloads)]}
+    merged = enrichment_batches.enrich_keep_all_fields(spark, write_tables(tmp_path, tables))
+    expected = [(n, f'{{"user_id":"a",{other},"user_name":"unknown"}}', n >= 5) for n, other in enumerate(payloads.values())]
+    assert_rows(merged.select("message_id", "enriched", "overwritten"), expected)
+
+
+@pytest.mark.parametrize("from_stream", [False, True])
+def test_a_later_replay_recovers_later_rejects(spark, tmp_path, from_stream):
+    data_dir, table = write_tables(tmp_path, {}), f"{tmp_path}/stream/dead_letters" if from_stream else None
+    for number in (1, 2):
+        add_file(tmp_path, "queue_messages", [(number, at(0), None, '{"userId":"a"}'), (-number, at(0), None, "{")])
+        enrichment_streams.stream_dead_letters(spark, data_dir, f"{tmp_path}/stream")
+        recovered = enrichment_batches.dead_letter_replay(spark, data_dir, f"{tmp_path}/out", table)
+    assert_rows(recovered.select("message_id"), [(1,), (2,)])
+    assert_rows(VersionedTable(f"{tmp_path}/out/dead_letters").read(spark).select("message_id"), [(-1,), (-2,)])
+
+
+def test_decoding_whole_payloads_leaves_the_callers_session_as_it_is(spark, odd_dir):
+    with session_settings(spark, dict.fromkeys(VARIANT_SETTINGS, "false")):
+        assert enrichment_batches.message_fields_typed(spark, odd_dir).where("user_id = 'b'").count() > 0
+        assert not has_settings(spark, VARIANT_SETTINGS)
