@@ -6,14 +6,15 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millweir.functions.json_text import row_json
+from millweir.operators.joins import latest_per_key, lookup_join
 from millweir.operators.layout import row_hash, stored
 from millweir.session import ship_package
-from millweir.sources import files
 from millweir.sources.scratch import temporary_path
 from millweir.sources.tables import BatchTable
 
@@ -49,26 +50,43 @@ def call_per_row(
 
 
 def call_in_parts(
-    rows: DataFrame, call: Callable[[DataFrame], DataFrame], rows_per_part: int, folder: str | None = None
+    rows: DataFrame,
+    call: Callable[[DataFrame], DataFrame],
+    rows_per_part: int,
+    folder: str | None = None,
+    try_again: Column | None = None,
 ) -> DataFrame:
-    """Put ``rows`` through ``call`` part by part, storing each part's results, and return them all.
+    """Put ``rows`` through ``call`` part by part, storing each part's results, and return one result per row.
 
     A bound on calls in flight also bounds the tasks, so a single pass over a large input would lose
-    hours of paid calls with each executor. Given the same ``folder`` and rows again, only the missing
-    parts are sent. The results are the table ``<folder>/responses``.
+    hours of paid calls with each executor. The results are kept in the table ``<folder>/responses``,
+    under a ``request`` digest of the whole row. Given the same ``folder`` again, only the rows that are
+    new or changed are sent, and those whose last result meets the condition ``try_again``.
     """
-    spark, rows = rows.sparkSession, stored(rows)
-    folder = folder or temporary_path(spark, "calls")
-    responses, plan = BatchTable(f"{folder}/responses"), f"{folder}/parts.json"
-    if not files.exists(spark, plan):
-        files.write_json(spark, plan, rows.count() // rows_per_part + 1)
-    parts = files.read_json(spark, plan)
-    if parts == 1:
-        return responses.append_once(call(rows), 0)
+    spark, responses = rows.sparkSession, BatchTable(f"{folder or temporary_path(rows.sparkSession, 'calls')}/responses")
+    content = F.concat(row_json([f"`{name}`" for name in rows.columns]), F.hex(row_hash(rows)))
+    requests = unsent = stored(rows).withColumn("request", F.unhex(F.sha2(content, 256)))
+    schema, earlier_parts = call(requests).schema, responses.batch_ids(spark)
+
+    def last_results() -> DataFrame:
+        results = responses.read(spark, schema).drop(*rows.columns)
+        return latest_per_key(results, ["request"], ["batch_id"]).drop("batch_id")
+
+    if earlier_parts:
+        settled = last_results() if try_again is None else last_results().where(~try_again)
+        unsent = stored(lookup_join(requests, settled.select("request"), ["request"], "anti").select(requests.columns))
+    for number, part in enumerate(_parts(unsent, rows_per_part), start=max(earlier_parts, default=-1) + 1):
+        responses.append_once(call(part), number)
+    results = lookup_join(requests, last_results(), ["request"]) if earlier_parts else responses.rows(spark, schema)
+    return results.drop("request")
 
-    numbered, staged = rows.withColumn("part", F.pmod(row_hash(rows), F.lit(parts))), temporary_path(spark, "parts")
-    numbered.hint("rebalance", "part").write.partitionBy("part").parquet(staged)
+
+def _parts(rows: DataFrame, rows_per_part: int) -> Iterator[DataFrame]:
+    spark, parts = rows.sparkSession, rows.count() // rows_per_part + 1
+    if parts == 1:
+        yield rows
+        return
+    numbered, staged = rows.withColumn("_part", F.pmod(F.xxhash64("request"), parts)), temporary_path(spark, "parts")
+    numbered.hint("rebalance", "_part").write.partitionBy("_part").parquet(staged)
     by_part = spark.read.schema(numbered.schema).parquet(staged)
-    for part in range(parts):
-        done = responses.append_once(call(by_part.where(F.col("part") == part).drop("part")), part)
-    return responses.rows(spark, done.schema)
+    yield from (by_part.where(F.col("_part") == part).drop("_part") for part in range(parts))

@@ -56,10 +56,12 @@ class Inference:
     def run(self, rows: DataFrame, column: str, folder: str | None = None) -> DataFrame:
         """Replace ``column`` with its ``prompt``, :meth:`send` that, and return the stored outcomes.
 
-        With a ``folder`` they are kept in ``<folder>/responses``, and a stopped run can be continued.
+        With a ``folder`` they are kept in ``<folder>/responses``. Another run into it sends only the rows
+        that are new or changed, and those whose calls all failed.
         """
         prompts = rows.withColumn(column, self.prompt(column)).withColumnRenamed(column, "prompt")
-        return call_in_parts(prompts, self.send, self.calls_between_saves * self.max_in_flight, folder)
+        rows_per_part = self.calls_between_saves * self.max_in_flight
+        return call_in_parts(prompts, self.send, rows_per_part, folder, try_again=F.col("status") == FAILED)
 
     def _outcome(self, prompt: str | None) -> tuple:
         if prompt is None:

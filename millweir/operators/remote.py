@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from http import HTTPStatus
+from http.client import HTTPException
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ class NameService:
     def _reply(self, name: str) -> Reply:
         try:
             return self.client(name)
-        except OSError:
+        except (OSError, HTTPException):
             return Reply(UNREACHABLE, None)
 
 

@@ -32,12 +32,12 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _answer_all(spark: SparkSession, data_dir: str, output: str | None, model: Inference) -> DataFrame:
-    """Write every call's outcome to ``<output>/responses``, and the run's latency beside it."""
+    """Write every call's outcome to ``<output>/responses``, and the latency after each run to ``<output>/latency``."""
     folder = output_folder(spark, output, "inference")
     responses = model.run(_questions(spark, data_dir), "body", folder)
     latency = call_statistics.latency_summary(responses).first().asDict()
-    if not files.exists(spark, report := f"{folder}/latency.json"):
-        files.write_json(spark, report, latency)
+    reports = f"{folder}/latency"
+    files.write_json(spark, f"{reports}/{len(files.names_in(spark, reports)):012d}.json", latency)
     logger.info("model calls finished: %s", latency)
     return responses
 
@@ -54,10 +54,9 @@ def batch_inference(
 def batch_inference_hosted_summaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A two-sentence summary per question from the hosted model that the session's settings name.
 
-    ``model_name`` says who answered. If no model is set up it is the offline stand-in, whose echoes
-    exercise the job but are no summaries.
+    Without ``model.url`` this is an error: the echoes of the offline stand-in are no summaries.
     """
-    model = settings.language_model(spark)
+    model = settings.language_model(spark, required=True)
     model_name, summary = F.lit(model.settings.model_name).alias("model_name"), F.col("response").alias("summary")
     return _answer_all(spark, data_dir, output, model).select("question_id", model_name, "status", summary, "error")
 

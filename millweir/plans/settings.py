@@ -39,7 +39,7 @@ _warned_about: set[str] = set()
 def _setting(spark: SparkSession, name: str, fallback: str) -> str | None:
     value = spark.conf.get(PREFIX + name, None)
     if value is None and spark.conf.get(PREFIX + "production", "false").lower() == "true":
-        raise LookupError(f"{PREFIX}{name} must be set in production")
+        raise LookupError(f"{PREFIX}{name} must be set for real data")
     if value is None and name not in _warned_about:
         _warned_about.add(name)
         logger.warning("%s%s is not set; using %s", PREFIX, name, fallback)
@@ -72,8 +72,10 @@ def name_service(spark: SparkSession) -> NameService:
     return NameService(HttpNameService(url) if url else offline_name_service, _in_flight(spark, "nameService"))
 
 
-def language_model(spark: SparkSession) -> Inference:
+def language_model(spark: SparkSession, required: bool = False) -> Inference:
     """The model ``model.name`` at ``model.url``, with ``model.maxInFlight`` calls at a time."""
+    if required and spark.conf.get(PREFIX + "model.url", None) is None:
+        raise LookupError(f"{PREFIX}model.url must name a model for this job")
     url, in_flight = _setting(spark, "model.url", "the offline stand-in"), _in_flight(spark, "model")
     if url is None:
         return Inference(OfflineModel(), max_in_flight=in_flight)

@@ -6,6 +6,7 @@ It raises :class:`Refusal` or :class:`TemporaryFailure` to say whether another a
 
 from __future__ import annotations
 
+import http.client
 import json
 import os
 import urllib.error
@@ -97,7 +98,7 @@ class HostedModel:
             if error.code == HTTPStatus.REQUEST_ENTITY_TOO_LARGE:
                 raise Refusal("the prompt is too long") from error
             raise
-        except OSError as error:
+        except (OSError, http.client.HTTPException) as error:
             raise TemporaryFailure(str(error)) from error
         if choice.get("finish_reason") == "content_filter":
             raise Refusal("blocked by a safety threshold")

@@ -1,5 +1,6 @@
 """Calling a language model."""
 
+import http.client
 import io
 import json
 import shutil
@@ -42,7 +43,7 @@ def test_every_question_gets_its_outcome_and_the_run_its_latency(spark, data_dir
         expected.append((number, prompt, status, response, attempts, None if body is None else True))
     result = model_runs.batch_inference(spark, data_dir, str(tmp_path))
     assert_rows(result.withColumn("latency_s", F.col("latency_s") >= 0), expected)
-    latency = json.loads((tmp_path / "latency.json").read_text())
+    latency = json.loads(max(tmp_path.glob("latency/*.json")).read_text())
     assert 0 <= latency["min_s"] <= latency["mean_s"] <= latency["max_s"] <= latency["elapsed_s"]
 
 
@@ -143,9 +144,26 @@ def test_an_outage_is_not_remembered_as_a_texts_outcome(spark, tmp_path):
     assert_rows(result, [(0, "failed", None, True), (1, "ok", "same", True)])
 
 
-def test_summaries_say_that_no_real_model_wrote_them(spark, odd_dir):
-    summaries = model_runs.batch_inference_hosted_summaries(spark, odd_dir)
-    assert_rows(summaries.select("model_name").distinct(), [("offline-stand-in",)])
+def test_there_are_no_summaries_without_a_real_model(spark, odd_dir):
+    with pytest.raises(LookupError, match="model.url"):
+        model_runs.batch_inference_hosted_summaries(spark, odd_dir)
+
+
+def test_another_run_sends_what_is_new_changed_or_failed_and_nothing_else(spark, tmp_path):
+    def flaky(request):
+        if request.prompt == "unlucky":
+            raise TemporaryFailure("down", retry_after_s=0)
+        return request.prompt
+
+    def run(name, client, bodies):
+        add_file(tmp_path / name, "forum_questions", [{"question_id": n, "body": body} for n, body in bodies.items()])
+        model = Inference(recording(client, tmp_path / name / "calls"), "{data}")
+        return model_runs.batch_inference(spark, str(tmp_path / name), f"{tmp_path}/out", model)
+
+    run("first", flaky, {1: "kept", 2: "unlucky", 3: "draft", 4: "withdrawn", 5: None})
+    bodies = {1: "kept", 2: "unlucky", 3: "edited", 5: None, 6: "new"}
+    assert_rows(run("second", OfflineModel(), bodies).select("question_id", "response"), bodies.items())
+    assert first_prompts(tmp_path / "second" / "calls") == ["edited", "new", "unlucky"]
 
 
 def ask_hosted_model(monkeypatch, reply):
@@ -179,6 +197,7 @@ def test_the_hosted_client_sends_all_settings(monkeypatch):
         (urllib.error.HTTPError("", 429, "", {"Retry-After": "2"}, None), TemporaryFailure),
         (urllib.error.HTTPError("", 503, "", {}, None), TemporaryFailure),
         (TimeoutError(), TemporaryFailure),
+        (http.client.IncompleteRead(b""), TemporaryFailure),
         (urllib.error.HTTPError("", 401, "", {}, None), urllib.error.HTTPError),
     ],
 )

@@ -1,5 +1,6 @@
 """The name service, its cache and its budget."""
 
+import http.client
 import io
 import random
 import urllib.error
@@ -33,7 +34,7 @@ def test_the_http_client_escapes_the_name_and_reports_error_statuses(monkeypatch
 
 def test_an_unreachable_service_falls_back_on_counts(spark):
     def unreachable(name):
-        raise TimeoutError(name)
+        raise TimeoutError(name) if name == "most" else http.client.IncompleteRead(b"")
 
     names = frame(spark, [("most",), ("most",), ("tied",), ("absent",), (None,)], "first_name string")
     counts = [("most", "F", 1), ("most", "M", 3), ("most", "F", -9), ("most", None, 9)]
