@@ -1,8 +1,8 @@
-"""Sets and maps of strings as constants of a plan, for lookups inside lambdas, where no join can go.
+"""Sets of strings as constants of a plan, for lookups inside lambdas, where no join can go.
 
-Spark searches a map constant from its first entry, and plans an IN list of thousands of values in
-seconds. These are constants of hash buckets, which plan in milliseconds and are searched in
-constant time. The caller bounds their size.
+Spark searches an array constant from its first entry, and plans an IN list of thousands of values in
+seconds. A :func:`constant_set` is hash buckets, which plan in milliseconds and are searched in
+constant time. The caller bounds its size.
 
 Add columns that use them with :func:`millweir.operators.layout.with_computed`. Spark evaluates a plain
 projection of in-memory rows before it folds constants, and would parse these again at every lookup.
@@ -11,7 +11,7 @@ projection of in-memory rows before it folds constants, and would parse these ag
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,13 +36,6 @@ def constant_set(members: Collection[str]) -> Callable[[Column], Column]:
     return lambda key: F.array_contains(_bucket_of(key, buckets, "string"), key)
 
 
-def constant_map(entries: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
-    """A function from a string to its value, or to null if it has none."""
-    keys = _hash_buckets(entries)
-    values = [[entries[key] for key in bucket] for bucket in keys]
-
-    def look_up(key: Column) -> Column:
-        place = F.array_position(_bucket_of(key, keys, "string"), key).cast("int")
-        return F.get(_bucket_of(key, values, value_type), place - 1)
-
-    return look_up
+def is_among(text: Column, members: Collection[str]) -> Column:
+    """Whether a string is one of a few ``members``, in the form that a scan can skip files and row groups by."""
+    return text.isin(sorted(members)) if members else F.lit(False)

@@ -1,4 +1,4 @@
-"""A yes-or-no classifier over *clues*: arrays of strings that describe an example."""
+"""A yes-or-no classifier over *clues*: hashed facts that describe an example."""
 
 from __future__ import annotations
 
@@ -7,59 +7,59 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millweir.functions.constants import constant_map
-from millweir.operators.layout import cached, with_computed
+from millweir.functions.arrays import literal_array
+from millweir.operators.layout import with_computed
 from millweir.sources import files
+from millweir.sources.scratch import pin, temporary_scope
 
-MAX_CLUES = 50_000
+WEIGHTS = 1 << 17
 _EXAMPLES_PER_TASK = 30_000
 _DIGITS = 3
 
 
 def clue_array(clues: Mapping[str, Sequence[Column | str]]) -> Column:
-    """One string per named clue, made of the name and the clue's parts."""
-    return F.array(*(F.concat_ws("|", F.lit(name), *parts) for name, parts in clues.items()))
+    """One integer per named clue: a hash of the name and the clue's parts."""
+    return F.array(*(F.hash(F.concat_ws("|", F.lit(name), *parts)) for name, parts in clues.items()))
 
 
 @dataclass(frozen=True)
 class ClueClassifier:
-    """Logistic regression over the most frequent clues, so that its size is bounded whatever the data."""
+    """Logistic regression in which every clue is hashed to one of :data:`WEIGHTS` weights, so none is left out."""
 
     bias: float
-    weights: Mapping[str, float]
+    weights: Sequence[float]
 
     @classmethod
-    def train(cls, examples: DataFrame, min_examples: int, penalty: float, iterations: int) -> ClueClassifier:
-        """Learn the boolean ``label`` from the ``clues`` that at least ``min_examples`` have.
+    def train(cls, examples: DataFrame, penalty: float, iterations: int) -> ClueClassifier:
+        """Learn the boolean ``label`` from the ``clues``. Examples of only one kind give no weights.
 
         ``penalty`` is the L2 penalty in units of examples, so it fades as the data grows.
         """
-        with cached(examples.select("clues", F.col("label").cast("double"))) as training:
+        with temporary_scope(examples.sparkSession):
+            training = pin(examples.select("clues", F.col("label").cast("double")))
             total, yes = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-            prior = cls(math.log((yes + 1) / (total - yes + 1)), {})
             if yes in (0, total):
-                return prior
+                return cls(math.log((yes + 1) / (total - yes + 1)), [])
             # Every iteration is a job, so a small set of examples is better off in few tasks.
             training = training.coalesce(total // _EXAMPLES_PER_TASK + 1)
-            counter = CountVectorizer(inputCol="clues", outputCol="features", minDF=min_examples, vocabSize=MAX_CLUES)
-            vectorizer = counter.fit(training)
-            if not (clues := vectorizer.vocabulary):
-                return prior
             learner = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=iterations, tol=1e-4)
-            model = learner.fit(vectorizer.transform(training))
+            model = learner.fit(HashingTF(inputCol="clues", outputCol="features", numFeatures=WEIGHTS).transform(training))
         # The last digits depend on the order in which tasks finish; without them, training repeats exactly.
-        weights = model.coefficients.toArray().round(_DIGITS).tolist()
-        return cls(round(model.intercept, _DIGITS), dict(zip(clues, weights, strict=True)))
+        return cls(round(model.intercept, _DIGITS), model.coefficients.toArray().round(_DIGITS).tolist())
 
     def with_chance(self, df: DataFrame) -> DataFrame:
         """Replace ``clues`` with the ``chance`` of a yes. Nothing is shuffled."""
-        weight = constant_map(self.weights, "double")
-        score = F.aggregate("clues", F.lit(self.bias), lambda total, clue: total + F.coalesce(weight(clue), F.lit(0)))
-        return with_computed(df, "chance", 1 / (1 + F.exp(-score))).drop("clues")
+        weights = literal_array(self.weights, "double")
+
+        def add(total: Column, clue: Column) -> Column:
+            # For an integer, this is the place that HashingTF gives it.
+            return total + F.coalesce(F.get(weights, F.pmod(F.hash(clue), WEIGHTS)), F.lit(0.0))
+
+        return with_computed(df, "chance", 1 / (1 + F.exp(-F.aggregate("clues", F.lit(self.bias), add)))).drop("clues")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the classifier in a new folder."""

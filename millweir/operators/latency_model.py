@@ -25,8 +25,11 @@ class LatencyModel:
     planes: DataFrame
 
     @classmethod
-    def train(cls, calls: DataFrame, latency: str) -> LatencyModel:
-        """Fit to calls that have ``model_name``, ``prompt_tokens``, ``output_tokens`` and a latency."""
+    def train(cls, calls: DataFrame, latency: str, min_calls: int = MIN_CALLS_PER_MODEL) -> LatencyModel:
+        """Fit to calls that have ``model_name``, ``prompt_tokens``, ``output_tokens`` and a latency.
+
+        A model with fewer than ``min_calls`` gets no plane of its own, which would mostly fit noise.
+        """
         # Inflating the variances a little keeps the system solvable when the counts are constant or collinear.
         prompt, output = (F.var_pop(name) * (1 + _RIDGE) + _RIDGE for name in ("prompt_tokens", "output_tokens"))
         both = F.covar_pop("prompt_tokens", "output_tokens")
@@ -37,7 +40,7 @@ class LatencyModel:
         base = F.avg(latency) - per_prompt * F.avg("prompt_tokens") - per_output * F.avg("output_tokens")
         plane = F.struct(base.alias("base"), per_prompt.alias("per_prompt"), per_output.alias("per_output"))
         planes = calls.rollup("model_name").agg(F.count("*").alias("calls"), plane.alias("plane"))
-        return cls(pin(planes.where(F.col("model_name").isNull() | (F.col("calls") >= MIN_CALLS_PER_MODEL))))
+        return cls(pin(planes.where(F.col("model_name").isNull() | (F.col("calls") >= min_calls))))
 
     def predict(self, calls: DataFrame) -> DataFrame:
         """Add ``predicted_s``. A model with too few training calls, or none, gets the common plane."""

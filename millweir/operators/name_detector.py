@@ -1,12 +1,16 @@
 """A person-name detector that learns from marked texts, and so finds names that no list has.
 
 It judges each word by its spelling, its neighbours and the punctuation around it, and by a *lexicon*
-that says whether a word is a listed name and how common it is in lower case.
+that says whether a word is a listed name and how common it is in lower case. The lexicon has every
+word that two texts share. Some are names, so it holds keyed digests and never the words themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import secrets
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millweir.functions import spans
@@ -15,12 +19,14 @@ from millweir.operators.classifier import ClueClassifier, clue_array
 from millweir.operators.findings import WordType, pick_words_by_rows
 from millweir.operators.joins import lookup_join
 from millweir.operators.layout import spread, with_computed
+from millweir.session import shuffle_partitions
+from millweir.sources import files
 from millweir.sources.scratch import pin
 
-_LEXICON_SCHEMA = "entry string, kind string"
+MAX_TRAINING_TEXTS = 200_000
+
+_LEXICON_SCHEMA = "entry binary, kind string"
 _LISTED = "listed"
-# The model knows this many ordinary words at most, which keeps its lexicon small enough to broadcast.
-_VOCABULARY_SIZE = 200_000
 _LIKELY, _PLAUSIBLE = 0.5, 0.2
 
 
@@ -30,38 +36,58 @@ def _shape(word: str) -> Column:
     return F.concat(*(F.when(letter == F.lower(letter), "x").otherwise("X") for letter in letters))
 
 
-def _lexicon(texts: DataFrame, known_names: DataFrame | None) -> DataFrame:
-    """The ``kind`` of each lower-cased ``entry``. It needs no labels, so unmarked texts help too."""
-    words = texts.select(F.explode(F.array_distinct(spans.words_of("text"))).alias("entry"))
-    usage = words.where(F.col("entry") == F.lower("entry")).groupBy("entry").count().where(F.col("count") > 1)
-    vocabulary = usage.orderBy(F.desc("count"), "entry").limit(_VOCABULARY_SIZE)
-    kinds = vocabulary.select("entry", F.when(F.col("count") > 4, "common").otherwise("rare").alias("kind"))
-    if known_names is not None:
-        kinds = kinds.union(known_names.select(F.lower("name"), F.lit(_LISTED)))
-    return pin(kinds.groupBy("entry").agg(F.concat_ws(",", F.sort_array(F.collect_set("kind"))).alias("kind")))
+def _digest(key: str, word: Column) -> Column:
+    return F.unhex(F.left(F.sha2(F.concat(F.lit(key), word), 256), F.lit(20)))
+
 
+@dataclass(frozen=True)
+class _Lexicon:
+    """The ``kind`` of each ``entry``, which is the digest of a lower-cased word under ``key``."""
 
-def _word_rows(texts: DataFrame, lexicon: DataFrame, labels: Column) -> DataFrame:
-    """One row per word of each ``(digest, text)``, with its ``word_no``, ``label``, ``word_kind`` and ``clues``."""
+    entries: DataFrame
+    key: str = field(repr=False)
+
+    @classmethod
+    def of(cls, texts: DataFrame, known_names: DataFrame | None) -> _Lexicon:
+        """It needs no labels, so unmarked texts help too."""
+        words = texts.select(F.explode(F.array_distinct(spans.words_of("text"))).alias("word"))
+        usage = words.where(F.col("word") == F.lower("word")).groupBy("word").count().where(F.col("count") > 1)
+        kinds = usage.select("word", F.when(F.col("count") > 4, "common").otherwise("rare").alias("kind"))
+        if known_names is not None:
+            kinds = kinds.union(known_names.select(F.lower("name"), F.lit(_LISTED)))
+        key, kind = secrets.token_hex(16), F.concat_ws(",", F.sort_array(F.collect_set("kind"))).alias("kind")
+        return cls(pin(kinds.groupBy(_digest(key, F.col("word")).alias("entry")).agg(kind)), key)
+
+    def with_word_kind(self, words: DataFrame) -> DataFrame:
+        """Add the ``word_kind`` of each ``word``; null if it has no entry."""
+        keyed = words.withColumn("entry", _digest(self.key, F.lower("word")))
+        return lookup_join(keyed, self.entries.toDF("entry", "word_kind"), ["entry"], confidential=True).drop("entry")
+
+
+def _word_rows(texts: DataFrame, lexicon: _Lexicon, labels: Column) -> DataFrame:
+    """One row per word of each ``(digest, text)``, with its ``word_no``, ``label``, ``word_kind`` and ``clues``.
+
+    Words meet the lexicon once. They then learn about their neighbours in a window over their own text.
+    """
     words, gaps = F.col("words"), F.col("gaps")
     for name, value in (("words", spans.words_of("text")), ("gaps", spans.gaps_around_words("text"))):
         texts = with_computed(texts, name, value)
 
     def context(word: Column, i: Column) -> Column:
-        neighbours = {"last": -1, "next": 1}
         return F.struct(
             i.alias("word_no"),
             word.alias("word"),
             F.get("labels", i).alias("label"),
-            *(F.coalesce(F.get(words, i + step), F.lit("")).alias(name) for name, step in neighbours.items()),
             F.right(F.get(gaps, i), F.lit(2)).alias("before"),
             F.left(F.get(gaps, i + 1), F.lit(2)).alias("after"),
         )
 
     rows = with_computed(texts, "labels", labels).select("digest", F.inline(F.transform(words, context)))
-    for name in ("last", "word", "next"):
-        rows = rows.withColumns({"entry": F.lower(name), f"{name}_shape": _shape(name)})
-        rows = lookup_join(rows, lexicon.withColumnRenamed("kind", f"{name}_kind"), ["entry"], confidential=True)
+    in_text, neighbours = Window.partitionBy("digest").orderBy("word_no"), {}
+    for name, beside in (("last", F.lag), ("next", F.lead)):
+        neighbours |= {name: beside("word", 1, "").over(in_text), f"{name}_kind": beside("word_kind").over(in_text)}
+    rows = lexicon.with_word_kind(rows).withColumns(neighbours)
+    rows = rows.withColumns({f"{name}_shape": _shape(name) for name in ("last", "word", "next")})
     clues = {
         "kind": ["word_kind"],
         "word": ["word_kind", "word_shape"],
@@ -89,26 +115,39 @@ def _word_labels() -> Column:
 class NameDetector(WordType):
     """A trained model with its lexicon. It is a finding type like any other."""
 
-    def __init__(self, classifier: ClueClassifier, lexicon: DataFrame):
+    def __init__(self, classifier: ClueClassifier, lexicon: _Lexicon):
         self._classifier, self._lexicon = classifier, lexicon
 
     @classmethod
-    def train(cls, examples: DataFrame, text: str, marked: str, known_names: DataFrame | None = None) -> NameDetector:
-        """Learn from the rows whose ``marked`` spans aren't null. Without any, the list alone decides."""
+    def train(
+        cls,
+        examples: DataFrame,
+        text: str,
+        marked: str,
+        known_names: DataFrame | None = None,
+        max_texts: int = MAX_TRAINING_TEXTS,
+    ) -> NameDetector:
+        """Learn from the distinct rows whose ``marked`` spans aren't null. Without any, the list alone decides.
+
+        Of more than ``max_texts`` marked rows, a repeatable random sample is used. The lexicon covers all rows.
+        """
         texts = spread(examples.select(F.col(text).alias("text"), F.col(marked).alias("marked")))
-        lexicon = _lexicon(texts, known_names)
-        words = _word_rows(texts.dropna().withColumn("digest", F.lit(None)), lexicon, _word_labels())
-        return cls(ClueClassifier.train(words, min_examples=10, penalty=0.3, iterations=20), lexicon)
+        lexicon = _Lexicon.of(texts, known_names)
+        labelled = texts.dropna().distinct().withColumn("digest", F.xxhash64("text", "marked"))
+        sample = labelled.orderBy("digest").limit(max_texts).repartition(shuffle_partitions(texts.sparkSession), "digest")
+        return cls(ClueClassifier.train(_word_rows(sample, lexicon, _word_labels()), penalty=0.3, iterations=20), lexicon)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the detector in a new folder. It holds words of the texts, so guard it as you do them."""
-        self._lexicon.write.parquet(f"{path}/lexicon")
+        """Store the detector in a new folder. Its key lets one test for words of the texts, so guard it like them."""
+        self._lexicon.entries.write.parquet(f"{path}/lexicon")
+        files.write_json(spark, f"{path}/lexicon_key.json", self._lexicon.key)
         self._classifier.save(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NameDetector:
         """The detector that :meth:`save` stored."""
-        return cls(ClueClassifier.load(spark, path), spark.read.schema(_LEXICON_SCHEMA).parquet(f"{path}/lexicon"))
+        entries = spark.read.schema(_LEXICON_SCHEMA).parquet(f"{path}/lexicon")
+        return cls(ClueClassifier.load(spark, path), _Lexicon(entries, files.read_json(spark, f"{path}/lexicon_key.json")))
 
     def with_picked_words(self, df: DataFrame, text: str, words: str, output: str) -> DataFrame:
         return pick_words_by_rows(df, text, output, self._name_words)

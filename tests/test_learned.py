@@ -1,6 +1,7 @@
 """Learned models are judged on rows that they weren't trained on."""
 
 import statistics
+import zlib
 
 import regex
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from millweir.operators.name_gender import GenderModel
 from millweir.plans import learned
 from tests import plain
 from tests.odd_tables import write_tables
-from tests.support import assert_rows, frame, read_rows, tuples
+from tests.support import assert_rows, frame, read_rows, stored_text, tuples
 
 
 def test_gender_by_spelling_is_accurate_and_can_be_loaded(spark, sample_dir, tmp_path):
@@ -72,3 +73,23 @@ def test_an_unseen_model_gets_the_common_plane_even_if_the_counts_are_collinear(
     calls = spark.range(50).selectExpr(*columns)
     predicted = LatencyModel.train(calls, "s").predict(calls.withColumn("model_name", F.lit("unseen")))
     assert predicted.where("abs(predicted_s - s) < 1e-3").count() == 50
+
+
+def test_held_out_marks_change_no_name_and_no_word_is_stored_in_the_clear(spark, sample_dir, tmp_path):
+    notes = read_rows(sample_dir, "support_notes")
+    unmarked = [note | {"name_spans": []} if note["note_id"] % 5 == 0 else note for note in notes]
+    tables = {"support_notes": unmarked, "known_names": read_rows(sample_dir, "known_names")}
+    again = learned.learned_name_detector(spark, write_tables(tmp_path / "in", tables), f"{tmp_path}/model")
+    assert_rows(again, tuples(learned.learned_name_detector(spark, sample_dir)))
+    assert "'with'" not in stored_text(tmp_path / "model")
+
+
+def test_held_out_answers_change_no_predicted_gender(spark, sample_dir, tmp_path):
+    def flipped(reply):
+        is_held_out = zlib.crc32(reply["cache_key"].removeprefix("entity_id: ").encode()) % 5 == 0
+        return reply | {"body": reply["body"].replace('"female"', '"male"')} if is_held_out and reply["body"] else reply
+
+    changed_dir = write_tables(tmp_path, {"service_replies": [*map(flipped, read_rows(sample_dir, "service_replies"))]})
+    before, after = (learned.learned_name_gender(spark, folder) for folder in (sample_dir, changed_dir))
+    assert_rows(after.drop("label"), tuples(before.drop("label")))
+    assert after.where("held_out AND label = 'female'").isEmpty()
