@@ -11,7 +11,6 @@ import bisect
 import hashlib
 import hmac
 import itertools
-import json
 import re
 import secrets
 from collections.abc import Sequence
@@ -23,13 +22,14 @@ from pyspark.sql.types import StructType
 
 from millweir.functions.arrays import literal_array
 from millweir.functions.templates import render
+from millweir.operators.joins import lookup_join
 from millweir.sources import files
 from millweir.sources.scratch import write_table
 from millweir.sources.tables import empty_table
 
 DEFAULT_PAGE_SIZE = 10
 EXPORT_PAGE_SIZE = 1_000
-MAX_EXPORT_FOLDERS = 10_000
+PAGES_PER_FOLDER = 100
 
 _PLACE_BITS = 33
 _CHECK_LENGTH = 24
@@ -62,10 +62,15 @@ class StoredResult:
     path: str
     manifest: dict
 
+    @property
+    def task_starts(self) -> list[int]:
+        """The position of each writing task's first row, and then the number of rows."""
+        return self.manifest["task_starts"]
+
     @property
     def row_count(self) -> int:
         """How many rows the result has."""
-        return self.manifest["task_starts"][-1]
+        return self.task_starts[-1]
 
     def rows(self, start: int = 0, stop: int | None = None) -> DataFrame:
         """The rows from position ``start`` up to ``stop``, excluded, with their ``row_pos``.
@@ -78,7 +83,7 @@ class StoredResult:
             stored = stored.where(place >= self._place(start))
         if stop is not None:
             stored = stored.where(place < self._place(stop))
-        position = _position(literal_array(self.manifest["task_starts"], "bigint"))
+        position = _position(literal_array(self.task_starts, "bigint"))
         return stored.select(position.alias("row_pos", metadata={"result_id": self.result_id}), "*").drop("_place")
 
     def page(self, size: int = DEFAULT_PAGE_SIZE, token: str | None = None) -> Page:
@@ -105,12 +110,11 @@ class StoredResult:
         check = F.substring(F.sha2(F.concat(F.lit(self.manifest["salt"]), F.hex(stop)), 256), 1, _CHECK_LENGTH)
         return pages.withColumn("next_page_token", F.when(stop < self.row_count, F.concat_ws("-", F.hex(stop), check)))
 
-    def export(self, pages: DataFrame, folder: str, size: int = EXPORT_PAGE_SIZE) -> None:
+    def export(self, pages: DataFrame, folder: str) -> None:
         """Write :meth:`pages` as JSON objects, one line each, under ``<folder>/first_page=<n>/``.
 
-        Every page gets its own folder until there would be too many; then neighbours share one.
+        ``n`` is the page number rounded down to a multiple of :data:`PAGES_PER_FOLDER`, at every size.
         """
-        per_folder = self.row_count // (size * MAX_EXPORT_FOLDERS) + 1
         link = render(',"next_page_token":"{token}"', token=F.col("next_page_token"))
         document = render(
             '{{"page_no":{number},"rows":[{rows}]{link}}}',
@@ -118,12 +122,12 @@ class StoredResult:
             rows=F.array_join("page_rows", ","),
             link=F.coalesce(link, F.lit("")),
         )
-        first_page = F.col("page_no") - F.col("page_no") % per_folder
+        first_page = F.col("page_no") - F.col("page_no") % PAGES_PER_FOLDER
         documents = pages.select(first_page.alias("first_page"), document.alias("document"))
         documents.hint("rebalance", "first_page").write.partitionBy("first_page").text(folder)
 
     def _place(self, position: int) -> int:
-        starts = self.manifest["task_starts"]
+        starts = self.task_starts
         task = bisect.bisect_right(starts, position) - 1
         return (task << _PLACE_BITS) + position - starts[task]
 
@@ -182,16 +186,19 @@ class ResultStore:
             raise UnknownResult(result_id)
         return StoredResult(spark, result_id, path, files.read_json(spark, f"{path}/_manifest.json"))
 
-    def rows_of(self, spark: SparkSession, result_ids: Sequence[str], columns: str) -> DataFrame:
-        """``result_id``, ``row_pos`` and the given columns of many results, in one scan."""
-        results = [self.open(spark, result_id) for result_id in result_ids]
-        if not results:
-            return empty_table(spark, f"result_id string, row_pos bigint, {columns}")
-        starts = json.dumps({result.result_id: result.manifest["task_starts"] for result in results})
-        stored = spark.read.schema(f"{columns}, _place bigint").parquet(*(result.path for result in results))
-        result_id = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-        position = _position(F.from_json(F.lit(starts), "map<string,array<bigint>>")[result_id])
-        return stored.select(result_id.alias("result_id"), position.alias("row_pos"), "*").drop("_place")
+    def rows_of(self, results: DataFrame, columns: str) -> DataFrame:
+        """``row_pos`` and the given columns of many results in one scan, each row with its result's row.
+
+        ``results`` has a ``result_id`` and the :attr:`StoredResult.task_starts` as ``task_starts``.
+        """
+        spark, schema = results.sparkSession, f"{columns}, _place bigint"
+        if paths := [f"{self.folder}/{row[0]}" for row in results.select("result_id").collect()]:
+            result_id = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+            stored = spark.read.schema(schema).parquet(*paths).withColumn("result_id", result_id)
+        else:
+            stored = empty_table(spark, f"{schema}, result_id string")
+        placed = lookup_join(stored, results, ["result_id"], "inner")
+        return placed.withColumn("row_pos", _position(F.col("task_starts"))).drop("_place", "task_starts")
 
     def fetch_page(
         self, spark: SparkSession, result_id: str, size: int = DEFAULT_PAGE_SIZE, token: str | None = None

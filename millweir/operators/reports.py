@@ -6,18 +6,21 @@ import functools
 import itertools
 from collections.abc import Callable, Mapping, Sequence
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from millweir.functions.arrays import literal_table
 from millweir.operators.paging import ResultStore
 from millweir.operators.saved_queries import find_query
 from millweir.operators.sql_jobs import read_only_query, sql_session
 from millweir.session import run_together
+from millweir.sources.scratch import temporary_path
+from millweir.sources.tables import BatchTable
 
 QUERY_ERRORS = (PySparkException, Py4JJavaError, ValueError)
-RUN_COLUMNS = ("query_id", "display_name", "status", "result_id", "error")
+RUN_SCHEMA = """
+    query_id string, display_name string, status string, result_id string, task_starts array<bigint>, error string"""
 _QUERIES_PER_FETCH = 256
 
 Tables = Mapping[str, Callable[[SparkSession], DataFrame]]
@@ -60,10 +63,12 @@ def run_reports(
             result = store.save(_run_text(session, query.sql_text).select(*columns), order)
         except QUERY_ERRORS as error:
             return outcome | {"status": "failed", "error": str(error)}
-        return outcome | {"status": "ok" if result.row_count else "empty", "result_id": result.result_id}
+        status = "ok" if result.row_count else "empty"
+        return outcome | {"status": status, "result_id": result.result_id, "task_starts": result.task_starts}
 
-    runs, waiting = [], queries.select("query_id", "display_name", "sql_text").toLocalIterator()
+    spark, waiting = queries.sparkSession, queries.select("query_id", "display_name", "sql_text").toLocalIterator()
+    runs, numbers = BatchTable(temporary_path(spark, "runs")), itertools.count()
     while fetched := list(itertools.islice(waiting, _QUERIES_PER_FETCH)):
-        runs += run_together(session, [functools.partial(run, query) for query in fetched])
-    schema = pa.schema([(name, pa.string()) for name in RUN_COLUMNS])
-    return queries.sparkSession.createDataFrame(pa.Table.from_pylist(runs, schema))
+        outcomes = run_together(session, [functools.partial(run, query) for query in fetched])
+        runs.append_once(literal_table(spark, outcomes, RUN_SCHEMA), next(numbers))
+    return runs.rows(spark, RUN_SCHEMA)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millweir.functions.constants import is_among
 from millweir.operators.paging import ResultStore, StoredResult
 from millweir.sources import files
 
@@ -21,25 +23,64 @@ class RunningTotals:
     """The sum of ``value`` per ``key``, published as a new ordered result after every batch.
 
     A merge reads the last result and the batch, never earlier rows. Earlier results stay as they
-    are, so readers can go on paging them.
+    are, so readers can go on paging them. Totals with different ``name`` can share a store.
     """
 
     store: ResultStore
     key: str
     value: str
     total: str
+    name: str = "all"
 
     def merge(self, batch: DataFrame, batch_name: str) -> StoredResult:
         """Fold a batch in and return the result that it led to. A known batch name changes nothing."""
-        spark, ledger_folder = batch.sparkSession, f"{self.store.folder}/_ledger_{self.total}_by_{self.key}"
-        results: dict[str, str] = files.read_last_json(spark, ledger_folder) or {}
-        if batch_name in results:
-            return self.store.open(spark, results[batch_name])
+        spark, ledger = batch.sparkSession, self._ledger(batch.sparkSession)
+        if batch_name not in ledger["batches"]:
+            ledger["batches"][batch_name] = ledger["result"] = self._fold(batch, ledger["result"])
+            self._record(spark, ledger)
+        return self.store.open(spark, ledger["batches"][batch_name])
+
+    def catch_up(self, table: DataFrame, parts: Mapping[str, Column], start: RunningTotals | None = None) -> StoredResult:
+        """Make the totals those of some disjoint ``parts`` of a table of files, which are named conditions.
+
+        The ledger knows which part of which file is folded in, and only the rest is read. If a file that was
+        folded in has changed or gone, the totals are made anew. The first call goes on from the totals ``start``.
+        """
+        spark, ledger = table.sparkSession, self._ledger(table.sparkSession)
+        if ledger["result"] is None and start is not None:
+            ledger = start._ledger(spark)
+        modified = F.unix_millis("_metadata.file_modification_time")
+        file = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", modified)
+        present = {row[0] for row in table.select(file).distinct().collect()}
+        if any(part not in parts or not present.issuperset(folded) for part, folded in ledger["files"].items()):
+            ledger = _empty_ledger()
+
+        unseen = {part: present.difference(ledger["files"].get(part, ())) for part in parts}
+        if ledger["result"] is None or any(unseen.values()):
+            is_unseen = F.array(*(is_among(file, unseen[part]) & holds for part, holds in parts.items()))
+            batch = table.where(is_among(file, set().union(*unseen.values())) & F.array_contains(is_unseen, True))
+            ledger |= {"result": self._fold(batch, ledger["result"]), "files": dict.fromkeys(parts, sorted(present))}
+            self._record(spark, ledger)
+        return self.store.open(spark, ledger["result"])
+
+    def _fold(self, batch: DataFrame, last_result: str | None) -> str:
         amounts = batch.select(self.key, F.col(self.value).alias(self.total))
-        if results:
-            latest = self.store.open(spark, next(reversed(results.values())))
-            amounts = amounts.unionByName(latest.rows().drop("row_pos"))
+        if last_result is not None:
+            amounts = amounts.unionByName(self.store.open(batch.sparkSession, last_result).rows().drop("row_pos"))
         totals = amounts.groupBy(self.key).agg(F.sum(self.total).alias(self.total))
-        result = self.store.save(totals, ranking(self.total, self.key))
-        files.write_json(spark, f"{ledger_folder}/{len(results):012d}.json", results | {batch_name: result.result_id})
-        return result
+        return self.store.save(totals, ranking(self.total, self.key)).result_id
+
+    @property
+    def _ledger_folder(self) -> str:
+        return f"{self.store.folder}/_ledger_{self.total}_by_{self.key}_{self.name}"
+
+    def _ledger(self, spark: SparkSession) -> dict:
+        return files.read_last_json(spark, self._ledger_folder) or _empty_ledger()
+
+    def _record(self, spark: SparkSession, ledger: dict) -> None:
+        number = len(files.names_in(spark, self._ledger_folder))
+        files.write_json(spark, f"{self._ledger_folder}/{number:012d}.json", ledger)
+
+
+def _empty_ledger() -> dict:
+    return {"result": None, "batches": {}, "files": {}}

@@ -88,12 +88,17 @@ def result_page_fetch(
 def name_totals_incremental_merge(
     spark: SparkSession, data_dir: str, output: str | None = None, first_new_year: int = FIRST_NEW_YEAR
 ) -> DataFrame:
-    """Fold the years from ``first_new_year`` on into the totals of the earlier ones; compare both rankings."""
-    births = read_table(spark, data_dir, "birth_names")
-    totals = RunningTotals(_store(spark, output), "name", "number", "total_people")
-    year = F.col("birth_year")
-    old = totals.merge(births.where(year < first_new_year), f"before {first_new_year}").rows()
-    new = totals.merge(births.where((year >= first_new_year) | year.isNull()), f"from {first_new_year}").rows()
+    """Fold the years from ``first_new_year`` on into the totals of the earlier ones; compare both rankings.
+
+    Another run into the same ``output`` reads only the files that have been added since.
+    """
+    births, store = read_table(spark, data_dir, "birth_names"), _store(spark, output)
+    is_old = F.coalesce(F.col("birth_year") < first_new_year, F.lit(False))
+    before, after = (
+        RunningTotals(store, "name", "number", "total_people", f"{side}_{first_new_year}") for side in ("before", "with")
+    )
+    old = before.catch_up(births, {"old": is_old}).rows()
+    new = after.catch_up(births, {"old": is_old, "new": ~is_old}, start=before).rows()
     earlier = old.toDF("old_row_pos", "old_name", "old_total")
     compared = new.join(earlier, F.col("name").eqNullSafe(F.col("old_name")), "left")
     return compared.select("name", "total_people", "row_pos", "old_total", "old_row_pos")

@@ -108,8 +108,7 @@ def saved_query_run_all_paged(
     runs = run_reports(queries, _report_tables(data_dir), store, _report_columns(), ranking("total", "label"))
     VersionedTable(f"{store.folder}/runs").append(runs)
 
-    finished = [row.result_id for row in runs.where(F.col("status") == "ok").select("result_id").collect()]
-    with_rows = lookup_join(store.rows_of(spark, finished, REPORT_SCHEMA), runs, ["result_id"], "inner")
+    with_rows = store.rows_of(runs.where(F.col("status") == "ok"), REPORT_SCHEMA)
     reports = with_rows.unionByName(runs.where(F.col("status") != "ok"), allowMissingColumns=True)
     page_no = page_number(DEFAULT_PAGE_SIZE).alias("page_no")
     return reports.select("query_id", "display_name", "status", "row_pos", page_no, "label", "total")

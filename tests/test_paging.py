@@ -12,7 +12,7 @@ from millweir.plans import paged_results
 from millweir.plans.specifications import all_specifications
 from millweir.session import session_settings
 from tests import plain
-from tests.support import assert_rows, duckdb_over, frame, plans_of, tuples
+from tests.support import add_file, assert_rows, duckdb_over, frame, plans_of, tuples
 
 
 @pytest.fixture
@@ -23,7 +23,7 @@ def store(spark, tmp_path):
 
 
 def exported_pages(folder):
-    pages = [json.loads(path.read_text(encoding="utf-8")) for path in folder.glob("pages/*/*/part-*")]
+    pages = [json.loads(line) for path in folder.glob("pages/*/*/part-*") for line in path.read_bytes().splitlines()]
     return sorted(pages, key=lambda page: page["page_no"])
 
 
@@ -95,3 +95,27 @@ def test_the_exported_pages_join_up_to_the_result(spark, data_dir, tmp_path):
 def test_an_exported_table_has_its_rows_in_order(spark, odd_dir, tmp_path):
     rows = paged_results.table_paged_json_export(spark, odd_dir, str(tmp_path)).orderBy("row_pos").collect()
     assert exported_pages(tmp_path) == [{"page_no": 0, "rows": [json.loads(row.row_json) for row in rows]}]
+
+
+def test_a_pages_folder_follows_from_its_number_alone(spark, store, tmp_path):
+    result = store.save(spark.range(250), ["id"])
+    result.export(result.pages(row_json(["id"]), size=1), f"{tmp_path}/out")
+    written = spark.read.json(f"{tmp_path}/out").select("page_no", "first_page")
+    assert_rows(written, [(number, number // 100 * 100) for number in range(250)])
+
+
+def test_merging_again_takes_in_new_files_and_equals_a_fresh_run(spark, tmp_path):
+    def totals(**options):
+        merged = paged_results.name_totals_incremental_merge(spark, str(tmp_path), f"{tmp_path}/out", **options)
+        return tuples(merged.select("total_people", "old_total"))
+
+    add_file(tmp_path, "birth_names", [(None, None, 2000, "a", 1), (None, None, 2010, "a", 10)])
+    (first_file,) = tmp_path.glob("birth_names.parquet/*")
+    assert totals() == [(11, 1)]
+    add_file(tmp_path, "birth_names", [(None, None, 2011, "a", 100), (None, None, 1999, "a", 1_000)])
+    assert totals() == [(1_111, 1_001)]
+    results = set(tmp_path.glob("out/result_*"))
+    assert totals() == [(1_111, 1_001)] and set(tmp_path.glob("out/result_*")) == results
+    assert totals(first_new_year=2011) == [(1_111, 1_011)]
+    first_file.unlink()
+    assert totals() == [(1_100, 1_000)]
