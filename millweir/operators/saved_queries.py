@@ -7,7 +7,6 @@ labelled as SQL. Display names needn't be unique.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,18 +15,16 @@ from pyspark.sql import functions as F
 from millweir.operators.joins import lookup_join
 from millweir.operators.ordering import scan_groups
 from millweir.sources.datasets import SCHEMAS
-from millweir.sources.scratch import pin
+from millweir.sources.scratch import output_folder, pin, write_table
 from millweir.sources.tables import VersionedTable, as_struct_type
 
-logger = logging.getLogger(__name__)
-
 # The label, and its value, that mark an asset as a saved SQL query.
 ASSET_TYPE_LABEL = "single-file-asset-type"
 SQL_ASSET = "sql"
 
 NAMESPACE = ("project_name", "region_name")
 FULL_NAME = (*NAMESPACE, "display_name")
-_IDS_IN_AN_ERROR = 100
+_IDS_IN_A_MESSAGE = 20
 
 
 class UnknownQueryName(LookupError):
@@ -35,11 +32,11 @@ class UnknownQueryName(LookupError):
 
 
 class AmbiguousQueryName(LookupError):
-    """Several listed queries have this display name; ``query_ids`` holds the first of them."""
+    """Several listed queries have this display name; the stored table ``candidates`` has all their ids."""
 
-    def __init__(self, message: str, query_ids: Sequence[str]):
+    def __init__(self, message: str, candidates: DataFrame):
         super().__init__(message)
-        self.query_ids = list(query_ids)
+        self.candidates = candidates
 
 
 def asset_type() -> Column:
@@ -114,13 +111,16 @@ def find_query(
     if query_id is not None:
         has_name &= F.col("query_id") == query_id
     named = listed_where(log, has_name, [*FULL_NAME, "sql_text"])
-    found = named.select("query_id", "sql_text").orderBy("query_id").take(_IDS_IN_AN_ERROR)
+    found = named.select("query_id", "sql_text").take(2)
     where = f"{display_name!r} in {project}/{region}"
     if not found:
         raise UnknownQueryName(f"no saved query is named {where}")
     if len(found) > 1:
-        ids = [row.query_id for row in found]
-        raise AmbiguousQueryName(f"{named.count()} saved queries are named {where}: {', '.join(ids)}", ids)
+        path = output_folder(log.sparkSession, None, "candidates")
+        candidates = write_table(named.select("query_id"), path)
+        first = ", ".join(row.query_id for row in candidates.orderBy("query_id").take(_IDS_IN_A_MESSAGE))
+        message = f"{candidates.count()} saved queries are named {where}; all ids are in {path}, and they begin: {first}"
+        raise AmbiguousQueryName(message, candidates)
     return found[0].query_id, found[0].sql_text
 
 
@@ -189,22 +189,24 @@ class QueryLog:
         self._append(saved, "save", author, message)
         return saved.withColumns({"author": F.lit(author), "commit_message": F.lit(message)})
 
-    def delete(self, queries: DataFrame, author: str, message: str) -> list[str]:
+    def delete(self, queries: DataFrame, author: str, message: str) -> None:
         """Replace the whole history of each ``query_id`` with one ``delete`` that holds no content.
 
-        ``queries`` also has the project and region. Logs and returns the folders of earlier runs that
-        hold purged versions and are no longer part of the log; they are the storage owner's to expire.
+        ``queries`` also has the project and region. The library removes no files of earlier runs. While those
+        hold versions that this or any earlier deletion purged from the log, the deletion takes effect but then
+        raises :class:`~millweir.sources.tables.PurgeIncomplete` with the folders for their owner to remove.
         """
-        spark = queries.sparkSession
-        if queries.isEmpty():
-            return []
-        kept = lookup_join(self.read(spark), queries.select("query_id"), ["query_id"], "anti")
-        tombstones = self._as_changes(queries.select("query_id", *NAMESPACE), "delete", author, message)
-        self._table.replace(kept.unionByName(tombstones))
-        left_over = self._table.remove_superseded(spark)
-        for folder in left_over:
-            logger.warning("%s may still hold deleted queries and must be expired", folder)
-        return left_over
+        spark, has_content = queries.sparkSession, F.col("change_type") != "delete"
+
+        def purged(changes: DataFrame) -> DataFrame:
+            with_history = self.read(spark).where(has_content).select("query_id").distinct()
+            return lookup_join(changes.where(has_content), with_history, ["query_id"], "anti")
+
+        if not queries.isEmpty():
+            kept = lookup_join(self.read(spark), queries.select("query_id"), ["query_id"], "anti")
+            tombstones = self._as_changes(queries.select("query_id", *NAMESPACE), "delete", author, message)
+            self._table.replace(kept.unionByName(tombstones))
+        self._table.finish_purge(spark, purged)
 
     def _append(self, states: DataFrame, change_type: str, author: str, message: str) -> None:
         self._table.append(self._as_changes(states, change_type, author, message))

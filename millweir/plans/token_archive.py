@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +17,6 @@ from millweir.sources.datasets import read_table
 from millweir.sources.scratch import output_folder, write_table
 from millweir.sources.tables import VersionedTable
 
-logger = logging.getLogger(__name__)
-
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "protected_notes").select("archive_id", "body")
@@ -65,14 +61,20 @@ def token_subject_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_subject_erasure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the stored copy of the archive without the tokens of people who asked to be forgotten.
 
-    The first run makes the copy, already erased. A later one logs the folders that it has superseded,
-    for the owner of the storage to expire.
+    The first run makes the copy, already erased. A later one publishes a new copy, but the library removes no
+    files of earlier runs. While those hold an erased token, the job fails with a
+    :class:`~millweir.sources.tables.PurgeIncomplete` that names the folders for the owner of the storage to remove.
     """
     copy = VersionedTable(output_folder(spark, output, "erased_notes"))
     archive = copy.read(spark).drop("erased") if copy.exists(spark) else read_table(spark, data_dir, "protected_notes")
-    copy.replace(protection.erase_tokens(archive, "archive_id", "body", _erasure_tokens(spark, data_dir)))
-    for folder in copy.remove_superseded(spark):
-        logger.warning("%s may still hold erased tokens and must be expired", folder)
+    tokens = _erasure_tokens(spark, data_dir)
+
+    def with_erased_tokens(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("archive_id", F.struct("_write", "archive_id")).drop("erased")
+        return protection.erase_tokens(keyed, "archive_id", "body", tokens).where(F.col("erased") > 0)
+
+    copy.replace(protection.erase_tokens(archive, "archive_id", "body", tokens))
+    copy.finish_purge(spark, with_erased_tokens)
     return copy.read(spark).select("archive_id", F.col("body").alias("erased_body"), "erased")
 
 

@@ -38,6 +38,12 @@ def modified_millis(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime()
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's children; none if it doesn't exist."""
     system, location = _locate(spark, folder)

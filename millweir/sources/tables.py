@@ -7,7 +7,7 @@ single writer at a time.
 from __future__ import annotations
 
 import copy
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,14 @@ _WHOLE_TABLE = ""
 _FEW_PARTITIONS = 16
 
 
+class PurgeIncomplete(RuntimeError):
+    """A table no longer has the purged data, but superseded ``folders`` of earlier runs still do."""
+
+    def __init__(self, folders: Sequence[str]):
+        super().__init__(f"purged data is still stored; remove these folders and run again: {' '.join(folders)}")
+        self.folders = list(folders)
+
+
 def as_struct_type(schema: Schema) -> StructType:
     """A schema object from a schema object or DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -189,6 +197,35 @@ class VersionedTable:
                     others.append(f"{self.path}/{write}/{child}")
         return others
 
+    def finish_purge(self, spark: SparkSession, purged: Callable[[DataFrame], DataFrame]) -> None:
+        """:meth:`remove_superseded`, then raise :class:`PurgeIncomplete` unless the purged data is in no file.
+
+        ``purged`` picks the rows that must be gone. A folder whose write never finished can't be searched, so it
+        counts as holding some.
+        """
+        left_over = {folder.rstrip("/") for folder in self.remove_superseded(spark)}
+        holders = {folder for folder in left_over if files.exists(spark, f"{folder}/_temporary")}
+        if finished := sorted(left_over - holders):
+            write = F.regexp_extract("_metadata.file_path", r".*/(write_[0-9a-f]+)/", 1)
+            rows = spark.read.schema(self.read(spark).schema).parquet(*finished).withColumn("_write", write)
+            holders |= {f"{self.path}/{row[0]}" for row in purged(rows).select("_write").distinct().collect()}
+        if holders:
+            raise PurgeIncomplete(sorted(holders))
+
+    def merge_small_writes(self, spark: SparkSession, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Put the newest writes of a table without partitions through ``rewrite``, and store them as one.
+
+        An older write is taken along only if it isn't much larger than the newer ones together, so a row is
+        rewritten a logarithmic number of times however long the table grows.
+        """
+        version = self._current(spark)
+        older, merged, size = version.partitions[_WHOLE_TABLE], [], 0
+        while older and ((own := files.size_of(spark, f"{self.path}/{older[-1]}")) <= 2 * size or len(merged) < 2):
+            merged, size = [*merged, f"{self.path}/{older.pop()}"], size + own
+        rows = rewrite(spark.read.schema(StructType.fromJson(version.schema)).parquet(*merged))
+        older.append(self._write(rows)[0])
+        self._commit(rows, version, None)
+
     def _write(self, df: DataFrame, gather: bool = True) -> tuple[str, list[str]]:
         folder = files.OwnFolder(df.sparkSession, self.path, "write")
         self._own_writes[folder.name] = folder

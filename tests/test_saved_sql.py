@@ -1,5 +1,7 @@
 """Changing and running saved queries."""
 
+import re
+import shutil
 import uuid
 from collections import Counter
 
@@ -12,8 +14,8 @@ from millweir.operators.reports import run_reports
 from millweir.operators.saved_queries import AmbiguousQueryName, QueryLog, UnknownQueryName, find_query, version_history
 from millweir.plans import saved_sql
 from millweir.plans.specifications import with_shared_tables
-from millweir.sources.tables import VersionedTable
-from tests.support import assert_rows, duckdb_over, frame, read_rows, stored_text
+from millweir.sources.tables import PurgeIncomplete, VersionedTable
+from tests.support import assert_rows, duckdb_over, frame, read_rows, stored_text, tuples
 
 NEW_QUERY = "project_name string, region_name string, display_name string, sql_text string"
 
@@ -49,9 +51,9 @@ def test_the_life_of_a_saved_query(spark, tmp_path):
     second = log.create(frame(spark, [(*name, None)], NEW_QUERY), "me", "namesake").first().query_id
     with pytest.raises(AmbiguousQueryName) as ambiguous:
         find_query(log.read(spark), *name)
-    assert ambiguous.value.query_ids == sorted([first, second])
+    assert_rows(ambiguous.value.candidates, [(first,), (second,)])
 
-    assert log.delete(saved, "me", "gone") == []
+    log.delete(saved, "me", "gone")
     assert find_query(log.read(spark), *name) == (second, None)
     assert "SELECT" not in stored_text(tmp_path)
 
@@ -121,3 +123,25 @@ def test_late_failures_and_hidden_writes_fail_their_report(spark, tmp_path, text
     queries = frame(spark, [query], "query_id string, display_name string, sql_text string")
     runs = run_reports(queries, {}, ResultStore(str(tmp_path)), [F.col("total")], [F.col("total")])
     assert runs.first().status == "failed" and not (tmp_path / "written").exists()
+
+
+def test_an_ambiguous_name_is_reported_with_every_id(spark, tmp_path):
+    log = QueryLog(str(tmp_path))
+    created = log.create(frame(spark, 150 * [("p", "r", "daily", None)], NEW_QUERY), "me", "new")
+    with pytest.raises(AmbiguousQueryName, match="150 saved queries") as ambiguous:
+        find_query(log.read(spark), "p", "r", "daily")
+    table = re.search(r"all ids are in (\S+),", str(ambiguous.value))[1]
+    assert_rows(spark.read.parquet(table), tuples(created.select("query_id")))
+
+
+def test_a_deletion_fails_for_as_long_as_files_of_an_earlier_run_hold_the_text(spark, odd_dir, tmp_path):
+    for name in ("scratch", "daily"):
+        QueryLog(str(tmp_path)).create(frame(spark, [("p", "r", name, f"SELECT '{name}'")], NEW_QUERY), "me", "new")
+    for _ in range(2):
+        with pytest.raises(PurgeIncomplete) as incomplete:
+            saved_sql.saved_query_delete(spark, odd_dir, str(tmp_path))
+    (folder,) = incomplete.value.folders
+    shutil.rmtree(folder)
+    assert saved_sql.saved_query_delete(spark, odd_dir, str(tmp_path)).isEmpty()
+    assert "SELECT 'scratch'" not in stored_text(tmp_path)
+    assert find_query(QueryLog(str(tmp_path)).read(spark), "p", "r", "daily")[1] == "SELECT 'daily'"

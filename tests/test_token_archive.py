@@ -1,12 +1,16 @@
 """Jobs on tokenised data, held to plain Python."""
 
+import shutil
 from collections import Counter, defaultdict
 
+import pytest
+
 from millweir.functions.tokens import TokenKeys
 from millweir.operators.protection import Tokenizer
 from millweir.plans import enrichment_streams, token_archive
+from millweir.sources.tables import PurgeIncomplete
 from tests import plain
-from tests.support import assert_rows, read_rows, stored_text, tuples
+from tests.support import add_file, assert_rows, read_rows, stored_text, tuples
 
 
 def archive(data_dir):
@@ -97,3 +101,19 @@ def test_enriched_stream_holds_tokens_and_no_clear_values(spark, data_dir, tmp_p
     assert_rows(enrichment_streams.stream_enrich_and_protect(spark, data_dir, str(tmp_path)), expected)
     on_disk = stored_text(tmp_path)
     assert "missing key" in on_disk and "first_name" not in on_disk and ".example" not in on_disk
+
+
+def test_a_later_erasure_fails_for_as_long_as_files_of_an_earlier_run_hold_the_token(spark, tmp_path):
+    # A made-up address.
+    token, output = plain.token("vexa@mail.example"), tmp_path / "out"
+    add_file(tmp_path, "protected_notes", [{"archive_id": 1, "body": f"from {token}"}])
+    add_file(tmp_path, "user_accounts", [])
+    token_archive.token_subject_erasure(spark, str(tmp_path), str(output))
+    add_file(tmp_path, "user_accounts", [{"account_id": 1, "email": "vexa@mail.example", "erase_requested": True}])
+    for _ in range(2):
+        with pytest.raises(PurgeIncomplete) as incomplete:
+            token_archive.token_subject_erasure(spark, str(tmp_path), str(output))
+    (folder,) = incomplete.value.folders
+    shutil.rmtree(folder)
+    assert_rows(token_archive.token_subject_erasure(spark, str(tmp_path), str(output)), [(1, "from [erased]", 0)])
+    assert token not in stored_text(output)
