@@ -61,18 +61,22 @@ def rejected_values(df: DataFrame, row_key: Sequence[str], problems: Mapping[str
     return df.select(*row_key, F.explode(judged).alias("column_name", "reason")).where(F.col("reason").isNotNull())
 
 
-def register_cipher_functions(spark: SparkSession, cipher: FormatCipher) -> None:
+def register_cipher_functions(spark: SparkSession, cipher: FormatCipher, strict: bool = False) -> None:
     """Make ``encrypt(text)`` and ``decrypt(token)`` callable from the session's SQL.
 
     ``encrypt`` first pads short values with spaces, which ``decrypt`` leaves in place. Both are SQL
     functions, so they run in the JVM. Spark allows those in SELECT, WHERE, GROUP BY and HAVING; to
-    join or sort by a token, select it under a name first.
+    join or sort by a token, select it under a name first. A value that can't be encrypted gives null,
+    or fails the query if ``strict``.
     """
     keys = files.unique_name("cipher_key")
     cipher.key_table(spark).createTempView(keys)
     key_type = "STRUCT<aes: BINARY, tweaks: ARRAY<STRING>>"
     for name, argument in (("encrypt", _padded("value")), ("decrypt", "value")):
         body = cipher.cipher_sql("_value", "_key", decrypt=name == "decrypt")
+        if strict and name == "encrypt":
+            problem = cipher.problem_sql("_value")
+            body = f"IF({problem} IS NULL, {body}, raise_error('a value cannot be encrypted: ' || {problem}))"
         spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION _{name}(_value STRING, _key {key_type}) RETURNS STRING RETURN {body}"
         )

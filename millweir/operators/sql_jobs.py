@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+import logging
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millweir.functions.format_preserving import FormatCipher
-from millweir.operators.column_cipher import CIPHER_BYTES_PER_TASK, register_cipher_functions
+from millweir.operators.column_cipher import (
+    CIPHER_BYTES_PER_TASK,
+    encrypt_problem,
+    register_cipher_functions,
+    rejected_values,
+)
 from millweir.operators.layout import spread
+from millweir.session import run_together, session_with
 from millweir.sources import files
 from millweir.sources.datasets import append_to_location, read_location
 
+logger = logging.getLogger(__name__)
+
 SOURCE_VIEW = "source"
+_ENCRYPT_CALL = re.compile(r"\bencrypt\b`?(?:\s*\(\s*(?:source\.)?`?(\w+)`?\s*\))?", re.IGNORECASE)
 _STANDARD_SQL = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -23,12 +36,7 @@ def sql_session(spark: SparkSession) -> SparkSession:
 
     It keeps jobs from seeing or replacing each other's names. It is no sandbox for hostile SQL.
     """
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in {**spark.conf.getAll, **_STANDARD_SQL}.items():
-        if inherited.get(name) != value:
-            session.conf.set(name, value)
-    return session
+    return session_with(spark, _STANDARD_SQL)
 
 
 def read_only_query(session: SparkSession, text: str) -> DataFrame:
@@ -41,21 +49,53 @@ def read_only_query(session: SparkSession, text: str) -> DataFrame:
     return session.table(view)
 
 
+def _encrypted_columns(query: str, columns: Sequence[str]) -> list[str] | None:
+    """The source's columns that a query encrypts; ``None`` unless it is one SELECT that encrypts nothing else."""
+    by_name = {name.lower(): name for name in columns}
+    arguments = dict.fromkeys(argument.lower() for argument in _ENCRYPT_CALL.findall(query))
+    is_plain = len(re.findall(r"\bselect\b", query, re.IGNORECASE)) == 1 and arguments.keys() <= by_name.keys()
+    return [by_name[argument] for argument in arguments] if is_plain else None
+
+
 def run_sql_job(
-    spark: SparkSession, source: str, destination: str, query: str, cipher: FormatCipher, cache_source: bool = False
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    query: str,
+    cipher: FormatCipher,
+    cache_source: bool = False,
+    *,
+    rejected: str | None = None,
+    row_key: Sequence[str] = (),
 ) -> None:
     """Append to ``destination`` what ``query`` selects from the view ``source``.
 
-    Both tables are paths or catalog names, and the destination is created if needed. The query may
-    call ``encrypt`` and ``decrypt``. Caching the source pays off only if the query reads it several
-    times: it loads every column and row.
+    All tables are paths or catalog names, and are created if needed. The query may call ``encrypt`` and
+    ``decrypt``. Caching the source pays off only if the query reads it several times: it loads every
+    column and row.
+
+    A value that can't be encrypted never goes unnoticed. If the query is one SELECT that encrypts columns of
+    the source, the value's token is null, and its source row is appended to ``rejected``, by default
+    ``<destination>_rejected``, as its ``row_key``, the column and the reason. The default key is the first column
+    that isn't encrypted. In any other query the value has no source row to report, so it fails the job.
     """
-    session = sql_session(spark)
-    register_cipher_functions(session, cipher)
-    table = spread(read_location(session, source), CIPHER_BYTES_PER_TASK)
+    session, rejected = sql_session(spark), rejected or f"{destination.rstrip('/')}_rejected"
+    rows = read_location(session, source)
+    encrypted = _encrypted_columns(query, rows.columns)
+    register_cipher_functions(session, cipher, strict=encrypted is None)
+    table = spread(rows, CIPHER_BYTES_PER_TASK)
     (table.cache() if cache_source else table).createTempView(SOURCE_VIEW)
+
+    def report() -> None:
+        key = row_key or [name for name in rows.columns if name not in encrypted][:1]
+        problems = rejected_values(rows, key, {name: encrypt_problem(name, cipher) for name in encrypted})
+        append_to_location(problems, rejected)
+        if count := problems.count():
+            logger.warning("%d values of the source can't be encrypted; see %s", count, rejected)
+
     try:
-        append_to_location(read_only_query(session, query), destination)
+        result = read_only_query(session, query)
+        run_together(session, [lambda: append_to_location(result, destination), *([report] if encrypted else [])])
     finally:
         table.unpersist()
     if "/" not in destination:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millweir.functions.format_preserving import DIGITS, NAME_ALPHABET
-from millweir.operators.column_cipher import cipher_digits, digit_problem, encrypt_problem, rejected_values
+from millweir.operators.column_cipher import cipher_digits, digit_problem, rejected_values
 from millweir.operators.sql_jobs import run_sql_job
 from millweir.plans import settings
 from millweir.session import run_together
-from millweir.sources.datasets import append_to_location, read_location, read_table
+from millweir.sources.datasets import read_location, read_table
 from millweir.sources.scratch import output_folder, write_table
 
 ENCRYPT_FIRST_NAMES = "SELECT account_id, CONCAT(encrypt(first_name), ' - ', last_name) AS name FROM source"
@@ -31,10 +31,11 @@ def sql_job_caller_query(
     """Run the caller's query, which may call ``encrypt`` and ``decrypt``, and append to ``<output>/result``.
 
     The default query totals the accounts per last name and shows each name only as its token.
+    The rows with a value that can't be encrypted are reported in ``<output>/rejected``.
     """
-    destination = f"{output_folder(spark, output, 'sql_job')}/result"
-    run_sql_job(spark, f"{data_dir}/{table}.parquet", destination, query, settings.format_cipher(spark, NAME_ALPHABET))
-    return read_location(spark, destination)
+    folder, cipher = output_folder(spark, output, "sql_job"), settings.format_cipher(spark, NAME_ALPHABET)
+    run_sql_job(spark, f"{data_dir}/{table}.parquet", f"{folder}/result", query, cipher, rejected=f"{folder}/rejected")
+    return read_location(spark, f"{folder}/result")
 
 
 def sql_job_encrypt_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -42,14 +43,7 @@ def sql_job_encrypt_append(spark: SparkSession, data_dir: str, output: str | Non
 
     The accounts whose first name can't be encrypted are reported in ``<output>/rejected``.
     """
-    folder = output_folder(spark, output, "sql_job")
-    problems = {"first_name": encrypt_problem("first_name", settings.format_cipher(spark, NAME_ALPHABET))}
-    rejected = rejected_values(read_table(spark, data_dir, "user_accounts"), ["account_id"], problems)
-    steps = [
-        lambda: sql_job_caller_query(spark, data_dir, folder, ENCRYPT_FIRST_NAMES),
-        lambda: append_to_location(rejected, f"{folder}/rejected"),
-    ]
-    return run_together(spark, steps)[0]
+    return sql_job_caller_query(spark, data_dir, output, ENCRYPT_FIRST_NAMES)
 
 
 def tokenize_digit_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

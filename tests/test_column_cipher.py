@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from pyspark.errors import ParseException
+from pyspark.errors import ParseException, PySparkException
 
 from millweir.functions.format_preserving import DIGITS, NAME_ALPHABET, FormatCipher
 from millweir.operators.column_cipher import register_cipher_functions
@@ -113,3 +113,14 @@ def test_the_key_is_in_no_plan(spark):
     assert result.collect()[0][0] == "voGOKx"
     shown = (plans_of(result) + repr(NAME_CIPHER)).lower()
     assert plain.FORMAT_KEY.hex() not in shown and plain.FORMAT_KEY[::-1].hex() not in shown
+
+
+def test_the_entry_point_reports_a_value_that_it_cannot_encrypt_or_fails(spark, tmp_path):
+    frame(spark, [("Vexa", 1), ("Zoë", 2), (None, 3)], "name string, id int").write.parquet(f"{tmp_path}/in")
+    run_sql_job(spark, f"{tmp_path}/in", f"{tmp_path}/out", "SELECT ENCRYPT( Name ) AS token FROM source", NAME_CIPHER)
+    assert_rows(spark.read.parquet(f"{tmp_path}/out_rejected"), [(2, "name", "outside alphabet")])
+    computed = "SELECT encrypt(upper(name)) AS token FROM source"
+    with pytest.raises(PySparkException, match="cannot be encrypted: outside alphabet"):
+        run_sql_job(spark, f"{tmp_path}/in", f"{tmp_path}/strict", computed, NAME_CIPHER)
+    run_sql_job(spark, f"{tmp_path}/in", f"{tmp_path}/strict", f"{computed} WHERE id <> 2", NAME_CIPHER)
+    assert_rows(spark.read.parquet(f"{tmp_path}/strict"), [(encrypt_name("VEXA"),), (None,)])
