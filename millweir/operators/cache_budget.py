@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from millweir.functions.times import MICROS
 from millweir.operators.joins import lookup_join
 from millweir.operators.ordering import scan_groups
-from millweir.sources.scratch import pin
+from millweir.sources.scratch import LoopState, pin
 
 MAX_TIMES_IN_ONE_ROW = 250_000
 
@@ -74,7 +74,8 @@ def _double_chains(times: DataFrame, key: str) -> DataFrame:
     line = times.select(*chain, "at", F.inline(points))
     counts = {"node": 1 - F.col("is_time"), "covered": F.col("is_time")}
     expiries = scan_groups(line, chain, ["point", "is_time"], sums=counts).where(F.col("is_time") == 0)
-    links = pin(
+    state = LoopState()
+    links = state.replace(
         expiries.select(
             *chain,
             "node",
@@ -89,7 +90,7 @@ def _double_chains(times: DataFrame, key: str) -> DataFrame:
         targets = links.select(*chain, F.explode(F.array("next", F.lit(1))).alias("node")).distinct()
         link = F.struct("next", "calls", "last_call")
         onward = links.select(*chain, F.col("node").alias("next"), link.alias("onward"))
-        links = pin(
+        links = state.replace(
             lookup_join(links.join(targets, [*chain, "node"], "semi"), onward, [*chain, "next"]).select(
                 *chain,
                 "node",

@@ -1,12 +1,13 @@
 """Connected components and reachability over ``(source, target)`` edges.
 
-Both take a number of passes that is logarithmic in the length of the paths. Every pass is written to
+On long chains, both take a number of passes that is logarithmic in their length. Every pass is written to
 the shared folder, so plans stay short and a lost executor repeats one pass at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millweir.operators.joins import lookup_join
 from millweir.session import ship_package
-from millweir.sources.scratch import pin, pin_and_measure
+from millweir.sources.scratch import LoopState, pin
 
 MAX_EDGES_IN_ONE_TASK = 2_000_000
 
@@ -29,16 +30,17 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGE
     finished in memory.
     """
     merges: list[DataFrame] = []
-    edges, count = pin_and_measure(edges.where(F.col("source") != F.col("target")), F.count("*"))
-    while count > max_edges_in_one_task:
+    state = LoopState()
+    edges = state.replace(edges.where(F.col("source") != F.col("target")))
+    while edges.count() > max_edges_in_one_task:
         merges.append(_merge_into_neighbours(edges, seed=len(merges)))
-        edges, count = pin_and_measure(_contract(edges, merges[-1]), F.count("*"))
+        edges = state.replace(_contract(edges, merges[-1]))
 
     ship_package(edges.sparkSession)
-    labels = pin(edges.coalesce(1).mapInArrow(_label_small_graph, "node bigint, component bigint"))
+    labels = state.replace(edges.coalesce(1).mapInArrow(_label_small_graph, "node bigint, component bigint"))
     for merged in reversed(merges):
         known = lookup_join(merged, labels.withColumnRenamed("node", "into"), ["into"])
-        labels = pin(known.select("node", F.coalesce("component", "into").alias("component")))
+        labels = state.replace(known.select("node", F.coalesce("component", "into").alias("component")))
     return labels
 
 
@@ -78,18 +80,29 @@ def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """``(source, target, hops)`` for every node and each other node that it reaches.
 
-    A shortest path of up to 2n hops is one of exactly n hops followed by one of up to n, so every
-    pass doubles the distance covered and extends only the pairs at its rim.
+    With all paths of up to n hops known, a longer shortest path is one of exactly n hops, at the *rim*, and
+    then a known one. Taking known paths of every length doubles the distance covered, which suits chains. Around
+    a hub it would find each pair over and over, so every pass first counts how far it can afford to go.
     """
-    distinct_ends = F.col("source") != F.col("target")
-    direct = edges.select("source", "target").where(distinct_ends).distinct().withColumn("hops", F.lit(1))
-    reach, longest = pin_and_measure(direct, F.max("hops"))
+    distinct_ends, state = F.col("source") != F.col("target"), LoopState()
+    reach = state.replace(edges.select("source", "target").where(distinct_ends).distinct().withColumn("hops", F.lit(1)))
     covered = 1
-    while longest == covered:
+    while True:
         rim = reach.where(F.col("hops") == covered).select("source", F.col("target").alias("via"))
-        onward = reach.select(F.col("source").alias("via"), "target", (F.col("hops") + covered).alias("hops"))
-        longer = lookup_join(rim, onward, ["via"], "inner").where(distinct_ends).drop("via")
-        shortest = reach.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        reach, longest = pin_and_measure(shortest, F.max("hops"))
-        covered *= 2
-    return reach
+        onward = reach.withColumnRenamed("source", "via")
+        if (step := _affordable_step(rim, onward)) == 0:
+            return reach
+        longer = lookup_join(rim, onward.where(F.col("hops") <= step), ["via"], "inner").where(distinct_ends)
+        longer = longer.select("source", "target", (F.col("hops") + covered).alias("hops"))
+        reach = state.replace(reach.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops")))
+        covered += step
+
+
+def _affordable_step(rim: DataFrame, onward: DataFrame) -> int:
+    """The most hops to add with a join of at most four rows per known pair; at least 1, unless the rim leads nowhere."""
+    arriving = rim.groupBy("via").agg(F.count("*").cast("double").alias("arriving"))
+    leaving = onward.groupBy("via", "hops").count().join(arriving, "via", "left")
+    by_hops = leaving.groupBy("hops").agg(F.sum("count"), F.sum(F.col("count") * F.col("arriving"))).collect()
+    known = sum(pairs for _, pairs, _ in by_hops)
+    join_sizes = list(accumulate(rows for _, _, rows in sorted(by_hops) if rows))
+    return max(1, sum(size <= 4 * known for size in join_sizes)) if join_sizes else 0

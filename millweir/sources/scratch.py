@@ -84,6 +84,22 @@ def pin_and_measure(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     return pinned, pinned.agg(aggregate).first()[0]
 
 
+class LoopState:
+    """The pinned state of a loop. Each pass replaces the one before, so the passes don't pile up on disk."""
+
+    def __init__(self) -> None:
+        self._current: files.OwnFolder | None = None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """:func:`pin` the next state, which may be computed from the last, and then remove the last."""
+        folder = files.OwnFolder(df.sparkSession, temporary_path(df.sparkSession, "loop"), "pass")
+        pinned = write_table(df, folder.path)
+        if self._current is not None:
+            self._current.remove()
+        self._current = folder
+        return pinned
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new Parquet table and return the table. An existing one is an error."""
     df.write.parquet(path)

@@ -1,11 +1,13 @@
 """Components and reachability, held to breadth-first search."""
 
+import functools
 import random
 import re
 from collections import defaultdict
 
 import pytest
 
+from millweir.operators import graphs, identities
 from millweir.operators.graphs import connected_components, shortest_hops
 from millweir.operators.query_lineage import upstream_queries
 from millweir.plans import token_archive
@@ -59,7 +61,21 @@ def test_queries_that_all_read_and_write_one_table_depend_on_each_other(spark):
     assert_rows(result, [(str(a), str(b), 1, True) for a in range(40) for b in range(40) if a != b])
 
 
-def test_identity_clusters(spark, data_dir):
+@pytest.mark.parametrize(("shape", "most_passes"), [("hub", 2), ("chain", 7)])
+def test_a_hub_takes_quadratic_work_and_a_chain_few_passes(spark, monkeypatch, shape, most_passes):
+    joined, join = [], graphs.lookup_join
+    monkeypatch.setattr(graphs, "lookup_join", lambda *sides: joined.append(join(*sides).count()) or join(*sides))
+    hub = [edge for leaf in range(1, 120) for edge in ((0, leaf), (leaf, 0))]
+    neighbours = neighbours_of(edges := hub if shape == "hub" else [(i, i + 1) for i in range(100)])
+    expected = [(start, *found) for start in neighbours for found in distances(neighbours, start).items() if found[1]]
+    assert_rows(shortest_hops(frame(spark, edges, "source int, target int")), expected)
+    assert sum(joined) <= 3 * len(expected) and len(joined) <= most_passes
+
+
+@pytest.mark.parametrize("max_edges", [10_000, 0], ids=["in memory", "contracted"])
+def test_identity_clusters(spark, data_dir, monkeypatch, max_edges):
+    components = functools.partial(connected_components, max_edges_in_one_task=max_edges)
+    monkeypatch.setattr(identities, "connected_components", components)
     accounts, holders = {row["account_id"]: row for row in read_rows(data_dir, "user_accounts")}, defaultdict(set)
     for number, account in accounts.items():
         holders["user", account["user_id"]].add(number)
