@@ -1,7 +1,7 @@
 """The command line: every kind of job on the caller's own tables, and the ready-made jobs by name.
 
 Keys and service addresses never appear in arguments. They are Spark settings; see
-:mod:`millweir.plans.settings`.
+:mod:`millweir.plans.settings`. On the caller's own tables a missing one is an error, unless ``--trial`` is given.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from millweir.operators.reports import execute_saved_query
 from millweir.operators.sql_jobs import read_only_query, run_sql_job, sql_session
 from millweir.plans import settings
 from millweir.plans.registry import all_jobs
-from millweir.session import build_session
+from millweir.session import build_session, session_settings
 from millweir.sources.datasets import (
     SCHEMAS,
     append_to_location,
@@ -43,10 +43,12 @@ from millweir.sources.datasets import (
     watch_folder,
 )
 from millweir.sources.lookup_files import ReplacedFile
+from millweir.sources.tables import PurgeIncomplete
 from millweir.streaming.enrichment import Lookup, ValidateOnly, start_enrichment
-from millweir.streaming.file_lookups import LoadOnce, PeriodicSnapshot, TimeToLive
+from millweir.streaming.file_lookups import LoadOnce, Merged, TimeToLive
 from millweir.streaming.keyed_lookups import Caching, RemoteLookup, TableLookup, WarehouseTable
 from millweir.streaming.on_change import ReloadOnChange
+from millweir.streaming.periodic import PeriodicSnapshot
 from millweir.streaming.runner import JobFolders
 
 Options = argparse.Namespace
@@ -73,6 +75,8 @@ def _enrich(spark: SparkSession, options: Options) -> None:
         messages = stream_kafka(spark, options.kafka, options.source)
     else:
         messages = stream_files(spark, options.source, SCHEMAS["queue_messages"], options.format)
+    if options.merge_as and (options.file is None or options.notices or options.watch):
+        raise ValueError("--merge-as needs --file with a --refresh policy")
     if not (options.notices or options.watch):
         lookup = _lookup(spark, options, folders)
         query = start_enrichment(messages, lookup, folders, options.members, every=options.every)
@@ -93,7 +97,8 @@ def _lookup(spark: SparkSession, options: Options, folders: JobFolders) -> Looku
     caching = Caching(timedelta(seconds=options.cache_seconds)) if options.cache_seconds else None
     if options.file:
         fields = LookupFields(options.key, tuple(options.values))
-        return _FILE_POLICIES[options.refresh](_lookup_file(options, folders), fields)
+        policy = _FILE_POLICIES[options.refresh](_lookup_file(options, folders), fields)
+        return Merged(policy, options.merge_as) if options.merge_as else policy
     if options.table:
         table = WarehouseTable(lambda session: read_location(session, options.table), options.key, options.newest_by)
         return TableLookup(table, caching)
@@ -121,7 +126,7 @@ def _reidentify(spark: SparkSession, options: Options) -> None:
 def _sql(spark: SparkSession, options: Options) -> None:
     """Append what a query selects from the view "source"; it may call encrypt() and decrypt()."""
     cipher = settings.format_cipher(spark, options.alphabet)
-    run_sql_job(spark, options.source, options.destination, options.query, cipher)
+    run_sql_job(spark, options.source, options.destination, options.query, cipher, row_key=options.row_key)
 
 
 def _infer(spark: SparkSession, options: Options) -> None:
@@ -189,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(handler: Callable[[SparkSession, Options], None], *positional: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(handler.__name__.lstrip("_"), help=handler.__doc__, description=handler.__doc__)
         sub.set_defaults(handler=handler)
+        sub.add_argument("--trial", action="store_true", help="allow the public sample keys and offline stand-ins")
         for name in positional:
             sub.add_argument(name)
         return sub
@@ -209,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("--table", help="look keys up in this table")
     lookup.add_argument("--remote", action="store_true", help="look keys up in the name service")
     enrich.add_argument("--values", nargs="+", default=USER_NAMES.values, help="the members to take from the file")
+    enrich.add_argument("--merge-as", metavar="MEMBER", help="also write each payload with the values as this member")
     refresh = enrich.add_mutually_exclusive_group()
     refresh.add_argument("--refresh", choices=_FILE_POLICIES, default="ttl", help="when to read the file again")
     refresh.add_argument("--notices", help="read the file again on each notification in this Parquet table")
@@ -222,7 +229,9 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (deidentify, command(_reidentify, "source", "destination", "column")):
         sub.add_argument("--surrogate", default=DEFAULT_SURROGATE)
 
-    command(_sql, "source", "destination", "query").add_argument("--alphabet", default=NAME_ALPHABET)
+    sql = command(_sql, "source", "destination", "query")
+    sql.add_argument("--alphabet", default=NAME_ALPHABET)
+    sql.add_argument("--row-key", nargs="+", default=[], help="the columns that name a row in <destination>_rejected")
 
     infer = command(_infer, "source", "destination", "column")
     infer.add_argument("--template", default=SUMMARY_TEMPLATE, help="the prompt, with {data} for the column")
@@ -248,9 +257,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("millweir").setLevel(logging.INFO)
+    spark, needs_own_settings = build_session(), not (options.trial or options.handler is _run)
     try:
-        options.handler(build_session(), options)
-    except (LookupError, ValueError) as error:
+        with session_settings(spark, {settings.PREFIX + "production": "true"} if needs_own_settings else {}):
+            options.handler(spark, options)
+    except (LookupError, ValueError, PurgeIncomplete) as error:
         print(f"millweir: {error}", file=sys.stderr)
         return 1
     return 0

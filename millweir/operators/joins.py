@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from millweir.functions.arrays import count_leading, literal_array, literal_table
+from millweir.functions.constants import is_among
 from millweir.operators.layout import collect_if_small, decoded_bytes, estimated_bytes, row_hash, stored
 from millweir.operators.ordering import scan_groups
 from millweir.session import broadcast_threshold, shuffle_partitions
 
 MAX_BROADCAST_MARKS = 10_000
+MAX_PUSHED_KEYS, MAX_PUSHED_KEY_BYTES = 500, 1_000
+MAX_BROADCAST_KEY_HASHES = 2_000_000
 # The broadcast threshold is about compressed files. Decoded, a broadcast may be this many times larger.
 MAX_EXPANSION = 8
 
@@ -44,8 +47,10 @@ def lookup_join(
         if estimated_bytes(rows.select(*keys)) <= limit:
             lookup = _narrowed(lookup, rows, keys)
         lookup = stored(lookup)
-    if estimated_bytes(lookup) <= limit and decoded_bytes(lookup) <= MAX_EXPANSION * limit:
-        return rows.join(F.broadcast(lookup), list(keys), how)
+    if estimated_bytes(lookup) <= limit:
+        if decoded_bytes(lookup) <= MAX_EXPANSION * limit:
+            return rows.join(F.broadcast(lookup), list(keys), how)
+        lookup = lookup.hint("merge")
     return salted_join(rows if confidential else stored(rows), lookup, keys, how)
 
 
@@ -56,6 +61,27 @@ def _narrowed(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup.join(F.broadcast(in_use), key_hash == F.col("_key_hash"), "semi")
 
 
+def few_keys(rows: DataFrame, key: str) -> list[str] | None:
+    """The distinct non-null values of a string column, if they are few and short enough for a scan's filter."""
+    short = F.when(F.octet_length(key) <= MAX_PUSHED_KEY_BYTES, F.col(key))
+    found = [row[0] for row in rows.dropna(subset=key).select(short).distinct().take(MAX_PUSHED_KEYS + 1)]
+    return found if len(found) <= MAX_PUSHED_KEYS and None not in found else None
+
+
+def narrowed_to_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """All of a table's rows whose string ``key`` is in ``rows``, and perhaps others. The table isn't shuffled.
+
+    Without any key nothing is read. A few keys become a filter by which the scan skips files and row groups.
+    The hashes of up to :data:`MAX_BROADCAST_KEY_HASHES` are broadcast. Beyond that the table stays whole.
+    """
+    if estimated_bytes(table) == 0:
+        return table
+    if (few := few_keys(rows, key)) is not None:
+        return table.where(is_among(F.col(key).cast("string"), few))
+    is_bounded = rows.select(key).distinct().count() <= MAX_BROADCAST_KEY_HASHES
+    return _narrowed(table, rows, [key]) if is_bounded else table
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A shuffle join that splits each hot key of ``rows`` over as many tasks as its share calls for.
 

@@ -12,6 +12,7 @@ from millweir.operators.layout import stored
 from millweir.session import shuffle_partitions
 
 _NOTHING: Mapping[str, Column] = {}
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
 def slice_number(df: DataFrame, column: str) -> Column:
@@ -29,12 +30,13 @@ def scan_groups(
     order: Sequence[str],
     *,
     sums: Mapping[str, Column] = _NOTHING,
+    earlier_maxima: Mapping[str, Column] = _NOTHING,
     previous: Mapping[str, Column] = _NOTHING,
     following: Mapping[str, Column] = _NOTHING,
 ) -> DataFrame:
-    """Add inclusive running ``sums``, and values of the ``previous`` and ``following`` row, per group.
+    """Add running ``sums``, maxima of all earlier rows, and values of the ``previous`` and ``following`` row.
 
-    The result is that of ``sum``, ``lag`` and ``lead`` over a window, but a window sorts a whole
+    The result is that of ``sum``, ``max``, ``lag`` and ``lead`` over each group, but a window sorts a whole
     group in one task. Here the windows run over slices of a group. One summary row per slice then
     carries totals and edge values to the slices beside it.
 
@@ -42,19 +44,21 @@ def scan_groups(
     first order column and the summed values must not be null.
     """
     part = [*group, "_slice"]
-    values = {**sums, **previous, **following}
+    values = {**sums, **earlier_maxima, **previous, **following}
     rows = stored(df)
     sliced = rows.withColumns({**values, "_slice": slice_number(rows, order[0])})
 
     position = F.struct(*order)
     summaries = sliced.groupBy(*part).agg(
         *(F.sum(name).alias(name) for name in sums),
+        *(F.max(name).alias(name) for name in earlier_maxima),
         *(F.max_by(name, position).alias(name) for name in previous),
         *(F.min_by(name, position).alias(name) for name in following),
     )
     across = Window.partitionBy(*group).orderBy("_slice")
     carried = F.struct(
-        *(F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias(name) for name in sums),
+        *(F.sum(name).over(across.rowsBetween(*_EARLIER)).alias(name) for name in sums),
+        *(F.max(name).over(across.rowsBetween(*_EARLIER)).alias(name) for name in earlier_maxima),
         *(F.lag(name).over(across).alias(name) for name in previous),
         *(F.lead(name).over(across).alias(name) for name in following),
     )
@@ -63,6 +67,8 @@ def scan_groups(
     within = Window.partitionBy(*part).orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     results = {name: F.sum(name).over(so_far) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in sums}
+    for name in earlier_maxima:
+        results[name] = F.greatest(F.max(name).over(within.rowsBetween(*_EARLIER)), f"_carried.{name}")
     for names, neighbour in ((previous, F.lag), (following, F.lead)):
         at_edge = neighbour("_slice").over(within).isNull()
         for name in names:

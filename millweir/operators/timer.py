@@ -45,3 +45,11 @@ class Timer:
         periods = range(first_period if start_period is None else max(first_period, start_period), stop_period)
         numbers = spark.range(periods.start, periods.stop, numPartitions=len(periods) // _TICKS_PER_TASK + 1)
         return numbers.select(F.timestamp_micros(F.col("id") * self.period_s * MICROS + offset).alias("tick_ts"))
+
+    def ticks_between(self, spark: SparkSession, earliest_micros: int | None, now_micros: int | None) -> DataFrame:
+        """All ticks through now. A timer that has always run, since time 0, begins at the earliest time's period."""
+        if now_micros is None:
+            return empty_table(spark, "tick_ts timestamp")
+        period = self.period_s * MICROS
+        ticks = self.ticks(spark, now_micros // period + 1, earliest_micros // period if self.first_micros == 0 else None)
+        return ticks.where(F.unix_micros("tick_ts") <= now_micros)

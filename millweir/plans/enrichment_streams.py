@@ -12,21 +12,24 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millweir.functions.times import HOUR
 from millweir.operators.messages import DEAD_LETTER_SCHEMA
 from millweir.operators.protection import Tokenizer
 from millweir.operators.remote import NameService, latest_replies
 from millweir.plans import settings
 from millweir.plans.inputs import lookup_archive
-from millweir.sources.datasets import read_table, stream_notices, stream_table
+from millweir.sources.datasets import ALL_FILES, read_table, stream_notices, stream_table
 from millweir.sources.lookup_files import RestoredArchive
 from millweir.sources.scratch import output_folder
 from millweir.sources.tables import BatchTable
 from millweir.streaming.enrichment import Lookup, ValidateOnly, start_enrichment
-from millweir.streaming.file_lookups import LoadOnce, PeriodicSnapshot, TimeToLive
+from millweir.streaming.expiring_cache import ExpiringRemoteLookup
+from millweir.streaming.file_lookups import LoadOnce, TimeToLive
 from millweir.streaming.keyed_lookups import Caching, RemoteLookup, TableLookup, TokenizedTableLookup, WarehouseTable
 from millweir.streaming.landing import start_landing
 from millweir.streaming.on_change import ReloadOnChange
 from millweir.streaming.outcomes import outcome_table, start_outcome_counts
+from millweir.streaming.periodic import PeriodicSnapshot, TickState, start_hold_and_merge
 from millweir.streaming.runner import JobFolders
 
 REPLIES_FRESH_AFTER = datetime(2025, 3, 2, 18, tzinfo=UTC)
@@ -58,6 +61,11 @@ def _notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_notices(spark, lookup_archive(data_dir).uploads_path)
 
 
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A batch takes all files that are there, because their order says nothing about the order of arrival."""
+    return stream_table(spark, data_dir, "queue_deliveries", ALL_FILES)
+
+
 def _accounts(data_dir: str, *columns: str) -> WarehouseTable:
     def read(spark: SparkSession) -> DataFrame:
         return read_table(spark, data_dir, "user_accounts").select("user_id", "account_id", *columns)
@@ -85,10 +93,29 @@ def stream_enrich_ttl_reload(spark: SparkSession, data_dir: str, output: str | N
 
 
 def stream_enrich_periodic_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add user names to 20-second windows from the snapshot that a timer takes in the same minute."""
-    folders = _enrich(spark, data_dir, output, PeriodicSnapshot(_lookup_file(data_dir)), ["event"])
+    """Add user names to 20-second windows from the snapshot that a timer takes in the same minute.
+
+    Returns the enriched events and, as a preview, the last few that still wait for their tick.
+    """
+    policy = PeriodicSnapshot(_lookup_file(data_dir))
+    folders = _enrich(spark, data_dir, output, policy, ["event"])
     columns = f"{_EVENT}, window_start timestamp, tick_ts timestamp, upload_id bigint, matched boolean, {_NAMES}"
-    return BatchTable(folders.results).rows(spark, columns)
+    enriched = BatchTable(folders.results).rows(spark, columns)
+    waiting = TickState(policy, folders.state).preview(spark, f"{_EVENT}, publish_ts timestamp")
+    return enriched.unionByName(waiting.select(enriched.columns))
+
+
+def stream_hold_and_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Hold each delivery until the timer has taken its minute's snapshot, then emit it with ``user_name`` merged in.
+
+    Returns the merged records and, marked as ``held``, the deliveries whose tick is later than the last arrival.
+    """
+    policy, folders = PeriodicSnapshot(_lookup_file(data_dir)), JobFolders.under(output_folder(spark, output, "merged"))
+    start_hold_and_merge(_deliveries(spark, data_dir), policy, folders).awaitTermination()
+    columns = "delivery_id bigint, upload_id bigint, released_ts timestamp, user_name string, enriched string"
+    merged = BatchTable(folders.results).rows(spark, columns).withColumn("held", F.lit(False))
+    held = TickState(policy, folders.state).pending(spark, "delivery_id bigint").withColumn("held", F.lit(True))
+    return held.unionByName(merged, allowMissingColumns=True)
 
 
 def stream_enrich_on_change(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -101,7 +128,7 @@ def stream_enrich_on_change(spark: SparkSession, data_dir: str, output: str | No
     job.start_enriching(messages, _notices(spark, data_dir), ["event"]).awaitTermination()
 
     looked_up = f"reload_ts timestamp, upload_id bigint, matched boolean, {_NAMES}"
-    enriched = BatchTable(job.folders.results).rows(spark, f"{_EVENT}, {looked_up}").withColumn("held", F.lit(False))
+    enriched = job.results(spark, f"{_EVENT}, {looked_up}").withColumn("held", F.lit(False))
     held = job.pending(spark, f"{_EVENT}, publish_ts timestamp").drop("publish_ts").withColumn("held", F.lit(True))
     return held.unionByName(enriched, allowMissingColumns=True)
 
@@ -159,6 +186,21 @@ def stream_enrich_remote_cached(
     return BatchTable(folders.results).rows(spark, f"message_id bigint, cache_key string, prewarmed boolean, {_ANSWER}")
 
 
+def stream_enrich_cache_expiry(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    service: NameService | None = None,
+    lifetime_s: int = HOUR,
+) -> DataFrame:
+    """The remote lookup over recorded deliveries, behind a cache whose entries expire by publishing time."""
+    folders = JobFolders.under(output_folder(spark, output, "enrichment"))
+    lookup = ExpiringRemoteLookup(service or settings.name_service(spark), lifetime_s)
+    start_enrichment(_deliveries(spark, data_dir), lookup, folders).awaitTermination()
+    columns = f"delivery_id bigint, first_name string, called boolean, fetched_ts timestamp, {_ANSWER}"
+    return BatchTable(folders.results).rows(spark, columns)
+
+
 def stream_enrich_and_protect(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Attach the tokens of the user's name and email. No payload, and no clear name or email, is written."""
     values = {"name_token": F.concat("first_name", F.lit(" "), "last_name"), "email_token": F.col("email")}

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from millweir.operators import lookup_history, lookups
 from millweir.operators.joins import lookup_join
+from millweir.operators.keyed_table import KeyedTable
 from millweir.operators.layout import cached
 from millweir.operators.lookups import USER_NAMES
+from millweir.operators.messages import accepted, check_messages
 from millweir.plans.inputs import lookup_archive, newest_accounts
 from millweir.session import run_together
+from millweir.sources.datasets import read_table
 from millweir.sources.lookup_files import RestoredArchive
 from millweir.sources.scratch import output_folder
 from millweir.sources.tables import VersionedTable
@@ -71,6 +74,13 @@ def lookup_table_merge(spark: SparkSession, data_dir: str, output: str | None =
     return target.read(spark)
 
 
+def lookup_table_keyed_read(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the accounts as a new table for reads by ``user_id``, and fetch the rows of all keys in the traffic."""
+    accounts = read_table(spark, data_dir, "user_accounts")
+    table = KeyedTable.create(accounts, "user_id", output_folder(spark, output, "keyed_accounts"))
+    return table.fetch(accepted(check_messages(read_table(spark, data_dir, "queue_messages"), "user_id")))
+
+
 def lookup_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the full snapshots into a change feed: the users that each version adds, removes or renames."""
     archive = lookup_archive(data_dir)

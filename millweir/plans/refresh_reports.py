@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millweir.functions.times import HOUR, MICROS, MINUTE, floor_time, seconds_between, shift_time
 from millweir.operators import lookups
 from millweir.operators.joins import as_of_join, lookup_join
+from millweir.operators.lateness import lateness_report
 from millweir.operators.lookups import with_version_at
 from millweir.operators.messages import distinct_events
 from millweir.operators.timer import Timer
@@ -15,6 +18,9 @@ from millweir.plans.inputs import lookup_archive
 from millweir.session import run_together
 from millweir.sources.datasets import read_table
 from millweir.sources.scratch import pin
+from millweir.streaming.file_lookups import EVENT_WINDOW_S
+
+ALLOWED_LATENESS_S = (0, MINUTE, 10 * MINUTE, HOUR)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +126,10 @@ def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(near, "folded", "left")
         .select("user_id", "messages", "first_ts", "last_ts", cause.alias("cause"))
     )
+
+
+def delivery_lateness_report(
+    spark: SparkSession, data_dir: str, allowed_s: Sequence[int] = ALLOWED_LATENESS_S
+) -> DataFrame:
+    """Per hour: how late messages arrive, and what 20-second windows would lose under each allowed lateness."""
+    return lateness_report(read_table(spark, data_dir, "queue_deliveries"), allowed_s, EVENT_WINDOW_S)

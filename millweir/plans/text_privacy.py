@@ -92,6 +92,12 @@ def pii_detector_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(score, detectors))
 
 
+def pii_context_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the rules that go by wording against the hand-marked letters, per type and by exact extent."""
+    letters = read_table(spark, data_dir, "customer_letters").select("letter_id", "body", "marks").dropna().distinct()
+    return findings.score_by_type(letters, "body", context_types.ALL, "marks")
+
+
 def deidentify_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the support notes with reversible tokens in place of emails and listed names."""
     protected = _protect(_notes(spark, data_dir), "body", default_types(spark, data_dir))

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from millweir.sources import files
 
+ALL_FILES = 2**31 - 1
+
 SCHEMAS = {
     "queue_messages": "message_id bigint, publish_ts timestamp, ordering_key string, payload string",
+    "queue_deliveries": """
+        delivery_id bigint, arrival_ts timestamp, message_id bigint, publish_ts timestamp, payload string""",
     "lookup_uploads": "upload_id bigint, object_name string, uploaded_ts timestamp, notified_ts timestamp",
     "lookup_lines": "upload_id bigint, line_no bigint, line_text string",
     "user_accounts": """
@@ -20,6 +24,9 @@ SCHEMAS = {
     "support_notes": """
         note_id bigint, created_ts timestamp, user_id string, channel string, body string,
         name_spans array<struct<start_pos: int, end_pos: int>>""",
+    "customer_letters": """
+        letter_id bigint, created_ts timestamp, body string,
+        marks array<struct<info_type: string, start_pos: int, end_pos: int>>""",
     "protected_notes": "archive_id bigint, created_ts timestamp, channel string, body string",
     "birth_names": "state_code string, gender string, birth_year int, name string, number bigint",
     "forum_questions": "question_id bigint, created_ts timestamp, title string, body string, tags array<string>",
@@ -39,9 +46,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The same table as a stream of the files that it has or gets."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], files_per_batch=files_per_batch)
 
 
 def stream_files(
@@ -61,7 +68,7 @@ def stream_files(
 
 def stream_notices(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """A stream of stored notifications. A batch takes all that are there, so none lags behind the messages."""
-    return stream_files(spark, path, SCHEMAS["lookup_uploads"], file_format, files_per_batch=2**31 - 1)
+    return stream_files(spark, path, SCHEMAS["lookup_uploads"], file_format, files_per_batch=ALL_FILES)
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:

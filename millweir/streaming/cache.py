@@ -8,7 +8,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millweir.operators.joins import latest_per_key
+from millweir.operators.joins import latest_per_key, narrowed_to_keys
+from millweir.sources.scratch import pin
 from millweir.sources.tables import Schema
 from millweir.streaming.state_log import StateLog
 
@@ -23,12 +24,12 @@ class KeyCache:
 
     def __init__(self, path: str, key: str, lifetime: timedelta | None = None, transient: Column | None = None):
         self.key, self.lifetime, self.transient = key, lifetime, transient
-        self._log = StateLog(path, keep=self._fresh)
+        self._log = StateLog(path, keep=self._fresh, sorted_by=key)
         self._batch_time = datetime.now(UTC)
 
     def seed(self, entries: DataFrame) -> None:
         """Start from entries that were fetched elsewhere. A restart doesn't add them again."""
-        self._log.append_once(entries, SEED_BATCH)
+        self._log.append_once(entries.sortWithinPartitions(self.key), SEED_BATCH)
 
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """All entries, each with the ``batch_id`` that stored it."""
@@ -38,16 +39,18 @@ class KeyCache:
         """The entry for each of ``requests``, which has one row per key.
 
         ``fetch`` gets the requests without a fresh entry. What it returns is stored, with its
-        ``fetched_ts``, before anything uses it, so a batch that comes again fetches nothing.
+        ``fetched_ts``, before anything uses it, so a batch that comes again fetches nothing. The earlier
+        entries are read once, with the batch's keys pushed into the scan.
         """
-        spark, keys, self._batch_time = requests.sparkSession, requests.select(self.key), datetime.now(UTC)
+        spark, hits, self._batch_time = requests.sparkSession, None, datetime.now(UTC)
         if self._log.last_batch(spark) is not None:
-            # Narrowing the cache to the batch's keys first spares shuffling all of it.
-            hits = self._fresh(self._log.read(spark)).join(keys, self.key, "semi")
-            requests = requests.join(hits, self.key, "anti")
+            earlier = self._log.read(spark).where(F.col("batch_id") < batch_id)
+            hits = pin(narrowed_to_keys(earlier, requests, self.key).join(requests, self.key, "semi"))
+            requests = requests.join(self._fresh(hits), self.key, "anti")
         fetched = fetch(requests).withColumn("fetched_ts", F.lit(self._batch_time))
         self._log.append_once(fetched, batch_id)
-        return latest_per_key(self.read(spark, fetched.schema).join(keys, self.key, "semi"), [self.key], ["batch_id"])
+        entries = self.read(spark, fetched.schema).where(F.col("batch_id") == batch_id)
+        return entries if hits is None else latest_per_key(entries.unionByName(hits), [self.key], ["batch_id"])
 
     def _fresh(self, entries: DataFrame) -> DataFrame:
         """Judged at one time per batch, so that no entry is evicted that the batch counts on."""

@@ -6,25 +6,31 @@ don't depend on batch boundaries, and a replay gives what the live run gave.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millweir.functions.times import MINUTE, floor_time
-from millweir.operators.lookups import USER_NAMES, LookupFields, OnMiss, attach_entries, first_version, with_version_at
-from millweir.operators.timer import Timer
-from millweir.session import run_together
+from millweir.operators.lookups import (
+    USER_NAMES,
+    LookupFields,
+    OnMiss,
+    attach_entries,
+    first_version,
+    with_merged_record,
+    with_version_at,
+)
 from millweir.sources import files
 from millweir.sources.lookup_files import LookupFile
 from millweir.streaming.enrichment import Enrich
 from millweir.streaming.snapshots import Snapshots
-from millweir.streaming.state_log import StateLog
 
 EVENT_WINDOW_S = 20
 
 
 @dataclass(frozen=True)
-class FileLookup:
+class FileLookup(ABC):
     """A lookup file and the members of its lines."""
 
     source: LookupFile
@@ -35,6 +41,10 @@ class FileLookup:
         """The member that messages and lines share."""
         return self.fields.key
 
+    @abstractmethod
+    def open(self, spark: SparkSession, state: str) -> Enrich:
+        """See :class:`millweir.streaming.enrichment.Lookup`."""
+
 
 @dataclass(frozen=True)
 class LoadOnce(FileLookup):
@@ -67,34 +77,17 @@ class TimeToLive(FileLookup):
 
 
 @dataclass(frozen=True)
-class PeriodicSnapshot(FileLookup):
-    """Give each window of events the snapshot that a :class:`Timer` takes in the same period.
+class Merged:
+    """Any of the policies, with the event itself as ``enriched``: its payload with the entry as ``member``."""
 
-    Every tick from the first traffic to the newest is recorded in ``<state>/ticks``, even if it served none.
-    """
+    policy: FileLookup
+    member: str = "user_name"
 
-    period_s: int = MINUTE
-    window_s: int = EVENT_WINDOW_S
+    @property
+    def key(self) -> str:
+        """The member that messages and lines share."""
+        return self.policy.key
 
     def open(self, spark: SparkSession, state: str) -> Enrich:
-        snapshots, tick_log = Snapshots(self.source, state, self.fields), StateLog(f"{state}/ticks")
-
-        def enrich(events: DataFrame, batch_id: int) -> DataFrame:
-            session = events.sparkSession
-            versions = self.source.versions(session)
-            timer = Timer.starting_with(versions, self.period_s)
-
-            def record_ticks() -> None:
-                traffic = timer.periods_of(events, "publish_ts")
-                recorded = timer.periods_of(tick_log.read(session, "tick_ts timestamp"), "tick_ts")
-                ticks = timer.ticks(session, traffic.stop, recorded.stop if recorded else traffic.start)
-                tick_log.append_once(with_version_at(ticks, "tick_ts", versions), batch_id)
-
-            def look_up() -> DataFrame:
-                window_start = floor_time("publish_ts", self.window_s)
-                timed = events.withColumns({"window_start": window_start, "tick_ts": timer.tick_for(window_start)})
-                return snapshots.enrich(with_version_at(timed, "tick_ts", versions))
-
-            return run_together(session, [look_up, record_ticks])[0]
-
-        return enrich
+        enrich = self.policy.open(spark, state)
+        return lambda events, batch_id: with_merged_record(enrich(events, batch_id), self.member, self.policy.fields)

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millweir.operators.joins import latest_per_key, lookup_join
+from millweir.operators.joins import latest_per_key, lookup_join, narrowed_to_keys
 from millweir.operators.lookups import LookupFields, attach_entries, merge_table_row
 from millweir.operators.protection import Tokenizer
 from millweir.operators.remote import UNREACHABLE, NameService, cache_key, with_answer
@@ -46,8 +46,8 @@ class WarehouseTable:
     newest_by: Sequence[str] = ()
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The winning rows of these distinct keys. The rest of the table isn't aggregated."""
-        wanted = lookup_join(self.read(keys.sparkSession), keys, [self.key], "semi")
+        """The winning rows of at least these keys. A few keys are pushed into the scan, and none skip it."""
+        wanted = narrowed_to_keys(self.read(keys.sparkSession), keys, self.key)
         return latest_per_key(wanted, [self.key], self.newest_by or [self.key])
 
 

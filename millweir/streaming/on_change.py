@@ -1,34 +1,43 @@
 """Reloading a lookup file whenever the storage announces a change.
 
 A reload serves only the window, by default the hour, in which it was announced. Events wait in a
-pending table until their window has one.
+pending table until their window has one. A notification or version that turns up late changes what earlier
+reloads and events should have seen. Those are then recorded again, so the order of arrival doesn't matter.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from millweir.functions.times import HOUR, MICROS, floor_time, shift_time
 from millweir.operators.joins import as_of_join, lookup_join
 from millweir.operators.layout import cached
-from millweir.operators.lookups import USER_NAMES, LookupFields, versions_in, with_version_at
+from millweir.operators.lookups import USER_NAMES, LookupFields, computed_once, versions_in, with_version_at
 from millweir.operators.ordering import scan_groups
+from millweir.session import run_together
 from millweir.sources.lookup_files import LookupFile
-from millweir.sources.tables import Schema
+from millweir.sources.tables import BatchTable, Schema, as_struct_type
 from millweir.streaming.enrichment import Router
 from millweir.streaming.runner import JobFolders, start_batches
 from millweir.streaming.snapshots import Snapshots
 from millweir.streaming.state_log import StateLog
 
 _RELOAD_SCHEMA = "notice_upload_id bigint, reload_ts timestamp, upload_id bigint"
+_SERVED_BY = "publish_ts timestamp, reload_ts timestamp, upload_id bigint"
 
 
 class ReloadOnChange:
-    """The change-triggered job and its stored state: snapshots, reloads and held events."""
+    """The change-triggered job and its stored state: snapshots, reloads and held events.
+
+    The result table is only ever appended to. Where a late notification covers events that are already in it,
+    they are enriched again into the table ``corrections`` beside it. :meth:`results` reads both as one.
+    """
 
     def __init__(
         self, source: LookupFile, folders: JobFolders, fields: LookupFields = USER_NAMES, window_s: int = HOUR
@@ -37,6 +46,8 @@ class ReloadOnChange:
         self.snapshots = Snapshots(source, folders.state, fields)
         self._reloads = StateLog(f"{folders.state}/reloads")
         self._held = StateLog(f"{folders.state}/held", keep=self._not_released)
+        self._served = StateLog(f"{folders.state}/served")
+        self._results, self.corrections = BatchTable(folders.results), BatchTable(f"{folders.results}_corrections")
 
     def start_reloading(self, notices: DataFrame, every: str | None = None) -> StreamingQuery:
         """Only keep the snapshots: one whole reload per distinct notification, whatever its object."""
@@ -63,6 +74,16 @@ class ReloadOnChange:
         signals = _counted(notices.select("upload_id", "notified_ts"))
         return start_batches(messages.unionByName(signals, allowMissingColumns=True), process, self.folders, every)
 
+    def results(self, spark: SparkSession, schema: Schema) -> DataFrame:
+        """Every enriched event once, as the reloads known by now serve it."""
+        wanted = as_struct_type(schema)
+        needed = StructType([*wanted, *(column for column in as_struct_type(_SERVED_BY) if column.name not in wanted.names)])
+        written = self._results.rows(spark, needed)
+        if self.corrections.batch_ids(spark):
+            written = written.unionByName(self.corrections.rows(spark, needed))
+            written = _served_as(written, _marks(self._read_reloads(spark)))
+        return written.select(wanted.names)
+
     def pending(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """The events whose window still has no reload."""
         held = self._held.read(spark, schema).drop("batch_id").withColumn("window", self._window("publish_ts"))
@@ -85,13 +106,17 @@ class ReloadOnChange:
     def _window(self, time: str) -> Column:
         return floor_time(time, self.window_s)
 
-    def _read_reloads(self, spark: SparkSession) -> DataFrame:
-        return self._reloads.read(spark, _RELOAD_SCHEMA).withColumn("window", self._window("reload_ts"))
+    def _read_reloads(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
+        """Each reload as it was last recorded, with its ``window`` and the batch that it was ``announced_in``."""
+        records = self._reloads.read(spark, _RELOAD_SCHEMA)
+        records = records if before_batch is None else records.where(F.col("batch_id") < before_batch)
+        return records.groupBy("notice_upload_id", "reload_ts", self._window("reload_ts").alias("window")).agg(
+            F.max_by("upload_id", "batch_id").alias("upload_id"), F.min("batch_id").alias("announced_in")
+        )
 
     def _open_windows(self, spark: SparkSession) -> DataFrame:
-        """Each window that has a reload, its ``earliest`` one, and the batch that it was ``opened_in``."""
-        earliest = F.min(F.struct("reload_ts", "upload_id")).alias("earliest")
-        return self._read_reloads(spark).groupBy("window").agg(earliest, F.min("batch_id").alias("opened_in"))
+        """Each window that has a reload, and the batch that it was ``opened_in``."""
+        return self._read_reloads(spark).groupBy("window").agg(F.min("announced_in").alias("opened_in"))
 
     def _not_released(self, held: DataFrame) -> DataFrame:
         """The held events, without those that a finished batch has released."""
@@ -100,28 +125,68 @@ class ReloadOnChange:
         return lookup_join(held, released.select("window"), ["window"], "anti")
 
     def _reload(self, notices: DataFrame, batch_id: int) -> None:
-        spark = notices.sparkSession
+        """Record the new reloads, and again those that a version which has appeared since was in time for."""
+        spark, known = notices.sparkSession, self._read_reloads(notices.sparkSession, batch_id)
         announced = notices.select("upload_id", "notified_ts").distinct().toDF("notice_upload_id", "reload_ts")
-        new = announced.join(self._read_reloads(spark), "notice_upload_id", "anti")
-        self._reloads.append_once(with_version_at(new, "reload_ts", self.snapshots.source.versions(spark)), batch_id)
-        self.snapshots.load(spark, versions_in(self._read_reloads(spark).where(F.col("batch_id") == batch_id)))
+        reloads = announced.join(known.withColumnRenamed("upload_id", "recorded"), announced.columns, "full")
+        resolved = with_version_at(reloads, "reload_ts", self.snapshots.source.versions(spark))
+        changed = resolved.where(F.col("announced_in").isNull() | ~F.col("upload_id").eqNullSafe(F.col("recorded")))
+        self._reloads.append_once(changed.select(*announced.columns, "upload_id"), batch_id)
+        recorded = self._reloads.read(spark, _RELOAD_SCHEMA).where(F.col("batch_id") == batch_id)
+        self.snapshots.load(spark, versions_in(recorded))
 
     def _enrich(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Hold the events of closed windows; enrich the others, and those that this batch releases."""
-        spark = events.sparkSession
-        windows = self._open_windows(spark)
-        events = events.withColumn("window", self._window("publish_ts"))
-        self._held.append_once(lookup_join(events, windows.select("window"), ["window"], "anti"), batch_id)
-
-        ready = lookup_join(events, windows.select("window"), ["window"], "semi")
-        just_opened = windows.where(F.col("opened_in") == batch_id).select("window")
-        if batch_id > 0 and not just_opened.isEmpty():
-            waiting = self._held.read(spark, events.schema).drop("batch_id")
+        spark, schema = events.sparkSession, events.schema
+        marks = _marks(self._read_reloads(spark))
+        windows = marks.dropna(subset="opened_in").select(F.col("serves_from").alias("window"), "opened_in")
+        events = lookup_join(events.withColumn("window", self._window("publish_ts")), windows, ["window"])
+        is_open = F.col("opened_in").isNotNull()
+        ready, closed = (events.where(condition).drop("opened_in") for condition in (is_open, ~is_open))
+
+        if batch_id > 0 and not self._reloads.read(spark).where(F.col("batch_id") == batch_id).isEmpty():
+            self._correct(marks, schema, batch_id)
+            just_opened = windows.where(F.col("opened_in") == batch_id).select("window")
+            waiting = self._held.read(spark, ready.schema).drop("batch_id")
             ready = ready.unionByName(lookup_join(waiting, just_opened, ["window"], "semi"))
-
-        later = self._read_reloads(spark).select(F.col("reload_ts").alias("serves_from"), "reload_ts", "upload_id")
-        marks = later.unionByName(windows.select(F.col("window").alias("serves_from"), "earliest.*"))
-        return self.snapshots.enrich(as_of_join(ready.drop("window"), "publish_ts", marks, ["serves_from"]))
+        reach = ready.groupBy("window").agg(F.max("publish_ts").alias("until_ts"))
+        writes = [lambda: self._held.append_once(closed, batch_id), lambda: self._served.append_once(reach, batch_id)]
+        return run_together(spark, [lambda: self._serve(ready.drop("window"), marks), *writes])[0]
+
+    def _serve(self, events: DataFrame, marks: DataFrame) -> DataFrame:
+        return self.snapshots.enrich(as_of_join(events, "publish_ts", marks.drop("opened_in"), ["serves_from"]))
+
+    def _correct(self, marks: DataFrame, schema: StructType, batch_id: int) -> None:
+        """Enrich again the written events that this batch's reloads take over. Only their batches are read."""
+        spark = marks.sparkSession
+        earlier_marks = _marks(self._read_reloads(spark, batch_id))
+        changes = marks.exceptAll(earlier_marks).groupBy(self._window("serves_from").alias("window"))
+        served = self._served.read(spark, "window timestamp, until_ts timestamp").where(F.col("batch_id") < batch_id)
+        touched = served.join(changes.agg(F.min("serves_from").alias("from_ts")), "window")
+        batches = [row[0] for row in touched.where("until_ts >= from_ts").select("batch_id").distinct().collect()]
+        if not batches:
+            return
+        stored = StructType([*schema, *as_struct_type(_SERVED_BY)[1:]])
+        parts = (self._results.read_batch(spark, stored, number) for number in batches)
+        written = functools.reduce(DataFrame.unionByName, parts, self.corrections.rows(spark, stored))
+        outdated = _served_as(_served_as(written, earlier_marks), marks, negated=True)
+        self.corrections.append_once(self._serve(outdated.select(schema.names), marks), batch_id)
+
+
+def _marks(reloads: DataFrame) -> DataFrame:
+    """From when each reload serves: its own time, and for a window's first also the start, with ``opened_in``."""
+    earliest = F.min(F.struct("reload_ts", "upload_id")).alias("earliest")
+    windows = reloads.groupBy("window").agg(earliest, F.min("announced_in").alias("opened_in"))
+    first = windows.select(F.col("window").alias("serves_from"), "earliest.*", "opened_in")
+    later = reloads.select(F.col("reload_ts").alias("serves_from"), "reload_ts", "upload_id")
+    return computed_once(first.unionByName(later, allowMissingColumns=True))
+
+
+def _served_as(written: DataFrame, marks: DataFrame, negated: bool = False) -> DataFrame:
+    """The written rows whose reload and version are those that the marks give them, or the others."""
+    due = marks.select("serves_from", F.col("reload_ts").alias("_reload_ts"), F.col("upload_id").alias("_upload_id"))
+    agrees = (F.col("reload_ts") == F.col("_reload_ts")) & F.col("upload_id").eqNullSafe(F.col("_upload_id"))
+    return as_of_join(written, "publish_ts", due, ["serves_from"]).where(agrees != negated).select(written.columns)
 
 
 def _counted(notices: DataFrame) -> DataFrame:

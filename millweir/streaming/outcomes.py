@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millweir.functions.times import DAY, floor_time, period_number
-from millweir.operators.joins import lookup_join
+from millweir.operators.joins import lookup_join, narrowed_to_keys
 from millweir.operators.messages import MALFORMED, MISSING_KEY, check_messages
+from millweir.sources.scratch import pin
 from millweir.streaming.file_lookups import EVENT_WINDOW_S
 from millweir.streaming.runner import JobFolders, start_batches
 from millweir.streaming.upserts import FoldedTable
@@ -22,8 +23,9 @@ COUNT_SCHEMA = ", ".join(["window_start timestamp", *(f"{outcome} bigint" for ou
 def count_outcomes(messages: DataFrame, known: DataFrame, key: str, window_s: int = EVENT_WINDOW_S) -> DataFrame:
     """Per ``window_start``, how many messages had each outcome against the keys of the table ``known``."""
     checked = check_messages(messages.select("publish_ts", "payload"), key)
-    per_key = checked.groupBy(floor_time("publish_ts", window_s).alias("window_start"), "reason", key).count()
-    marked = lookup_join(per_key, known.select(key).distinct().withColumn("known", F.lit(True)), [key])
+    per_key = pin(checked.groupBy(floor_time("publish_ts", window_s).alias("window_start"), "reason", key).count())
+    known_keys = narrowed_to_keys(known.select(key), per_key, key).distinct()
+    marked = lookup_join(per_key, known_keys.withColumn("known", F.lit(True)), [key])
     reason, is_known = F.col("reason"), F.col("known").isNotNull()
     conditions = (reason == MALFORMED, reason == MISSING_KEY, is_known, reason.isNull() & ~is_known)
     return marked.groupBy("window_start").agg(

@@ -8,9 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from millweir.operators.joins import MAX_PUSHED_KEYS
 from millweir.session import STORAGE_SETTINGS
 from millweir.sources.scratch import temporary_scope
 
+# Of a longer list of keys, Parquet would compare only the least and the greatest with its statistics.
+_BATCH_SETTINGS = {**STORAGE_SETTINGS, "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_KEYS)}
+
 
 @dataclass(frozen=True)
 class JobFolders:
@@ -40,7 +44,7 @@ def start_batches(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         # A stream has its own copy of the session, so these settings reach no other job.
-        for name, value in STORAGE_SETTINGS.items():
+        for name, value in _BATCH_SETTINGS.items():
             batch.sparkSession.conf.set(name, value)
         with temporary_scope(batch.sparkSession):
             process(batch, batch_id)

@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from millweir.sources.tables import Schema, VersionedTable, with_batch_id
 
-BATCHES_BETWEEN_COMPACTIONS = 64
+# Spark lists up to 32 folders itself, and starts a job for more.
+BATCHES_BETWEEN_COMPACTIONS = 30
 
 
 class StateLog:
     """Rows with the ``batch_id`` that added them, each batch at most once.
 
     A job reads its state in every batch, so the state must not turn into thousands of small folders.
-    Now and then it is rewritten as one, with only the rows that ``keep`` returns.
+    Now and then the small ones are merged, with only the rows that ``keep`` returns. They are then
+    ``sorted_by`` a column, if one is given, so that a read for a few of its values skips the rest.
     """
 
-    def __init__(self, path: str, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows):
-        self._table, self._keep = VersionedTable(path), keep
+    def __init__(self, path: str, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows, sorted_by: str | None = None):
+        self._table, self._keep, self._sorted_by = VersionedTable(path), keep, sorted_by
 
     def read(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
         """All columns, or the given ones and ``batch_id``. With a schema, a log without batches is empty."""
@@ -38,5 +40,8 @@ class StateLog:
         if self._table.most_appends(spark) >= BATCHES_BETWEEN_COMPACTIONS:
             # ``rows`` may read the folders that are being replaced, so they stay until the next time.
             self._table.remove_superseded(spark)
-            self._table.replace(self._keep(self._table.read(spark)))
+            self._table.merge_small_writes(spark, self._compacted)
         self._table.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return self._keep(rows).orderBy(self._sorted_by) if self._sorted_by else self._keep(rows)

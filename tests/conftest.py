@@ -35,6 +35,13 @@ def sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def dirty_sample_dir() -> str:
+    """The sample with nulls, repeated rows and repeated keys, where it is installed."""
+    folder = f"{os.environ['TEST_DATA_DIR']}/odd"
+    return folder if os.path.isdir(folder) else pytest.skip(f"there is no {folder}")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())

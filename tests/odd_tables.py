@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
+from itertools import cycle
 from pathlib import Path
 
 from millweir.sources.datasets import SCHEMAS
@@ -176,6 +177,11 @@ def odd_rows() -> dict[str, list]:
     messages = [
         (i, time, [None, "d1", "d2", f"own{i}"][i % 4], text) for i, (time, text) in enumerate(times_and_payloads)
     ]
+    delays = (timedelta(seconds=seconds) for seconds in cycle([0, -1, 30, 700, 0, 4_000]))
+    deliveries = [
+        (i, min(time + delay, at(14_505)), number, time, text)
+        for i, ((number, time, _, text), delay) in enumerate(zip(messages + messages[::7], delays))
+    ]
     overlapping_types = "1.2.3.4@h.example +1 (234) 567-8901.2.3.4 1234567890123.1.1.1 10.0.0.1"
     notes = [(i, at(-21_600 * i), "a", [None, "mail"][i % 2], text, None) for i, text in enumerate(TEXTS)]
     uploads = [
@@ -200,6 +206,8 @@ def odd_rows() -> dict[str, list]:
     ]
     return {
         "queue_messages": messages + messages[::7],
+        "queue_deliveries": deliveries[::-1],
+        "customer_letters": [(i, at(0), text, None) for i, text in enumerate(TEXTS)],
         "lookup_uploads": uploads + uploads[:2],
         "lookup_lines": _lookup_lines()[::-1],
         "user_accounts": _accounts(),

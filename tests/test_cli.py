@@ -36,7 +36,8 @@ def people(spark, tmp_path):
         ("--file {0}/users.ndjson --values name --notices {0}/lookup_uploads.parquet", "name", "From file"),
         ("--file {0}/users.ndjson --values name --watch {0}/markers", "name", "From file"),
         ("--table {}/people --cache-seconds 60", "name", "Vexa"),
-        ("--remote", "gender", "female"),
+        ("--remote --trial", "gender", "female"),
+        ("--file {}/users.ndjson --values name --merge-as who", "enriched", '{"user_id":"a","who":["From file"]}'),
     ],
 )
 def test_enrich(spark, run, people, tmp_path, options, column, value):
@@ -52,16 +53,17 @@ def test_enrich(spark, run, people, tmp_path, options, column, value):
 
 
 def test_deidentify_and_reidentify(spark, run, people, tmp_path):
-    run("deidentify", people, tmp_path / "safe", "text")
-    run("reidentify", tmp_path / "safe", tmp_path / "clear", "text")
+    run("deidentify", people, tmp_path / "safe", "text", "--trial")
+    run("reidentify", tmp_path / "safe", tmp_path / "clear", "text", "--trial")
     safe, clear = (spark.read.parquet(f"{tmp_path}/{name}").dropna().first().text for name in ("safe", "clear"))
     assert safe == f"Dear {plain.token('Ilvo Lund')}, write to {plain.token('ilvo@mail.example')}."
     assert clear == TEXT
 
 
 def test_sql_and_infer(spark, run, people, tmp_path):
-    run("sql", people, tmp_path / "tokens", "SELECT encrypt(name) AS token FROM source WHERE user_id = 'a'")
-    latency = run("infer", tmp_path / "tokens", tmp_path / "out", "token", "--template", "Say {data}")
+    query = "SELECT encrypt(name) AS token FROM source WHERE user_id = 'a'"
+    run("sql", people, tmp_path / "tokens", query, "--trial")
+    latency = run("infer", tmp_path / "tokens", tmp_path / "out", "token", "--template", "Say {data}", "--trial")
     assert json.loads(latency)["calls"] == 1
     assert spark.read.parquet(f"{tmp_path}/out/responses").first().response == "Say voGOKx"
 
@@ -81,7 +83,7 @@ def test_saved_queries(run, tmp_path):
         run("saved", "create", *where, "--sql", text)
     _, first, second = run("saved", "list", *where).split("\t")
     assert second in run("saved", "load", *where, status=1)
-    run("saved", "delete", *where, "--id", first)
+    assert f"{tmp_path}/write_" in run("saved", "delete", *where, "--id", first, status=1)
     run("saved", "save", *where, "--sql", "SELECT 6 * 7")
     assert run("saved", "load", *where) == "SELECT 6 * 7"
     assert "42" in run("saved", "execute", *where)
@@ -90,3 +92,9 @@ def test_saved_queries(run, tmp_path):
 def test_run_a_ready_made_job(spark, run, odd_dir, tmp_path):
     run("run", "inference_latency_stats", odd_dir, "--output", tmp_path / "out")
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3
+
+
+@pytest.mark.parametrize("command", [("deidentify", "text"), ("sql", "SELECT 1"), ("infer", "text")])
+def test_own_tables_never_get_sample_keys_or_stand_ins_unasked(run, people, tmp_path, command):
+    assert "must be set" in run(command[0], people, tmp_path / "out", command[1], status=1)
+    assert not (tmp_path / "out").exists()

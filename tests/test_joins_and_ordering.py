@@ -49,6 +49,13 @@ def test_a_large_lookup_is_narrowed_to_the_keys_of_a_small_batch(spark):
     assert "hashpartitioning" not in plans_of(joined)
 
 
+def test_a_lookup_that_is_small_only_on_disk_gets_no_broadcast(spark, tmp_path):
+    spark.range(2_000).selectExpr("id AS key", "repeat('x', 2000) AS value").write.parquet(f"{tmp_path}/lookup")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        joined = lookup_join(skewed_rows(spark), spark.read.parquet(f"{tmp_path}/lookup"), ["key"])
+        assert "Broadcast" not in plans_of(joined)
+
+
 def test_the_latest_row_wins_whole(spark):
     rows = frame(spark, [("a", 1, "old"), ("a", 2, None), (None, 1, "x")], "key string, number int, value string")
     assert_rows(latest_per_key(rows, ["key"], ["number"]), [("a", 2, None), (None, 1, "x")])
@@ -75,6 +82,13 @@ def test_scanning_groups_equals_a_window(spark):
     assert_rows(scanned.select(*rows.columns, "total", "last", "next"), tuples(expected))
 
 
+def test_earlier_maxima_reach_across_slices(spark):
+    rows = skewed_rows(spark, 3_000).fillna(-1).withColumn("value", F.xxhash64("id"))
+    earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    scanned = scan_groups(rows, ["key"], ["id"], earlier_maxima={"peak": F.col("value")})
+    assert_rows(scanned.select("id", "peak"), tuples(rows.select("id", F.max("value").over(earlier))))
+
+
 def test_slices_are_even_however_the_values_are_spread(spark):
     rows = spark.range(16_000).select(F.exp(F.col("id") / 100).alias("value"))
     sizes = Counter(tuples(rows.select(slice_number(rows, "value"))))

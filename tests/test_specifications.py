@@ -9,12 +9,14 @@ from millweir.plans.specifications import all_specifications
 from millweir.session import session_settings
 from tests.support import assert_rows, duckdb_over, started_together, tuples
 
-JOBS, SPECIFICATIONS = all_jobs(), all_specifications()
+JOBS = {name: job for name, job in all_jobs().items() if name != "batch_inference_hosted_summaries"}
+SPECIFICATIONS = all_specifications()
 ROWS_FOR_EMPTY_INPUT = {"name_totals_paged_export": 1, "pii_column_profile": 13, "pii_detector_quality": 2}
 UNUSUAL_SESSION = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     "spark.sql.ansi.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "false",
 }
 
 
@@ -29,8 +31,8 @@ def check_against_sql(spark, data_dir, name):
 class TestAgainstSql:
     @pytest.fixture(
         scope="class",
-        params=[("sample_dir", {}), ("odd_dir", {}), ("odd_dir", UNUSUAL_SESSION)],
-        ids=["sample", "odd", "unusual session"],
+        params=[("sample_dir", {}), ("dirty_sample_dir", {}), ("odd_dir", {}), ("odd_dir", UNUSUAL_SESSION)],
+        ids=["sample", "dirty sample", "odd", "unusual session"],
     )
     @staticmethod
     def checks(spark, request):

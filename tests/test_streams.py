@@ -20,10 +20,11 @@ from millweir.sources.name_service import offline_name_service
 from millweir.sources.tables import BatchTable
 from millweir.streaming import state_log, upserts
 from millweir.streaming.enrichment import start_enrichment
-from millweir.streaming.file_lookups import LoadOnce, PeriodicSnapshot, TimeToLive
+from millweir.streaming.file_lookups import LoadOnce, TimeToLive
 from millweir.streaming.keyed_lookups import Caching, RemoteLookup
 from millweir.streaming.landing import start_landing
 from millweir.streaming.on_change import ReloadOnChange
+from millweir.streaming.periodic import PeriodicSnapshot
 from millweir.streaming.runner import JobFolders
 from millweir.streaming.snapshots import Snapshots
 from millweir.streaming.state_log import StateLog
@@ -37,6 +38,7 @@ STREAMED_TABLE = {
     "stream_dedupe_redeliveries": "queue_messages",
     "stream_deidentify_notes": "support_notes",
     "stream_enrich_and_protect": "queue_messages",
+    "stream_enrich_cache_expiry": "queue_deliveries",
     "stream_enrich_load_once": "queue_messages",
     "stream_enrich_on_change": "queue_messages",
     "stream_enrich_periodic_snapshot": "queue_messages",
@@ -45,6 +47,7 @@ STREAMED_TABLE = {
     "stream_enrich_table_cached": "queue_messages",
     "stream_enrich_table_lookup": "queue_messages",
     "stream_enrich_ttl_reload": "queue_messages",
+    "stream_hold_and_merge": "queue_deliveries",
     "stream_inference": "forum_questions",
     "stream_reload_on_notice": "lookup_uploads",
     "stream_saved_query_catalog": "saved_query_log",
@@ -73,7 +76,7 @@ def forget_last_commit(output):
 def check_resuming(spark, odd_dir, root, name):
     tmp_path = root / name
     job, table, tables = all_jobs()[name], STREAMED_TABLE[name], odd_rows()
-    rows = tables[table]
+    rows = sorted(tables[table], key=lambda row: (row[1], row[0])) if table == "queue_deliveries" else tables[table]
     cut = 4 if table == "lookup_uploads" else len(rows) // 3
     data_dir, output = write_tables(tmp_path / "in", tables | {table: rows[:cut]}), tmp_path / "out"
 

@@ -1,6 +1,7 @@
 """Finding and replacing personal data. All names, numbers and addresses here are made up."""
 
 import random
+from collections import Counter
 from datetime import UTC
 
 import pytest
@@ -13,7 +14,7 @@ from millweir.operators.findings import EMAIL_ADDRESS, NameList, PatternType, li
 from millweir.operators.protection import Tokenizer
 from millweir.plans import text_privacy
 from tests import plain
-from tests.odd_tables import NAMES, TEXTS
+from tests.odd_tables import NAMES, TEXTS, write_tables
 from tests.support import assert_rows, frame, plans_of, read_rows, stored_text, tuples
 
 TOKENIZER = Tokenizer(TokenKeys(*plain.KEYS))
@@ -211,3 +212,43 @@ def test_streamed_notes_are_archived_without_clear_text(spark, data_dir, tmp_pat
         expected.append((note["note_id"], note["created_ts"].astimezone(UTC).date(), protected, emails, count - emails))
     assert_rows(text_privacy.stream_deidentify_notes(spark, data_dir, str(tmp_path)), expected)
     assert not plain.findings(stored_text(tmp_path), ())
+
+
+def test_context_hides_names_in_notes_whose_marks_it_never_saw(spark, sample_dir, tmp_path):
+    unseen = {note["note_id"]: note for note in notes_in(sample_dir) if note["note_id"] % 4 == 0 and note["body"]}
+    notes = [note | {"name_spans": None} if note["note_id"] in unseen else note for note in notes_in(sample_dir)]
+    protected = text_privacy.deidentify_by_context(spark, write_tables(tmp_path, {"support_notes": notes}))
+    bodies = dict(tuples(protected.select("note_id", "protected_body")))
+    leaked = [
+        note["body"][span["start_pos"] : span["end_pos"]] in bodies[number]
+        for number, note in unseen.items()
+        for span in note["name_spans"] or []
+    ]
+    assert leaked and sum(leaked) <= 0.1 * len(leaked)
+
+
+def by_patterns(text, types):
+    """Each type's matches that overlap no match of an earlier type."""
+    blockers = []
+    for kind in types:
+        own = [match.span(1) for match in regex.finditer(f"{kind.lead_in or ''}({kind.pattern})", text or "")]
+        yield from ((a, b, kind.name) for a, b in own if not any(a < end and start < b for start, end in blockers))
+        blockers += own
+
+
+def test_the_cues_are_scored_against_the_marked_notes(spark, sample_dir):
+    notes = [note for note in notes_in(sample_dir) if None not in (note["name_spans"], note["body"])]
+    marked = {(n["note_id"], s["start_pos"], s["end_pos"], "PERSON_NAME") for n in notes for s in n["name_spans"]}
+    spans = ((n["note_id"], *span) for n in notes for span in by_patterns(n["body"], [EMAIL_ADDRESS, context_types.NAME_AFTER_CUE]))
+    found = {span for span in spans if span[3] == "PERSON_NAME"}
+    scores = text_privacy.pii_detector_quality(spark, sample_dir).where("detector = 'cues'")
+    assert_rows(scores.select("marked", "found", "correct"), [(len(marked), len(found), len(marked & found))])
+
+
+def test_the_context_rules_are_scored_against_the_marked_letters(spark, sample_dir):
+    letters = [row for row in read_rows(sample_dir, "customer_letters") if None not in (row["marks"], row["body"])]
+    marked = {(row["letter_id"], m["start_pos"], m["end_pos"], m["info_type"]) for row in letters for m in row["marks"]}
+    found = {(row["letter_id"], *span) for row in letters for span in by_patterns(row["body"], context_types.ALL)}
+    counts = [Counter(span[3] for span in spans) for spans in (marked, found, marked & found)]
+    scores = text_privacy.pii_context_quality(spark, sample_dir).drop("precision", "recall")
+    assert_rows(scores, [(kind, *(count[kind] for count in counts)) for kind in counts[0] | counts[1]])
