@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from millweir.functions.arrays import count_leading, literal_array, literal_table
+from millweir.functions.arrays import count_leading, literal_array
 from millweir.functions.constants import is_among
 from millweir.operators.layout import collect_if_small, decoded_bytes, estimated_bytes, row_hash, stored
 from millweir.operators.ordering import scan_groups
@@ -93,10 +93,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return rows.join(lookup, list(keys), how)
 
     def with_salt(df: DataFrame, salt: Column) -> DataFrame:
-        marked = df.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(splits), "_key_hash", "left")
+        marked = df.withColumn("_key_hash", F.xxhash64(*keys)).withColumn("_splits", splits)
         return marked.withColumn("_salt", salt).drop("_key_hash", "_splits")
 
-    count = F.coalesce("_splits", F.lit(1))
+    count = F.col("_splits")
     # The partition id parts exact copies of a row; unlike a random number it is the same on a retry.
     own_salt = F.when(count > 1, F.pmod(F.hash(F.spark_partition_id(), row_hash(rows)), count)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), count - 1))
@@ -104,18 +104,22 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return with_salt(rows, own_salt).join(with_salt(same_types, every_salt), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_key_splits(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hashes of the keys that exceed half a task's share: at most two per shuffle partition."""
+def _hot_key_splits(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many tasks to split each ``_key_hash``, as a power of two; ``None`` if no key is hot.
+
+    A key is hot if it exceeds half a task's share, so there are at most two per shuffle partition.
+    """
     shares = 2 * shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     with_total = counts.rollup("_key_hash").agg(F.sum("count").alias("rows"))
     top = {row["_key_hash"]: row["rows"] for row in with_total.orderBy(F.desc("rows")).take(shares + 1)}
     share = max(1.0, top.pop(None, 0) / shares)
-    hot = {key_hash: math.ceil(4 * count / share) for key_hash, count in top.items() if count > share}
-    if not hot:
-        return None
-    entries = [{"_key_hash": key_hash, "_splits": splits} for key_hash, splits in hot.items()]
-    return literal_table(rows.sparkSession, entries, "_key_hash bigint, _splits int")
+    hot: dict[int, list[str]] = {}
+    for key_hash, count in top.items():
+        if count > share:
+            hot.setdefault(2 ** math.ceil(math.log2(4 * count / share)), []).append(f"{key_hash}L")
+    cases = " ".join(f"WHEN _key_hash IN ({', '.join(hashes)}) THEN {splits}" for splits, hashes in hot.items())
+    return F.expr(f"CASE {cases} ELSE 1 END") if hot else None
 
 
 def as_of_join(
