@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from millweir.llm.texts import Ragged, offsets, ranges, stretches
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MAX_CACHE_BYTES = 96 * 1024 * 1024
+MAX_CACHE_BYTES = 24 * 1024 * 1024
 
 _BYTES_PER_CALL = 4096
 # The first bytes of all white space characters beyond ASCII.
@@ -31,7 +31,8 @@ class Encoder:
 
     A byte-level BPE never merges across the space before a word. For such a tokenizer, texts are cut there into
     *pieces*, and each distinct piece goes to the library once. Their ids are remembered until they take up
-    ``max_cache_bytes``, and are then forgotten all at once. Any other tokenizer gets the whole texts.
+    ``max_cache_bytes``. Then the newer half is forgotten, since common words are met early. Any other tokenizer
+    gets the whole texts.
     """
 
     def __init__(self, definition: str, max_cache_bytes: int = MAX_CACHE_BYTES):
@@ -48,7 +49,8 @@ class Encoder:
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[[*_MAYBE_SPACE, *(token["content"].encode()[0] for token in settings["added_tokens"])]] = False
         self._max_cache_bytes = max_cache_bytes
-        self._forget()
+        self._pieces = pa.array([], pa.binary())
+        self._ids = Ragged(np.empty(0, np.uint32), np.zeros(1, np.int64))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each non-null text."""
@@ -67,14 +69,18 @@ class Encoder:
         sizes = (self._ids.bounds[entries + 1] - starts)[order]
         return Ragged(self._ids.values[ranges(starts[order], sizes)], offsets(sizes)[cuts.searchsorted(text.bounds)])
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.binary())
-        self._ids = Ragged(np.empty(0, np.uint32), np.zeros(1, np.int64))
+    def _trim_cache(self) -> None:
+        while len(self._pieces) and self._cache_bytes() > self._max_cache_bytes:
+            self._pieces = self._pieces[: len(self._pieces) // 2]
+            bounds = self._ids.bounds[: len(self._pieces) + 1]
+            self._ids = Ragged(self._ids.values[: bounds[-1]], bounds)
+
+    def _cache_bytes(self) -> int:
+        return self._pieces.nbytes + self._ids.values.nbytes + self._ids.bounds.nbytes
 
     def _entries(self, pieces: pa.Array) -> np.ndarray:
         """Where distinct pieces are in the cache, after adding those that it lacks."""
-        if self._pieces.nbytes + self._ids.values.nbytes + self._ids.bounds.nbytes > self._max_cache_bytes:
-            self._forget()
+        self._trim_cache()
         entries = np.full(len(pieces), -1)
         wanted_as = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
         known = np.flatnonzero(wanted_as >= 0)
@@ -116,7 +122,8 @@ def _merges_within_words(settings: dict) -> bool:
     )
     return (
         settings["normalizer"] is None
-        and (split.get("type"), split.get("use_regex", True), split.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and split.get("type") == "ByteLevel"
+        and (split.get("use_regex", True), split.get("add_prefix_space")) == (True, False)
         and model.get("type") == "BPE"
         and not (model.get("dropout") or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256

@@ -44,7 +44,7 @@ INPUT_BYTES_PER_SHARD = 512 * 1024 * 1024
 _SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<i4"), ("n_tokens", "<u4"), ("offset", "<i8")])
 _KEYS = "doc_id bigint, repeat bigint"
 _PLACES = f"{_KEYS}, shard int, offset bigint, n_tokens bigint"
-_TEXT_BYTES_AT_ONCE = 6 * 1024 * 1024
+_TEXT_BYTES_AT_ONCE = 3 * 1024 * 1024
 _TOKENS_AT_ONCE = 1 << 20
 
 
