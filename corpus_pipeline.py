@@ -3,10 +3,14 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
 return the columns that they were given. ``millweir.llm`` says how odd rows are treated. In short: null and empty
 texts go in the first stage, rows with a null or repeated id in the second, and no documents give an empty store.
+
+From a shell: ``spark-submit corpus_pipeline.py <folder of tables> <folder for the store>``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millweir.llm.decontamination import drop_contaminated
@@ -15,6 +19,7 @@ from millweir.llm.jaccard import drop_near_duplicates
 from millweir.llm.jobs import SOURCE_WEIGHTS, write_and_read_back
 from millweir.llm.mixing import apply_mix, plan_mix
 from millweir.llm.quality import keep_clean
+from millweir.session import build_session
 from millweir.sources.files import OwnFolder
 from millweir.sources.scratch import shared_folder, write_table
 
@@ -39,9 +44,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return apply_mix(docs, plan_mix(docs, SOURCE_WEIGHTS))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write every row of the mix to a token store, and return its place and checksum as read back."""
-    return write_and_read_back(docs)
+    return write_and_read_back(docs, output)
 
 
 STAGES = [
@@ -53,8 +58,8 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. The result's column ``store`` says where the ids are.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``. The store goes to ``output``, or else to a new shared folder.
 
     Each stage's documents are written to the shared folder and read from there, so a lost executor costs part of
     one stage at most. They are removed as soon as the next stage has finished with them.
@@ -69,6 +74,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             if earlier:
                 folder.remove(earlier)
             earlier = name
-        return finish(spark, docs, sf_dir)
+        return finish(spark, docs, sf_dir, output)
     finally:
         folder.remove()
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token store")
+    options = parser.parse_args()
+    stored = run(build_session("corpus pipeline"), options.data_dir, options.output)
+    print(f"{stored.count()} documents are in {options.output}")
+
+
+if __name__ == "__main__":
+    main()

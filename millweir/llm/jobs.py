@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,8 @@ MARKED_KINDS = {
     "STREET_ADDRESS": "address",
 }
 
+logger = logging.getLogger(__name__)
+
 
 def specification(job: str) -> str:
     """What a job returns, stated independently in DuckDB's SQL, for those jobs that have a file in ``sql/``."""
@@ -74,7 +77,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def listed(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start_pos"], s["end_pos"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start_pos"], span["end_pos"]))
+        return F.array_join(spelled, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("rule_spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
@@ -101,8 +105,12 @@ def token_ids(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def write_and_read_back(docs: DataFrame, output: str | None = None) -> DataFrame:
-    """Write a token store, fetch every key through its index, and return the CRC-32 in place of the ids."""
+    """Write a token store, fetch every key through its index, and return the CRC-32 in place of the ids.
+
+    Without ``output``, the store gets a new folder in the shared one, whose path is logged.
+    """
     spark = docs.sparkSession
     store = write_token_store(docs, output_folder(spark, output, "token_ids"), END_ID)
-    checksum, location = F.crc32("ids").alias("ids_crc32"), F.lit(store.path).alias("store")
-    return store.fetch(store.keys(spark)).select("doc_id", "start", "n_tokens", checksum, "repeat", location)
+    logger.info("wrote %d token ids to %s", sum(store.shard_tokens), store.path)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return store.fetch(store.keys(spark)).select("doc_id", "start", "n_tokens", checksum, "repeat")

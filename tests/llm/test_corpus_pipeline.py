@@ -29,13 +29,14 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     columns = []
 
     def watched(stage):
-        return lambda spark, docs, sf_dir: columns.append(docs.dtypes) or stage(spark, docs, sf_dir)
+        return lambda spark, docs, *folders: columns.append(docs.dtypes) or stage(spark, docs, *folders)
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
-    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [(1, item)])).orderBy("start").collect()
+    data_dir, output = write_corpus(spark, tmp_path, rows, [(1, item)]), f"{tmp_path}/store"
+    result = corpus_pipeline.run(spark, data_dir, output).orderBy("start").collect()
     assert columns == 5 * columns[:1]
 
-    store, tokenizer, words = TokenStore.open(spark, result[0].store), Tokenizer.from_str(read_tokenizer()), Counter()
+    store, tokenizer, words = TokenStore.open(spark, output), Tokenizer.from_str(read_tokenizer()), Counter()
     for row in result:
         text = tokenizer.decode(store.get(row.doc_id, row.repeat)[:-1].tolist())
         assert text == clean[row.doc_id]
