@@ -122,8 +122,8 @@ class _Vocabulary:
 def _first_model(training: DataFrame, prior: np.ndarray, settings: ModelSettings) -> HiddenMarkov:
     """States that tend to stay and that each lean towards one random text, so that a few iterations go far."""
     beginning = F.substring("symbols", 1, 2 * _SEED_SYMBOLS).alias("symbols")
-    long_first = F.col("n_tokens") < _SEED_SYMBOLS // 4
-    ranked = training.select(beginning, long_first.alias("short"), F.xxhash64("doc_id", F.lit(settings.seed)).alias("key"))
+    short = (F.col("n_tokens") < _SEED_SYMBOLS // 4).alias("short")
+    ranked = training.select(beginning, short, F.xxhash64("doc_id", F.lit(settings.seed)).alias("key"))
     counts = HiddenMarkov(np.zeros((2 + settings.states + len(prior), settings.states)))
     counts.transitions[:] = 10 * settings.states * np.eye(settings.states)
     for state, row in enumerate(ranked.orderBy("short", "key").take(settings.states)):
@@ -202,7 +202,8 @@ def score_documents(docs: DataFrame, held_out: Column, settings: ModelSettings =
 
     schema = f"doc_id bigint, held_out boolean, {sums}, of_symbols double"
     scored = map_slices(encoded.drop("rare"), forward, schema, "symbols", 4 * SLICE_BYTES)
-    scored = scored.join(_rare_word_sums(encoded, counts), "doc_id", "left").fillna(0, ["rare_known", "rare_log_counts"])
+    rare_sums = _rare_word_sums(encoded, counts)
+    scored = scored.join(rare_sums, "doc_id", "left").fillna(0, ["rare_known", "rare_log_counts"])
     unigram_total = float(np.log10(vocabulary.tokens + vocabulary.distinct + 1))
     score = F.col("of_symbols") + F.col("within_classes") + F.col("rare_log_counts")
     return scored.select(

@@ -59,8 +59,8 @@ def _term_weights(texts: DataFrame, key: str) -> DataFrame:
         pairs = F.transform(found, lambda word, i: F.concat(F.get(found, i - 1), F.lit(" "), word))
         return F.concat(found, F.array_compact(pairs))
 
-    counted = texts.select(key, F.explode(bind(words, terms)).alias("term")).groupBy(key, F.xxhash64("term").alias("term"))
-    return counted.agg((1 + F.log(F.count("*"))).alias("tf"))
+    occurrences = texts.select(key, F.explode(bind(words, terms)).alias("term"))
+    return occurrences.groupBy(key, F.xxhash64("term").alias("term")).agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _template_postings(templates: DataFrame) -> DataFrame:
@@ -72,7 +72,8 @@ def _template_postings(templates: DataFrame) -> DataFrame:
     rarity = terms.groupBy("term").agg((1 + F.log((count + 1) / (F.count("*") + 1))).alias("idf"))
     weight = F.col("tf") * F.col("idf")
     unit = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
-    weighted = terms.join(rarity, "term").select("term", "idf", F.struct("template", unit.alias("unit")).alias("posting"))
+    posting = F.struct("template", unit.alias("unit")).alias("posting")
+    weighted = terms.join(rarity, "term").select("term", "idf", posting)
     return pin(weighted.groupBy("term", "idf").agg(F.collect_list("posting").alias("postings")))
 
 

@@ -103,7 +103,8 @@ class PiiModel:
         if examples.select("held_out", "label").distinct().count() < 4:
             return cls()
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0)
-        margin = margin_sql(booster.fit(examples.where("NOT held_out").withColumn("features", array_to_vector("features"))))
+        training = examples.where("NOT held_out").withColumn("features", array_to_vector("features"))
+        margin = margin_sql(booster.fit(training))
 
         held_out = pin(examples.where("held_out").select("kind", "label", F.expr(margin).alias("margin")))
         platt = LogisticRegression(regParam=1e-3, maxIter=10)

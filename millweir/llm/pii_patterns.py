@@ -40,7 +40,8 @@ def _is_card_number(value: Column) -> Column:
             weighted = (F.ascii(F.substring(digits, -place, 1)) - ord("0")) * (2 - place % 2)
             return F.when(weighted > 9, weighted - 9).otherwise(weighted)
 
-        total = F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), lambda so_far, place: so_far + term(place))
+        places = F.sequence(F.lit(1), F.length(digits))
+        total = F.aggregate(places, F.lit(0), lambda so_far, place: so_far + term(place))
         return F.length(digits).between(12, 19) & (total % 10 == 0)
 
     return bind(_digits(value), passes)
@@ -59,7 +60,8 @@ def rule_spans(text: Column) -> Column:
     """The leftmost, non-overlapping matches of each strict rule. Spans of different kinds may overlap."""
 
     def of_kind(kind: str, pattern: str, passes: Callable[[Column], Column]) -> Column:
-        valid = F.filter(bind(match_spans(text, pattern), lambda found: with_quotes(text, found)), lambda s: passes(s["quote"]))
+        quoted = bind(match_spans(text, pattern), lambda found: with_quotes(text, found))
+        valid = F.filter(quoted, lambda span: passes(span["quote"]))
         return F.transform(valid, lambda span: span.dropFields("quote").withField("kind", F.lit(kind)))
 
     return F.concat(*(of_kind(kind, *rule) for kind, rule in _RULES.items()))

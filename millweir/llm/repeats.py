@@ -135,7 +135,8 @@ def _extend(docs: DataFrame, seeds: DataFrame, sampling: Sampling, max_group: in
     sites = pin(seeds.groupBy("doc_id").agg(F.sort_array(F.array_distinct(F.collect_list("site"))).alias("sites")))
     pieces = _small_groups(_pieces(docs, sites, sampling.window), sampling, max_group)
     in_order = pieces.drop("lead").repartition("core").sortWithinPartitions("core", "doc_id", "start")
-    firsts = in_order.mapInArrow(functools.partial(_edges_of_first_windows, sampling.window), "doc_id bigint, edge bigint")
+    compare = functools.partial(_edges_of_first_windows, sampling.window)
+    firsts = in_order.mapInArrow(compare, "doc_id bigint, edge bigint")
 
     start, windows = F.shiftright("site", 32), F.shiftright("site", 16) % 2**16
     seeded = sites.select("doc_id", F.explode("sites").alias("site"))
@@ -199,7 +200,8 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         return F.array_join(F.zip_with(begins, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string")), "")
 
     kept = F.when(F.size(removed) > 0, bind(F.col("text").cast("binary"), without_spans)).otherwise(F.col("text"))
-    lost = F.aggregate(removed, F.lit(0).cast("bigint"), lambda total, span: total + span["end_pos"] - span["start_pos"])
+    nothing = F.lit(0).cast("bigint")
+    lost = F.aggregate(removed, nothing, lambda total, span: total + span["end_pos"] - span["start_pos"])
     return rows.select(
         "doc_id",
         size.alias("n_bytes"),

@@ -32,9 +32,8 @@ _COMPILED = {kind: re.compile(pattern, re.ASCII) for kind, pattern in _PATTERNS.
 _PLAIN_WORD = re.compile(r"[A-Z]?[a-z]*")
 
 _FIELDS = "kind string, start_pos int, end_pos int, value string, before string, after string"
-_CANDIDATES = pa.list_(
-    pa.struct({name: pa.type_for_alias(kind.replace("int", "int32")) for name, kind in map(str.split, _FIELDS.split(","))})
-)
+_ARROW_TYPES = {"string": pa.string(), "int": pa.int32()}
+_CANDIDATES = pa.list_(pa.struct({name: _ARROW_TYPES[kind] for name, kind in map(str.split, _FIELDS.split(","))}))
 
 # Words of placeholders and identifiers, which the dictionary has beside those that it learns.
 COMMON_WORDS = frozenset(
@@ -80,7 +79,8 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     """
     path = F.col("path") if "path" in docs.columns else F.lit(None)
     rows = spread(ids_and_texts(docs, path.cast("string").alias("path")))
-    return rows.select("doc_id", "path", F.inline(text_function(docs.sparkSession, _in_texts, f"array<struct<{_FIELDS}>>")))
+    candidates = text_function(docs.sparkSession, _in_texts, f"array<struct<{_FIELDS}>>")
+    return rows.select("doc_id", "path", F.inline(candidates))
 
 
 def words_in(text: Column | str) -> Column:

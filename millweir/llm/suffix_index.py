@@ -113,7 +113,8 @@ class SuffixIndex:
 
     def __init__(self, spark: SparkSession, path: str, sampling: Sampling = Sampling(), shards: int | None = None):
         self._spark, self._path = spark, path.rstrip("/")
-        fresh = {"sampling": asdict(sampling), "shards": shards or shuffle_partitions(spark), "version": 0, "levels": []}
+        shards = shards or shuffle_partitions(spark)
+        fresh = {"sampling": asdict(sampling), "shards": shards, "version": 0, "levels": []}
         self._state = files.read_last_json(spark, f"{self._path}/_versions") or fresh
         self._own: dict[str, files.OwnFolder] = {}
         self.sampling = Sampling(**self._state["sampling"])
@@ -166,7 +167,8 @@ class SuffixIndex:
     def _write_level(self, suffixes: DataFrame, batches: int) -> dict:
         run = Window.partitionBy(*_RUN).orderBy("doc_id", "site")
         tie = (F.col("salt") != 0) | F.lag("site").over(run).isNotNull()
-        marked = suffixes.withColumns({"shared": F.col("shared") | tie | F.lead("site").over(run).isNotNull(), "tie": tie})
+        shared = F.col("shared") | tie | F.lead("site").over(run).isNotNull()
+        marked = suffixes.withColumns({"shared": shared, "tie": tie})
         folder = files.OwnFolder(self._spark, self._path, "level")
         self._own[folder.name] = folder
         writer = marked.write.bucketBy(self._state["shards"], *_RUN).sortBy(*_RUN)

@@ -157,7 +157,8 @@ class TokenStore:
         width, runs = np.dtype(self.dtype).itemsize, []
         for run in _runs((np.diff(shard) != 0) | (np.diff(offset) != count[:-1])):
             with _open(f"{self.path}/{self.shard_files[shard[run.start]]}") as file:
-                runs.append(np.frombuffer(file.read_at(width * count[run].sum(), width * offset[run.start]), self.dtype))
+                content = file.read_at(width * count[run].sum(), width * offset[run.start])
+            runs.append(np.frombuffer(content, self.dtype))
         ids = np.concatenate(runs).astype("<u4")
         if len(ids) != count.sum():
             raise OSError(f"a shard of {self.path} is shorter than its index says")
