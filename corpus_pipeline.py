@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from millweir.llm.decontamination import drop_contaminated
-from millweir.llm.documents import read_corpus_table, working_space
+from millweir.llm.documents import read_corpus_table, use_small_batches, working_space
 from millweir.llm.jaccard import drop_near_duplicates
 from millweir.llm.jobs import SOURCE_WEIGHTS, write_and_read_back
 from millweir.llm.mixing import apply_mix, plan_mix
@@ -26,6 +26,7 @@ from millweir.sources.scratch import shared_folder, write_table
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that break a quality rule, and the documents that the rules reject."""
+    use_small_batches(spark)
     return keep_clean(docs)
 
 
@@ -36,6 +37,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that hold a passage of the table ``benchmark``."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 

@@ -21,11 +21,12 @@ P = ParamSpec("P")
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# A task holds several copies of a batch outside the heap, in the JVM and in Python. The default size is 64 MB.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
 _WORKING_SETTINGS = {
+    **_BATCH_SETTINGS,
     # Every step ends in a written table, so its shuffle files needn't wait for a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # The default batch of 10,000 rows is a gigabyte when the rows are books.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 1024 * 1024),
 }
 
 logger = logging.getLogger(__name__)
@@ -109,6 +110,16 @@ def text_function(spark: SparkSession, work: Callable[[pa.Array], pa.Array], res
     return F.arrow_udf(apply, result_type)(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in small batches from now on, unless it sets a size of its own.
+
+    This changes no result. It is for the operators that return a lazy DataFrame, which runs after any
+    :func:`working_space` has ended.
+    """
+    for name, value in _BATCH_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[None]:
     """A block whose pinned tables and shuffle files are removed as soon as they have served."""

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from millweir.llm.texts import Ragged, offsets, ranges, stretches
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MAX_CACHE_BYTES = 24 * 1024 * 1024
+MAX_CACHE_BYTES = 16 * 1024 * 1024
 
 _BYTES_PER_CALL = 4096
 # The first bytes of all white space characters beyond ASCII.
@@ -36,8 +36,6 @@ class Encoder:
     """
 
     def __init__(self, definition: str, max_cache_bytes: int = MAX_CACHE_BYTES):
-        # Spark gives a task one core; the library would otherwise start a thread for each core of the machine.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -49,11 +47,19 @@ class Encoder:
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[[*_MAYBE_SPACE, *(token["content"].encode()[0] for token in settings["added_tokens"])]] = False
         self._max_cache_bytes = max_cache_bytes
+        self.forget()
+
+    def forget(self) -> None:
+        """Empty the cache and give its memory back to the system, since a worker process outlives its tasks."""
         self._pieces = pa.array([], pa.binary())
         self._ids = Ragged(np.empty(0, np.uint32), np.zeros(1, np.int64))
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each non-null text."""
+        # Spark gives a task one core; the library would otherwise start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if not self._by_piece:
             return self._encode_each(texts)
         text = Ragged.of_bytes(texts)
@@ -93,6 +99,7 @@ class Encoder:
         bounds = np.concatenate([self._ids.bounds, self._ids.bounds[-1] + ids.bounds[1:]])
         self._pieces = pa.concat_arrays([self._pieces, new])
         self._ids = Ragged(np.concatenate([self._ids.values, ids.values]), bounds)
+        pa.default_memory_pool().release_unused()
         return entries
 
     def _encode_pieces(self, pieces: Ragged) -> Ragged:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from millweir.llm.documents import ids_and_texts, working_space
 from millweir.llm.encoding import Encoder, read_tokenizer
 from millweir.llm.perfect_hash import PerfectHash
-from millweir.llm.texts import GOLDEN, Ragged, mix, offsets, stretches
+from millweir.llm.texts import GOLDEN, Ragged, mix, offsets, slices, stretches
 from millweir.operators.layout import estimated_bytes, stored
 from millweir.session import ship_package, shuffle_partitions
 from millweir.sources import files
@@ -44,7 +44,6 @@ INPUT_BYTES_PER_SHARD = 512 * 1024 * 1024
 _SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<i4"), ("n_tokens", "<u4"), ("offset", "<i8")])
 _KEYS = "doc_id bigint, repeat bigint"
 _PLACES = f"{_KEYS}, shard int, offset bigint, n_tokens bigint"
-_TEXT_BYTES_AT_ONCE = 3 * 1024 * 1024
 _TOKENS_AT_ONCE = 1 << 20
 
 
@@ -173,15 +172,15 @@ def write_token_store(docs: DataFrame, path: str, end_id: int, tokenizer_file: s
     given a key and is left out. An empty table gives a store without keys. An existing store is an error.
     """
     spark, path = docs.sparkSession, path.rstrip("/")
-    definition = read_tokenizer(tokenizer_file)
-    dtype = "<u2" if max(Encoder(definition).id_count, end_id + 1) <= 2**16 else "<u4"
+    encoder = Encoder(read_tokenizer(tokenizer_file))
+    dtype = "<u2" if max(encoder.id_count, end_id + 1) <= 2**16 else "<u4"
     ship_package(spark)
     files.make_folder(spark, path)
     with working_space(spark):
         rows = stored(ids_and_texts(docs).where(F.col("doc_id").isNotNull()))
         shards = max(shuffle_partitions(spark), math.ceil(estimated_bytes(rows) / INPUT_BYTES_PER_SHARD))
         ordered = rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", F.desc("text"))
-        write = functools.partial(_write_shard, path, definition, end_id, dtype)
+        write = functools.partial(_write_shard, path, encoder, end_id, dtype)
         written = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(write, f"{_PLACES}, file string")
         places = write_table(written, f"{path}/keys")
 
@@ -200,30 +199,17 @@ def write_token_store(docs: DataFrame, path: str, end_id: int, tokenizer_file: s
     return store
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder_for(path: str, definition: str) -> Encoder:
-    """One encoder per worker process and store, so that the tasks of a job share the pieces that it remembers."""
-    return Encoder(definition)
-
-
-def _large_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = Ragged.of_bytes(batch["text"]).sizes
-        budget = sizes.sum() // max(1, round(sizes.sum() / _TEXT_BYTES_AT_ONCE)) + 1
-        yield from (batch[part] for part in stretches(sizes, budget))
-
-
 def _write_shard(
-    path: str, definition: str, end_id: int, dtype: str, batches: Iterator[pa.RecordBatch]
+    path: str, encoder: Encoder, end_id: int, dtype: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write one task's sorted documents to a new file, and say where each went."""
     first = next(batches, None)
     if first is None:
         return
     name = files.unique_name(f"shard_{first['shard'][0].as_py():06d}") + ".ids"
-    encoder, written, last_id, next_repeat = _encoder_for(path, definition), 0, None, 0
+    written, last_id, next_repeat = 0, None, 0
     with _create(f"{path}/{name}") as file:
-        for batch in _large_slices(chain([first], batches)):
+        for batch in (whole[part] for whole in chain([first], batches) for part in slices(whole["text"])):
             ids, doc_ids = encoder.encode(batch["text"]), batch["doc_id"].to_numpy()
             file.write(np.insert(ids.values.astype(dtype), ids.bounds[1:], end_id))
             bounds = written + ids.bounds + np.arange(len(ids.bounds))
@@ -231,6 +217,7 @@ def _write_shard(
             places = {"shard": batch["shard"], "offset": bounds[:-1], "n_tokens": np.diff(bounds)}
             yield pa.record_batch({"doc_id": doc_ids, "repeat": repeats, **places, "file": [name] * len(batch)})
             written, last_id, next_repeat = bounds[-1], doc_ids[-1], repeats[-1] + 1
+    encoder.forget()
 
 
 def _write_index_part(path: str, places: pa.Table) -> pa.Table:
