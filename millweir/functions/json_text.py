@@ -93,14 +93,16 @@ def with_member(text: Column | str, name: str, value_json: Column) -> Column:
     """
 
     def last_of_each_name(by_name: Column) -> Column:
-        counting = F.filter(by_name, lambda m, i: (m["name"] != name) & ~m["name"].eqNullSafe(F.get(by_name, i + 1)["name"]))
+        counting = F.filter(
+            by_name, lambda m, i: (m["name"] != name) & ~m["name"].eqNullSafe(F.get(by_name, i + 1)["name"])
+        )
         return F.array_join(F.sort_array(F.transform(counting, lambda member: member.dropFields("name")))["text"], ",")
 
     names = F.array_append(member_names(text), name)
     has_repeats = bind(names, lambda own: F.size(F.array_distinct(own)) < F.size(own))
     inside = F.regexp_extract(text, r"(?s)\{\s*+(.*)\}", 1)
     kept = F.when(has_repeats, bind(F.sort_array(_raw_members(text)), last_of_each_name)).otherwise(inside)
-    opening = bind(kept, lambda members: F.when(members == "", "{").otherwise(F.concat(F.lit("{"), members, F.lit(","))))
+    opening = bind(kept, lambda others: F.when(others == "", "{").otherwise(F.concat(F.lit("{"), others, F.lit(","))))
     return F.concat(opening, F.lit(f"{json.dumps(name)}:"), value_json, F.lit("}"))
 
 

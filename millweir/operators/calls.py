@@ -63,7 +63,8 @@ def call_in_parts(
     under a ``request`` digest of the whole row. Given the same ``folder`` again, only the rows that are
     new or changed are sent, and those whose last result meets the condition ``try_again``.
     """
-    spark, responses = rows.sparkSession, BatchTable(f"{folder or temporary_path(rows.sparkSession, 'calls')}/responses")
+    spark = rows.sparkSession
+    responses = BatchTable(f"{folder or temporary_path(spark, 'calls')}/responses")
     content = F.concat(row_json([f"`{name}`" for name in rows.columns]), F.hex(row_hash(rows)))
     requests = unsent = stored(rows).withColumn("request", F.unhex(F.sha2(content, 256)))
     schema, earlier_parts = call(requests).schema, responses.batch_ids(spark)

@@ -47,7 +47,8 @@ class ClueClassifier:
             # Every iteration is a job, so a small set of examples is better off in few tasks.
             training = training.coalesce(total // _EXAMPLES_PER_TASK + 1)
             learner = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=iterations, tol=1e-4)
-            model = learner.fit(HashingTF(inputCol="clues", outputCol="features", numFeatures=WEIGHTS).transform(training))
+            hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=WEIGHTS)
+            model = learner.fit(hasher.transform(training))
         # The last digits depend on the order in which tasks finish; without them, training repeats exactly.
         return cls(round(model.intercept, _DIGITS), model.coefficients.toArray().round(_DIGITS).tolist())
 

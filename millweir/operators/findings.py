@@ -169,13 +169,16 @@ def score_findings(df: DataFrame, text: str, types: Sequence[FindingType], info_
 
 def score_by_type(df: DataFrame, text: str, types: Sequence[FindingType], marks: str) -> DataFrame:
     """:func:`score_findings` per ``info_type``, in one pass, for ``marks`` that name their type."""
-    marked = F.transform(marks, lambda m: F.struct(*(m[name].alias(name) for name in ("start_pos", "end_pos", "info_type"))))
-    per_row = {"marked": F.array_distinct(marked), "found": F.col("findings"), "correct": F.array_intersect("findings", marked)}
+    fields = ("start_pos", "end_pos", "info_type")
+    marked, found = F.transform(marks, lambda m: F.struct(*(m[name].alias(name) for name in fields))), F.col("findings")
+    per_row = {"marked": F.array_distinct(marked), "found": found, "correct": F.array_intersect(found, marked)}
     listed = with_findings(df, text, types).select(*(items["info_type"].alias(name) for name, items in per_row.items()))
-    spans_by_role = listed.unpivot([], list(per_row), "role", "types").select("role", F.explode("types").alias("info_type"))
+    types_by_role = listed.unpivot([], list(per_row), "role", "types")
+    spans_by_role = types_by_role.select("role", F.explode("types").alias("info_type"))
     counts = (F.count_if(F.col("role") == name).alias(name) for name in per_row)
     return _with_ratios(spans_by_role.groupBy("info_type").agg(*counts))
 
 
 def _with_ratios(totals: DataFrame) -> DataFrame:
-    return totals.withColumns({"precision": F.try_divide("correct", "found"), "recall": F.try_divide("correct", "marked")})
+    ratios = {"precision": F.try_divide("correct", "found"), "recall": F.try_divide("correct", "marked")}
+    return totals.withColumns(ratios)

@@ -99,7 +99,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
 
 
 def _affordable_step(rim: DataFrame, onward: DataFrame) -> int:
-    """The most hops to add with a join of at most four rows per known pair; at least 1, unless the rim leads nowhere."""
+    """The most hops that a join of four rows per known pair can add; at least 1, unless the rim leads nowhere."""
     arriving = rim.groupBy("via").agg(F.count("*").cast("double").alias("arriving"))
     leaving = onward.groupBy("via", "hops").count().join(arriving, "via", "left")
     by_hops = leaving.groupBy("hops").agg(F.sum("count"), F.sum(F.col("count") * F.col("arriving"))).collect()

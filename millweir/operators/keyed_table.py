@@ -45,7 +45,8 @@ class KeyedTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows, which the next request finds. A bucket that one key makes large is written by several tasks."""
         bucket = F.coalesce(F.crc32(self.key) % self.buckets, F.lit(0)).alias(_BUCKET)
-        laid_out = rows.select(*self._schema.names, bucket).hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, self.key)
+        by_bucket = rows.select(*self._schema.names, bucket).hint("rebalance", _BUCKET)
+        laid_out = by_bucket.sortWithinPartitions(_BUCKET, self.key)
         options = {
             "parquet.block.size": _ROW_GROUP_BYTES,
             f"parquet.bloom.filter.enabled#{self.key}": True,

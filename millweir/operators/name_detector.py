@@ -134,8 +134,10 @@ class NameDetector(WordType):
         texts = spread(examples.select(F.col(text).alias("text"), F.col(marked).alias("marked")))
         lexicon = _Lexicon.of(texts, known_names)
         labelled = texts.dropna().distinct().withColumn("digest", F.xxhash64("text", "marked"))
-        sample = labelled.orderBy("digest").limit(max_texts).repartition(shuffle_partitions(texts.sparkSession), "digest")
-        return cls(ClueClassifier.train(_word_rows(sample, lexicon, _word_labels()), penalty=0.3, iterations=20), lexicon)
+        tasks = shuffle_partitions(texts.sparkSession)
+        sample = labelled.orderBy("digest").limit(max_texts).repartition(tasks, "digest")
+        words = _word_rows(sample, lexicon, _word_labels())
+        return cls(ClueClassifier.train(words, penalty=0.3, iterations=20), lexicon)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the detector in a new folder. Its key lets one test for words of the texts, so guard it like them."""
@@ -147,7 +149,8 @@ class NameDetector(WordType):
     def load(cls, spark: SparkSession, path: str) -> NameDetector:
         """The detector that :meth:`save` stored."""
         entries = spark.read.schema(_LEXICON_SCHEMA).parquet(f"{path}/lexicon")
-        return cls(ClueClassifier.load(spark, path), _Lexicon(entries, files.read_json(spark, f"{path}/lexicon_key.json")))
+        lexicon = _Lexicon(entries, files.read_json(spark, f"{path}/lexicon_key.json"))
+        return cls(ClueClassifier.load(spark, path), lexicon)
 
     def with_picked_words(self, df: DataFrame, text: str, words: str, output: str) -> DataFrame:
         return pick_words_by_rows(df, text, output, self._name_words)

@@ -32,6 +32,7 @@ def replay_dead_letters(
         return lookup_join(rows, results.read(spark, "message_id bigint").distinct(), ["message_id"], "anti")
 
     known = dead_letters.read(spark, DEAD_LETTER_SCHEMA)
-    rejects = known.unionByName(pin(lookup_join(arrived, known.select("message_id").distinct(), ["message_id"], "anti")))
+    unseen = pin(lookup_join(arrived, known.select("message_id").distinct(), ["message_id"], "anti"))
+    rejects = known.unionByName(unseen)
     results.append(enrich(not_recovered(recover_events(rejects, key, misspellings, members))))
     dead_letters.replace(not_recovered(rejects))

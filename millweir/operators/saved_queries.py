@@ -119,7 +119,8 @@ def find_query(
         path = output_folder(log.sparkSession, None, "candidates")
         candidates = write_table(named.select("query_id"), path)
         first = ", ".join(row.query_id for row in candidates.orderBy("query_id").take(_IDS_IN_A_MESSAGE))
-        message = f"{candidates.count()} saved queries are named {where}; all ids are in {path}, and they begin: {first}"
+        count = candidates.count()
+        message = f"{count} saved queries are named {where}; all ids are in {path}, and they begin: {first}"
         raise AmbiguousQueryName(message, candidates)
     return found[0].query_id, found[0].sql_text
 

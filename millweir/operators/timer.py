@@ -51,5 +51,6 @@ class Timer:
         if now_micros is None:
             return empty_table(spark, "tick_ts timestamp")
         period = self.period_s * MICROS
-        ticks = self.ticks(spark, now_micros // period + 1, earliest_micros // period if self.first_micros == 0 else None)
+        first_period = earliest_micros // period if self.first_micros == 0 else None
+        ticks = self.ticks(spark, now_micros // period + 1, first_period)
         return ticks.where(F.unix_micros("tick_ts") <= now_micros)

@@ -40,7 +40,9 @@ class RunningTotals:
             self._record(spark, ledger)
         return self.store.open(spark, ledger["batches"][batch_name])
 
-    def catch_up(self, table: DataFrame, parts: Mapping[str, Column], start: RunningTotals | None = None) -> StoredResult:
+    def catch_up(
+        self, table: DataFrame, parts: Mapping[str, Column], start: RunningTotals | None = None
+    ) -> StoredResult:
         """Make the totals those of some disjoint ``parts`` of a table of files, which are named conditions.
 
         The ledger knows which part of which file is folded in, and only the rest is read. If a file that was

@@ -95,7 +95,8 @@ def name_totals_incremental_merge(
     births, store = read_table(spark, data_dir, "birth_names"), _store(spark, output)
     is_old = F.coalesce(F.col("birth_year") < first_new_year, F.lit(False))
     before, after = (
-        RunningTotals(store, "name", "number", "total_people", f"{side}_{first_new_year}") for side in ("before", "with")
+        RunningTotals(store, "name", "number", "total_people", f"{side}_{first_new_year}")
+        for side in ("before", "with")
     )
     old = before.catch_up(births, {"old": is_old}).rows()
     new = after.catch_up(births, {"old": is_old, "new": ~is_old}, start=before).rows()

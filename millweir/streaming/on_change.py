@@ -77,7 +77,8 @@ class ReloadOnChange:
     def results(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """Every enriched event once, as the reloads known by now serve it."""
         wanted = as_struct_type(schema)
-        needed = StructType([*wanted, *(column for column in as_struct_type(_SERVED_BY) if column.name not in wanted.names)])
+        unasked = (column for column in as_struct_type(_SERVED_BY) if column.name not in wanted.names)
+        needed = StructType([*wanted, *unasked])
         written = self._results.rows(spark, needed)
         if self.corrections.batch_ids(spark):
             written = written.unionByName(self.corrections.rows(spark, needed))

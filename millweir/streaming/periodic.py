@@ -89,7 +89,8 @@ class TickState:
         window_start = floor_time("publish_ts", self._policy.window_s)
         tick = timer.tick_for(window_start)
         period_end = shift_time(floor_time(window_start, timer.period_s), timer.period_s * MICROS)
-        return events.withColumns({"window_start": window_start, "tick_ts": tick, "due_ts": F.coalesce(tick, period_end)})
+        due = F.coalesce(tick, period_end)
+        return events.withColumns({"window_start": window_start, "tick_ts": tick, "due_ts": due})
 
     def _clock(self, times: DataFrame) -> tuple[int | None, int | None, Column]:
         """The earliest and latest time known, in microseconds, and whether a ``tick_ts`` is logged.

@@ -21,7 +21,9 @@ class StateLog:
     ``sorted_by`` a column, if one is given, so that a read for a few of its values skips the rest.
     """
 
-    def __init__(self, path: str, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows, sorted_by: str | None = None):
+    def __init__(
+        self, path: str, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows, sorted_by: str | None = None
+    ):
         self._table, self._keep, self._sorted_by = VersionedTable(path), keep, sorted_by
 
     def read(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
