@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millweir.functions.times import HOUR, period_number
+from millweir.operators.layout import stored
 from millweir.operators.lookup_history import repair_misses
-from millweir.operators.lookups import USER_NAMES, LookupFields, attach_entries, with_version_at
+from millweir.operators.lookups import USER_NAMES, LookupFields, attach_entries, versions_during, with_version_at
 from millweir.operators.messages import accepted, check_messages, dead_letters
 from millweir.session import run_together
-from millweir.sources.scratch import pin, temporary_scope
+from millweir.sources import files
+from millweir.sources.scratch import pin, temporary_path, temporary_scope
 from millweir.sources.tables import VersionedTable
 
 
 class EnrichedArchive:
-    """The tables ``events`` and ``dead_letters`` below a folder, partitioned by the hour of publishing."""
+    """The tables ``events`` and ``dead_letters`` below a folder, partitioned by the hour of publishing.
 
-    def __init__(self, folder: str, fields: LookupFields = USER_NAMES):
-        self.fields = fields
+    A backfill works on ``hours_at_once`` at a time, which bounds its shuffles and changes no result.
+    """
+
+    def __init__(self, folder: str, fields: LookupFields = USER_NAMES, hours_at_once: int = 24):
+        self.fields, self.hours_at_once = fields, hours_at_once
         self.events = VersionedTable(f"{folder}/events", "hour_no")
         self.dead_letters = VersionedTable(f"{folder}/dead_letters", "hour_no")
 
@@ -30,7 +35,9 @@ class EnrichedArchive:
     ) -> None:
         """Give each distinct message the entry that the lookup held when it was published.
 
-        With ``hours``, only those hours are read and replaced; otherwise the whole archive is.
+        With ``hours``, only those hours are read and replaced; otherwise the whole archive is. The messages are
+        parsed once and staged by hour without a shuffle. Each range of hours is then joined to only the versions
+        that were current during it, and is published when it is done.
         """
         if any(hour.timestamp() % HOUR for hour in hours or ()):
             raise ValueError("name each hour by its start")
@@ -38,16 +45,30 @@ class EnrichedArchive:
         numbers = None if hours is None else sorted({int(hour.timestamp() // HOUR) for hour in hours})
         if numbers is not None:
             messages = _within_hours(messages, numbers)
+        spark = messages.sparkSession
+        with temporary_scope(spark):
+            staged, with_traffic = _staged_by_hour(check_messages(messages, self.fields.key))
+            if numbers is None:
+                numbers = sorted(with_traffic | self.events.partitions(spark) | self.dead_letters.partitions(spark))
+            if len(numbers) <= self.hours_at_once:
+                self._fill(staged, versions, entries, numbers)
+                return
+            entries = stored(entries)
+            for first in range(0, len(numbers), self.hours_at_once):
+                part = numbers[first : first + self.hours_at_once]
+                start, end = (datetime.fromtimestamp(hour * HOUR, UTC) for hour in (part[0], part[-1] + 1))
+                current = entries.where(F.col("upload_id").isin(versions_during(versions, start, end)))
+                self._fill(_within_hours(staged, part), versions, current, part)
+
+    def _fill(self, checked: DataFrame, versions: DataFrame, entries: DataFrame, hours: Sequence[int]) -> None:
+        """Replace some hours of both tables. Copies of a message have the same time, so they meet here."""
         unrepaired = {"repaired_upload_id": F.lit(None).cast("bigint"), "wait_s": F.lit(None).cast("double")}
-        with temporary_scope(messages.sparkSession):
-            checked = pin(check_messages(messages.distinct(), self.fields.key))
-            enriched = attach_entries(with_version_at(accepted(checked), "publish_ts", versions), entries, self.fields)
-            rejects = dead_letters(checked).withColumn("hour_no", period_number("publish_ts", HOUR))
-            writes = [
-                lambda: self.events.replace(enriched.withColumns(unrepaired), numbers),
-                lambda: self.dead_letters.replace(rejects, numbers),
-            ]
-            run_together(messages.sparkSession, writes)
+        with temporary_scope(checked.sparkSession):
+            events = with_version_at(accepted(checked).distinct(), "publish_ts", versions)
+            enriched = attach_entries(events, entries, self.fields).withColumns(unrepaired)
+            rejects = dead_letters(checked.distinct()).withColumn("hour_no", period_number("publish_ts", HOUR))
+            writes = [lambda: self.events.replace(enriched, hours), lambda: self.dead_letters.replace(rejects, hours)]
+            run_together(checked.sparkSession, writes)
 
     def repair(self, periods: DataFrame) -> None:
         """Fill in the misses whose key a later version knows. Only their hours are rewritten.
@@ -65,6 +86,14 @@ class EnrichedArchive:
                 self.events.replace(others.unionByName(retried.where(F.col("hour_no").isin(hours))), hours)
 
 
+def _staged_by_hour(checked: DataFrame) -> tuple[DataFrame, set[int]]:
+    """The rows as a temporary table with a folder per ``hour_no``, and the hours that it has."""
+    spark, path = checked.sparkSession, temporary_path(checked.sparkSession, "staged")
+    checked.write.partitionBy("hour_no").parquet(path)
+    folders = (name for name in files.names_in(spark, path) if name.startswith("hour_no="))
+    return spark.read.schema(checked.schema).parquet(path), {int(name.removeprefix("hour_no=")) for name in folders}
+
+
 def _within_hours(messages: DataFrame, hours: Sequence[int]) -> DataFrame:
     """The messages of some ascending hours; the time range is there for the scan to skip files by."""
     if not hours:

@@ -1,7 +1,11 @@
 """What the batch jobs on lookups and enriched events leave in their tables."""
 
+from datetime import timedelta
+
 from millweir.operators.backfill import EnrichedArchive
 from millweir.plans import enrichment_batches, lookup_maintenance
+from millweir.plans.inputs import lookup_archive
+from millweir.sources.datasets import read_table
 from millweir.sources.tables import VersionedTable
 from tests.odd_tables import odd_rows, write_tables
 from tests.support import assert_rows, at, tuples
@@ -26,6 +30,17 @@ def test_single_hours_give_what_the_whole_backfill_gives_for_them(spark, odd_dir
     assert_rows(some, [row for row in whole if row[1] < at(3_600) or at(7_200) <= row[1] < at(10_800)])
 
 
+def test_a_backfill_in_ranges_equals_one_in_a_single_step_and_empties_stale_hours(spark, odd_dir, tmp_path):
+    lookup, queue = lookup_archive(odd_dir), read_table(spark, odd_dir, "queue_messages")
+    whole, ranged = EnrichedArchive(f"{tmp_path}/whole"), EnrichedArchive(f"{tmp_path}/ranged", hours_at_once=2)
+    long_ago = queue.where(queue.publish_ts < at(3_600)).withColumn("publish_ts", queue.publish_ts - timedelta(days=9))
+    for archive, messages in ((whole, queue), (ranged, long_ago), (ranged, queue)):
+        archive.backfill(messages, lookup.versions(spark), lookup.all_entries(spark))
+    assert whole.events.version(spark) == 1 and ranged.events.version(spark) > 2
+    assert_rows(ranged.events.read(spark), tuples(whole.events.read(spark)))
+    assert_rows(ranged.dead_letters.read(spark), tuples(whole.dead_letters.read(spark)))
+
+
 def test_a_repair_changes_only_the_rows_that_missed_and_only_once(spark, odd_dir, tmp_path):
     enrichment_batches.enrich_backfill_as_of(spark, odd_dir, str(tmp_path))
     events = EnrichedArchive(str(tmp_path)).events
