@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,9 +11,21 @@ from pyspark.sql import functions as F
 from millweir.functions.arrays import count_leading, literal_array
 from millweir.operators.layout import stored
 from millweir.session import shuffle_partitions
+from millweir.sources.scratch import pin
 
 _NOTHING: Mapping[str, Column] = {}
 _EARLIER = (Window.unboundedPreceding, -1)
+# A monotonically increasing id has the row's place in its task in these low bits, and the task above them.
+_PLACE_BITS = 33
+
+
+def with_position(df: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Number the rows from 0 in any order. The sort is distributed, and one count per task is collected."""
+    ordered = pin(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    task = F.shiftright(name, _PLACE_BITS).cast("int")
+    counts = dict(ordered.groupBy(task).count().collect())
+    starts = [0, *accumulate(counts.get(number, 0) for number in range(max(counts, default=0)))]
+    return ordered.withColumn(name, F.get(literal_array(starts, "bigint"), task) + F.col(name) % 2**_PLACE_BITS)
 
 
 def slice_number(df: DataFrame, column: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millweir.operators.joins import as_of_join, latest_per_key, lookup_join
 from millweir.operators.layout import collect_if_small, spread
-from millweir.operators.ordering import scan_groups, slice_number
+from millweir.operators.ordering import scan_groups, slice_number, with_position
 from millweir.session import session_settings
 from tests.support import assert_rows, at, frame, plans_of, tuples
 
@@ -104,3 +104,11 @@ def test_only_small_inputs_are_dealt_out(spark):
 def test_nothing_large_is_collected(spark):
     assert len(collect_if_small(spark.range(5), 5)) == 5
     assert collect_if_small(spark.range(10**12), 5) is None
+
+
+@pytest.mark.parametrize("count", [0, 500])
+def test_positions_run_on_from_task_to_task(spark, count):
+    names = [f"name{number}" for number in range(count)]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        numbered = with_position(frame(spark, zip(names), "name string"), "position", ["name"])
+    assert_rows(numbered, zip(sorted(names), range(count)))
