@@ -2,56 +2,68 @@
 
 Each source gets a budget of words. It is used whole as many times as that allows. For the last, partial epoch its
 documents are put in a hash-random order, their sizes are summed along it, and the order is cut where the sum
-reaches the budget. Only ids and sizes are shuffled.
+reaches the budget. Only ids and sizes are shuffled. The budgets are a table too, so a source can be as fine as a host.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
-from fractions import Fraction
-from itertools import cycle
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millweir.functions.arrays import literal_table
+from millweir.functions.arrays import literal_array, literal_table
 from millweir.llm.documents import ids_and_texts, join_by_id, keeps_only_result, map_slices, one_row_per_id, with_text
 from millweir.llm.texts import Words
-from millweir.operators.layout import collect_if_small
+from millweir.operators.joins import lookup_join
+from millweir.operators.ordering import with_position
 from millweir.session import shuffle_partitions
 from millweir.sources.files import unique_name
-from millweir.sources.scratch import pin
+from millweir.sources.scratch import pin, pin_and_measure
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
+WeightRule = Callable[[DataFrame], DataFrame]
+Weights = Mapping[str | None, float] | DataFrame | WeightRule
 
-MAX_SOURCES = 100_000
 MAX_ROWS_PER_RANGE = 2_000_000
 
+# Unlike those of doubles, sums of decimals don't depend on the order in which tasks finish.
+_WEIGHT = "decimal(28, 12)"
 
-def repeating_weights(*pattern: float) -> Weights:
-    """Weights that are dealt to the sources in their order, starting over when the pattern ends."""
-    return lambda sources: dict(zip(sources, cycle(pattern)))
 
+def repeating_weights(*pattern: float) -> WeightRule:
+    """Deal weights to the sources in code point order, the null source last, starting over when the pattern ends."""
 
-def source_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], total: float, max_epochs: float
-) -> dict[Source, Fraction]:
-    """Share ``total`` by weight. What a source can't give in ``max_epochs`` is shared among the others.
+    def deal(sources: DataFrame) -> DataFrame:
+        numbered = with_position(sources, "position", [F.asc_nulls_last("source")])
+        turn = (F.col("position") % len(pattern)).cast("int")
+        return numbered.withColumn("weight", F.get(literal_array(pattern, "double"), turn)).drop("position")
 
-    A source without a positive weight gets nothing. If all others are used up, the targets sum to less.
+    return deal
+
+
+def tempered_weights(exponent: float) -> WeightRule:
+    """Weigh each source by a power of its size. 1 keeps the corpus's own shares, and less favours small sources."""
+    return lambda sources: sources.withColumn("weight", F.pow("source_size", exponent))
+
+
+def source_targets(sources: DataFrame, total: float, max_epochs: float) -> DataFrame:
+    """Add each source's ``target``: its share of ``total`` by ``weight``, up to ``max_epochs`` of its ``source_size``.
+
+    What a source can't give is shared among the others, with one aggregation per round of sharing. A source without
+    a positive weight gets nothing. If all others are used up, the targets sum to less.
     """
-    weight = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
-    targets = dict.fromkeys(sizes, Fraction(0))
-    words_left, weight_left = Fraction(total), sum(weight.values())
-    for source in sorted(weight, key=lambda source: sizes[source] / weight[source]):
-        targets[source] = min(Fraction(max_epochs) * sizes[source], words_left * weight[source] / weight_left)
-        words_left -= targets[source]
-        weight_left -= weight[source]
-    return targets
+    size, weight = F.col("source_size"), F.greatest(F.col("weight").cast(_WEIGHT), F.lit(0))
+    limit, share, used_up = size * float(max_epochs), F.lit(0.0), -1
+    while True:
+        above = share > limit
+        sums = F.count_if(above), F.sum(F.when(above, size).otherwise(0)), F.sum(F.when(~above, weight))
+        count, exhausted_size, weight_left = sources.agg(*sums).first()
+        if count <= used_up or not weight_left:
+            return sources.withColumn("target", F.least(limit, share))
+        words_left = float(total - max_epochs * exhausted_size)
+        share, used_up = weight.cast("double") * words_left / float(weight_left), count
 
 
 @keeps_only_result
@@ -60,8 +72,9 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how many words of each document a mix of ``total_words``, by default the corpus's size, takes.
 
-    ``weights`` maps each ``source`` to its weight, or is a function that does so given all sources in code point
-    order. The null source is a source like any other and comes last. Over :data:`MAX_SOURCES` are an error.
+    ``weights`` maps each ``source`` to its weight. It may also be a table of ``source`` and ``weight``, in which a
+    source's greatest counts, or a rule that adds ``weight`` to the table of every ``source`` and ``source_size``.
+    Weights count to twelve decimal places. The null source is a source like any other, and not the empty one.
 
     There is one row per document: ``doc_id``, ``size`` in words, ``source_size``, the source's ``target``,
     ``taken`` with repeats counted, and ``source``. The ``taken`` of a source sum to its target rounded down.
@@ -73,7 +86,7 @@ def plan_mix(
     budgets = _budgets(sized, weights, total_words, max_epochs)
 
     key = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11)
-    keyed = sized.join(F.broadcast(budgets), F.col("source").eqNullSafe(F.col("name")))
+    keyed = lookup_join(sized.withColumn("source_key", _source_key()), budgets, ["source_key"], "inner")
     keyed = keyed.withColumns({"key": key, "range": F.floor(key / 2**53 * F.col("ranges"))})
 
     in_last_epoch = F.least("size", F.greatest(F.lit(0), F.col("last_epoch") - F.col("words_before")))
@@ -85,36 +98,38 @@ def _count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.drop_columns("text").append_column("size", pa.array(np.diff(Words.of(batch["text"]).bounds)))
 
 
+def _source_key() -> Column:
+    """A key by which the null source joins too."""
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+
+
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    if isinstance(weights, Mapping):
+        rows = [{"source": source, "weight": weight} for source, weight in weights.items()]
+        weights = literal_table(sources.sparkSession, rows, "source string, weight double")
+    if not isinstance(weights, DataFrame):
+        return weights(sources)
+    by_source = weights.groupBy(_source_key().alias("source_key")).agg(F.max("weight").alias("weight"))
+    return sources.join(by_source, "source_key", "left")
+
+
 def _budgets(sized: DataFrame, weights: Weights, total_words: int | None, max_epochs: float) -> DataFrame:
     """One row per source with its budget, and the number of key ranges that its share of the rows calls for."""
-    found = collect_if_small(sized.groupBy("source").agg(F.sum("size"), F.count("*")), MAX_SOURCES)
-    if found is None:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them before giving them weights")
-    totals = sorted(zip(*found.to_pydict().values()), key=lambda row: (row[0] is None, row[0]))
-    sizes = {source: size for source, size, _ in totals}
-    chosen = weights(list(sizes)) if callable(weights) else weights
-    targets = source_targets(sizes, chosen, sum(sizes.values()) if total_words is None else total_words, max_epochs)
-
-    all_rows = sum(count for _, _, count in totals)
-    per_range = min(MAX_ROWS_PER_RANGE, all_rows / (2 * shuffle_partitions(sized.sparkSession)))
-    rows = []
-    for number, (source, size, count) in enumerate(totals):
-        whole_epochs, last_epoch = divmod(math.floor(targets[source]), max(size, 1))
-        rows.append(
-            {
-                "name": source,
-                "source_no": number,
-                "source_size": size,
-                "target": float(targets[source]),
-                "whole_epochs": whole_epochs,
-                "last_epoch": last_epoch,
-                "ranges": math.ceil(count / per_range),
-            }
-        )
-    schema = """
-        name string, source_no int, source_size bigint, target double, whole_epochs bigint, last_epoch bigint,
-        ranges int"""
-    return literal_table(sized.sparkSession, rows, schema)
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
+    sources = _with_weights(sources.withColumn("source_key", _source_key()), weights)
+    sources, (all_words, all_rows) = pin_and_measure(sources, F.array(F.sum("source_size"), F.sum("rows")))
+    targets = source_targets(sources, (all_words or 0) if total_words is None else total_words, max_epochs)
+
+    per_range = min(MAX_ROWS_PER_RANGE, (all_rows or 1) / (2 * shuffle_partitions(sized.sparkSession)))
+    words, epoch = F.floor("target"), F.greatest("source_size", F.lit(1))
+    return targets.select(
+        "source_key",
+        "source_size",
+        "target",
+        F.call_function("div", words, epoch).alias("whole_epochs"),
+        (words % epoch).alias("last_epoch"),
+        F.ceil(F.col("rows") / per_range).alias("ranges"),
+    )
 
 
 def _with_words_before(keyed: DataFrame) -> DataFrame:
@@ -123,8 +138,8 @@ def _with_words_before(keyed: DataFrame) -> DataFrame:
     The keys are uniform, so equal ranges of them hold equally many rows, and a dominant source is sorted by
     many tasks. One total per range carries the sum from each range to the next.
     """
-    part, earlier = ["source_no", "range"], (Window.unboundedPreceding, -1)
-    across = Window.partitionBy("source_no").orderBy("range").rowsBetween(*earlier)
+    part, earlier = ["source_key", "range"], (Window.unboundedPreceding, -1)
+    across = Window.partitionBy("source_key").orderBy("range").rowsBetween(*earlier)
     within = Window.partitionBy(*part).orderBy("key", "doc_id").rowsBetween(*earlier)
     totals = keyed.groupBy(*part).agg(F.sum("size").alias("words"))
     carried = totals.select(*part, F.coalesce(F.sum("words").over(across), F.lit(0)).alias("carried"))

@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from millweir.functions.arrays import literal_array
 from millweir.llm import jobs
-from millweir.llm.mixing import apply_mix, plan_mix, repeating_weights, source_targets
+from millweir.llm.mixing import apply_mix, plan_mix, repeating_weights, source_targets, tempered_weights
 from millweir.session import session_settings
 from tests.llm.corpus import CLASHING, DOCUMENTS, ODD_TEXTS, documents, prose, with_odd_rows, words_of
 from tests.support import assert_rows, frame, read_rows, tuples
@@ -26,7 +28,8 @@ def reshared(sizes, weights):
     capped = {}
     while True:
         free = {source: weight for source, weight in weights.items() if source not in capped}
-        shares = {s: (sum(sizes.values()) - sum(capped.values())) * w / sum(free.values()) for s, w in free.items()}
+        words, weight = sum(sizes.values()) - sum(capped.values()), sum(free.values())
+        shares = {source: words * own / weight for source, own in free.items()}
         above = {source: 3.0 * sizes[source] for source, share in shares.items() if share > 3 * sizes[source]}
         if not above:
             return capped | shares
@@ -39,7 +42,8 @@ def expected_plan(spark, rows):
         sizes[source] += len(words_of(text))
     ordered = sorted(sizes.keys() - {None}) + [None] * (None in sizes)
     targets = reshared(sizes, {source: (5, 2, 1)[number % 3] for number, source in enumerate(ordered)})
-    keys = dict(tuples(frame(spark, rows, DOCUMENTS).select("doc_id", F.xxhash64("doc_id", F.lit(0)))))
+    ids = spark.range(1).select(F.explode(literal_array([row[0] for row in rows], "bigint")).alias("doc_id"))
+    keys = dict(tuples(ids.select("doc_id", F.xxhash64("doc_id", F.lit(0)))))
     left, taken = {source: math.floor(target) for source, target in targets.items()}, Counter()
     for number, text, source in 3 * sorted(rows, key=lambda row: keys[row[0]] % 2**64):
         words = min(len(words_of(text)), left[source])
@@ -60,6 +64,21 @@ def test_the_sample_is_mixed(spark, sample_dir):
     assert_rows(jobs.source_mix(spark, sample_dir), expected_plan(spark, rows))
 
 
+def test_any_number_of_sources_is_mixed_beside_a_dominant_one(spark, tmp_path):
+    sources = [*(f"host{number}" for number in range(101_000)), *["big"] * 50_000, "", None]
+    rows = [(number, "word " * (1 + number % 4) ** 2, source) for number, source in enumerate(sources)]
+    pd.DataFrame(rows, columns=["doc_id", "text", "source"]).to_parquet(tmp_path / "documents.parquet")
+    assert_rows(jobs.source_mix(spark, str(tmp_path)), expected_plan(spark, rows))
+
+
+def test_weights_come_from_a_table_or_from_the_sizes(spark):
+    docs = frame(spark, [(1, "word " * 100, ""), (2, "word " * 400, None), (3, "word " * 25, "other")], DOCUMENTS)
+    table = frame(spark, [("", 1.0), ("", 3.0), (None, 1.0), ("absent", 9.0)], "source string, weight double")
+    by_table, by_size = (plan_mix(docs, weights, total_words=280) for weights in (table, tempered_weights(0.5)))
+    assert_rows(by_table.select("doc_id", "taken"), [(1, 210), (2, 70), (3, 0)])
+    assert_rows(by_size.select("doc_id", "taken"), [(1, 80), (2, 160), (3, 40)])
+
+
 def test_the_mix_has_exactly_the_words_of_each_budget(spark):
     docs, originals = with_odd_rows(frame(spark, corpus(), DOCUMENTS)), {row[0]: row[1] for row in corpus()}
     mixed = apply_mix(docs, plan_mix(docs, {"big": 1, None: 3}, total_words=4_000))
@@ -78,6 +97,7 @@ def test_a_very_long_document_is_cut_at_its_word(spark):
 
 
 def test_sources_that_cannot_fill_the_total_give_what_they_have(spark):
-    assert source_targets({"a": 1, "b": 10, "c": 5}, {"a": 9, "b": 1, "c": 0}, 100, 2) == {"a": 2, "b": 20, "c": 0}
+    sources = frame(spark, [("a", 1, 9), ("b", 10, 1), ("c", 5, 0)], "source string, source_size bigint, weight int")
+    assert_rows(source_targets(sources, 100, 2).select("source", "target"), [("a", 2.0), ("b", 20.0), ("c", 0.0)])
     assert_rows(plan_mix(documents(spark, []), {}), [])
     assert_rows(plan_mix(documents(spark, [None]), {"web": 1}), [(0, 0, 0, 0.0, 0, "web")])
