@@ -5,7 +5,7 @@ k edits of a passage of m characters shares at least m + 1 - q(k + 1) of its q-g
 neighbouring diagonals. Shared q-grams are counted in such bands, one starting at every diagonal, and only the bands
 that reach the bound are aligned. The filter loses no match.
 
-The benchmark is indexed in blocks of a checked size, each of which is broadcast. The documents are never shuffled.
+The benchmark is indexed in blocks of a checked size, each of which is broadcast and costs one scan of the documents.
 """
 
 from __future__ import annotations
@@ -18,12 +18,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millweir.llm.documents import ids_and_texts, text_function
 from millweir.llm.texts import GOLDEN, LOW_BYTES, eight_bytes_at, offsets, ranges, stretches
-from millweir.operators.layout import spread, with_computed
+from millweir.operators.joins import lookup_join
+from millweir.operators.layout import spread, stored, with_computed
 from millweir.operators.ordering import scan_groups
 from millweir.sources.files import unique_name
 from millweir.sources.scratch import pin, pin_and_measure
@@ -211,19 +213,40 @@ def _blocks(benchmark: DataFrame, max_chars: int) -> Iterator[pa.Table]:
         yield laid_out.where(F.floor((F.col("through") - 1) / max_chars) == block).toArrow()
 
 
-def _search(spark: SparkSession, items: pa.Table, rule: MatchRule) -> Column:
-    index = spark.sparkContext.broadcast(PassageIndex(items["item_id"].to_pylist(), items["text"].to_pylist(), rule))
-    return text_function(spark, lambda texts: index.value.search(texts), _LEAKS)
+def _indexes(benchmark: DataFrame, rule: MatchRule, max_chars: int) -> Iterator[Broadcast[PassageIndex]]:
+    for items in _blocks(benchmark, max_chars):
+        index = PassageIndex(items["item_id"].to_pylist(), items["text"].to_pylist(), rule)
+        yield benchmark.sparkSession.sparkContext.broadcast(index)
+
+
+def _searched(docs: DataFrame, name: str, index: Broadcast[PassageIndex]) -> DataFrame:
+    return with_computed(docs, name, text_function(docs.sparkSession, lambda texts: index.value.search(texts), _LEAKS))
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(F.col("text").cast("string"), 256))
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, name: str, rule: MatchRule, max_block_chars: int) -> DataFrame:
-    """Add each row's leaks. The rows are stored between blocks, so that a task holds one block at a time."""
-    rows = spread(docs).withColumn(name, F.array().cast(_LEAKS))
-    for number, items in enumerate(_blocks(benchmark, max_block_chars)):
-        found = unique_name("found")
-        rows = with_computed(pin(rows) if number else rows, found, _search(docs.sparkSession, items, rule))
-        rows = rows.withColumn(name, F.sort_array(F.concat(name, found))).drop(found)
-    return rows
+    """Add each row's leaks, with one block at a time in any task.
+
+    The first block is searched as the result is read. Each further one is searched beforehand, and only what it
+    finds is stored, under a digest of the text. So the corpus isn't written again for every block.
+    """
+    indexes, digest, more = _indexes(benchmark, rule, max_block_chars), unique_name("digest"), unique_name("more")
+    first, further = next(indexes), []
+    for index in indexes:
+        docs = stored(docs)
+        leaking = _searched(spread(docs.select("text")), more, index).where(F.size(more) > 0)
+        further.append(pin(leaking.select(_text_digest().alias(digest), F.explode(more).alias(more)).distinct()))
+        index.destroy()
+
+    rows, leaks = _searched(spread(docs), name, first), F.col(name)
+    if further:
+        by_text = functools.reduce(DataFrame.unionByName, further).groupBy(digest).agg(F.collect_list(more).alias(more))
+        rows = lookup_join(rows.withColumn(digest, _text_digest()), pin(by_text), [digest])
+        leaks = F.concat(name, F.coalesce(more, F.array()))
+    return rows.withColumn(name, F.sort_array(leaks)).drop(digest, more)
 
 
 def find_contamination(

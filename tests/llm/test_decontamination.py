@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,10 @@ import pytest
 
 from millweir.llm import decontamination, jobs
 from millweir.llm.decontamination import MatchRule, PassageIndex, drop_contaminated, find_contamination
+from millweir.session import session_settings
+from millweir.sources.scratch import temporary_path, temporary_scope
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, with_clashes
-from tests.support import assert_rows, frame, read_rows
+from tests.support import assert_rows, frame, read_rows, stored_text, tuples
 
 ITEMS = "item_id bigint, text string"
 
@@ -73,6 +76,20 @@ def test_leaks_are_located_and_their_documents_dropped(spark, max_block_chars):
     assert_rows(kept, 2 * [(*CLASHING, number, text, "web") for number, text in enumerate(texts) if number > 2])
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["few leaks", "too many to broadcast"])
+def test_blocks_change_no_result_and_do_not_each_copy_the_corpus(spark, threshold):
+    chance = random.Random(9)
+    items, clean = [prose(chance, 25) for _ in range(5)], prose(chance, 40)
+    benchmark = frame(spark, enumerate(items), ITEMS)
+    docs = with_clashes(documents(spark, [clean, " ".join(items), *items, *items[-2:] * 20, *ODD_TEXTS]))
+    in_one_block = tuples(find_contamination(docs, benchmark))
+    assert max(count for _, _, count, _ in in_one_block) == 5
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}), temporary_scope(spark):
+        assert_rows(find_contamination(docs, benchmark, max_block_chars=200), in_one_block)
+        scope = Path(temporary_path(spark, "any")).parent
+        assert stored_text(scope).count(clean) == (threshold == "-1")
+
+
 def test_empty_tables(spark):
     assert_rows(find_contamination(documents(spark, ["a" * 99]), frame(spark, [], ITEMS)), [(0, False, 0, [])])
     assert_rows(find_contamination(documents(spark, []), frame(spark, [(1, "a" * 99)], ITEMS)), [])
