@@ -5,30 +5,33 @@ of the most common words, and classes of all other words by their first and last
 likely as its count in the corpus plus one says, and one count per class is left for unseen words. So the model is a
 proper distribution over texts that knows every word of the corpus, while its dense part has a fixed size.
 
-Words are told apart by their 64-bit hashes.
+:func:`score_documents` trains and scores in one job. To learn from trusted texts once and score other corpora later,
+use :meth:`LanguageModel.train` and :func:`score_with`. Words are told apart by their 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millweir.llm.documents import ids_and_texts, keeps_only_result, map_slices, one_row_per_id
+from millweir.llm.documents import ids_and_texts, keeps_only_result, map_slices, one_row_per_id, working_space
 from millweir.llm.hidden_markov import HiddenMarkov
 from millweir.llm.texts import SLICE_BYTES, Ragged, Words, slices
 from millweir.operators.joins import salted_join
+from millweir.sources import files
 from millweir.sources.scratch import pin
 
 _END, _CLASSES = 0, 1021
 _SEGMENT_SYMBOLS = 256
 _SEED_SYMBOLS = 1000
+_SUMS = "n_tokens bigint, n_known bigint, log_counts double, within_classes double"
 
 
 @dataclass(frozen=True)
@@ -173,46 +176,92 @@ def _rare_word_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg(*sums)
 
 
-@keeps_only_result
-def score_documents(docs: DataFrame, held_out: Column, settings: ModelSettings = ModelSettings()) -> DataFrame:
-    """Train on all documents for which ``held_out`` isn't true, and score every document.
+def _encoded(rows: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    schema = f"doc_id bigint, held_out boolean, symbols binary, {_SUMS}, rare array<bigint>"
+    return pin(map_slices(rows, lambda batch: shared.value.encode(batch), schema))
 
-    ``score`` is the model's log10 probability of the whole text, and ``perplexity`` the same per token.
-    ``base_score`` is the log10 probability under an add-one unigram model, as a yardstick. ``n_tokens`` includes
-    the end, ``n_known`` counts the tokens seen in training, and ``train_tokens`` all training tokens.
 
-    A null or empty text is the end token alone. Without training texts, all symbols are equally likely. Ids are
-    read by :func:`~millweir.llm.documents.one_row_per_id`.
-    """
-    rows = ids_and_texts(one_row_per_id(docs), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    for_training = ~F.col("held_out")
+@dataclass(frozen=True)
+class LanguageModel:
+    """A trained model. ``counts`` is a table of all training words; the other parts have a bounded size."""
+
+    counts: DataFrame
+    vocabulary: _Vocabulary
+    chain: HiddenMarkov
+
+    @classmethod
+    def train(cls, docs: DataFrame, path: str, settings: ModelSettings = ModelSettings()) -> LanguageModel:
+        """Learn from all documents, as :func:`score_documents` does, and keep the model in a new folder."""
+        spark = docs.sparkSession
+        with working_space(spark):
+            model, _ = _fit(docs, F.lit(False), settings)
+            model.counts.write.parquet(f"{path}/counts")
+        content = {"settings": asdict(settings), "texts": model.vocabulary.texts, "chain": model.chain.table.tolist()}
+        files.write_json(spark, f"{path}/model.json", content)
+        return cls.load(spark, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that :meth:`train` finished at ``path``."""
+        content, counts = files.read_json(spark, f"{path}/model.json"), spark.read.parquet(f"{path}/counts")
+        vocabulary = _Vocabulary.of(counts, content["texts"], ModelSettings(**content["settings"]))
+        return cls(counts, vocabulary, HiddenMarkov(np.array(content["chain"])))
+
+
+def _marked(docs: DataFrame, held_out: Column) -> DataFrame:
+    return ids_and_texts(one_row_per_id(docs), F.coalesce(held_out, F.lit(False)).alias("held_out"))
+
+
+def _fit(docs: DataFrame, held_out: Column, settings: ModelSettings) -> tuple[LanguageModel, DataFrame]:
+    """The model of the documents that aren't held out, and all documents in its symbols."""
+    rows, for_training = _marked(docs, held_out), ~F.col("held_out")
     counts = _word_counts(rows.where(for_training).select("text"))
     vocabulary = _Vocabulary.of(counts, rows.where(for_training).count(), settings)
+    encoded = _encoded(rows, vocabulary)
+    return LanguageModel(counts, vocabulary, _baum_welch(encoded.where(for_training), vocabulary, settings)), encoded
+
 
-    context = docs.sparkSession.sparkContext
-    shared_vocabulary = context.broadcast(vocabulary)
-    sums = "n_tokens bigint, n_known bigint, log_counts double, within_classes double"
-    schema = f"doc_id bigint, held_out boolean, symbols binary, {sums}, rare array<bigint>"
-    encoded = pin(map_slices(rows, lambda batch: shared_vocabulary.value.encode(batch), schema))
-    model = context.broadcast(_baum_welch(encoded.where(for_training), vocabulary, settings))
+def _scores(model: LanguageModel, encoded: DataFrame) -> DataFrame:
+    chain = encoded.sparkSession.sparkContext.broadcast(model.chain)
 
     def forward(batch: pa.RecordBatch) -> pa.RecordBatch:
-        likelihoods = model.value.log10_likelihoods(Ragged.of_bytes(batch["symbols"], "<u2"))
+        likelihoods = chain.value.log10_likelihoods(Ragged.of_bytes(batch["symbols"], "<u2"))
         return batch.drop_columns("symbols").append_column("of_symbols", pa.array(likelihoods))
 
-    schema = f"doc_id bigint, held_out boolean, {sums}, of_symbols double"
+    schema = f"doc_id bigint, held_out boolean, {_SUMS}, of_symbols double"
     scored = map_slices(encoded.drop("rare"), forward, schema, "symbols", 4 * SLICE_BYTES)
-    rare_sums = _rare_word_sums(encoded, counts)
+    rare_sums = _rare_word_sums(encoded, model.counts)
     scored = scored.join(rare_sums, "doc_id", "left").fillna(0, ["rare_known", "rare_log_counts"])
-    unigram_total = float(np.log10(vocabulary.tokens + vocabulary.distinct + 1))
+    unigram_total = float(np.log10(model.vocabulary.tokens + model.vocabulary.distinct + 1))
     score = F.col("of_symbols") + F.col("within_classes") + F.col("rare_log_counts")
     return scored.select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.col("rare_known")).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens"),
+        F.lit(model.vocabulary.tokens).cast("bigint").alias("train_tokens"),
         (F.col("log_counts") + F.col("rare_log_counts") - F.col("n_tokens") * unigram_total).alias("base_score"),
         score.alias("score"),
         F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
     )
+
+
+@keeps_only_result
+def score_documents(docs: DataFrame, held_out: Column, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """Train on all documents for which ``held_out`` isn't true, and score every document.
+
+    ``score`` is the model's log10 probability of the whole text, and ``perplexity`` the same per token.
+    ``base_score`` is the log10 probability under an add-one unigram model, as a yardstick. ``n_tokens`` includes
+    the end, ``n_known`` counts the tokens seen in training, and ``train_tokens`` all training tokens.
+
+    A null or empty text is the end token alone. Without training texts, all symbols are equally likely. Ids are
+    read by :func:`~millweir.llm.documents.one_row_per_id`.
+    """
+    return _scores(*_fit(docs, held_out, settings))
+
+
+@keeps_only_result
+def score_with(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Score any documents with a trained model: the rows of :func:`score_documents`, without ``held_out``."""
+    return _scores(model, _encoded(_marked(docs, F.lit(True)), model.vocabulary)).drop("held_out")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millweir.llm import jobs
 from millweir.llm.hidden_markov import HiddenMarkov
-from millweir.llm.language_model import ModelSettings, score_documents
+from millweir.llm.language_model import LanguageModel, ModelSettings, score_documents, score_with
 from millweir.llm.texts import Ragged, offsets
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, with_odd_rows, words_of
 from tests.support import assert_rows, read_rows, tuples
@@ -97,6 +97,16 @@ def test_word_order_is_learned_from_the_training_texts_alone(spark):
     assert scores == pytest.approx(without, rel=1e-5)
 
 
+def test_a_stored_model_scores_new_texts_as_if_they_had_been_held_out(spark, tmp_path):
+    chance, settings = random.Random(15), ModelSettings(states=2, iterations=1, broadcast_words=20)
+    docs = documents(spark, [*ODD_TEXTS, *(f"the cat {prose(chance, 5)} one end" for _ in range(40))])
+    is_new = F.col("doc_id") < 15
+    LanguageModel.train(docs.where(~is_new), str(tmp_path), settings)
+    later = score_with(with_odd_rows(docs.where(is_new)), LanguageModel.load(spark, str(tmp_path)))
+    at_once = score_documents(docs, is_new, settings).where("held_out").drop("held_out")
+    assert np.array(sorted(tuples(later))) == pytest.approx(np.array(sorted(tuples(at_once))), rel=1e-5)
+
+
 def test_no_training_texts_and_no_texts(spark):
     settings = ModelSettings(states=2, iterations=1)
     (row,) = score_documents(documents(spark, ["a b"]), F.lit(True), settings).collect()
