@@ -43,6 +43,11 @@ def ids_and_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), *more)
 
 
+def path_of(docs: DataFrame) -> Column:
+    """The documents' ``path`` as a string, which is null if they have no such column."""
+    return (F.col("path") if "path" in docs.columns else F.lit(None)).cast("string").alias("path")
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The documents that ids can refer to.
 

@@ -26,7 +26,30 @@ NAMES = {
     "Unlicense": ["Unlicense"],
 }
 
-# The sentences in which they cite them.
+# The titles with which the full texts of the long licences begin.
+TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC-BY-4.0": "Attribution 4.0 International",
+    "CC-BY-NC-4.0": "Attribution-NonCommercial 4.0 International",
+    "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives 4.0 International",
+    "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike 4.0 International",
+    "CC-BY-ND-4.0": "Attribution-NoDerivatives 4.0 International",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0 International",
+    "CC0-1.0": "Creative Commons Legal Code, CC0 1.0 Universal",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License, Version 1.1",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
+}
+
+# The sentences in which people cite a name.
 PHRASINGS = ["Licensed under {}.", "Released under the {}.", "This work is licensed under the {}."]
 
 _GNU_NOTICE = """

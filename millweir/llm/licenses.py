@@ -6,31 +6,40 @@ and pairs of words. Equal notices are matched once. Everything here is built-in
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millweir.functions.arrays import bind, literal_table
-from millweir.llm.documents import ids_and_texts, keeps_only_result
-from millweir.llm.license_texts import standard_texts
+from millweir.llm.documents import ids_and_texts, keeps_only_result, path_of
+from millweir.llm.license_texts import TITLES, standard_texts
 from millweir.operators.joins import lookup_join
 from millweir.operators.layout import spread, with_computed
 from millweir.sources.scratch import pin, pin_and_measure
 
 MIN_SIMILARITY = 0.45
+# Titles of different versions have most of their words in common, so they must match more closely.
+MIN_TITLE_SIMILARITY = 0.8
 
 # The names of licence files, and the word stems by which a line or comment speaks of a licence.
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][^.]*)?(\.(txt|md|rst|lesser|lib))?$"
 _CUES = ("licens", "licenc", "rights reserved", "public domain", "redistribut", "permission", "warrant")
 # A line break, unless a comment goes on after it.
 _BLOCK_END = r"\n(?![ \t]*+(?:#|//|\*|--|;))"
+# The first two lines that aren't blank.
+_TITLE = r"^\s*+[^\n]*+\s*+[^\n]*+"
 # Who holds a copyright says nothing about the terms.
 _HOLDER = r"copyright (?:\(c\)|©|\d{4})[^\n]*?(?=all rights|licen[cs]ed|\n|$)"
 
 
+def _as_templates(spark: SparkSession, texts: Iterable[tuple[str, str]]) -> DataFrame:
+    return literal_table(spark, [{"license": key, "text": text} for key, text in texts], "license string, text string")
+
+
 def standard_templates(spark: SparkSession) -> DataFrame:
     """``license`` and ``text`` of the built-in templates."""
-    rows = [{"license": key, "text": text} for key, text in standard_texts()]
-    return literal_table(spark, rows, "license string, text string")
+    return _as_templates(spark, standard_texts())
 
 
 def read_templates(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,6 +101,18 @@ def _best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     return best.select("notice_key", "best.license", (-F.col("best.by")).alias("similarity"))
 
 
+def _recognised(notices: DataFrame, templates: DataFrame | None, min_similarity: float) -> DataFrame:
+    """The ``license`` and ``similarity`` of each notice that is close enough to a template, or to a built-in title."""
+    spark, similarity = notices.sparkSession, F.col("similarity")
+    if templates is not None:
+        return _best_templates(notices, templates).where(similarity >= min_similarity)
+    titles = notices.where("is_license_file").withColumn("text", F.regexp_substr("text", F.lit(_TITLE)))
+    by_title = _best_templates(titles, _as_templates(spark, TITLES.items())).where(similarity >= MIN_TITLE_SIMILARITY)
+    matches = _best_templates(notices, standard_templates(spark)).unionByName(by_title)
+    best = F.min_by("license", F.struct(-similarity, "license")).alias("license"), F.max(similarity).alias("similarity")
+    return matches.where(similarity >= min_similarity).groupBy("notice_key").agg(*best)
+
+
 def _inherited(matched: DataFrame) -> DataFrame:
     """Per ``directory`` that has one, the ``nearest`` licence file in or above it."""
     rank = F.struct(F.col("own.license").isNull(), -F.col("own.similarity"), "path")
@@ -112,18 +133,19 @@ def scan_licenses(
     """One row per input row: ``doc_id``, ``path``, ``license``, ``similarity``, ``declared_in`` and ``origin``.
 
     ``docs`` has a ``path`` with slashes, which starts with the repository where there are several. ``templates``
-    has ``license`` and ``text``, with any number of texts per licence. The built-in ones know the long licences
-    by their notices only; add their full texts with :func:`read_templates`.
+    has ``license`` and ``text``, with any number of texts per licence. The built-in ones know a long licence by
+    its notice, and in a licence file also by its title, so they don't see changes to the terms below that.
+    To compare full texts, give them with :func:`read_templates`.
 
     ``origin`` is ``own`` if the file's notice has a cosine of ``min_similarity`` or more to a template. Otherwise
     the nearest directory with a licence file decides, by its best matching one: the origin is ``inherited``, or
     ``unrecognised`` with a null licence if that file matches nothing, since terms further up then don't apply.
     Without any it is ``none``.
 
-    A null or empty text has no notice, and a null path inherits nothing. Null and repeated ids or paths are
-    scanned like any other row.
+    A null or empty text has no notice, and a null or absent path inherits nothing. Null and repeated ids or
+    paths are scanned like any other row.
     """
-    rows = spread(ids_and_texts(docs, F.col("path").cast("string").alias("path")))
+    rows = spread(ids_and_texts(docs, path_of(docs)))
     rows = rows.withColumn("parts", F.filter(F.split("path", "/"), lambda part: ~part.isin("", ".")))
     rows = rows.withColumns(
         {
@@ -134,10 +156,9 @@ def scan_licenses(
     rows = with_computed(rows, "notice", _notice(F.col("text"), F.col("is_license_file")))
     found = pin(rows.drop("text", "parts").withColumn("notice_key", F.unhex(F.md5("notice"))))
 
-    with_notice = found.where(F.col("notice_key").isNotNull())
-    notices = with_notice.groupBy("notice_key").agg(F.first("notice").alias("text"))
-    best = _best_templates(notices, standard_templates(docs.sparkSession) if templates is None else templates)
-    recognised = pin(best.where(F.col("similarity") >= min_similarity))
+    by_notice = found.where(F.col("notice_key").isNotNull()).groupBy("notice_key")
+    notices = pin(by_notice.agg(F.first("notice").alias("text"), F.max("is_license_file").alias("is_license_file")))
+    recognised = pin(_recognised(notices, templates, min_similarity))
     own = F.struct("license", "similarity", F.col("path").alias("declared_in")).alias("own")
     matched = lookup_join(found.drop("notice"), recognised, ["notice_key"])
     matched = pin(matched.select("doc_id", "path", "directory", "is_license_file", own))

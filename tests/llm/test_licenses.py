@@ -1,6 +1,7 @@
 """Licence matching and inheritance. The projects and copyright holders are made up."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
@@ -10,7 +11,7 @@ import pytest
 
 from millweir.llm.license_texts import TEXTS
 from millweir.llm.licenses import read_templates, scan_licenses
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import assert_rows, frame
 
 FILES = "doc_id bigint, path string, text string"
@@ -72,5 +73,29 @@ def test_similarity_is_the_tf_idf_cosine_and_ties_go_by_name(spark, tmp_path):
         assert row.similarity == pytest.approx(sum(weight * template.get(term, 0) for term, weight in notice.items()))
 
 
+def test_a_long_licence_file_is_known_by_its_title_but_an_unknown_version_is_not(spark):
+    titles = {
+        "\n     Apache License\n   Version 2.0, January 2004": "Apache-2.0",
+        "GNU GENERAL PUBLIC LICENSE\r\n  Version 2, June 1991\r": "GPL-2.0",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": "GPL-3.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": "LGPL-3.0",
+        "Mozilla Public License Version 2.0\n=====": "MPL-2.0",
+        "Attribution-NonCommercial-ShareAlike 4.0 International\n\n=====": "CC-BY-NC-SA-4.0",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 1, February 1989": None,
+        "Our own terms\n\nRead them.\nApache License\nVersion 2.0, January 2004": None,
+    }
+    # The terms below the titles are made up.
+    terms = prose(random.Random(20), 3_000)
+    licence_files = [(None, f"{number}/LICENSE", f"{title}\n\n{terms}") for number, title in enumerate(titles)]
+    sources = [(number, f"{number}/src/x.py", "pass") for number in range(len(titles))]
+    scanned = scan_licenses(frame(spark, licence_files + sources, FILES)).dropna(subset="doc_id")
+    assert_rows(scanned.select("doc_id", "license"), enumerate(titles.values()))
+
+
+def test_documents_without_paths_have_only_their_own_notices(spark):
+    scanned = scan_licenses(documents(spark, ["Released under the MIT License.", "pass"]))
+    assert_rows(scanned.select("doc_id", "license", "origin"), [(0, "MIT", "own"), (1, None, "none")])
+
+
 def test_no_files(spark):
     assert_rows(scan_licenses(frame(spark, [], FILES)), [])
