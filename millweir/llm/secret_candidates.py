@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millweir.llm.documents import ids_and_texts, text_function
+from millweir.llm.documents import ids_and_texts, path_of, text_function
 from millweir.operators.layout import spread
 
 CONTEXT_CHARS = 60
@@ -77,8 +77,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     of 20 or more token characters that aren't a plain word. Of overlapping ones, the first kind stays. ``path`` is
     null if the documents have none. Null and empty texts have no candidates; every row is searched, whatever its id.
     """
-    path = F.col("path") if "path" in docs.columns else F.lit(None)
-    rows = spread(ids_and_texts(docs, path.cast("string").alias("path")))
+    rows = spread(ids_and_texts(docs, path_of(docs)))
     candidates = text_function(docs.sparkSession, _in_texts, f"array<struct<{_FIELDS}>>")
     return rows.select("doc_id", "path", F.inline(candidates))
 

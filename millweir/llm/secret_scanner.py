@@ -11,10 +11,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millweir.functions.spans import replace_spans
+from millweir.llm.documents import path_of, with_text
 from millweir.llm.secret_candidates import COMMON_WORDS, context_clues, find_candidates, shape_features, words_in
-from millweir.operators.layout import cached
+from millweir.operators.joins import lookup_join
+from millweir.operators.layout import cached, stored
 from millweir.session import ship_package
 from millweir.sources import files
+from millweir.sources.scratch import pin
 
 MAX_TRAINING_FINDINGS = 20_000
 
@@ -80,6 +84,19 @@ class SecretScanner:
         verdict = probability.alias("probability"), (probability >= threshold).alias("is_secret")
         return candidates.select("doc_id", "path", "kind", "start_pos", "end_pos", *verdict)
 
+    def redact(self, docs: DataFrame, threshold: float = 0.5, mask: str = "[secret]") -> DataFrame:
+        """The same rows and columns, with ``mask`` for every value that :meth:`scan` takes for a secret.
+
+        The places are joined back by a hash of path and text, so null and repeated ids are masked like any other
+        row, and a file with very many copies is split over tasks. A null text stays null.
+        """
+        key, spans = files.unique_name("file"), files.unique_name("spans")
+        keyed = stored(docs).withColumn(key, F.xxhash64(path_of(docs), "text"))
+        secrets = self.scan(keyed.withColumn("doc_id", F.col(key)), threshold).where("is_secret")
+        places = F.sort_array(F.collect_set(F.struct("start_pos", "end_pos"))).alias(spans)
+        rows = lookup_join(keyed, pin(secrets.groupBy(F.col("doc_id").alias(key)).agg(places)), [key])
+        return with_text(rows, replace_spans(F.col("text"), F.col(spans), lambda value: F.lit(mask))).drop(key, spans)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the scanner to a new folder."""
         if self.forest is not None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millweir.llm.secret_candidates import COMMON_WORDS, find_candidates, shape_features
 from millweir.llm.secret_scanner import SecretScanner
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_rows, frame, stored_text, tuples
 
 FILES = "doc_id bigint, path string, text string"
@@ -61,8 +61,22 @@ def test_the_forest_removes_false_alarms_in_unseen_files_and_can_be_stored(spark
     assert scanner.scan(frame(spark, [(None, None, training[1][2]), (None, None, None)], FILES)).count() == 1
     assert_rows(scanner.scan(frame(spark, [], FILES)), [])
 
+    redacted = scanner.redact(frame(spark, judged_files(16, 300), FILES))
+    assert_rows(redacted.select("doc_id", F.col("text").contains("[secret]")), verdicts)
+
 
 def test_without_verdicts_of_both_kinds_nothing_is_ruled_out(spark):
     files = frame(spark, judged_files(17, 4), FILES)
     findings = find_candidates(files).withColumn("is_secret", F.when(F.col("doc_id") == 0, False))
     assert_rows(SecretScanner.train(findings).scan(files).select("probability", "is_secret"), 4 * [(1.0, True)])
+
+
+def test_redaction_masks_each_row_whatever_its_id(spark, no_broadcast):
+    cases = {
+        "🙂 token = made-up-1 and db://me:made-up@db.example": "🙂 token = [secret] and db://me:[secret]@db.example",
+        "pwd: made-up-2": "pwd: [secret]",
+        **{text: text for text in ODD_TEXTS},
+    }
+    docs = with_clashes(documents(spark, 2 * [*cases])).withColumn("doc_id", F.lit(None).cast("bigint"))
+    assert_rows(SecretScanner().redact(docs), 2 * [(*CLASHING, None, text, "web") for text in cases.values()])
+    assert_rows(SecretScanner().redact(documents(spark, [])), [])
