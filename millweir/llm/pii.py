@@ -11,11 +11,11 @@ from __future__ import annotations
 import itertools
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millweir.functions.arrays import bind
@@ -23,7 +23,7 @@ from millweir.functions.spans import replace_spans, without_overlaps
 from millweir.llm.documents import ids_and_texts, with_text
 from millweir.llm.pii_patterns import KINDS, SPANS, candidate_spans, may_hold_data, rule_spans
 from millweir.operators.layout import spread, with_computed
-from millweir.sources.files import unique_name
+from millweir.sources.files import read_json, unique_name, write_json
 from millweir.sources.scratch import pin
 
 MAX_TRAINING_TEXTS = 5_000
@@ -114,6 +114,15 @@ class PiiModel:
         histogram = by_percent.agg(F.sum("label").alias("right"), F.count("*").alias("taken")).collect()
         return cls(sigmoid.format(margin), _thresholds(histogram, min_precision))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file."""
+        write_json(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PiiModel:
+        """Read a saved model. Its SQL runs in your session, so load only files that you trust."""
+        return cls(**read_json(spark, path))
+
     def selected(self, candidates: str) -> Column:
         """Of the column of that name, the spans that reach their threshold and beat every such span they overlap."""
         chances = F.expr(f"transform({candidates}.features, features -> {self.probability_sql})")

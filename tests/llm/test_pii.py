@@ -96,6 +96,12 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark, model
     assert_rows(redacted, [(*CLASHING, None, text, "web") for text in cases.values()])
 
 
+def test_a_saved_model_comes_back_the_same(spark, tmp_path):
+    model = PiiModel("IF(features[0] <= 0.5D, 0.1D, 0.9D)", {"email": 0.57})
+    model.save(spark, f"{tmp_path}/model.json")
+    assert PiiModel.load(spark, f"{tmp_path}/model.json") == model
+
+
 def test_no_marks_and_no_documents(spark, letters):
     assert PiiModel.train(letters.limit(0)) == PiiModel()
     assert_rows(find_personal_data(documents(spark, [])), [])
