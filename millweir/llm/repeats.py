@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millweir.functions.arrays import bind
-from millweir.llm.documents import ids_and_texts, join_by_id, keeps_only_result, one_row_per_id
+from millweir.llm.documents import ids_and_texts, join_by_id, keeps_only_result, one_row_per_id, with_text
 from millweir.llm.suffix_index import Sampling, SuffixIndex
 from millweir.llm.texts import SLICE_BYTES, Ragged, first_occurrences, offsets, ranges, stretches, substrings
 from millweir.operators.joins import lookup_join
-from millweir.sources.files import OwnFolder
+from millweir.sources.files import OwnFolder, unique_name
 from millweir.sources.scratch import pin, pin_and_measure, temporary_path
 
 MAX_GROUP_PIECES = 1000
@@ -186,20 +186,33 @@ def repeated_spans_of_batch(batch: DataFrame, earlier: DataFrame, index: SuffixI
     return spans.join(batch.select("doc_id"), "doc_id", "semi")
 
 
+def _without(data: Column, spans: Column) -> Column:
+    """The bytes outside the spans, as a string."""
+    begins, ends = F.array_prepend(spans["end_pos"], 0), F.array_append(spans["start_pos"], F.octet_length(data))
+    return F.array_join(F.zip_with(begins, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string")), "")
+
+
+def _whole_characters(data: Column, spans: Column) -> Column:
+    """The spans without the UTF-8 characters that they cover only in part."""
+
+    def moved(span: Column, edge: str, step: int) -> Column:
+        places = F.sequence(span[edge], span[edge] + 3 * step)
+        between_characters = F.filter(places, lambda at: ~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf"))
+        return between_characters[0].alias(edge)
+
+    return F.transform(spans, lambda span: F.struct(moved(span, "start_pos", 1), moved(span, "end_pos", -1)))
+
+
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, the ``kept`` bytes and the ``spans``.
 
-    A span can end inside a character; ``make_valid_utf8`` turns ``kept`` into a text. A null text keeps no bytes.
+    A span can end inside a character; :func:`remove_spans` gives valid texts. A null text keeps no bytes.
     """
     rows = join_by_id(ids_and_texts(one_row_per_id(docs)), spans, "left")
     rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
     size, removed = F.octet_length("text").cast("bigint"), F.col("spans")
-
-    def without_spans(data: Column) -> Column:
-        begins, ends = F.array_prepend(removed["end_pos"], 0), F.array_append(removed["start_pos"], size)
-        return F.array_join(F.zip_with(begins, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string")), "")
-
-    kept = F.when(F.size(removed) > 0, bind(F.col("text").cast("binary"), without_spans)).otherwise(F.col("text"))
+    shortened = bind(F.col("text").cast("binary"), lambda data: _without(data, removed))
+    kept = F.when(F.size(removed) > 0, shortened).otherwise(F.col("text"))
     nothing = F.lit(0).cast("bigint")
     lost = F.aggregate(removed, nothing, lambda total, span: total + span["end_pos"] - span["start_pos"])
     return rows.select(
@@ -210,3 +223,15 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         kept.cast("binary").alias("kept"),
         "spans",
     )
+
+
+def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The documents with all their columns, and without the :func:`repeated_spans` in their texts.
+
+    A character that a span covers only in part stays whole. A document that repeats in full is left with an empty
+    text, and a null text stays null. Ids are read by :func:`~millweir.llm.documents.one_row_per_id`.
+    """
+    name, text = unique_name("spans"), F.col("text")
+    rows = join_by_id(one_row_per_id(docs), spans.select("doc_id", F.col("spans").alias(name)), "left")
+    shortened = bind(text.cast("binary"), lambda data: _without(data, _whole_characters(data, F.col(name))))
+    return with_text(rows, F.when(F.array_size(name) > 0, shortened).otherwise(text)).drop(name)

@@ -7,9 +7,9 @@ import re
 import pytest
 
 from millweir.llm import jobs
-from millweir.llm.repeats import cut_spans, repeated_spans, repeated_spans_of_batch
+from millweir.llm.repeats import cut_spans, remove_spans, repeated_spans, repeated_spans_of_batch
 from millweir.llm.suffix_index import Sampling, SuffixIndex
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_rows
+from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, with_odd_rows
 from tests.support import assert_rows, plans_of, read_rows
 
 
@@ -70,6 +70,16 @@ def test_batches_meet_all_earlier_levels_which_merge_like_a_counter(spark, tmp_p
     assert "Exchange" not in plans_of(older.hint("merge").join(newer, ["prefix", "salt"]))
 
 
+def test_removing_spans_keeps_other_columns_and_parts_no_character(spark):
+    passage = prose(random.Random(21), 40)
+    # In UTF-8, é and © end in the same byte, and the two faces begin with the same three.
+    first = f"é{passage}🙂"
+    cases = [(first, first), (f"©{passage}🙃", "©🙃"), (first, ""), (None, None), ("", ""), ("short", "short")]
+    docs = with_odd_rows(documents(spark, [text for text, _ in cases]))
+    expected = [(*CLASHING, number, left, "web") for number, (_, left) in enumerate(cases)]
+    assert_rows(remove_spans(docs, repeated_spans(docs, batches=1)), expected)
+
+
 def test_no_documents_and_impossible_sampling(spark):
     check(spark, [])
     with pytest.raises(ValueError):
