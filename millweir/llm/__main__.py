@@ -16,16 +16,20 @@ _REPORTS = (
     jobs.repeated_passages,
     jobs.benchmark_leaks,
     jobs.personal_data,
+    jobs.licenses,
+    jobs.secret_candidates,
+    jobs.secrets,
     jobs.language_model_scores,
     jobs.source_mix,
 )
+_REWRITES = (jobs.without_repeated_passages, jobs.without_personal_data, jobs.without_secrets)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name. ``token_ids`` writes a token store, and the others a Parquet table."""
     parser = argparse.ArgumentParser(prog="python -m millweir.llm", description="Prepare a corpus for training.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in (*_REPORTS, jobs.token_ids):
+    for job in (*_REPORTS, *_REWRITES, jobs.token_ids):
         command = commands.add_parser(job.__name__, help=job.__doc__.splitlines()[0])
         command.add_argument("data_dir", help="the folder that holds documents.parquet")
         command.add_argument("output", help="a new folder for the result")

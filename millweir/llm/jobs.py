@@ -12,10 +12,13 @@ from millweir.llm.decontamination import find_contamination
 from millweir.llm.documents import read_corpus_table
 from millweir.llm.jaccard import near_duplicate_groups
 from millweir.llm.language_model import score_documents
+from millweir.llm.licenses import scan_licenses
 from millweir.llm.mixing import plan_mix, repeating_weights
-from millweir.llm.pii import PiiModel, find_personal_data
+from millweir.llm.pii import PiiModel, find_personal_data, redact
 from millweir.llm.quality import assess
-from millweir.llm.repeats import cut_spans, repeated_spans
+from millweir.llm.repeats import cut_spans, remove_spans, repeated_spans
+from millweir.llm.secret_candidates import find_candidates
+from millweir.llm.secret_scanner import SecretScanner
 from millweir.llm.token_store import write_token_store
 from millweir.sources.scratch import output_folder
 
@@ -62,6 +65,39 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, with everything cut out that repeats 100 bytes or more of earlier text."""
+    docs = read_corpus_table(spark, data_dir)
+    return remove_spans(docs, repeated_spans(docs))
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence, by its own notice or, if it has a ``path``, by the nearest licence file."""
+    return scan_licenses(read_corpus_table(spark, data_dir))
+
+
+def secret_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Possible credentials, with their values in the clear, for people to judge.
+
+    Some of these rows, with a boolean ``is_secret`` added, make the table ``judged_findings``.
+    """
+    return find_candidates(read_corpus_table(spark, data_dir))
+
+
+def _trained_scanner(spark: SparkSession, data_dir: str) -> SecretScanner:
+    return SecretScanner.train(read_corpus_table(spark, data_dir, "judged_findings"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every possible credential, with the verdict of a forest that learns from ``judged_findings``."""
+    return _trained_scanner(spark, data_dir).scan(read_corpus_table(spark, data_dir))
+
+
+def without_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, with a mask for every credential that the job ``secrets`` confirms."""
+    return _trained_scanner(spark, data_dir).redact(read_corpus_table(spark, data_dir))
+
+
 def marked_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``customer_letters`` as training rows for :class:`~millweir.llm.pii.PiiModel`."""
     kinds = F.create_map(*(F.lit(name) for pair in MARKED_KINDS.items() for name in pair))
@@ -89,6 +125,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, digest, listed("spans").alias("spans"))
 
 
+def without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, with a mask for everything that the job ``personal_data`` finds."""
+    return redact(read_corpus_table(spark, data_dir), PiiModel.train(marked_letters(spark, data_dir)))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of each document, what the line rules remove from it, and whether it is kept."""
     return assess(read_corpus_table(spark, data_dir)).drop("clean_text")

@@ -1,6 +1,7 @@
 """Running corpus jobs by name."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from millweir.llm import jobs
 from millweir.llm.__main__ import main
@@ -27,3 +28,13 @@ def test_token_ids_are_written_as_a_store(spark, corpus_dir):
 
 def test_two_stores_of_the_same_documents_are_reported_alike(spark, corpus_dir):
     assert_rows(jobs.token_ids(spark, corpus_dir), tuples(jobs.token_ids(spark, corpus_dir)))
+
+
+def test_candidates_are_listed_then_judged_then_masked(spark, tmp_path):
+    # The password is made up.
+    documents(spark, ["password = made-up-1", "Nothing here."]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["secret_candidates", str(tmp_path), f"{tmp_path}/candidates"], spark)
+    judged = spark.read.parquet(f"{tmp_path}/candidates").withColumn("is_secret", F.lit(True))
+    judged.write.parquet(f"{tmp_path}/judged_findings.parquet")
+    main(["without_secrets", str(tmp_path), f"{tmp_path}/masked"], spark)
+    assert_rows(spark.read.parquet(f"{tmp_path}/masked").select("text"), [("password = [secret]",), ("Nothing here.",)])
