@@ -68,18 +68,19 @@ def few_keys(rows: DataFrame, key: str) -> list[str] | None:
     return found if len(found) <= MAX_PUSHED_KEYS and None not in found else None
 
 
-def narrowed_to_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+def narrowed_to_keys(table: DataFrame, rows: DataFrame, key: str, small_bytes: int = 0) -> DataFrame:
     """All of a table's rows whose string ``key`` is in ``rows``, and perhaps others. The table isn't shuffled.
 
     Without any key nothing is read. A few keys become a filter by which the scan skips files and row groups.
-    The hashes of up to :data:`MAX_BROADCAST_KEY_HASHES` are broadcast. Beyond that the table stays whole.
+    The hashes of up to :data:`MAX_BROADCAST_KEY_HASHES` are broadcast. Beyond that the table stays whole, as
+    does one of at most ``small_bytes``, which costs less to read than many keys do to count and send.
     """
-    if estimated_bytes(table) == 0:
+    if (size := estimated_bytes(table)) == 0:
         return table
     if (few := few_keys(rows, key)) is not None:
         return table.where(is_among(F.col(key).cast("string"), few))
-    is_bounded = rows.select(key).distinct().count() <= MAX_BROADCAST_KEY_HASHES
-    return _narrowed(table, rows, [key]) if is_bounded else table
+    pays = size > small_bytes and rows.select(key).distinct().count() <= MAX_BROADCAST_KEY_HASHES
+    return _narrowed(table, rows, [key]) if pays else table
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -13,6 +13,7 @@ from millweir.operators.joins import latest_per_key, lookup_join, narrowed_to_ke
 from millweir.operators.lookups import LookupFields, attach_entries, merge_table_row
 from millweir.operators.protection import Tokenizer
 from millweir.operators.remote import UNREACHABLE, NameService, cache_key, with_answer
+from millweir.session import broadcast_threshold
 from millweir.sources.tables import BatchTable
 from millweir.streaming.cache import SEED_BATCH, KeyCache
 from millweir.streaming.enrichment import Enrich
@@ -47,7 +48,8 @@ class WarehouseTable:
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The winning rows of at least these keys. A few keys are pushed into the scan, and none skip it."""
-        wanted = narrowed_to_keys(self.read(keys.sparkSession), keys, self.key)
+        spark = keys.sparkSession
+        wanted = narrowed_to_keys(self.read(spark), keys, self.key, small_bytes=broadcast_threshold(spark))
         return latest_per_key(wanted, [self.key], self.newest_by or [self.key])
 
 

@@ -51,6 +51,13 @@ def test_many_keys_are_broadcast_only_up_to_their_bound(spark, monkeypatch, max_
     assert narrowed_to_keys(numbered(spark, 5_000), numbered(spark, 600), "key").count() == rows
 
 
+def test_a_small_table_is_filtered_by_few_keys_but_not_joined_to_many(spark):
+    table = numbered(spark, 5_000)
+    assert narrowed_to_keys(table, keys(spark, "1", "2"), "key", small_bytes=10**6).count() == 2
+    assert narrowed_to_keys(table, numbered(spark, 600), "key", small_bytes=10**6) is table
+    assert narrowed_to_keys(table, numbered(spark, 600), "key", small_bytes=100).count() == 600
+
+
 def test_compacting_a_log_leaves_its_large_old_part_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(state_log, "BATCHES_BETWEEN_COMPACTIONS", 2)
     log = StateLog(str(tmp_path), sorted_by="key")
