@@ -19,16 +19,16 @@ from millweir.operators.layout import spread, with_computed
 from millweir.sources.scratch import pin, pin_and_measure
 
 MIN_SIMILARITY = 0.45
-# Titles of different versions have most of their words in common, so they must match more closely.
-MIN_TITLE_SIMILARITY = 0.8
+# Any two licences have much legal wording in common, and the titles of two versions nearly all their words.
+MIN_FILE_SIMILARITY, MIN_TITLE_SIMILARITY = 0.65, 0.8
 
 # The names of licence files, and the word stems by which a line or comment speaks of a licence.
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][^.]*)?(\.(txt|md|rst|lesser|lib))?$"
 _CUES = ("licens", "licenc", "rights reserved", "public domain", "redistribut", "permission", "warrant")
 # A line break, unless a comment goes on after it.
 _BLOCK_END = r"\n(?![ \t]*+(?:#|//|\*|--|;))"
-# The first two lines that aren't blank.
-_TITLE = r"^\s*+[^\n]*+\s*+[^\n]*+"
+# The first two lines that aren't blank, after any copyright lines.
+_TITLE = r"(?i)^(?:\s*+copyright\b[^\n]*+)*+(\s*+[^\n]*+\s*+[^\n]*+)"
 # Who holds a copyright says nothing about the terms.
 _HOLDER = r"copyright (?:\(c\)|©|\d{4})[^\n]*?(?=all rights|licen[cs]ed|\n|$)"
 
@@ -106,9 +106,11 @@ def _recognised(notices: DataFrame, templates: DataFrame | None, min_similarity:
     spark, similarity = notices.sparkSession, F.col("similarity")
     if templates is not None:
         return _best_templates(notices, templates).where(similarity >= min_similarity)
-    titles = notices.where("is_license_file").withColumn("text", F.regexp_substr("text", F.lit(_TITLE)))
+    titles = notices.where("is_license_file").withColumn("text", F.regexp_extract("text", _TITLE, 1))
     by_title = _best_templates(titles, _as_templates(spark, TITLES.items())).where(similarity >= MIN_TITLE_SIMILARITY)
-    matches = _best_templates(notices, standard_templates(spark)).unionByName(by_title)
+    by_text = _best_templates(notices, standard_templates(spark)).join(notices.drop("text"), "notice_key")
+    by_text = by_text.where(~F.col("is_license_file") | (similarity >= MIN_FILE_SIMILARITY))
+    matches = by_text.drop("is_license_file").unionByName(by_title)
     best = F.min_by("license", F.struct(-similarity, "license")).alias("license"), F.max(similarity).alias("similarity")
     return matches.where(similarity >= min_similarity).groupBy("notice_key").agg(*best)
 
@@ -135,7 +137,8 @@ def scan_licenses(
     ``docs`` has a ``path`` with slashes, which starts with the repository where there are several. ``templates``
     has ``license`` and ``text``, with any number of texts per licence. The built-in ones know a long licence by
     its notice, and in a licence file also by its title, so they don't see changes to the terms below that.
-    To compare full texts, give them with :func:`read_templates`.
+    With them, a licence file needs :data:`MIN_FILE_SIMILARITY` by its text or :data:`MIN_TITLE_SIMILARITY` by its
+    title. To compare full texts, give them with :func:`read_templates`.
 
     ``origin`` is ``own`` if the file's notice has a cosine of ``min_similarity`` or more to a template. Otherwise
     the nearest directory with a licence file decides, by its best matching one: the origin is ``inherited``, or

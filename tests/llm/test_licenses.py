@@ -76,6 +76,7 @@ def test_similarity_is_the_tf_idf_cosine_and_ties_go_by_name(spark, tmp_path):
 def test_a_long_licence_file_is_known_by_its_title_but_an_unknown_version_is_not(spark):
     titles = {
         "\n     Apache License\n   Version 2.0, January 2004": "Apache-2.0",
+        "Copyright 2031 Vexa Orn\n\nApache License\nVersion 2.0, January 2004": "Apache-2.0",
         "GNU GENERAL PUBLIC LICENSE\r\n  Version 2, June 1991\r": "GPL-2.0",
         "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": "GPL-3.0",
         "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": "LGPL-3.0",
@@ -92,6 +93,13 @@ def test_a_long_licence_file_is_known_by_its_title_but_an_unknown_version_is_not
     assert_rows(scanned.select("doc_id", "license"), enumerate(titles.values()))
 
 
+def test_a_licence_file_that_only_borrows_a_disclaimer_is_unrecognised(spark):
+    disclaimer = TEXTS["MIT"][TEXTS["MIT"].index("THE SOFTWARE IS PROVIDED") :]
+    terms = f"Nobody but our customers may run this. {prose(random.Random(22), 400)}\n{disclaimer}"
+    scanned = scan_licenses(frame(spark, [(0, "a/LICENSE", terms)], FILES))
+    assert_rows(scanned.select("license", "origin"), [(None, "unrecognised")])
+
+
 def test_documents_without_paths_have_only_their_own_notices(spark):
     scanned = scan_licenses(documents(spark, ["Released under the MIT License.", "pass"]))
     assert_rows(scanned.select("doc_id", "license", "origin"), [(0, "MIT", "own"), (1, None, "none")])
