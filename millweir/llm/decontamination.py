@@ -1,9 +1,10 @@
 """Finding benchmark passages in documents, also where they were edited.
 
-Items are cut into overlapping passages. By the q-gram lemma (Jokinen and Ukkonen, 1991), a stretch of text within
-k edits of a passage of m characters shares at least m + 1 - q(k + 1) of its q-grams, and they lie on k + 1
-neighbouring diagonals. Shared q-grams are counted in such bands, one starting at every diagonal, and only the bands
-that reach the bound are aligned. The filter loses no match.
+A passage starts at every character of an item. By the q-gram lemma (Jokinen and Ukkonen, 1991), a stretch of text
+within k edits of a passage of m characters shares at least m + 1 - q(k + 1) of its q-grams, and they lie on k + 1
+neighbouring diagonals. Shared q-grams are counted in a window that slides along each such band, and only the passages
+that reach the bound are aligned. Neighbouring passages first have their common part aligned, since none of them can
+need fewer edits than that does. Neither filter loses a match.
 
 The benchmark is indexed in blocks of a checked size, each of which is broadcast and costs one scan of the documents.
 """
@@ -33,8 +34,11 @@ from millweir.sources.scratch import pin, pin_and_measure
 MAX_BLOCK_CHARS = 4_000_000
 
 _LEAKS = "array<struct<item_id: bigint, passages: bigint, edits: bigint, start_pos: bigint, end_pos: bigint>>"
+_EXTREMES = [("edits", "min"), ("start", "min"), ("end", "max")]
 _SPACE = ord(" ")
 _DIAGONALS_PER_ALIGNMENT = 8
+_MAIN_DIAGONAL = 1 << 31
+_LOW_HALF = (1 << 32) - 1
 _MAX_HITS = 1 << 20
 _MAX_ALIGNMENTS = 1 << 13
 
@@ -44,31 +48,25 @@ class MatchRule:
     """When a document holds a benchmark item.
 
     Both are compared in lower case, with every run of characters other than letters and digits as one space.
-    A passage is ``passage_chars`` characters of an item; one starts every ``stride`` characters and one ends with
-    the item. A shorter item is one passage, but under ``min_chars`` it identifies nothing and is ignored, as null
+    A passage is any ``passage_chars`` consecutive characters of an item, wherever they start.
+    A shorter item is one passage, but under ``min_chars`` it identifies nothing and is ignored, as null
     items are. A passage matches any stretch of text within ``edit_percent`` of its length in insertions,
     deletions and substitutions; a very short one gets only as many edits as leave one ``gram`` intact.
     """
 
     passage_chars: int = 80
-    stride: int = 20
     edit_percent: int = 10
     gram: int = 8
     min_chars: int = 30
 
     def __post_init__(self) -> None:
-        if not (1 <= self.gram <= min(8, self.min_chars) and self.min_chars <= self.passage_chars and self.stride > 0):
-            raise ValueError("need 1 <= gram <= 8, gram <= min_chars <= passage_chars and a positive stride")
+        if not (1 <= self.gram <= min(8, self.min_chars) and self.min_chars <= self.passage_chars):
+            raise ValueError("need 1 <= gram <= 8 and gram <= min_chars <= passage_chars")
 
     def edit_budget(self, chars: np.ndarray) -> np.ndarray:
         """The edits allowed in passages of these lengths."""
         return np.minimum(chars * self.edit_percent // 100, chars // self.gram - 1)
 
-    def passage_starts(self, chars: int) -> list[int]:
-        """Where the passages of an item of this length begin."""
-        last = max(0, chars - self.passage_chars)
-        return [*range(0, last, self.stride), last] if chars >= self.min_chars else []
-
 
 @functools.cache
 def _folding() -> np.ndarray:
@@ -99,38 +97,38 @@ class _Folded:
         return cls(codes[origins], origins, gaps[:-1] + gap, gaps[1:])
 
 
+def _trimmed(text: str) -> np.ndarray:
+    """An item in its compared form, without spaces at its ends."""
+    codes = _Folded.of([text], gap=0).codes
+    solid = np.flatnonzero(codes != _SPACE)
+    return codes[solid[0] : solid[-1] + 1] if len(solid) else codes[:0]
+
+
 class PassageIndex:
-    """The passages of some benchmark items, with the places of their q-grams."""
+    """Some benchmark items end to end, with the places of their q-grams."""
 
     def __init__(self, item_ids: Sequence[int | None], texts: Sequence[str], rule: MatchRule):
         self.rule = rule
-        self.item_ids = pa.array(item_ids, pa.int64())
-        passages = list(self._passages(texts))
-        self.items = np.array([item for item, _ in passages], np.int64)
-        self.lengths = np.array([len(codes) for _, codes in passages], np.int64)
-        self.codes = np.zeros((len(passages), rule.passage_chars), np.uint32)
-        for row, (_, codes) in zip(self.codes, passages):
-            row[: len(codes)] = codes
+        items = [(key, codes) for key, codes in zip(item_ids, map(_trimmed, texts)) if len(codes) >= rule.min_chars]
+        self.item_ids = pa.array([key for key, _ in items], pa.int64())
+        self.codes = np.concatenate([np.empty(0, np.uint32), *(codes for _, codes in items)])
+        chars = np.array([len(codes) for _, codes in items], np.int64)
+        self.item_starts = offsets(chars)[:-1]
+        self.lengths = np.minimum(chars, rule.passage_chars)
+        self.last_starts = chars - self.lengths
         self.budgets = rule.edit_budget(self.lengths)
         self.needed = self.lengths + 1 - rule.gram * (self.budgets + 1)
 
-        places = ranges(np.arange(len(passages)) * rule.passage_chars, self.lengths - rule.gram + 1)
-        self.bits = min(24, len(places).bit_length() + 3)
-        slots = self._slots(self.codes.ravel())[places]
-        passage, offset = np.divmod(places[np.argsort(slots)], rule.passage_chars)
-        # Adding a text position to one of these gives the passage in the high half and the diagonal in the low half.
-        self.diagonals = (passage << 32) - offset
+        grams = chars - rule.gram + 1
+        places = ranges(self.item_starts, grams)
+        self.bits = min(24, len(places).bit_length() + 5)
+        slots = self._slots(self.codes)[places]
+        # Adding a text position to one of these gives the item in the high half and the diagonal in the low half.
+        diagonals = np.repeat((np.arange(len(items)) << 32) + _MAIN_DIAGONAL + self.item_starts, grams) - places
+        self.diagonals = diagonals[np.argsort(slots)]
         self.slot_bounds = offsets(np.bincount(slots, minlength=1 << self.bits)).astype(np.int32)
         self.occupied = np.diff(self.slot_bounds) > 0
 
-    def _passages(self, texts: Sequence[str]) -> Iterator[tuple[int, np.ndarray]]:
-        for item, text in enumerate(texts):
-            codes = _Folded.of([text], gap=0).codes
-            solid = np.flatnonzero(codes != _SPACE)
-            codes = codes[solid[0] : solid[-1] + 1] if len(solid) else codes[:0]
-            for start in self.rule.passage_starts(len(codes)):
-                yield item, codes[start : start + self.rule.passage_chars]
-
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """A hash of the q-gram at each position. Collisions only add hits, so they cost time and lose nothing."""
         grams = eight_bytes_at(codes.astype(np.uint8)) & LOW_BYTES[self.rule.gram]
@@ -141,12 +139,18 @@ class PassageIndex:
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, one struct per item that it holds."""
         text = _Folded.of(texts.to_pylist(), gap=2 * self.rule.passage_chars)
-        bands = np.unique(np.concatenate([np.empty(0, np.int64), *self._promising_bands(text.codes)]))
-        aligned = [self._align(text.codes, part) for part in np.array_split(bands, len(bands) // _MAX_ALIGNMENTS + 1)]
-        return self._by_text(text, *np.concatenate(aligned, axis=1))
-
-    def _promising_bands(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        """The passages and diagonals at which a band holds as many shared q-grams as the lemma demands."""
+        found = [self._located(text, *np.empty((4, 0), np.int64))]
+        for hits, positions in self._hits(text.codes):
+            runs = self._promising_runs(hits, positions, self._promising_bands(hits))
+            for bands, starts in self._candidates(text.codes, *runs):
+                item = bands >> 32
+                edits, ends = self._align(text.codes, bands, starts, self.lengths[item])
+                matches = np.stack([item, starts, edits, ends])[:, edits <= self.budgets[item]]
+                found.append(self._located(text, *matches))
+        return self._by_text(text, pa.concat_tables(found))
+
+    def _hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The sorted diagonals of shared q-grams and their text positions, in parts that overlap by a whole match."""
         slots = self._slots(codes)
         positions = np.flatnonzero(self.occupied.take(slots))
         slots = slots[positions]
@@ -154,45 +158,93 @@ class PassageIndex:
         counts = self.slot_bounds.take(slots + 1) - firsts
         for part in stretches(counts, _MAX_HITS):
             part = slice(part.start, part.stop + 2 * self.rule.passage_chars)
-            hits = self.diagonals.take(ranges(firsts[part], counts[part])) + np.repeat(positions[part], counts[part])
-            hits.sort()
-            skip = self.needed.min() - 1
-            starts = np.flatnonzero(hits[skip:] - hits[: max(0, len(hits) - skip)] <= self.budgets.max())
-            passage = hits[starts] >> 32
-            last = starts + self.needed[passage] - 1
-            enough = (last < len(hits)) & (hits.take(last, mode="clip") - hits[starts] <= self.budgets[passage])
-            yield np.unique(hits[starts[enough]] // _DIAGONALS_PER_ALIGNMENT * _DIAGONALS_PER_ALIGNMENT)
-
-    def _align(self, codes: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """Align all bands side by side; return passage, edits and end position of those within budget."""
-        passage, reach = bands >> 32, self.budgets.max(initial=0)
-        lengths, lowest = self.lengths[passage], (bands & 0xFFFFFFFF) - reach
-        width = _DIAGONALS_PER_ALIGNMENT + 2 * reach
-        text = codes.take(np.arange(self.rule.passage_chars + width)[:, None] + lowest, mode="clip")
+            at = np.repeat(positions[part], counts[part])
+            hits = self.diagonals.take(ranges(firsts[part], counts[part])) + at
+            order = np.argsort(hits)
+            yield hits.take(order), at.take(order)
+
+    def _promising_bands(self, hits: np.ndarray) -> np.ndarray:
+        """The items and diagonals at which a whole band holds as many shared q-grams as the lemma demands."""
+        skip = self.needed.min() - 1
+        starts = np.flatnonzero(hits[skip:] - hits[: max(0, len(hits) - skip)] <= self.budgets.max())
+        item = hits[starts] >> 32
+        last = starts + self.needed[item] - 1
+        enough = (last < len(hits)) & (hits.take(last, mode="clip") - hits[starts] <= self.budgets[item])
+        return np.unique(hits[starts[enough]] // _DIAGONALS_PER_ALIGNMENT * _DIAGONALS_PER_ALIGNMENT)
+
+    def _promising_runs(self, hits: np.ndarray, positions: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """Band, first start and number of consecutive passages that each hold enough of the band's q-grams."""
+        firsts = np.searchsorted(hits, bands)
+        counts = np.searchsorted(hits, bands + _DIAGONALS_PER_ALIGNMENT + self.budgets[bands >> 32]) - firsts
+        inside, item = ranges(firsts, counts), np.repeat(bands >> 32, counts)
+        # A place has the number of its band in the high half and the offset within the item in the low half.
+        origins = np.repeat(np.arange(len(bands)) << 32, counts)
+        places = np.sort(origins + positions[inside] - (hits[inside] & _LOW_HALF) + _MAIN_DIAGONAL)
+        last = np.arange(len(places)) + self.needed[item] - 1
+        earliest = np.maximum(places.take(last, mode="clip") + self.rule.gram - self.lengths[item], origins)
+        latest = np.minimum(places, origins + self.last_starts[item])
+        enough = (last < len(places)) & (earliest <= latest)
+        earliest, latest = earliest[enough], latest[enough]
+        begins = np.ones(len(earliest), bool)
+        begins[1:] = earliest[1:] > latest[:-1] + 1
+        earliest, latest = earliest[begins], latest[np.roll(begins, -1)]
+        return np.stack([bands[earliest >> 32], earliest & _LOW_HALF, latest - earliest + 1])
+
+    def _candidates(
+        self, codes: np.ndarray, bands: np.ndarray, firsts: np.ndarray, counts: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The bands and starts of the runs' passages, without the groups whose common part is already over budget."""
+        most = self.rule.passage_chars // 3 + 1
+        groups = -(-counts // most)
+        before = ranges(np.zeros_like(groups), groups) * most
+        bands, firsts, counts = np.repeat([bands, firsts, counts], groups, axis=1)
+        grouped = np.stack([bands, firsts + before, np.minimum(counts - before, most)])
+        for bands, firsts, counts in np.array_split(grouped, len(before) // _MAX_ALIGNMENTS + 1, axis=1):
+            edits, _ = self._align(codes, bands, firsts + counts - 1, self.lengths[bands >> 32] - counts + 1)
+            counts = np.where(edits <= self.budgets[bands >> 32], counts, 0)
+            for part in stretches(counts, _MAX_ALIGNMENTS):
+                yield np.repeat(bands[part], counts[part]), ranges(firsts[part], counts[part])
+
+    def _align(
+        self, codes: np.ndarray, bands: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Align a stretch of each band's item, all side by side; return the edits and end positions."""
+        item = bands >> 32
+        places, reach = self.item_starts[item] + starts, self.budgets.max(initial=0)
+        lowest = (bands & _LOW_HALF) - _MAIN_DIAGONAL + starts - reach
+        width, rows = _DIAGONALS_PER_ALIGNMENT + 2 * reach, lengths.max(initial=0)
+        text = codes.take(np.arange(rows + width)[:, None] + lowest, mode="clip")
         edits = np.zeros((width, len(bands)), np.int16)
-        for row, wanted in enumerate(self.codes[passage].T if len(bands) else ()):
-            step = edits + (text[row : row + width] != wanted)
+        for row in range(rows):
+            step = edits + (text[row : row + width] != self.codes.take(places + row, mode="clip"))
             np.minimum(step[:-1], edits[1:] + 1, out=step[:-1])
             for skipped in (1 << bit for bit in range(int(reach).bit_length())):
                 np.minimum(step[skipped:], step[:-skipped] + skipped, out=step[skipped:])
-            edits = np.where(row < lengths, step, edits)
-        found = np.stack([passage, edits.min(axis=0), lowest + lengths + edits.argmin(axis=0)])
-        return found[:, found[1] <= self.budgets[passage]]
-
-    def _by_text(self, text: _Folded, passage: np.ndarray, edits: np.ndarray, ends: np.ndarray) -> pa.Array:
-        starts = ends - self.lengths[passage]
+            edits = step if row < lengths.min() else np.where(row < lengths, step, edits)
+        return edits.min(axis=0), lowest + lengths + edits.argmin(axis=0)
+
+    def _located(
+        self, text: _Folded, item: np.ndarray, passage: np.ndarray, edits: np.ndarray, ends: np.ndarray
+    ) -> pa.Table:
+        """One row per text and passage that it holds, however often it does."""
+        starts = ends - self.lengths[item]
         owner = np.searchsorted(text.text_starts, text.origins[(starts + ends) // 2], "right") - 1
         begin, end = text.text_starts[owner], text.text_ends[owner]
         matches = {
             "text": owner,
-            "item": self.items[passage],
+            "item": item,
             "passage": passage,
             "edits": edits,
             "start": np.maximum(text.origins[starts], begin) - begin,
             "end": np.minimum(text.origins[ends - 1] + 1, end) - begin,
         }
-        summary = [("passage", "count_distinct"), ("edits", "min"), ("start", "min"), ("end", "max")]
-        leaks = pa.table(matches).group_by(["text", "item"], use_threads=False).aggregate(summary).sort_by("text")
+        keys = ["text", "item", "passage"]
+        folded = pa.table(matches).group_by(keys, use_threads=False).aggregate(_EXTREMES)
+        return folded.select([*keys, *(f"{name}_{how}" for name, how in _EXTREMES)]).rename_columns(list(matches))
+
+    def _by_text(self, text: _Folded, matches: pa.Table) -> pa.Array:
+        summary = [("passage", "count_distinct"), *_EXTREMES]
+        leaks = matches.group_by(["text", "item"], use_threads=False).aggregate(summary).sort_by("text")
         columns = [self.item_ids.take(leaks["item"]), *(leaks[f"{name}_{how}"] for name, how in summary)]
         names = ["item_id", "passages", "edits", "start_pos", "end_pos"]
         bounds = np.searchsorted(leaks["text"].to_numpy(), np.arange(len(text.text_starts) + 1))

@@ -22,20 +22,22 @@ def folded(text):
     return re.sub(r"[\W_]+", " ", text.lower())
 
 
-def least_edits(passage, text):
-    """The edit distance from the passage to the nearest stretch of the text."""
-    codes, steps = np.array([*map(ord, text)]), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for char in passage:
-        row = np.concatenate([row[:1] + 1, np.minimum(row[:-1] + (codes != ord(char)), row[1:] + 1)])
-        row = np.minimum.accumulate(row - steps) + steps
-    return row.min()
+def least_edits(passages, text):
+    """The edit distance from each of some equally long passages to the nearest stretch of the text."""
+    codes, steps = np.array([*map(ord, text)]), np.arange(len(text) + 1, dtype=np.int32)
+    rows = np.zeros((len(passages), len(text) + 1), np.int32)
+    for chars in zip(*passages):
+        differs = codes != np.array([*map(ord, chars)])[:, None]
+        rows = np.hstack([rows[:, :1] + 1, np.minimum(rows[:, :-1] + differs, rows[:, 1:] + 1)])
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+    return rows.min(axis=1)
 
 
 def expected_leaks(text, items, rule):
     for number, item in enumerate(folded(item).strip() for item in items):
-        passages = [item[start : start + rule.passage_chars] for start in rule.passage_starts(len(item))]
-        distances = [(least_edits(passage, folded(text)), len(passage)) for passage in passages]
+        starts = range(max(0, len(item) - rule.passage_chars) + 1) if len(item) >= rule.min_chars else ()
+        passages = [item[start : start + rule.passage_chars] for start in starts]
+        distances = zip(least_edits(passages, folded(text)), map(len, passages))
         if within := [edits for edits, size in distances if edits <= rule.edit_budget(np.array(size))]:
             yield number, len(within), min(within)
 
@@ -45,7 +47,7 @@ def damaged(chance, text, rate):
     return "".join(chance.choice(["", "q", char + "z"]) if chance.random() < rate else char for char in text)
 
 
-@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(passage_chars=40, stride=7, edit_percent=20, gram=3)])
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(passage_chars=40, edit_percent=20, gram=3)])
 def test_the_filter_loses_no_match_around_the_edit_budget(rule, monkeypatch):
     monkeypatch.setattr(decontamination, "_MAX_HITS", 500)
     chance = random.Random(7)
@@ -61,6 +63,27 @@ def test_the_filter_loses_no_match_around_the_edit_budget(rule, monkeypatch):
     assert 30 < sum(map(bool, expected)) < 145
 
 
+@pytest.mark.parametrize("edits", [0, 8])
+def test_a_partial_quote_is_found_wherever_in_the_item_it_starts(edits):
+    item = folded(prose(random.Random(10), 70)).strip()
+    # The quotes are made up, and damaged at every tenth character.
+    quotes = [item[start : start + 80] for start in range(len(item) - 79)]
+    quotes = [re.sub("(.{4}).(.{5})", r"\g<1>7\2", quote) if edits else quote for quote in quotes]
+    found = PassageIndex([0], [item], MatchRule()).search(pa.array(quotes)).to_pylist()
+    assert [[leak["edits"] for leak in leaks] for leaks in found] == [[edits]] * len(quotes)
+
+
+def test_edited_excerpts_match_the_same_passages_as_when_every_start_is_tried():
+    chance = random.Random(11)
+    item = prose(chance, 35)
+    excerpts = [item[start : start + chance.randrange(70, 110)] for start in chance.choices(range(140), k=30)]
+    texts = [prose(chance, 3) + damaged(chance, text, chance.uniform(0, 0.12)) + prose(chance, 3) for text in excerpts]
+    found = PassageIndex([0], [item], MatchRule()).search(pa.array(texts)).to_pylist()
+    expected = [list(expected_leaks(text, [item], MatchRule())) for text in texts]
+    assert [[(x["item_id"], x["passages"], x["edits"]) for x in leaks] for leaks in found] == expected
+    assert any(expected) and not all(expected)
+
+
 @pytest.mark.parametrize("max_block_chars", [10_000, 300], ids=["one block", "several blocks"])
 def test_leaks_are_located_and_their_documents_dropped(spark, max_block_chars):
     chance = random.Random(8)
