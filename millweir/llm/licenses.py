@@ -1,7 +1,9 @@
 """Which licence each file is under: its own notice, or else the nearest licence file above it.
 
 Notices and licence files are matched to templates by the cosine of their sparse TF-IDF vectors, whose terms are words
-and pairs of words. Equal notices are matched once. Everything here is built-in Spark functions and joins.
+and pairs of words. Cue words only locate a notice: the line, the paragraph and the comment around each are all matched
+whole, alone and with their neighbours. Files with equal notices are matched once. Everything here is built-in Spark
+functions and joins.
 """
 
 from __future__ import annotations
@@ -21,12 +23,20 @@ from millweir.sources.scratch import pin, pin_and_measure
 MIN_SIMILARITY = 0.45
 # Any two licences have much legal wording in common, and the titles of two versions nearly all their words.
 MIN_FILE_SIMILARITY, MIN_TITLE_SIMILARITY = 0.65, 0.8
+# A part of a file's terms must be most of a template: a borrowed disclaimer is half of one, for a cosine near 0.7.
+MIN_PART_SIMILARITY = 0.8
 
 # The names of licence files, and the word stems by which a line or comment speaks of a licence.
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][^.]*)?(\.(txt|md|rst|lesser|lib))?$"
 _CUES = ("licens", "licenc", "rights reserved", "public domain", "redistribut", "permission", "warrant")
+# A line break and any comment marks between the two words of a cue.
+_WRAPPED_CUE = r"(?i)(?<=rights|public)[ \t\r]*+\n\W*+(?=reserved|domain)"
 # A line break, unless a comment goes on after it.
 _BLOCK_END = r"\n(?![ \t]*+(?:#|//|\*|--|;))"
+# What opens or closes a docstring or a comment whose lines have no marks.
+_DELIMITER = r"\"{3}|'{3}|/\*|\*/|<!--|-->"
+# That, or a line without a word.
+_PARAGRAPH_END = rf"{_DELIMITER}|\n[^\p{{L}}\p{{N}}\n]*+\n"
 # The first two lines that aren't blank, after any copyright lines.
 _TITLE = r"(?i)^(?:\s*+copyright\b[^\n]*+)*+(\s*+[^\n]*+\s*+[^\n]*+)"
 # Who holds a copyright says nothing about the terms.
@@ -48,16 +58,54 @@ def read_templates(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, wholetext=True).select(name.alias("license"), F.col("value").alias("text"))
 
 
-def _speaks_of_license(text: Column) -> Column:
+def _mentions(text: Column, cues: Iterable[str] = _CUES) -> Column:
     """Plain searches for the usual spellings, which are many times faster than a pattern that ignores case."""
-    spellings = sorted({form for cue in _CUES for form in (cue[1:], cue.title()[1:], cue.upper())})
+    spellings = sorted({form for cue in cues for form in (cue[1:], cue.title()[1:], cue.upper())})
     return F.exists(F.array(*map(F.lit, spellings)), lambda spelling: F.contains(text, spelling))
 
 
-def _notice(text: Column, is_license_file: Column) -> Column:
-    """All of a licence file. Of any other, the lines and comments that speak of a licence, wherever they stand."""
-    blocks = F.array_join(F.filter(F.split(text, _BLOCK_END), _speaks_of_license), "\n")
-    return F.when(is_license_file, text).when(_speaks_of_license(text), blocks)
+def _clusters(places: Column) -> Column:
+    """The runs of ascending places whose steps stay under 1, 2, 4 and so on, each as ``first * 2**32 + extent``."""
+
+    def edges(step: Column, side: int) -> Column:
+        return F.filter(places, lambda at, i: F.coalesce(F.abs(F.get(places, i + side) - at) >= step, F.lit(True)))
+
+    def runs(step: Column) -> Column:
+        return F.zip_with(edges(step, -1), edges(step, 1), lambda first, last: first * 2**32 + last - first + 1)
+
+    bits = F.sequence(F.lit(0), F.length(F.bin(F.coalesce(F.array_max(places), F.lit(0)))))
+    return F.array_distinct(F.flatten(F.transform(bits, lambda bit: runs(2**bit))))
+
+
+def _around_cues(pieces: Column) -> Column:
+    """Each piece that has a cue, and each cluster of them with all that lies between. The last one holds them all."""
+
+    def joined(run: Column) -> Column:
+        return F.array_join(F.slice(pieces, F.shiftright(run, 32), run % 2**32), "\n")
+
+    hits = F.array_compact(F.transform(pieces, lambda piece, i: F.when(_mentions(piece), i + 1)))
+    return F.transform(bind(hits, _clusters), joined)
+
+
+def _notices(text: Column, is_license_file: Column) -> Column:
+    """The stretches that may be a file's notice: ``complete`` ones, which hold all its cues, and ``parts``.
+
+    A licence file is one complete stretch.
+    """
+
+    def sorted_out(divisions: Column) -> Column:
+        complete = F.array_distinct(F.array_compact(F.transform(divisions, lambda own: F.get(own, F.size(own) - 1))))
+        parts = F.array_except(F.flatten(divisions), complete)
+        return F.when(F.size(complete) > 0, F.struct(complete.alias("complete"), parts.alias("parts")))
+
+    def stretches(whole: Column) -> Column:
+        divisions = F.array(*(F.split(whole, end) for end in (_BLOCK_END, _PARAGRAPH_END, _DELIMITER)))
+        return bind(F.transform(divisions, _around_cues), sorted_out)
+
+    as_one = F.struct(F.array(text).alias("complete"), F.array().cast("array<string>").alias("parts"))
+    may_have_cue = _mentions(text, [cue.split()[-1] for cue in _CUES])
+    unwrapped = F.regexp_replace(text, _WRAPPED_CUE, " ")
+    return F.when(is_license_file, as_one).when(may_have_cue, bind(unwrapped, stretches))
 
 
 def _term_weights(texts: DataFrame, key: str) -> DataFrame:
@@ -87,9 +135,9 @@ def _template_postings(templates: DataFrame) -> DataFrame:
 
 
 def _best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
-    """Per ``notice_key``, the most similar template's ``license`` and the cosine. Ties go by name.
+    """Per ``notice_key``, the most similar template's ``license``, the cosine and the notice vector's ``length``.
 
-    A term that no template has gets the least weight. It only lengthens the notice's vector.
+    Ties go by name. A term that no template has gets the least weight. It only lengthens the notice's vector.
     """
     terms = lookup_join(_term_weights(notices, "notice_key"), _template_postings(templates), ["term"])
     terms = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
@@ -97,12 +145,13 @@ def _best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     products = terms.select("notice_key", "weight", F.inline("postings")).groupBy("notice_key", "template")
     cosines = products.agg(F.sum(F.col("weight") * F.col("unit")).alias("product")).join(lengths, "notice_key")
     distance = -F.round(F.col("product") / F.col("length"), 9)
-    best = cosines.groupBy("notice_key").agg(F.min(F.struct(distance.alias("by"), "template.license")).alias("best"))
-    return best.select("notice_key", "best.license", (-F.col("best.by")).alias("similarity"))
+    best = F.min(F.struct(distance.alias("by"), "template.license", "length")).alias("best")
+    best = cosines.groupBy("notice_key").agg(best)
+    return best.select("notice_key", "best.license", (-F.col("best.by")).alias("similarity"), "best.length")
 
 
 def _recognised(notices: DataFrame, templates: DataFrame | None, min_similarity: float) -> DataFrame:
-    """The ``license`` and ``similarity`` of each notice that is close enough to a template, or to a built-in title."""
+    """The best matches that are close enough, of a notice to a template or of its title to a built-in one."""
     spark, similarity = notices.sparkSession, F.col("similarity")
     if templates is not None:
         return _best_templates(notices, templates).where(similarity >= min_similarity)
@@ -110,9 +159,20 @@ def _recognised(notices: DataFrame, templates: DataFrame | None, min_similarity:
     by_title = _best_templates(titles, _as_templates(spark, TITLES.items())).where(similarity >= MIN_TITLE_SIMILARITY)
     by_text = _best_templates(notices, standard_templates(spark)).join(notices.drop("text"), "notice_key")
     by_text = by_text.where(~F.col("is_license_file") | (similarity >= MIN_FILE_SIMILARITY))
-    matches = by_text.drop("is_license_file").unionByName(by_title)
-    best = F.min_by("license", F.struct(-similarity, "license")).alias("license"), F.max(similarity).alias("similarity")
-    return matches.where(similarity >= min_similarity).groupBy("notice_key").agg(*best)
+    return by_text.drop("is_license_file").unionByName(by_title).where(similarity >= min_similarity)
+
+
+def _strongest(matches: DataFrame) -> DataFrame:
+    """Per ``file_key``, the ``license`` and ``similarity`` of the match that decides.
+
+    Among a file's stretches, each cosine is weighted by the length that the stretch shares with its template. So a
+    whole notice beats both a line of it that resembles a short template, and itself with unrelated text around it.
+    """
+    similarity = F.col("similarity")
+    matches = matches.where(~F.col("notice_key.is_part") | (similarity >= MIN_PART_SIMILARITY))
+    shared = F.when(F.col("notice_key.is_license_file"), 1.0).otherwise(similarity * F.col("length"))
+    best = F.min(F.struct(-F.round(similarity * shared, 9), "license", "similarity")).alias("best")
+    return matches.groupBy("notice_key.file_key").agg(best).select("file_key", "best.license", "best.similarity")
 
 
 def _inherited(matched: DataFrame) -> DataFrame:
@@ -143,7 +203,8 @@ def scan_licenses(
     ``origin`` is ``own`` if the file's notice has a cosine of ``min_similarity`` or more to a template. Otherwise
     the nearest directory with a licence file decides, by its best matching one: the origin is ``inherited``, or
     ``unrecognised`` with a null licence if that file matches nothing, since terms further up then don't apply.
-    Without any it is ``none``.
+    Without any it is ``none``. A stretch that leaves out some of a file's cue words counts as its notice only from
+    :data:`MIN_PART_SIMILARITY`.
 
     A null or empty text has no notice, and a null or absent path inherits nothing. Null and repeated ids or
     paths are scanned like any other row.
@@ -156,14 +217,19 @@ def scan_licenses(
             "is_license_file": F.coalesce(F.try_element_at("parts", F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False)),
         }
     )
-    rows = with_computed(rows, "notice", _notice(F.col("text"), F.col("is_license_file")))
-    found = pin(rows.drop("text", "parts").withColumn("notice_key", F.unhex(F.md5("notice"))))
-
-    by_notice = found.where(F.col("notice_key").isNotNull()).groupBy("notice_key")
-    notices = pin(by_notice.agg(F.first("notice").alias("text"), F.max("is_license_file").alias("is_license_file")))
-    recognised = pin(_recognised(notices, templates, min_similarity))
+    rows = with_computed(rows, "notices", _notices(F.col("text"), F.col("is_license_file")))
+    file_key = F.unhex(F.md5(F.concat(F.col("is_license_file").cast("string"), F.to_json("notices"))))
+    found = pin(rows.drop("text", "parts").withColumn("file_key", file_key))
+
+    files = found.where(F.col("file_key").isNotNull()).select("file_key", "is_license_file", "notices")
+    stretches = F.posexplode(F.concat("notices.complete", "notices.parts")).alias("number", "text")
+    notices = files.dropDuplicates(["file_key"]).select("*", F.size("notices.complete").alias("first_part"), stretches)
+    is_part = (F.col("number") >= F.col("first_part")).alias("is_part")
+    notice_key = F.struct("file_key", "number", "is_license_file", is_part).alias("notice_key")
+    notices = pin(notices.select(notice_key, "text", "is_license_file"))
+    recognised = pin(_strongest(_recognised(notices, templates, min_similarity)))
     own = F.struct("license", "similarity", F.col("path").alias("declared_in")).alias("own")
-    matched = lookup_join(found.drop("notice"), recognised, ["notice_key"])
+    matched = lookup_join(found.drop("notices"), recognised, ["file_key"])
     matched = pin(matched.select("doc_id", "path", "directory", "is_license_file", own))
 
     has_own, nearest = F.col("own.license").isNotNull(), F.col("nearest")

@@ -50,6 +50,37 @@ def test_own_notices_come_first_and_the_nearest_licence_file_next(spark, no_broa
     assert_rows(scanned.select("path", "license", "declared_in", "origin"), [(case[0], *case[2:]) for case in cases])
 
 
+def test_wrapped_headers_without_comment_marks_are_compared_whole(spark):
+    # The text around the headers is made up.
+    rest = textwrap.fill(prose(random.Random(23), 1_500), 80)
+    layouts = ['"""{0}"""\n{1}', "/*\n{0}\n*/\n{1}", "{1}\n<!--\n{0}\n-->\n{1}", "{1}\n\n{0}\n\n{1}\nAsk permission."]
+    cases = [
+        (key, layout.format(textwrap.fill(" ".join(text.split()), width), rest))
+        for key, text in TEXTS.items()
+        for layout in layouts
+        for width in (70, 76, 80)
+    ]
+    scanned = scan_licenses(documents(spark, [text for _, text in cases]))
+    expected = [(number, key, 1.0) for number, (key, _) in enumerate(cases)]
+    assert_rows(scanned.select("doc_id", "license", "similarity"), expected)
+
+
+def test_a_notice_may_be_several_paragraphs_or_a_small_part_of_one(spark):
+    # The text around the notices is made up.
+    rest = textwrap.fill(prose(random.Random(24), 5_000), 80)
+    clauses = re.split(r" (?=\d\. |THIS SOFTWARE)", " ".join(TEXTS["BSD-3-Clause"].split()))
+    bsd = ["Copyright 2031 Vexa Orn\nAll rights reserved.", *map(textwrap.fill, clauses)]
+    cases = [
+        ("BSD-3-Clause", "\n\n".join([*bsd, rest, rest, rest, "Ask permission."])),
+        ("BSD-3-Clause", "\n".join([rest, *bsd, rest, "Ask permission."])),
+        ("MIT", f"{rest}\nReleased under the MIT License.\n{rest}"),
+        (None, f"You need our permission to run this. {rest}\n\n{bsd[-1]}\n\n{bsd[1]} {' '.join(rest.split())}"),
+        (None, f"{rest}\n\nreserved\n\nAsk permission."),
+    ]
+    scanned = scan_licenses(documents(spark, [text for _, text in cases]))
+    assert_rows(scanned.select("doc_id", "license"), enumerate(key for key, _ in cases))
+
+
 def test_similarity_is_the_tf_idf_cosine_and_ties_go_by_name(spark, tmp_path):
     templates = {"A": "use it freely, use it often", "B": "never use it", "C": "never use it"}
     for name, text in templates.items():
