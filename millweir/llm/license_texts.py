@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 # The names under which people cite each licence.
 NAMES = {
     "0BSD": ["Zero-Clause BSD License"],
@@ -49,6 +51,17 @@ TITLES = {
     "MPL-2.0": "Mozilla Public License, Version 2.0",
 }
 
+# Licences whose files have nearly all their wording from another's full text, so that the title tells them apart.
+VARIANT_OF = {
+    "AGPL-3.0": "GPL-3.0",
+    "CC-BY-4.0": "CC-BY-SA-4.0",
+    "CC-BY-NC-4.0": "CC-BY-SA-4.0",
+    "CC-BY-NC-ND-4.0": "CC-BY-SA-4.0",
+    "CC-BY-NC-SA-4.0": "CC-BY-SA-4.0",
+    "CC-BY-ND-4.0": "CC-BY-SA-4.0",
+    "LGPL-3.0": "GPL-3.0",
+}
+
 # The sentences in which people cite a name.
 PHRASINGS = ["Licensed under {}.", "Released under the {}.", "This work is licensed under the {}."]
 
@@ -118,3 +131,14 @@ def standard_texts() -> list[tuple[str, str]]:
     """``(license, text)`` for every text, every way to cite a name, and every SPDX tag."""
     cited = [(key, phrasing.format(name)) for key, names in NAMES.items() for name in names for phrasing in PHRASINGS]
     return [*TEXTS.items(), *cited, *((key, f"SPDX-License-Identifier: {key}") for key in NAMES)]
+
+
+def standard_titles() -> list[tuple[str, str]]:
+    """``(license, title)`` for every title, those of the CC BY licences also with their publisher's name."""
+    return [*TITLES.items(), *((key, f"Creative Commons {TITLES[key]}") for key in TITLES if key.startswith("CC-BY"))]
+
+
+def full_texts() -> dict[str, str]:
+    """The whole wording of the long licences that have a file in ``full_texts/``."""
+    files = (resources.files(__package__) / "full_texts").iterdir()
+    return dict(sorted((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in files))

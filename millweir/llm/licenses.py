@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millweir.functions.arrays import bind, literal_table
 from millweir.llm.documents import ids_and_texts, keeps_only_result, path_of
-from millweir.llm.license_texts import TITLES, standard_texts
+from millweir.llm.license_texts import VARIANT_OF, full_texts, standard_texts, standard_titles
 from millweir.operators.joins import lookup_join
 from millweir.operators.layout import spread, with_computed
 from millweir.sources.scratch import pin, pin_and_measure
@@ -23,6 +23,8 @@ from millweir.sources.scratch import pin, pin_and_measure
 MIN_SIMILARITY = 0.45
 # Any two licences have much legal wording in common, and the titles of two versions nearly all their words.
 MIN_FILE_SIMILARITY, MIN_TITLE_SIMILARITY = 0.65, 0.8
+# Two versions of a long licence share most of their text, so it must be all but verbatim unless its title agrees.
+MIN_UNTITLED_SIMILARITY = 0.9
 # A part of a file's terms must be most of a template: a borrowed disclaimer is half of one, for a cosine near 0.7.
 MIN_PART_SIMILARITY = 0.8
 
@@ -37,8 +39,8 @@ _BLOCK_END = r"\n(?![ \t]*+(?:#|//|\*|--|;))"
 _DELIMITER = r"\"{3}|'{3}|/\*|\*/|<!--|-->"
 # That, or a line without a word.
 _PARAGRAPH_END = rf"{_DELIMITER}|\n[^\p{{L}}\p{{N}}\n]*+\n"
-# The first two lines that aren't blank, after any copyright lines.
-_TITLE = r"(?i)^(?:\s*+copyright\b[^\n]*+)*+(\s*+[^\n]*+\s*+[^\n]*+)"
+# The first two lines that aren't blank, after any copyright lines, and the first of them alone.
+_TITLE = r"(?i)^(?:\s*+copyright\b[^\n]*+)*+((\s*+[^\n]*+)\s*+[^\n]*+)"
 # Who holds a copyright says nothing about the terms.
 _HOLDER = r"copyright (?:\(c\)|©|\d{4})[^\n]*?(?=all rights|licen[cs]ed|\n|$)"
 
@@ -114,10 +116,21 @@ def _term_weights(texts: DataFrame, key: str) -> DataFrame:
 
     def terms(found: Column) -> Column:
         pairs = F.transform(found, lambda word, i: F.concat(F.get(found, i - 1), F.lit(" "), word))
-        return F.concat(found, F.array_compact(pairs))
+        return F.sort_array(F.transform(F.concat(found, F.array_compact(pairs)), lambda term: F.xxhash64(term)))
 
-    occurrences = texts.select(key, F.explode(bind(words, terms)).alias("term"))
-    return occurrences.groupBy(key, F.xxhash64("term").alias("term")).agg((1 + F.log(F.count("*"))).alias("tf"))
+    # Equal terms are counted within their row, so the terms of a long text are never shuffled.
+    def counted(hashes: Column) -> Column:
+        def weights(ends: Column) -> Column:
+            def weight(end: Column, i: Column) -> Column:
+                count = end - F.coalesce(F.get(ends, i - 1), F.lit(-1))
+                return F.struct(F.get(hashes, end).alias("term"), (1 + F.log(count)).alias("tf"))
+
+            return F.transform(ends, weight)
+
+        ends = F.transform(hashes, lambda term, i: F.when(~term.eqNullSafe(F.get(hashes, i + 1)), i))
+        return bind(F.array_compact(ends), weights)
+
+    return texts.select(key, F.inline(bind(bind(words, terms), counted)))
 
 
 def _template_postings(templates: DataFrame) -> DataFrame:
@@ -150,16 +163,38 @@ def _best_templates(notices: DataFrame, templates: DataFrame) -> DataFrame:
     return best.select("notice_key", "best.license", (-F.col("best.by")).alias("similarity"), "best.length")
 
 
+def _titles(files: DataFrame) -> DataFrame:
+    """Per ``notice_key``, the licence after which the file is ``titled`` in its first line or two, if any."""
+    heads = F.posexplode(F.array(*(F.regexp_extract("text", _TITLE, group) for group in (1, 2))))
+    heads = files.select("notice_key", heads.alias("head", "text"))
+    heads = heads.select(F.struct("notice_key", "head").alias("notice_key"), "text")
+    matches = _best_templates(heads, _as_templates(files.sparkSession, standard_titles()))
+    by_file = matches.where(F.col("similarity") >= MIN_TITLE_SIMILARITY).groupBy("notice_key.notice_key")
+    return by_file.agg(F.min_by("license", F.struct(-F.col("similarity"), "license")).alias("titled"))
+
+
+def _long_licenses(files: DataFrame) -> DataFrame:
+    """The licence files that match a full text as a whole. A title only chooses among licences with that wording."""
+    spark, similarity, closest = files.sparkSession, F.col("similarity"), F.col("license")
+    by_text = _best_templates(files, _as_templates(spark, full_texts().items()))
+    matches = by_text.join(_titles(files), "notice_key", "left")
+
+    titled, originals = F.col("titled"), F.create_map(*(F.lit(key) for pair in VARIANT_OF.items() for key in pair))
+    agrees = (titled == closest) | (F.try_element_at(originals, titled) == closest)
+    needs_no_title = (similarity >= MIN_UNTITLED_SIMILARITY) & ~closest.isin(*VARIANT_OF.values())
+    named = matches.withColumn("license", F.when(agrees, titled).when(needs_no_title, closest)).drop("titled")
+    return named.where(similarity >= MIN_FILE_SIMILARITY).dropna(subset="license")
+
+
 def _recognised(notices: DataFrame, templates: DataFrame | None, min_similarity: float) -> DataFrame:
-    """The best matches that are close enough, of a notice to a template or of its title to a built-in one."""
+    """Each notice's best match if it is close enough, and each licence file's best among the built-in full texts."""
     spark, similarity = notices.sparkSession, F.col("similarity")
     if templates is not None:
         return _best_templates(notices, templates).where(similarity >= min_similarity)
-    titles = notices.where("is_license_file").withColumn("text", F.regexp_extract("text", _TITLE, 1))
-    by_title = _best_templates(titles, _as_templates(spark, TITLES.items())).where(similarity >= MIN_TITLE_SIMILARITY)
-    by_text = _best_templates(notices, standard_templates(spark)).join(notices.drop("text"), "notice_key")
-    by_text = by_text.where(~F.col("is_license_file") | (similarity >= MIN_FILE_SIMILARITY))
-    return by_text.drop("is_license_file").unionByName(by_title).where(similarity >= min_similarity)
+    is_license_file = F.col("notice_key.is_license_file")
+    short = _best_templates(notices, standard_templates(spark))
+    short = short.where(~is_license_file | (similarity >= MIN_FILE_SIMILARITY))
+    return short.unionByName(_long_licenses(notices.where(is_license_file))).where(similarity >= min_similarity)
 
 
 def _strongest(matches: DataFrame) -> DataFrame:
@@ -196,9 +231,9 @@ def scan_licenses(
 
     ``docs`` has a ``path`` with slashes, which starts with the repository where there are several. ``templates``
     has ``license`` and ``text``, with any number of texts per licence. The built-in ones know a long licence by
-    its notice, and in a licence file also by its title, so they don't see changes to the terms below that.
-    With them, a licence file needs :data:`MIN_FILE_SIMILARITY` by its text or :data:`MIN_TITLE_SIMILARITY` by its
-    title. To compare full texts, give them with :func:`read_templates`.
+    its notice, and in a licence file also by its full text. With them, a licence file needs a cosine of
+    :data:`MIN_FILE_SIMILARITY` as a whole. A full text also needs a title that agrees, if it has variants or the
+    cosine is under :data:`MIN_UNTITLED_SIMILARITY`. To compare other texts, give them with :func:`read_templates`.
 
     ``origin`` is ``own`` if the file's notice has a cosine of ``min_similarity`` or more to a template. Otherwise
     the nearest directory with a licence file decides, by its best matching one: the origin is ``inherited``, or
@@ -226,7 +261,7 @@ def scan_licenses(
     notices = files.dropDuplicates(["file_key"]).select("*", F.size("notices.complete").alias("first_part"), stretches)
     is_part = (F.col("number") >= F.col("first_part")).alias("is_part")
     notice_key = F.struct("file_key", "number", "is_license_file", is_part).alias("notice_key")
-    notices = pin(notices.select(notice_key, "text", "is_license_file"))
+    notices = pin(notices.select(notice_key, "text"))
     recognised = pin(_strongest(_recognised(notices, templates, min_similarity)))
     own = F.struct("license", "similarity", F.col("path").alias("declared_in")).alias("own")
     matched = lookup_join(found.drop("notices"), recognised, ["file_key"])

@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import pytest
 
-from millweir.llm.license_texts import TEXTS
+from millweir.llm.license_texts import TEXTS, TITLES, VARIANT_OF, full_texts
 from millweir.llm.licenses import read_templates, scan_licenses
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import assert_rows, frame
@@ -104,7 +104,7 @@ def test_similarity_is_the_tf_idf_cosine_and_ties_go_by_name(spark, tmp_path):
         assert row.similarity == pytest.approx(sum(weight * template.get(term, 0) for term, weight in notice.items()))
 
 
-def test_a_long_licence_file_is_known_by_its_title_but_an_unknown_version_is_not(spark):
+def test_a_long_licence_file_is_known_by_its_terms_and_title_but_an_unknown_version_is_not(spark):
     titles = {
         "\n     Apache License\n   Version 2.0, January 2004": "Apache-2.0",
         "Copyright 2031 Vexa Orn\n\nApache License\nVersion 2.0, January 2004": "Apache-2.0",
@@ -116,14 +116,33 @@ def test_a_long_licence_file_is_known_by_its_title_but_an_unknown_version_is_not
         "GNU GENERAL PUBLIC LICENSE\n  Version 1, February 1989": None,
         "Our own terms\n\nRead them.\nApache License\nVersion 2.0, January 2004": None,
     }
-    # The terms below the titles are made up.
-    terms = prose(random.Random(20), 3_000)
-    licence_files = [(None, f"{number}/LICENSE", f"{title}\n\n{terms}") for number, title in enumerate(titles)]
+    # Each text loses its own title. The terms of the unknown licences are made up.
+    terms = {key: text.strip().split("\n", 3)[3] for key, text in full_texts().items()}
+    terms[None] = prose(random.Random(20), 3_000)
+    licence_files = [
+        (None, f"{number}/LICENSE", f"{title}\n\n{terms[key] if key in terms else terms[VARIANT_OF[key]]}")
+        for number, (title, key) in enumerate(titles.items())
+    ]
     sources = [(number, f"{number}/src/x.py", "pass") for number in range(len(titles))]
     scanned = scan_licenses(frame(spark, licence_files + sources, FILES)).dropna(subset="doc_id")
     assert_rows(scanned.select("doc_id", "license"), enumerate(titles.values()))
 
 
+def test_the_whole_text_of_a_licence_file_decides_and_not_its_title(spark):
+    # The unrelated terms and the preface are made up.
+    unrelated, preface, texts = prose(random.Random(21), 3_000), "Vexa Tools\n\nRead this first.\n\n", full_texts()
+    cases = [
+        *texts.items(),
+        *((None, f"{title}\n=====\n{unrelated}") for title in TITLES.values()),
+        ("Apache-2.0", preface + texts["Apache-2.0"]),
+        ("MPL-2.0", f"{TITLES['Apache-2.0']}\n=====\n{texts['MPL-2.0']}"),
+        (None, preface + texts["CC-BY-SA-4.0"].replace("ShareAlike", "NonCommercial")),
+        (None, None),
+    ]
+    files = frame(spark, [(number, f"{number}/LICENSE", text) for number, (_, text) in enumerate(cases)], FILES)
+    assert_rows(scan_licenses(files).select("doc_id", "license"), enumerate(key for key, _ in cases))
+
+
 def test_a_licence_file_that_only_borrows_a_disclaimer_is_unrecognised(spark):
     disclaimer = TEXTS["MIT"][TEXTS["MIT"].index("THE SOFTWARE IS PROVIDED") :]
     terms = f"Nobody but our customers may run this. {prose(random.Random(22), 400)}\n{disclaimer}"
