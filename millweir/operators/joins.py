stream_enrich_periodic_snapshot: stop copying each batch to disk

Symptom: With a lookup file too large to broadcast, every batch was written to working files, payloads included, and read back twice.
Evidence: The join to the ticks made lookup_join store the events before counting hot keys. Of 6,797,241 rows read for 1,016,875 messages, 1,915,826 came from that copy.
Fix: lookup_join can count hot keys in a cheaper source of the same keys. The job passes the users of its cached events, so nothing is copied and busy users are still split over tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 624 -> 995 s, shuffle 1.71 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 13.85 -> 10.05 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3360 -> 2459 s, shuffle 15.63 -> 15.44 GB, spill 0.00 -> 0.00 GB, read 82.89 -> 63.36 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 645 -> 594 s, shuffle 1.71 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 14.08 -> 10.19 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -31,7 +31,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, confidential: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    confidential: bool = False,
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``rows``, in which single keys may dominate, to a lookup of any size.
 
@@ -39,8 +45,8 @@ def lookup_join(
     measured too, and the rows stay where they are. If its estimate is larger, it is narrowed to the keys in
     use where those are few, as in a micro-batch. Only if it is still too large does it get a :func:`salted_join`.
 
-    That reads the rows twice, so they are stored first unless they are ``confidential``. ``how`` is
-    left, inner, semi or anti.
+    Without ``traffic`` to count hot keys in, that reads the rows twice, so they are stored first unless they
+    are ``confidential``. ``how`` is left, inner, semi or anti.
     """
     limit = broadcast_threshold(rows.sparkSession)
     if estimated_bytes(lookup) > limit:
@@ -51,7 +57,9 @@ def lookup_join(
         if decoded_bytes(lookup) <= MAX_EXPANSION * limit:
             return rows.join(F.broadcast(lookup), list(keys), how)
         lookup = lookup.hint("merge")
-    return salted_join(rows if confidential else stored(rows), lookup, keys, how)
+    if traffic is None and not confidential:
+        rows = stored(rows)
+    return salted_join(rows, lookup, keys, how, traffic=traffic)
 
 
 def _narrowed(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -83,18 +91,24 @@ def narrowed_to_keys(table: DataFrame, rows: DataFrame, key: str, small_bytes: i
     return _narrowed(table, rows, [key]) if pays else table
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, traffic: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that splits each hot key of ``rows`` over as many tasks as its share calls for.
 
     Only the lookup rows of hot keys are copied. Adaptive execution can't be relied on for this: by
     default it doesn't split a join that shares its partitioning with an aggregation before or after.
+
+    Hot keys are counted in ``traffic`` if it is given: some or all of the rows' key columns, from a source that
+    is cheaper to read. Some are enough, since a key is never more frequent than any of its parts.
     """
-    splits = _hot_key_splits(rows, keys)
+    traffic = rows.select(*keys) if traffic is None else traffic
+    splits = _hot_key_splits(traffic, traffic.columns)
     if splits is None:
         return rows.join(lookup, list(keys), how)
 
     def with_salt(df: DataFrame, salt: Column) -> DataFrame:
-        marked = df.withColumn("_key_hash", F.xxhash64(*keys)).withColumn("_splits", splits)
+        marked = df.withColumn("_key_hash", F.xxhash64(*traffic.columns)).withColumn("_splits", splits)
         return marked.withColumn("_salt", salt).drop("_key_hash", "_splits")
 
     count = F.col("_splits")

@@ -122,16 +122,22 @@ def entries_of(checked: DataFrame, fields: LookupFields = USER_NAMES) -> DataFra
 
 
 def attach_entries(
-    events: DataFrame, entries: DataFrame, fields: LookupFields = USER_NAMES, on_miss: OnMiss = "default"
+    events: DataFrame,
+    entries: DataFrame,
+    fields: LookupFields = USER_NAMES,
+    on_miss: OnMiss = "default",
+    *,
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``matched`` and the entry's values. An entry's own nulls stay null.
 
     Events with an ``upload_id`` are looked up in that version; for others, ``entries`` must be of
-    one version. A miss gets the default value or nulls, is dropped, or fails the job.
+    one version. A miss gets the default value or nulls, is dropped, or fails the job. For ``traffic``,
+    see :func:`millweir.operators.joins.salted_join`.
     """
     keys = ["upload_id", fields.key] if "upload_id" in events.columns else [fields.key]
     lookup = entries.select(*keys, F.struct(*fields.values).alias("_entry"))
-    joined = lookup_join(events, lookup, keys, "inner" if on_miss == "drop" else "left")
+    joined = lookup_join(events, lookup, keys, "inner" if on_miss == "drop" else "left", traffic=traffic)
     found = F.col("_entry").isNotNull()
     if on_miss == "error":
         found = F.when(found, True).otherwise(F.raise_error(F.concat(F.lit("no lookup entry for "), fields.key)))

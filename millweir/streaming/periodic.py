@@ -69,7 +69,8 @@ class TickState:
         ]
         run_together(spark, writes)
         ticks = self._ticks.read(spark, _TICKS).drop("batch_id")
-        return self._snapshots.enrich(lookup_join(timed.where(is_due), ticks, ["tick_ts"]))
+        due = timed.where(is_due)
+        return self._snapshots.enrich(lookup_join(due, ticks, ["tick_ts"]), unversioned=due)
 
     def pending(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """The events that wait for their tick."""

@@ -43,6 +43,12 @@ class Snapshots:
                 run_together(spark, writes)
         return self.entries.read(spark, self.fields.entry_schema, upload_ids)
 
-    def enrich(self, events: DataFrame) -> DataFrame:
-        """Look each event up in the version that its ``upload_id`` names."""
-        return attach_entries(events, self.load(events.sparkSession, versions_in(events)), self.fields)
+    def enrich(self, events: DataFrame, unversioned: DataFrame | None = None) -> DataFrame:
+        """Look each event up in the version that its ``upload_id`` names.
+
+        ``unversioned`` is the same events before they got that column. Hot keys are then counted there,
+        so the events needn't be copied, nor their versions found again, for the count.
+        """
+        entries = self.load(events.sparkSession, versions_in(events))
+        traffic = None if unversioned is None else unversioned.select(self.fields.key)
+        return attach_entries(events, entries, self.fields, traffic=traffic)

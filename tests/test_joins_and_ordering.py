@@ -37,6 +37,24 @@ def test_a_hot_key_is_shared_between_tasks(spark, no_broadcast):
     assert max(per_task.values()) < 0.2 * per_task.total()
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_counting_a_part_of_the_key_changes_no_row(spark, no_broadcast, how):
+    rows = skewed_rows(spark, 3_000).withColumn("version", F.nullif(F.col("id") % 4, F.lit(3)))
+    lookup, keys = even_keys(spark).withColumn("version", F.explode(F.lit([0, 1, 1]))), ["version", "key"]
+    joined = lookup_join(rows, lookup, keys, how, traffic=rows.select("key"))
+    assert_rows(joined, tuples(rows.join(lookup, keys, how)))
+
+
+def test_a_hot_key_that_is_counted_in_the_traffic_is_shared_without_storing_the_rows(spark, no_broadcast):
+    rows = skewed_rows(spark).crossJoin(F.broadcast(spark.range(1).toDF("version")))
+    lookup = even_keys(spark).withColumn("version", F.lit(0))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_join(rows, lookup, ["version", "key"], traffic=skewed_rows(spark).select("key"))
+        per_task = Counter(task for task, _ in tuples(joined.select(F.spark_partition_id(), "value")))
+    assert max(per_task.values()) < 0.2 * per_task.total()
+    assert joined.inputFiles() == []
+
+
 def test_a_small_lookup_moves_no_rows(spark):
     plan = plans_of(lookup_join(skewed_rows(spark), even_keys(spark), ["key"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
