stream_enrich_ttl_reload: parse each message and lookup line once

Symptom: With several executors, some partitions of the messages and of the lookup file were read, parsed and cached twice.
Evidence: Rejects and results, and likewise bad lines and entries, were started together on a cache that was still empty. For 1,016,875 messages, about 254,000 messages and 232,000 lines were read again.
Fix: The rejects and the bad lines are written first, which fills each cache, and the lookup follows. All enrichment streams share this order.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 592 -> 514 s, shuffle 1.58 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 11.59 -> 6.98 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2523 -> 2376 s, shuffle 14.39 -> 14.21 GB, spill 0.00 -> 0.00 GB, read 64.81 -> 43.90 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 558 -> 545 s, shuffle 1.58 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 11.39 -> 6.98 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -96,7 +96,11 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a deterministic DataFrame in memory while several outputs are written from it."""
+    """Keep a deterministic DataFrame in memory while several outputs are written from it.
+
+    The first job that reads it fills the cache and should run alone. Executors don't wait for each other,
+    so a second job beside it would compute and keep some partitions again.
+    """
     with _cache_lock, session_settings(df.sparkSession, _CACHE_SETTINGS):
         df.persist()
     try:

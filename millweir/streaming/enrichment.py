@@ -61,7 +61,8 @@ class Router:
                 lambda: rejects.append_once(dead_letters(checked).drop(*hidden), batch_id),
                 lambda: results.append_once(enrich(accepted(checked), batch_id).drop(*hidden), batch_id),
             ]
-            run_together(messages.sparkSession, writes)
+            # Writing the rejects fills the cache, so the lookup waits for that.
+            run_together(messages.sparkSession, writes, at_once=1)
 
 
 def start_enrichment(

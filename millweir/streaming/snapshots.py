@@ -40,7 +40,8 @@ class Snapshots:
                     lambda: self.quarantine.replace(bad_lines(checked), missing),
                     lambda: self.entries.replace(entries_of(checked, self.fields), missing),
                 ]
-                run_together(spark, writes)
+                # Writing the bad lines fills the cache, so the entries wait for that.
+                run_together(spark, writes, at_once=1)
         return self.entries.read(spark, self.fields.entry_schema, upload_ids)
 
     def enrich(self, events: DataFrame, unversioned: DataFrame | None = None) -> DataFrame:

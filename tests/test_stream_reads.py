@@ -5,6 +5,7 @@ import pytest
 from millweir.plans import enrichment_streams
 from millweir.session import session_settings
 from millweir.sources import scratch
+from millweir.streaming import enrichment, snapshots
 from tests.odd_tables import odd_rows, write_tables
 from tests.support import add_file, assert_rows, at
 from tests.test_specifications import check_against_sql
@@ -48,6 +49,23 @@ def test_events_are_not_copied_to_working_files(spark, crowded_dir, copied_colum
     assert "payload" not in copied_columns
 
 
+def reads_a_filled_cache(df):
+    return df._jdf.queryExecution().optimizedPlan().collectLeaves().head().cacheBuilder().isCachedColumnBuffersLoaded()
+
+
+@pytest.mark.parametrize(("module", "step"), [(enrichment, "accepted"), (snapshots, "entries_of")])
+def test_parsing_is_finished_before_a_second_job_asks_for_the_rows(spark, crowded_dir, monkeypatch, module, step):
+    filled, original = [], getattr(module, step)
+
+    def recorded(checked, *rest):
+        filled.append(reads_a_filled_cache(checked.select("reason")))
+        return original(checked, *rest)
+
+    monkeypatch.setattr(module, step, recorded)
+    check_against_sql(spark, crowded_dir, "stream_enrich_ttl_reload")
+    assert filled == [True]
+
+
 def test_held_repeated_and_timeless_events_outlast_an_empty_batch(spark, tmp_path, crowd):
     add_file(tmp_path, "lookup_uploads", [(1, "users.ndjson", at(50), at(50))])
     add_file(tmp_path, "lookup_lines", [(1, number, text) for number, text in enumerate(crowd)])
