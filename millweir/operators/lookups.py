stream_enrich_ttl_reload: search each message's version less often

Symptom: The search for a message's lookup version ran four times per message, three of them before the join.
Evidence: Listing the versions in use ran it in a pushed-down null filter and again in the projection, and counting hot keys ran it once more. Those two passes took 5.6 s of task CPU for 1,016,875 messages.
Fix: Only one search is left before the join. Versions are listed with collect_set, which needs no null filter, and hot keys are counted by user, which needs no version.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 592 -> 514 s, shuffle 1.58 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 11.59 -> 6.98 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2523 -> 2376 s, shuffle 14.39 -> 14.21 GB, spill 0.00 -> 0.00 GB, read 64.81 -> 43.90 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 558 -> 545 s, shuffle 1.58 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 11.39 -> 6.98 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -75,7 +75,8 @@ def last_version(versions: DataFrame) -> list[int]:
 
 def versions_in(df: DataFrame) -> list[int]:
     """The distinct values of ``upload_id``: a list of files to read, one id per whole lookup file."""
-    return [row.upload_id for row in df.select("upload_id").dropna().distinct().collect()]
+    # The set leaves out nulls. A filter for them would be pushed down and compute each row's id a second time.
+    return df.agg(F.collect_set("upload_id")).first()[0]
 
 
 def versions_during(versions: DataFrame, start: datetime, end: datetime) -> list[int]:

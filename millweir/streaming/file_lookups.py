@@ -71,7 +71,8 @@ class TimeToLive(FileLookup):
 
         def enrich(events: DataFrame, batch_id: int) -> DataFrame:
             timed = events.withColumn("reload_ts", floor_time("publish_ts", self.lifetime_s))
-            return snapshots.enrich(with_version_at(timed, "reload_ts", self.source.versions(events.sparkSession)))
+            versioned = with_version_at(timed, "reload_ts", self.source.versions(events.sparkSession))
+            return snapshots.enrich(versioned, unversioned=timed)
 
         return enrich
 

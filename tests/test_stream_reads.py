@@ -2,12 +2,13 @@
 
 import pytest
 
+from millweir.operators.lookups import versions_in
 from millweir.plans import enrichment_streams
 from millweir.session import session_settings
 from millweir.sources import scratch
 from millweir.streaming import enrichment, snapshots
 from tests.odd_tables import odd_rows, write_tables
-from tests.support import add_file, assert_rows, at
+from tests.support import add_file, assert_rows, at, frame
 from tests.test_specifications import check_against_sql
 from tests.test_streams import line, message
 
@@ -66,6 +67,25 @@ def test_parsing_is_finished_before_a_second_job_asks_for_the_rows(spark, crowde
     assert filled == [True]
 
 
+def test_versions_are_searched_once_before_the_join(spark, crowded_dir, monkeypatch):
+    frame_type = type(spark.range(0))
+    plans, collect = [], frame_type.collect
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return collect(df)
+
+    monkeypatch.setattr(frame_type, "collect", recorded)
+    check_against_sql(spark, crowded_dir, "stream_enrich_ttl_reload")
+    binary_search = "aggregate(transform("
+    assert sum(plan.count(binary_search) for plan in plans) == 1
+
+
+@pytest.mark.parametrize(("ids", "expected"), [([], []), ([None], []), ([0, None, 7, 7, 0], [0, 7])])
+def test_each_version_in_use_is_listed_once_and_null_never(spark, ids, expected):
+    assert sorted(versions_in(frame(spark, zip(ids), "upload_id bigint"))) == expected
+
+
 def test_held_repeated_and_timeless_events_outlast_an_empty_batch(spark, tmp_path, crowd):
     add_file(tmp_path, "lookup_uploads", [(1, "users.ndjson", at(50), at(50))])
     add_file(tmp_path, "lookup_lines", [(1, number, text) for number, text in enumerate(crowd)])
