@@ -6,7 +6,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millweir.operators.layout import cached
@@ -52,11 +53,17 @@ class Router:
     members: Sequence[str] = ()
     keep_payloads: bool = True
 
-    def route(self, messages: DataFrame, batch_id: int, enrich: Enrich) -> None:
-        """Validate first, so that a reject never costs a lookup."""
+    def route(self, messages: DataFrame, batch_id: int, enrich: Enrich, is_signal: Column | None = None) -> None:
+        """Validate first, so that a reject never costs a lookup.
+
+        Rows for which ``is_signal`` holds aren't messages. They are never rejected; ``enrich`` must take them out.
+        """
         hidden = () if self.keep_payloads else ("payload", "message")
         results, rejects = BatchTable(self.folders.results), BatchTable(self.folders.dead_letters)
-        with cached(check_messages(messages, self.key, self.members)) as checked:
+        checked = check_messages(messages, self.key, self.members)
+        if is_signal is not None:
+            checked = checked.withColumn("reason", F.when(is_signal, None).otherwise(F.col("reason")))
+        with cached(checked):
             writes = [
                 lambda: rejects.append_once(dead_letters(checked).drop(*hidden), batch_id),
                 lambda: results.append_once(enrich(accepted(checked), batch_id).drop(*hidden), batch_id),

@@ -17,11 +17,11 @@ from pyspark.sql.types import StructType
 
 from millweir.functions.times import HOUR, MICROS, floor_time, shift_time
 from millweir.operators.joins import as_of_join, lookup_join
-from millweir.operators.layout import cached
 from millweir.operators.lookups import USER_NAMES, LookupFields, computed_once, versions_in, with_version_at
 from millweir.operators.ordering import scan_groups
 from millweir.session import run_together
 from millweir.sources.lookup_files import LookupFile
+from millweir.sources.scratch import pin
 from millweir.sources.tables import BatchTable, Schema, as_struct_type
 from millweir.streaming.enrichment import Router
 from millweir.streaming.runner import JobFolders, start_batches
@@ -61,15 +61,17 @@ class ReloadOnChange:
         Both streams share one checkpoint, and a batch's notifications are applied before its messages.
         """
         router = Router(self.snapshots.fields.key, self.folders, members)
-        is_notice = F.col("notified_ts").isNotNull()
+        notice = F.when(F.col("notified_ts").isNotNull(), F.struct("upload_id", "notified_ts"))
+        is_notice = F.col("_notice").isNotNull()
 
-        def process(batch: DataFrame, batch_id: int) -> None:
-            def reload_and_enrich(events: DataFrame, batch_id: int) -> DataFrame:
-                self._reload(batch.where(is_notice), batch_id)
-                return self._enrich(events, batch_id)
+        def reload_and_enrich(rows: DataFrame, batch_id: int) -> DataFrame:
+            self._reload(rows.where(is_notice).select("_notice.*"), batch_id)
+            return self._enrich(rows.where(~is_notice).drop("_notice"), batch_id)
 
-            with cached(batch):
-                router.route(batch.where(~is_notice).select(messages.columns), batch_id, reload_and_enrich)
+        def process(batch: DataFrame, batch_id: int) -> None:
+            # Notifications share the router's cache, under a name that leaves their own free for payload members.
+            rows = batch.select(*messages.columns, notice.alias("_notice"))
+            router.route(rows, batch_id, reload_and_enrich, is_signal=is_notice)
 
         signals = _counted(notices.select("upload_id", "notified_ts"))
         return start_batches(messages.unionByName(signals, allowMissingColumns=True), process, self.folders, every)
@@ -155,7 +157,8 @@ class ReloadOnChange:
         return run_together(spark, [lambda: self._serve(ready.drop("window"), marks), *writes])[0]
 
     def _serve(self, events: DataFrame, marks: DataFrame) -> DataFrame:
-        return self.snapshots.enrich(as_of_join(events, "publish_ts", marks.drop("opened_in"), ["serves_from"]))
+        versioned = as_of_join(events, "publish_ts", marks.drop("opened_in"), ["serves_from"])
+        return self.snapshots.enrich(versioned, unversioned=events)
 
     def _correct(self, marks: DataFrame, schema: StructType, batch_id: int) -> None:
         """Enrich again the written events that this batch's reloads take over. Only their batches are read."""
@@ -171,7 +174,7 @@ class ReloadOnChange:
         parts = (self._results.read_batch(spark, stored, number) for number in batches)
         written = functools.reduce(DataFrame.unionByName, parts, self.corrections.rows(spark, stored))
         outdated = _served_as(_served_as(written, earlier_marks), marks, negated=True)
-        self.corrections.append_once(self._serve(outdated.select(schema.names), marks), batch_id)
+        self.corrections.append_once(self._serve(pin(outdated.select(schema.names)), marks), batch_id)
 
 
 def _marks(reloads: DataFrame) -> DataFrame:

@@ -4,9 +4,13 @@ import pytest
 
 from millweir.operators.lookups import versions_in
 from millweir.plans import enrichment_streams
+from millweir.plans.inputs import lookup_archive
 from millweir.session import session_settings
 from millweir.sources import scratch
+from millweir.sources.datasets import stream_table
 from millweir.streaming import enrichment, snapshots
+from millweir.streaming.on_change import ReloadOnChange
+from millweir.streaming.runner import JobFolders
 from tests.odd_tables import odd_rows, write_tables
 from tests.support import add_file, assert_rows, at, frame
 from tests.test_specifications import check_against_sql
@@ -44,7 +48,7 @@ def copied_columns(monkeypatch):
     return names
 
 
-@pytest.mark.parametrize("name", ["stream_enrich_periodic_snapshot"])
+@pytest.mark.parametrize("name", ["stream_enrich_periodic_snapshot", "stream_enrich_on_change"])
 def test_events_are_not_copied_to_working_files(spark, crowded_dir, copied_columns, name):
     check_against_sql(spark, crowded_dir, name)
     assert "payload" not in copied_columns
@@ -86,6 +90,38 @@ def test_each_version_in_use_is_listed_once_and_null_never(spark, ids, expected)
     assert sorted(versions_in(frame(spark, zip(ids), "upload_id bigint"))) == expected
 
 
+def test_messages_and_notifications_share_one_cache(spark, odd_dir, monkeypatch):
+    frame_type = type(spark.range(0))
+    cached_columns, persist = [], frame_type.persist
+
+    def recorded(df):
+        cached_columns.extend(df.columns)
+        return persist(df)
+
+    monkeypatch.setattr(frame_type, "persist", recorded)
+    check_against_sql(spark, odd_dir, "stream_enrich_on_change")
+    assert cached_columns.count("payload") == 1
+
+
+def test_notifications_are_counted_once_and_reach_no_output_unless_they_lack_a_time(spark, tmp_path):
+    add_file(tmp_path, "lookup_uploads", [(1, "users.ndjson", at(0), at(1))] * 2 + [(2, "other", at(2), None)])
+    add_file(tmp_path, "lookup_lines", [(1, 1, line("a", "A"))])
+    rejected = [message(2, 5, user_id=None), (3, at(5), None, None)]
+    add_file(tmp_path, "queue_messages", [message(1, 5, user_id="a", notified_ts="own")] * 2 + rejected)
+    job = ReloadOnChange(lookup_archive(str(tmp_path)), JobFolders.under(f"{tmp_path}/out"))
+    messages, notices = (stream_table(spark, str(tmp_path), name) for name in ("queue_messages", "lookup_uploads"))
+    query = job.start_enriching(messages, notices, ["notified_ts"])
+    query.awaitTermination()
+
+    assert query.recentProgress[0].observedMetrics["notifications"].received == 3
+    results, rejects = spark.read.parquet(job.folders.results), spark.read.parquet(job.folders.dead_letters)
+    added = ["user_id", "notified_ts", "reload_ts", "upload_id", "matched", "first_name", "last_name", "batch_id"]
+    assert sorted(results.columns) == sorted(messages.columns + added)
+    assert_rows(results.select("message_id", "notified_ts", "first_name"), [(1, "own", "A")] * 2)
+    reasons = [(2, "missing key"), (3, "malformed json"), (None, "malformed json")]
+    assert_rows(rejects.select("message_id", "reason"), reasons)
+
+
 def test_held_repeated_and_timeless_events_outlast_an_empty_batch(spark, tmp_path, crowd):
     add_file(tmp_path, "lookup_uploads", [(1, "users.ndjson", at(50), at(50))])
     add_file(tmp_path, "lookup_lines", [(1, number, text) for number, text in enumerate(crowd)])
